@@ -1,0 +1,112 @@
+"""Tables that are kept current by rewriting only the weeks that new rows touch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridlens.functions.times import monday_of, week_start
+from gridlens.outcomes import Action, Outcome, report
+from gridlens.sinks.warehouse import Warehouse, as_partition
+
+_APPLIED_BATCHES = "gridlens.batches"
+
+
+@dataclass(frozen=True)
+class WeeklyTable:
+    """A table partitioned by the week of its `time_column`, which is a timestamp or a date.
+
+    Lists of weeks are the only thing collected from it; the calendar bounds them, not the data's size.
+    """
+
+    warehouse: Warehouse
+    name: str
+    time_column: str = "ts"
+
+    def exists(self) -> bool:
+        return self.warehouse.exists(self.name)
+
+    def stored_weeks(self) -> set[date]:
+        return {date.fromisoformat(week) for (week,) in self.warehouse.partitions(self.name)}
+
+    def weeks_of(self, rows: DataFrame) -> set[date]:
+        """The weeks that `rows` would fall in."""
+        return set(rows.agg(F.collect_set(self._week(rows))).first()[0])
+
+    def applied_batches(self) -> set[int]:
+        return _parse_ranges(self.warehouse.properties(self.name).get(_APPLIED_BATCHES, ""))
+
+    def read(self, weeks: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows, of all weeks or only from the partitions of the given ones."""
+        rows = self.warehouse.read(self.name)
+        return (rows if weeks is None else rows.where(F.col("week").isin(sorted(weeks)))).drop("week")
+
+    def rewrite(self, rows: DataFrame, weeks: Iterable[date], batches: set[int] | None = None) -> Outcome:
+        """Make `rows` the content of `weeks`; those of them that get no rows are emptied."""
+        return self.warehouse.replace_partitions(
+            self.name,
+            self._by_week(rows),
+            ["week"],
+            also_clear=[as_partition([week]) for week in weeks],
+            properties={_APPLIED_BATCHES: _format_ranges(batches)} if batches else None,
+        )
+
+    def merge(
+        self,
+        changes: DataFrame,
+        fold: Callable[[DataFrame], DataFrame],
+        batch: int | None = None,
+        weeks: set[date] | None = None,
+    ) -> set[date]:
+        """Replace the weeks that `changes` touch by `fold` of their old and new rows, and return those weeks.
+
+        A `batch` number is recorded in the same catalog step that publishes the rows, and a recorded batch
+        is not applied again. Give `weeks` if a change can also affect stored rows outside its own week.
+        """
+        applied = self.applied_batches()
+        recorded = None if batch is None else applied | {batch}
+        if not self.exists():
+            self.rewrite(fold(changes), (), recorded)
+            return self.stored_weeks()
+        weeks = self.weeks_of(changes) if weeks is None else weeks
+        if batch in applied:
+            report(self.name, Action.SKIPPED, detail=f"batch {batch} is already applied")
+        else:
+            self.rewrite(fold(self.read(weeks).select(changes.columns).union(changes)), weeks, recorded)
+        return weeks
+
+    def append_new(self, rows: DataFrame) -> Outcome:
+        """Append the distinct rows that are not stored yet, so that repeating an append adds nothing.
+
+        No column may be null.
+        """
+        fresh = rows.distinct()
+        if self.exists():
+            fresh = fresh.join(self.read(self.weeks_of(rows)), rows.columns, "left_anti")
+        return self.warehouse.append(self.name, self._by_week(fresh), ["week"])
+
+    def _week(self, rows: DataFrame) -> Column:
+        is_date = dict(rows.dtypes)[self.time_column] == "date"
+        return (monday_of if is_date else week_start)(self.time_column)
+
+    def _by_week(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small week one file and splits a large one over many tasks."""
+        return rows.withColumn("week", self._week(rows)).hint("rebalance", "week")
+
+
+def _format_ranges(numbers: set[int]) -> str:
+    """Spell {1, 2, 3, 7} as `1:3,7:7`, so that the record of a long-running stream stays short."""
+    runs: Sequence[list[int]] = [
+        [number for _, number in run] for _, run in groupby(enumerate(sorted(numbers)), lambda p: p[1] - p[0])
+    ]
+    return ",".join(f"{run[0]}:{run[-1]}" for run in runs)
+
+
+def _parse_ranges(text: str) -> set[int]:
+    bounds = [map(int, run.split(":")) for run in text.split(",") if run]
+    return {number for first, last in bounds for number in range(first, last + 1)}

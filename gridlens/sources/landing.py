@@ -70,3 +70,6 @@ class Landing:
     def find(self, table: str) -> DataFrame | None:
         """The table with whatever columns were delivered, or None if it has not landed."""
         return unless_absent(lambda: self.spark.read.parquet(self.path(table)))
+
+    def has(self, table: str) -> bool:
+        return unless_absent(lambda: self.read(table)) is not None

@@ -20,7 +20,7 @@ def ask_duckdb(folder: str, sql: str) -> pa.Table:
             path = Path(folder) / f"{table}.parquet"
             if path.exists():
                 connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def to_frame(result: DataFrame | pa.Table) -> pd.DataFrame:
