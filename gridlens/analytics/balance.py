@@ -21,6 +21,8 @@ from gridlens.sinks.warehouse import Warehouse
 
 ENERGY_BALANCE = "energy_balance"
 MASTER_COLUMNS = ("zone_id", "ts", "load_mw", "production_mw", "net_demand_mw")
+# What is added up per hour. A production row is known if it has both grid values; only those are summed.
+TOTALS = ("load_sum", "readings", "production_rows", "known_rows", "solar_sum", "wind_sum")
 
 # Both sides are keyed on a truncated time, so each gets a shuffle of its own right below the join. That
 # is the shape in which adaptive execution can split an hour that holds too many production rows.
@@ -62,7 +64,7 @@ def publish_balance_view(warehouse: Warehouse) -> Outcome:
 
 
 def observations(readings: DataFrame, production: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Load and production rows in one table, each under the start of its hour.
+    """Load and production rows in one table, each as what it adds to the `TOTALS` of its hour.
 
     `readings` may be raw readings or hourly means; `keep` names further columns that both sides have.
     """
@@ -70,26 +72,24 @@ def observations(readings: DataFrame, production: DataFrame, keep: Sequence[str]
     wind = F.col("grid_wind_mw") + F.coalesce("regional_wind_mw", F.lit(0.0))
     known = (solar + wind).isNotNull()
     shared = ["zone_id", hour_start("ts").alias("ts"), *keep]
-    produced = production.select(
+    load_rows = readings.select(*shared, F.col("load_mw").alias("load_sum"), F.lit(False).alias("is_production"))
+    production_rows = production.select(
         *shared,
         F.lit(True).alias("is_production"),
-        F.when(known, solar).alias("solar_mw"),
-        F.when(known, wind).alias("wind_mw"),
+        F.when(known, solar).alias("solar_sum"),
+        F.when(known, wind).alias("wind_sum"),
     )
-    return stack([readings.select(*shared, "load_mw"), produced])
+    counts = {
+        "readings": F.isnotnull("load_sum").cast("bigint"),
+        "production_rows": F.col("is_production").cast("bigint"),
+        "known_rows": F.isnotnull("solar_sum").cast("bigint"),
+    }
+    return stack([load_rows, production_rows]).withColumns(counts).select("zone_id", "ts", *keep, *TOTALS)
 
 
 def sum_observations(observed: DataFrame, keys: Sequence[str] = ("zone_id",), *extra: Column) -> DataFrame:
-    """Sums and counts per key and hour. They are additive, so later rows can simply be added to them."""
-    return observed.groupBy(*keys, "ts").agg(
-        F.sum("load_mw").alias("load_sum"),
-        F.count("load_mw").alias("readings"),
-        F.count("is_production").alias("production_rows"),
-        F.count("solar_mw").alias("known_rows"),
-        F.sum("solar_mw").alias("solar_sum"),
-        F.sum("wind_mw").alias("wind_sum"),
-        *extra,
-    )
+    """Add up observations per key and hour. The result has their columns, so later rows can be added to it."""
+    return observed.groupBy(*keys, "ts").agg(*[F.sum(name).alias(name) for name in TOTALS], *extra)
 
 
 def hour_totals(readings: DataFrame, production: DataFrame) -> DataFrame:

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from gridlens.functions.bands import DEMAND_LIMITS_MW, demand_band
 from gridlens.functions.times import add_hours, hour_number, month_start, utc_day
 from gridlens.operators.ranking import top_per
+from gridlens.operators.rolling import with_trailing_sums
 from gridlens.operators.runs import consecutive_run
 
 Limits = tuple[float, float]
 
-ROLLING_SPANS = {"24h": 24, "7d": 168}
-
 
 def monthly_bands(hours: DataFrame, limits: Limits = DEMAND_LIMITS_MW) -> DataFrame:
     """How many of a month's hours fall in each net-demand band."""
@@ -95,12 +94,19 @@ def green_spells(hours: DataFrame, limits: Limits = DEMAND_LIMITS_MW) -> DataFra
 
 def rolling_coverage(hours: DataFrame) -> DataFrame:
     """The share of load covered over the trailing day and week, by the clock rather than by row count."""
-    columns = []
-    for label, length in ROLLING_SPANS.items():
-        span = Window.partitionBy("zone_id").orderBy("hour").rangeBetween(1 - length, 0)
-        coverage = F.try_divide(F.sum("production_mw").over(span), F.sum("load_mw").over(span))
-        columns += [F.count("*").over(span).alias(f"hours_{label}"), coverage.alias(f"coverage_{label}")]
-    return hours.withColumn("hour", hour_number("ts")).select("zone_id", "ts", *columns)
+    day = Window.partitionBy("zone_id").orderBy("hour").rangeBetween(-23, 0)
+    daily = hours.select("zone_id", "ts", "load_mw", "production_mw", hour_number("ts").alias("hour")).withColumns(
+        {
+            "hours_24h": F.count("*").over(day),
+            "coverage_24h": F.try_divide(F.sum("production_mw").over(day), F.sum("load_mw").over(day)),
+        }
+    )
+    week = {"hours_7d": F.lit(1), "production_7d": F.col("production_mw"), "load_7d": F.col("load_mw")}
+    return (
+        with_trailing_sums(daily, ["zone_id"], "hour", 7 * 24, week)
+        .withColumn("coverage_7d", F.try_divide("production_7d", "load_7d"))
+        .select("zone_id", "ts", "hours_24h", "coverage_24h", "hours_7d", "coverage_7d")
+    )
 
 
 def energy_rollup(hours: DataFrame) -> DataFrame:

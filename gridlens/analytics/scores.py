@@ -22,31 +22,39 @@ MIN_PAST_HOURS = 7
 def hour_of_day_profile(readings: DataFrame, production: DataFrame) -> DataFrame:
     """Means, correlation and buy score over all balance rows of each zone and hour of day.
 
-    The score is a mean of ratios, unlike the daily advice. The rows are never joined: an hour weighs as
-    much as it has rows, and the variance within hours is added to that between them.
+    The score is a mean of ratios, unlike the daily advice. The rows are never joined. An hour weighs as
+    much as it has rows, so hours of equal weight are summarised by Spark's unweighted aggregates, and these
+    few classes are then pooled: total variance is that within classes plus that between them.
     """
-    within_hour = F.var_pop(F.col("solar_mw") + F.col("wind_mw")).alias("within_hour")
+    within_hour = F.var_pop(F.col("solar_sum") + F.col("wind_sum")).alias("within_hour")
     hours = balanced_hours(sum_observations(observations(readings, production), ["zone_id"], within_hour))
-    weight, group = F.col("known_rows"), Window.partitionBy("zone_id", "hour_utc")
+    classes = hours.groupBy("zone_id", hour_of_day("ts").alias("hour_utc"), "known_rows").agg(
+        F.sum("known_rows").alias("rows"),
+        (F.count("coverage") * F.col("known_rows")).alias("scored_rows"),
+        *[F.avg(name).alias(name) for name in ("load_mw", "production_mw", "coverage")],
+        F.var_pop("load_mw").alias("load_variance"),
+        (F.var_pop("production_mw") + F.avg("within_hour")).alias("production_variance"),
+        F.covar_pop("load_mw", "production_mw").alias("covariance"),
+    )
+    rows, group = F.col("rows"), Window.partitionBy("zone_id", "hour_utc")
 
-    def centred(column: str) -> Column:
-        return F.col(column) - F.sum(F.col(column) * weight).over(group) / F.sum(weight).over(group)
+    def offset(side: str) -> Column:
+        return F.col(f"{side}_mw") - F.sum(F.col(f"{side}_mw") * rows).over(group) / F.sum(rows).over(group)
 
-    def mean(value: Column) -> Column:
-        return weighted_mean(value, weight)
+    def spread(side: str) -> Column:
+        variance = weighted_mean(F.col(f"{side}_variance") + F.col(f"{side}_offset") ** 2, rows)
+        return spread_or_null(variance, weighted_mean(F.col(f"{side}_mw"), rows))
 
-    load, produced = F.col("load_offset"), F.col("production_offset")
-    load_spread = spread_or_null(mean(load * load), mean(F.col("load_mw")))
-    production_spread = spread_or_null(mean(produced * produced + F.col("within_hour")), mean(F.col("production_mw")))
+    covariance = weighted_mean(F.col("covariance") + F.col("load_offset") * F.col("production_offset"), rows)
     return (
-        hours.withColumn("hour_utc", hour_of_day("ts"))
-        .withColumns({"load_offset": centred("load_mw"), "production_offset": centred("production_mw")})
+        classes.withColumns({"load_offset": offset("load"), "production_offset": offset("production")})
         .groupBy("zone_id", "hour_utc")
         .agg(
-            *[mean(F.col(name)).alias(name) for name in ("load_mw", "production_mw", "net_demand_mw")],
-            F.try_divide(mean(load * produced), load_spread * production_spread).alias("correlation"),
-            weighted_mean(F.col("coverage"), F.when(F.col("coverage").isNotNull(), weight)).alias("buy_score"),
+            *[weighted_mean(F.col(name), rows).alias(name) for name in ("load_mw", "production_mw")],
+            F.try_divide(covariance, spread("load") * spread("production")).alias("correlation"),
+            weighted_mean(F.col("coverage"), F.col("scored_rows")).alias("buy_score"),
         )
+        .withColumn("net_demand_mw", F.col("load_mw") - F.col("production_mw"))
     )
 
 

@@ -160,6 +160,7 @@ class ScaledProfile(ZoneModel):
 SOLAR = StraightLine("solar", "global_wm2", "solar_mw")
 WIND = PowerCurve("wind", "wind_kmh", "wind_mw")
 LOAD = ScaledProfile("load", "ts", "load_mw")
+PRODUCTION_MODELS = (SOLAR, WIND)
 
 
 def train(warehouse: Warehouse, model: ZoneModel, rows: DataFrame, until: datetime = TRAINING_END) -> Outcome:

@@ -19,7 +19,6 @@ from gridlens.periods import TRAINING_END
 from gridlens.session import materialize, run_together
 from gridlens.sinks.warehouse import Warehouse
 
-_PRODUCTION_MODELS = (models.SOLAR, models.WIND)
 _RETRAINING_INTERVAL = timedelta(weeks=2)
 
 
@@ -48,8 +47,8 @@ def load_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_next_24h(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save both production models, then store and return their outlook for every weather forecast."""
-    warehouse, hours = Warehouse.scratch(spark), _training_set(spark, folder, *_PRODUCTION_MODELS)
-    run_together(spark, [partial(models.train, warehouse, model, hours) for model in _PRODUCTION_MODELS])
+    warehouse, hours = Warehouse.scratch(spark), _training_set(spark, folder, *models.PRODUCTION_MODELS)
+    run_together(spark, [partial(models.train, warehouse, model, hours) for model in models.PRODUCTION_MODELS])
     outlook.publish_outlook(warehouse, Curated.at(spark, folder).landing.read("weather_forecasts"))
     return warehouse.read(outlook.PRODUCTION_OUTLOOK)
 
@@ -66,7 +65,7 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The versions that are registered by a first training and by a check two weeks later."""
-    warehouse, hours = Warehouse.scratch(spark), _training_set(spark, folder, *_PRODUCTION_MODELS)
+    warehouse, hours = Warehouse.scratch(spark), _training_set(spark, folder, *models.PRODUCTION_MODELS)
     forecasts = Curated.at(spark, folder).landing.read("weather_forecasts")
 
     def maintain(model: models.ZoneModel) -> DataFrame:
@@ -74,7 +73,7 @@ def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
             registry.retrain(warehouse, model, hours, forecasts, now)
         return registry.version_history(warehouse, model)
 
-    return stack(run_together(spark, [partial(maintain, model) for model in _PRODUCTION_MODELS]))
+    return stack(run_together(spark, [partial(maintain, model) for model in models.PRODUCTION_MODELS]))
 
 
 def buy_day_classifier(spark: SparkSession, folder: str) -> DataFrame:

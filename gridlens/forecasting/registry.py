@@ -15,7 +15,6 @@ from gridlens.functions.statistics import mean_absolute_error
 from gridlens.functions.times import hour_start
 from gridlens.operators.ranking import latest_per
 from gridlens.outcomes import Outcome
-from gridlens.session import materialize
 from gridlens.sinks.warehouse import Warehouse
 
 
@@ -50,15 +49,15 @@ def retrain(
     """
     trained_until = now - policy.holdout
     known = model.examples(features).where(F.col("ts") < now)
-    holdout = materialize(_holdout_hours(model, known, forecasts, trained_until), "holdout")
+    holdout = warehouse.stage(f"{model.name}_holdout", _holdout_hours(model, known, forecasts, trained_until))
     if warehouse.exists(versions_table(model)):
         in_use = _in_use(warehouse.read(versions_table(model)))
-        health = materialize(_health(model, in_use, known, holdout, trained_until, policy), "health")
+        health = warehouse.stage(f"{model.name}_health", _health(model, in_use, known, holdout, trained_until, policy))
     else:
         health = warehouse.spark.createDataFrame([], _HEALTH).limit(0)
 
     due = known.join(health.where(F.col("trigger").isNull()), "zone_id", "left_anti")
-    candidates = materialize(model.fit(due, trained_until), "candidates")
+    candidates = warehouse.stage(f"{model.name}_candidates", model.fit(due, trained_until))
     versions = (
         candidates.join(_errors(model, candidates, holdout), "zone_id")
         .where(F.col("holdout_hours") >= policy.min_holdout_hours)

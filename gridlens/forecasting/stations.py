@@ -20,17 +20,24 @@ HELD_OUT_EVERY = 5
 def impute_stations(wind: DataFrame, stations: Sequence[str] = STATIONS) -> DataFrame:
     """Per station and hour: the observed speed, its straight-line estimate from the model, and the two merged."""
     hourly = hourly_means([(wind, {source: f"wind_{source}_kmh" for source in ("model", *stations)})])
-    station, model, observed = Window.partitionBy("zone_id", "station"), F.col("model"), F.col("observed_kmh")
-    line = F.regr_intercept("lesson", model).over(station) + F.regr_slope("lesson", model).over(station) * model
+    zone, model, observed = Window.partitionBy("zone_id"), F.col("model"), F.col("observed_kmh")
+    trains = F.dayofmonth(utc_day("ts")) % HELD_OUT_EVERY != 0
+
+    def fitted(station: str) -> Column:
+        example = F.when(trains, F.col(station))
+        line = F.regr_intercept(example, model).over(zone) + F.regr_slope(example, model).over(zone) * model
+        return F.struct(
+            F.lit(station).alias("station"),
+            F.col(station).alias("observed_kmh"),
+            F.coalesce(line, F.avg(example).over(zone)).alias("estimate"),
+            F.count(example).over(zone).alias("train_hours"),
+        )
+
     return (
         hourly.where(model.isNotNull())
-        .repartition("zone_id")
-        .unpivot(["zone_id", "ts", "model"], list(stations), "station", "observed_kmh")
-        .withColumn("lesson", F.when(F.dayofmonth(utc_day("ts")) % HELD_OUT_EVERY != 0, observed))
-        .withColumns(
-            {"lessons": F.count("lesson").over(station), "estimate": F.coalesce(line, F.avg("lesson").over(station))}
-        )
-        .where(F.col("lessons") >= MIN_TRAINING_HOURS)
+        .withColumn("stations", F.array(*map(fitted, stations)))
+        .select("zone_id", "ts", F.inline_outer("stations"))
+        .where(F.col("train_hours") >= MIN_TRAINING_HOURS)
         .select("zone_id", "station", "ts", observed, not_negative(F.col("estimate")).alias("estimate_kmh"))
         .withColumns({"filled_kmh": F.coalesce(observed, "estimate_kmh"), "imputed": observed.isNull()})
     )

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.text import SPACE, trimmed
 
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_BARE_NUMBER = rf"\A{_DECIMAL}\z"
-_PADDED_NUMBER = rf"\A{SPACE}*{_DECIMAL}{SPACE}*\z"
+_NUMBER = rf"\A{SPACE}*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{SPACE}*\z"
+# Nearly all cells look like these, and need neither trimming nor a check for overflow.
+_PLAIN_NUMBER = r"\A\d{1,18}+\.?+\d{0,18}+\z"
+_PLAIN_WHOLE_NUMBER = r"\A\d{1,18}+\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -30,17 +31,17 @@ def finite(value: Column | str) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read decimal text as a finite double. A plain cast would also accept `NaN`, `1d` and `0x1p3`."""
-    return finite(
-        F.when(text.rlike(_BARE_NUMBER), text)
-        .when(text.rlike(_PADDED_NUMBER), trimmed(text))
-        .try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(
+        text.rlike(_NUMBER), finite(trimmed(text).try_cast("double"))
     )
 
 
 def parse_whole_number(text: Column) -> Column:
     """Read decimal text with a whole value as a bigint: `0123`, `123.0` and `1.23e2` all give 123."""
-    exact = F.when(text.rlike(_PADDED_NUMBER), trimmed(text)).try_cast("decimal(38,19)")
-    return F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    exact = trimmed(text).try_cast("decimal(38,19)")
+    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), text.try_cast("bigint")).when(
+        text.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
+    )
 
 
 def sum_skipping_nulls(values: Iterable[Column | str]) -> Column:

@@ -11,34 +11,43 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 MICROS = 1_000_000
 
-_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _MINUTE = r"[T ]\d\d:\d\d"
-_OFFSET = r"[+-](?:0\d|1[0-7])(?::[0-5]\d|)|Z|[+-]18(?::00|)"
-_FIXED_WIDTH_TIME = rf"\A{_DATE}(?:{_MINUTE}(?::\d\d(?:{_OFFSET}|)|)|)\z"
-_READABLE_TIME = rf"\A{SPACE}*{_DATE}(?:{_MINUTE}(?::\d\d)?(?:{_OFFSET})?)?{SPACE}*\z"
+_READABLE_TIME = (
+    rf"\A{SPACE}*(?!0000)\d{{4}}-\d\d-\d\d(?:{_MINUTE}(?::\d\d)?(?:Z|[+-]\d\d(?::\d\d)?)?)?{SPACE}*\z"
+)
+# How whole-hour offsets are spelled, and their seconds. The lookup is linear, so the likeliest come first.
+_OFFSETS = {"": 0, "Z": 0} | {
+    f"{hours:+03d}{minutes}": hours * HOUR_SECONDS for hours in sorted(range(-12, 15), key=abs) for minutes in (":00", "")
+}
 
 
 def parse_instant(text: Column) -> Column:
     """Read `YYYY-MM-DD[(T| )HH:MM[:SS][Z|±HH[:MM]]]` as an instant; anything else gives null.
 
     Outer white space is ignored and a time without an offset is UTC. Spark's own cast accepts far more
-    (`2026`, `10:15`, named zones), so the spelling is checked first. This runs on every raw row, so the
-    usual spellings are cut at fixed byte positions, which spares Spark a time-zone lookup per row.
+    (`2026`, `10:15`, named zones), so the spelling is checked first.
     """
-    ascii_text, width = text.cast("binary"), F.octet_length(text)
+    with_seconds = F.regexp_replace(trimmed(text), rf"({_MINUTE})(?!:)", "$1:00")
+    return F.coalesce(_usual_instant(text), F.when(text.rlike(_READABLE_TIME), with_seconds.try_cast("timestamp")))
 
-    def part(position: int, length: int) -> Column:
-        return F.substring(ascii_text, position, length).cast("string")
 
-    sign = F.when(part(20, 1) == "-", -1).otherwise(1)
-    minutes = F.when(width == 25, part(24, 2).cast("int")).otherwise(0)
-    offset = F.when(width > 20, sign * (part(21, 2).cast("int") * 60 + minutes) * 60).otherwise(0)
-    fixed_width = F.timestamp_seconds(F.unix_seconds(part(1, 19).try_cast("timestamp")) - offset)
+def _usual_instant(text: Column) -> Column:
+    """A shortcut for the spellings that nearly all rows use; null for any other.
 
-    with_seconds = F.regexp_replace(trimmed(text), rf"({_MINUTE})(?!:)", "$1:00")
-    return F.when(text.rlike(_FIXED_WIDTH_TIME), fixed_width).when(
-        text.rlike(_READABLE_TIME), with_seconds.try_cast("timestamp")
-    )
+    This runs on every raw row, where a regular expression and a time-zone lookup would double the cost of
+    a scan. With the separators in place and a digit at the end, the cast checks all that lies between.
+    """
+    raw = text.cast("binary")
+
+    def part(position: int, length: int = 1) -> Column:
+        return F.substring(raw, position, length).cast("string")
+
+    last = F.when(F.octet_length(text) == 16, part(16)).when(part(17) == ":", part(19))
+    in_place = (text >= "0001") & (F.instr(text, "-") == 5) & (F.instr(text, ":") == 14)
+    spelled = ",".join(f"{suffix}={seconds}" for suffix, seconds in _OFFSETS.items())
+    offsets = F.expr(f"CAST(str_to_map('{spelled}', ',', '=') AS map<string, int>)")
+    seconds = F.unix_seconds(part(1, 19).try_cast("timestamp")) - F.try_element_at(offsets, part(20, 7))
+    return F.when(in_place & last.try_cast("int").isNotNull(), F.timestamp_seconds(seconds))
 
 
 def floor_to(ts: Column | str, seconds: int) -> Column:

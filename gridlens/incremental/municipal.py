@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridlens.ingest import municipal
 from gridlens.ingest.municipal import DAILY_FILE, LOADED_FILES, MUNICIPAL_PRODUCTION, PARTITION_BY
 from gridlens.outcomes import Action, Outcome, report
 from gridlens.periods import INGEST_WINDOW, DateWindow
-from gridlens.sinks.warehouse import Warehouse, as_partition
+from gridlens.sinks.warehouse import Partition, Warehouse, as_partition, in_partitions
 from gridlens.sources.delimited import FILE_VERSION
 
 
@@ -27,14 +27,17 @@ def merge_daily_files(
     A file that is not newer than the loaded one is ignored, so files may come in any order and more than
     once. Files are recorded as loaded only after their rows are stored: a stop in between repeats the work.
     """
-    newer = _not_yet_loaded(warehouse, municipal.with_week(municipal.current_daily_files(files, window)))
-    touched = newer.select(*PARTITION_BY).distinct().collect()
+    arrived = municipal.with_week(municipal.current_daily_files(files, window))
+    seen = Observation()
+    newer = _not_yet_loaded(warehouse, arrived).observe(seen, F.collect_set(F.struct(*PARTITION_BY)).alias("keys"))
+    newer = warehouse.stage("newer_municipal_files", newer)
+    touched = {as_partition(values) for values in seen.get["keys"]}
     if not touched and warehouse.exists(MUNICIPAL_PRODUCTION):
         return report(MUNICIPAL_PRODUCTION, Action.SKIPPED, detail="no file is newer than the loaded ones")
 
-    rows = municipal.municipal_rows(municipal.grouped_for_writing(newer), lookup, excluded)
+    rows = municipal.with_week(municipal.municipal_rows(municipal.grouped_for_writing(newer), lookup, excluded))
     outcome = _replace_days(warehouse, MUNICIPAL_PRODUCTION, rows, newer, touched)
-    _replace_days(warehouse, LOADED_FILES, newer.select(*DAILY_FILE, *FILE_VERSION), newer, touched)
+    _replace_days(warehouse, LOADED_FILES, municipal.file_versions(newer), newer, touched)
     return outcome
 
 
@@ -46,12 +49,11 @@ def _not_yet_loaded(warehouse: Warehouse, daily_files: DataFrame) -> DataFrame:
     return daily_files.join(loaded, list(DAILY_FILE), "left").where(is_newer).drop("loaded")
 
 
-def _replace_days(warehouse: Warehouse, table: str, rows: DataFrame, days: DataFrame, touched: list[Row]) -> Outcome:
+def _replace_days(
+    warehouse: Warehouse, table: str, rows: DataFrame, days: DataFrame, touched: set[Partition]
+) -> Outcome:
     """Rewrite the `touched` partitions, with `rows` in the place of whatever they held for `days`."""
-    rows = municipal.with_week(rows)
-    partitions = [as_partition(values) for values in touched]
-    if warehouse.exists(table):
-        in_touched = F.concat_ws("/", *PARTITION_BY).isin(["/".join(values) for values in partitions])
-        others = warehouse.read(table).where(in_touched).join(days, list(DAILY_FILE), "left_anti")
-        rows = others.unionByName(rows)
-    return warehouse.replace_partitions(table, rows, PARTITION_BY, also_clear=partitions)
+    if stored := touched & warehouse.partitions(table):
+        others = warehouse.read(table).where(in_partitions(PARTITION_BY, stored))
+        rows = others.join(days, list(DAILY_FILE), "left_anti").unionByName(rows)
+    return warehouse.replace_partitions(table, rows, PARTITION_BY, also_clear=touched)

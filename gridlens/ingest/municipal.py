@@ -30,6 +30,7 @@ PARTITION_BY = ("feed", "week")
 COLUMNS = (*DAILY_FILE, "ts", "code", "municipality", "power_mw")
 
 _FILE_NAME = r"\A(?:realtime_|installed_(capacity_))(solar|wind)_(\d{4})(\d\d)(\d\d)\.csv\z"
+_SHARES_PER_DAY = 8
 
 
 def daily_fetches(files: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
@@ -60,32 +61,37 @@ def unpivot_files(daily_files: DataFrame) -> DataFrame:
         .withColumn("ts", once(parse_instant(F.col("time_text"))))
         .where(F.col("ts").isNotNull())
         .select("*", F.posexplode("codes").alias("column_no", "code"))
-        .withColumn("cell", once(cell_at(F.col("column_no") + 1)))
+        .withColumn("cell", cell_at(F.col("column_no") + 1))
         .select(*DAILY_FILE, "file_id", "ts", "code", once(parse_number(F.col("cell"))).alias("power_mw"))
     )
 
 
-def with_register_names(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add `register_name`, and `municipality`, which falls back to the code as text.
+def match_register(rows: DataFrame, lookup: DataFrame, excluded: Sequence[str] = EXCLUDED_NAMES) -> DataFrame:
+    """Add `municipality`, which falls back to the code as text, and whether it `is_named` and `is_excluded`.
 
     The join carries no hint: Spark broadcasts the register while its size is under the session's
     threshold, and shuffles it if it ever is not.
     """
-    names = lookup.select("code", F.col("municipality").alias("register_name"))
-    named = rows.join(names, "code", "left")
-    return named.withColumn("municipality", F.coalesce("register_name", F.col("code").cast("string")))
+    on_list = F.lower("municipality").isin([name.lower() for name in excluded])
+    register = lookup.select("code", "municipality", on_list.alias("is_excluded"))
+    return rows.join(register, "code", "left").withColumns(
+        {
+            "municipality": F.coalesce("municipality", F.col("code").cast("string")),
+            "is_named": F.isnotnull("municipality"),
+            "is_excluded": F.col("is_excluded").eqNullSafe(True),
+        }
+    )
 
 
-def is_excluded(names: Sequence[str] = EXCLUDED_NAMES) -> Column:
-    """Whether a row belongs to an excluded municipality. A row without a name never does."""
-    return F.coalesce(F.lower("municipality").isin([name.lower() for name in names]), F.lit(False))
+def without_excluded(matched: DataFrame) -> DataFrame:
+    return matched.where(~F.col("is_excluded")).select(*COLUMNS, "file_id")
 
 
 def municipal_rows(
     daily_files: DataFrame, lookup: DataFrame, excluded: Sequence[str] = EXCLUDED_NAMES
 ) -> DataFrame:
     """The named long rows of the given daily files, with the `file_id` that each came from."""
-    return _without(with_register_names(unpivot_files(daily_files), lookup), excluded)
+    return without_excluded(match_register(unpivot_files(daily_files), lookup, excluded))
 
 
 def with_week(rows: DataFrame) -> DataFrame:
@@ -93,8 +99,17 @@ def with_week(rows: DataFrame) -> DataFrame:
 
 
 def grouped_for_writing(daily_files: DataFrame) -> DataFrame:
-    """Move files to the tasks that will write their partitions, so that the far larger long rows need not."""
-    return with_week(daily_files).hint("rebalance", *PARTITION_BY)
+    """Move files to the tasks that will write their partitions, so that the far larger long rows need not.
+
+    A day's files are dealt into a few shares to even out busy days; Spark splits a share that is still large.
+    """
+    shares = daily_files.withColumn("share", F.pmod(F.xxhash64("zone_id"), F.lit(_SHARES_PER_DAY)))
+    return shares.hint("rebalance", "feed", "file_day", "share").drop("share")
+
+
+def file_versions(daily_files: DataFrame) -> DataFrame:
+    """The rows of `LOADED_FILES` for the given daily files."""
+    return with_week(daily_files.select(*DAILY_FILE, *FILE_VERSION)).hint("rebalance", *PARTITION_BY)
 
 
 def replace_feeds(warehouse: Warehouse, rows: DataFrame, table: str = MUNICIPAL_PRODUCTION) -> Outcome:
@@ -117,19 +132,11 @@ def load_municipal(
     """Reload the four municipal feeds, unless all of them are stored and the reload is not forced."""
     if not force and stored_feeds(warehouse) & stored_feeds(warehouse, LOADED_FILES) == set(FEEDS):
         return report(MUNICIPAL_PRODUCTION, Action.SKIPPED, detail="all four feeds are stored")
-    daily_files = grouped_for_writing(current_daily_files(files, window))
+    daily_files = current_daily_files(files, window)
     seen = Observation()
-    named = with_register_names(unpivot_files(daily_files), lookup).observe(
-        seen,
-        F.count_if(is_excluded(excluded)).alias("excluded"),
-        F.collect_set(F.when(~is_excluded(excluded), F.col("feed"))).alias("feeds"),
-    )
-    outcome = replace_feeds(warehouse, _without(named, excluded))
-    counts = seen.get
-    loaded = daily_files.where(F.col("feed").isin(list(counts["feeds"])))
-    replace_feeds(warehouse, loaded.select(*DAILY_FILE, *FILE_VERSION), LOADED_FILES)
-    return with_detail(outcome, f"{counts['excluded']} rows excluded by name")
-
-
-def _without(named: DataFrame, excluded: Sequence[str]) -> DataFrame:
-    return named.where(~is_excluded(excluded)).select(*COLUMNS, "file_id")
+    matched = match_register(unpivot_files(grouped_for_writing(daily_files)), lookup, excluded)
+    counted = matched.observe(seen, F.count_if("is_excluded").alias("excluded"))
+    outcome = replace_feeds(warehouse, without_excluded(counted))
+    loaded = daily_files.where(F.col("feed").isin({feed for feed, _ in outcome.partitions}))
+    replace_feeds(warehouse, file_versions(loaded), LOADED_FILES)
+    return with_detail(outcome, f"{seen.get['excluded']} rows excluded by name")

@@ -49,10 +49,9 @@ def apartment_meters(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_radiation(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return global, direct and diffuse radiation per zone and hour."""
-    warehouse, curated = Warehouse.scratch(spark), Curated.at(spark, folder)
-    radiation.load_radiation(warehouse, curated.landing.read("radiation_responses"))
-    stored = warehouse.exists(radiation.RADIATION)
-    return warehouse.read(radiation.RADIATION) if stored else curated.radiation()
+    warehouse = Warehouse.scratch(spark)
+    radiation.load_radiation(warehouse, Landing(spark, folder).read("radiation_responses"))
+    return warehouse.read(radiation.RADIATION)
 
 
 def normalize_production(spark: SparkSession, folder: str) -> DataFrame:

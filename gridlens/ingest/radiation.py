@@ -66,10 +66,10 @@ def has_hourly_layout(warehouse: Warehouse) -> bool:
 def load_radiation(
     warehouse: Warehouse, responses: DataFrame, window: DateWindow = INGEST_WINDOW, force: bool = False
 ) -> Outcome:
-    """Build the radiation table if it is absent, has the old daily layout or a reload is forced."""
-    if not force and has_hourly_layout(warehouse):
+    """Build the radiation table if it is absent or empty, has the old daily layout or a reload is forced."""
+    if not force and has_hourly_layout(warehouse) and warehouse.read(RADIATION).take(1):
         return report(RADIATION, Action.SKIPPED, detail="already hourly")
-    if responses.where(response_fault().isNull()).isEmpty():
+    if warehouse.exists(RADIATION) and not responses.where(response_fault().isNull()).select("response_id").take(1):
         return report(RADIATION, Action.KEPT, detail="no response is usable")
     checked = Observation()
     responses = responses.observe(checked, F.count(response_fault()).alias("rejected"))

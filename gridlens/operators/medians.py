@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.operators.columns import once
 from gridlens.operators.layout import broadcast_if_small
 from gridlens.session import materialize
 
-# Spark's `median` holds a group's distinct values in one task's memory; this many are harmless.
+# The largest group that one task may hold in memory.
 IN_TASK_ROWS = 250_000
 
 
@@ -20,7 +21,7 @@ def with_median_and_mad(
 ) -> DataFrame:
     """Add each group's exact `median` and `mad`, the median absolute difference from it.
 
-    Keys and values must not be null. Groups are counted first: ordinary ones are settled by a window, and
+    Keys and values must not be null. Groups are counted first: ordinary ones are sorted in memory, and
     those of more than `in_task_rows` rows by `large_group_medians`, which never brings a group together.
     """
     keys = list(keys)
@@ -65,6 +66,19 @@ def large_group_medians(values: DataFrame, keys: list[str], groups: int, largest
 
 
 def _within_tasks(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    centred = rows.withColumn("median", F.median(value).over(group))
-    return centred.withColumn("mad", F.median(F.abs(F.col(value) - F.col("median"))).over(group))
+    """Sort each group's values as an array. The caller has counted the groups, so all of them are small."""
+
+    def middle(ordered: str) -> Column:
+        size = F.size(ordered)
+        return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
+
+    others = [name for name in rows.columns if name not in keys]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.collect_list(F.struct(*others)).alias("members"))
+        .withColumn("values", F.sort_array(F.col("members")[value]))
+        .withColumn("median", once(middle("values")))
+        .withColumn("distances", F.sort_array(F.transform("values", lambda each: F.abs(each - F.col("median")))))
+        .withColumn("mad", once(middle("distances")))
+        .select(*keys, F.inline("members"), "median", "mad")
+    )

@@ -8,6 +8,7 @@ nothing that grows with the data is collected, and the work per point grows only
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from gridlens.session import materialize
 _POINT = ["owner", "epoch"]
 _MATCHES = "owner bigint, epoch int, match_owner bigint, match_epoch int, distance double"
 # One task compares at most about this many points with this many targets.
-_BLOCK_ROWS = 2048
+_BLOCK_ROWS = 4096
+# Distances are computed for this many points at a time, which keeps them in the processor's cache.
+_CACHED_ROWS = 64
 
 
 def nearest_earlier(
-    points: DataFrame, count: int, leaf_size: int = 1024, beam: int = 12, fanout: int = 2048
+    points: DataFrame, count: int, leaf_size: int = 1024, beam: int = 8, fanout: int = 2048
 ) -> DataFrame:
     """For each point, its `count` nearest points of a strictly earlier epoch, or all if there are fewer.
 
@@ -97,21 +100,22 @@ def _closest(rows: DataFrame, targets: DataFrame, count: int, cell_count: int, e
 
 
 def _compare_blocks(rows: pa.Table, targets: pa.Table, count: int, earlier_only: bool) -> pa.Table:
-    row_index = target_index = np.empty(0, dtype=np.int64)
-    distances = np.empty(0)
+    picks, distances = [np.empty((2, 0), dtype=np.int64)], np.empty(0)
     if rows.num_rows and targets.num_rows:
+        rows, targets = rows.sort_by("epoch"), targets.sort_by([(name, "ascending") for name in ("epoch", "owner")])
         here, there = _matrix(rows), _matrix(targets)
-        # The squared distance, less a term that is the same for all targets of a row.
-        closeness = here @ (-2 * there.T)
-        closeness += (there**2).sum(axis=1)
-        if earlier_only:
-            np.putmask(closeness, targets["epoch"].to_numpy() >= rows["epoch"].to_numpy()[:, None], np.inf)
-        picks, every_row = [], np.arange(len(here))
-        for _ in range(min(count, len(there))):
-            best = closeness.argmin(axis=1)
-            picks.append(np.stack([every_row, best])[:, closeness[every_row, best] < np.inf])
-            closeness[every_row, best] = np.inf
-        row_index, target_index = np.concatenate(picks, axis=1)
+        # With the targets in time order, those that a row may match are a prefix of them.
+        eligible = np.searchsorted(targets["epoch"], rows["epoch"]) if earlier_only else np.full(len(here), len(there))
+        half_norms = (there**2).sum(axis=1) / 2
+        for start in range(0, len(here), _CACHED_ROWS):
+            part = slice(start, start + _CACHED_ROWS)
+            reach = eligible[part].max()
+            # Half the squared distance, less a term that is the same for all targets of a row.
+            remoteness = half_norms[:reach] - here[part] @ there[:reach].T
+            remoteness[np.arange(reach) >= eligible[part, None]] = np.inf
+            picks += [found + [[start], [0]] for found in _smallest(remoteness, count)]
+    row_index, target_index = np.concatenate(picks, axis=1)
+    if len(row_index):
         distances = np.linalg.norm(here[row_index] - there[target_index], axis=1)
     return pa.table(
         {
@@ -122,5 +126,14 @@ def _compare_blocks(rows: pa.Table, targets: pa.Table, count: int, earlier_only:
     )
 
 
+def _smallest(values: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """The (row, column) positions of each row's smallest finite value, then of its second smallest, and so on."""
+    every_row = np.arange(len(values))
+    for _ in range(min(count, values.shape[1])):
+        best = values.argmin(axis=1)
+        yield np.stack([every_row, best])[:, values[every_row, best] < np.inf]
+        values[every_row, best] = np.inf
+
+
 def _matrix(block: pa.Table) -> np.ndarray:
     return block["vector"].combine_chunks().flatten().to_numpy().reshape(block.num_rows, -1)

@@ -24,9 +24,12 @@ def equal_value_runs(points: DataFrame, keys: Sequence[str], value: str, min_len
     day's edges meet those of other days to be joined up.
     """
     in_day = Window.partitionBy(*keys, "day").orderBy("ts")
+    neighbours = {"before": F.lag(value), "after": F.lead(value), "next_ts": F.lead("ts")}
+    alone = ((F.col("before") != F.col(value)) & (F.col("after") != F.col(value))).eqNullSafe(True)
     pieces = (
         points.withColumn("day", utc_day("ts"))
-        .withColumns({"before": F.lag(value).over(in_day), "next_ts": F.lead("ts").over(in_day)})
+        .withColumns({name: neighbour.over(in_day) for name, neighbour in neighbours.items()})
+        .where(~alone | F.lit(min_length <= 1))
         .withColumn("piece", _count_breaks(F.col("before") == F.col(value), in_day))
         .groupBy(*keys, "day", "piece", value)
         .agg(

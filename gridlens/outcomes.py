@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
 log = logging.getLogger("gridlens")
@@ -27,6 +27,7 @@ class Outcome:
     action: Action
     rows: int | None = None
     detail: str = ""
+    partitions: frozenset[tuple[str, ...]] = frozenset()
 
     def __str__(self) -> str:
         rows = "" if self.rows is None else f", {self.rows} rows"
@@ -45,7 +46,7 @@ def report(table: str, action: Action, rows: int | None = None, detail: str = ""
 def with_detail(outcome: Outcome, detail: str) -> Outcome:
     """Log a finding that was only known after the write, and attach it to the outcome."""
     log.info("%s: %s", outcome.table, detail)
-    return Outcome(outcome.table, outcome.action, outcome.rows, detail)
+    return replace(outcome, detail=detail)
 
 
 def isolated(table: str, job: Callable[..., Outcome], *arguments: object) -> Callable[[], Outcome]:

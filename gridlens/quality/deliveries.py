@@ -91,12 +91,12 @@ def match_report(
     )
     outcome = (
         F.when(F.col("code").isNull(), "no_code")
-        .when(F.col("register_name").isNull(), "fallback")
-        .when(municipal.is_excluded(excluded), "excluded")
+        .when(~F.col("is_named"), "fallback")
+        .when(F.col("is_excluded"), "excluded")
         .otherwise("named")
     )
     return (
-        municipal.with_register_names(per_code, lookup)
+        municipal.match_register(per_code, lookup, excluded)
         .groupBy("zone_id", "feed", outcome.alias("outcome"))
         .agg(
             F.sum("row_count").alias("row_count"),

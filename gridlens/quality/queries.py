@@ -103,7 +103,12 @@ def column_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The hours that load, production, wind and radiation all cover, per zone."""
-    return tables.source_overlap(_curated_tables(spark, folder))
+    curated = Curated.at(spark, folder)
+    # Only the presence of rows matters, so load is not resampled and radiation not deduplicated first.
+    entries = radiation.radiation_entries(curated.landing.read("radiation_responses"), curated.window)
+    return tables.source_overlap(
+        {"load": curated.readings(), "production": curated.production(), "wind": curated.wind(), "radiation": entries}
+    )
 
 
 def hour_join_coverage(spark: SparkSession, folder: str) -> DataFrame:

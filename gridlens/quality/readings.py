@@ -129,13 +129,21 @@ def forecast_accuracy(readings: DataFrame, forecasts: Sequence[str] = FORECAST_C
 
 
 def duration_curve(
-    readings: DataFrame, percentiles: Sequence[int] = DURATION_PERCENTILES, rank_error: float = 0.0005
+    readings: DataFrame, percentiles: Sequence[int] = DURATION_PERCENTILES, sketch_size: int = 8192
 ) -> DataFrame:
-    """Load percentiles per zone and, with a null zone, overall, each within `rank_error` of its true rank."""
-    sketch = F.percentile_approx("load_mw", [percent / 100 for percent in percentiles], round(1 / rank_error))
+    """Load percentiles per zone and, with a null zone, overall. Each is a value that really occurred.
+
+    Readings go into one KLL sketch per zone, and the overall curve merges those. At the default size a
+    rank is off by less than 0.04 percent of the readings in 99 cases out of 100.
+    """
+    sketches = readings.groupBy("zone_id").agg(
+        F.count("*").alias("readings"), F.kll_sketch_agg_double("load_mw", sketch_size).alias("sketch")
+    )
+    ranks = F.lit([percent / 100 for percent in percentiles])
+    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", sketch_size), ranks)
     return (
-        readings.rollup("zone_id")
-        .agg(F.count("*").alias("readings"), sketch.alias("load_mw"))
+        sketches.rollup("zone_id")
+        .agg(F.sum("readings").alias("readings"), values.alias("load_mw"))
         .withColumn("percentile", F.lit(list(percentiles)))
         .select("zone_id", "readings", F.inline(F.arrays_zip("percentile", "load_mw")))
         .select("zone_id", "percentile", "readings", "load_mw")

@@ -94,24 +94,22 @@ def source_overlap(tables: Mapping[str, DataFrame]) -> DataFrame:
 def wind_agreement(wind: DataFrame, sources: Sequence[str] = WIND_SOURCES) -> DataFrame:
     """How closely each two wind sources agree over the hours that both measured."""
 
-    def comparison(first: str, second: str) -> Column:
-        both = F.col(first).isNotNull() & F.col(second).isNotNull()
-        a, b = F.when(both, F.col(first)), F.when(both, F.col(second))
-        return F.struct(
-            F.lit(first).alias("source_a"),
-            F.lit(second).alias("source_b"),
-            F.count(a).alias("hours"),
+    def pair(first: str, second: str) -> Column:
+        names = F.lit(first).alias("source_a"), F.lit(second).alias("source_b")
+        return F.struct(*names, F.col(first).alias("a"), F.col(second).alias("b"))
+
+    a, b = F.col("a"), F.col("b")
+    return (
+        wind.groupBy("zone_id", hour_start("ts").alias("ts"))
+        .agg(*[F.avg(f"wind_{source}_kmh").alias(source) for source in sources])
+        .select("zone_id", F.inline(F.array(*[pair(*two) for two in combinations(sources, 2)])))
+        .where(a.isNotNull() & b.isNotNull())
+        .groupBy("zone_id", "source_a", "source_b")
+        .agg(
+            F.count("*").alias("hours"),
             F.avg(a).alias("mean_a_kmh"),
             F.avg(b).alias("mean_b_kmh"),
             mean_absolute_error(a, b).alias("mae_kmh"),
             correlation(a, b).alias("correlation"),
         )
-
-    return (
-        wind.groupBy("zone_id", hour_start("ts").alias("ts"))
-        .agg(*[F.avg(f"wind_{source}_kmh").alias(source) for source in sources])
-        .groupBy("zone_id")
-        .agg(F.array(*[comparison(*pair) for pair in combinations(sources, 2)]).alias("comparisons"))
-        .select("zone_id", F.inline("comparisons"))
-        .where(F.col("hours") > 0)
     )

@@ -68,6 +68,6 @@ def replicate(rows: DataFrame, target: JdbcDatabase | Warehouse | None, table: s
     """Replace a table in the target. An empty source points to a fault upstream, so it replaces nothing."""
     if target is None:
         return report(table, Action.ABSENT, detail="no replica target is configured")
-    if rows.isEmpty():
+    if not rows.take(1):
         return report(table, Action.KEPT, detail="the source is empty, so replication is cancelled")
     return target.replace(table, rows)

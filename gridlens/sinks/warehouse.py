@@ -8,12 +8,13 @@ a stopped job changes nothing, and storage stays within two copies. Each table h
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators.columns import quoted
@@ -47,13 +48,11 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The name by which SQL refers to a table or view."""
-        if not re.fullmatch(r"[a-z0-9][a-z0-9_]*", name):
-            raise ValueError(f"{name!r} is not a table name: use lower-case letters, digits and underscores")
-        return f"{quoted(self.database)}.{quoted(name)}"
+        return f"{quoted(self.database)}.{quoted(_checked(name))}"
 
-    def folder(self, purpose: str) -> str:
-        """A folder beside the tables, for exports, archives or stream checkpoints."""
-        return f"{self.location}/{purpose}"
+    def folder(self, kind: str, name: str) -> str:
+        """The warehouse's own folder for one table, export, archive or checkpoint. It writes nowhere else."""
+        return f"{self.location}/{_checked(kind)}/{_checked(name)}"
 
     def tables(self) -> list[str]:
         """The names of the base tables, without views."""
@@ -89,6 +88,12 @@ class Warehouse:
         """Create or replace a view. It names its tables, so it outlives their replacement."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a recurring job's intermediate result outside the catalog, in place of the last run's."""
+        folder = self.folder("staging", name)
+        rows.write.parquet(folder, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def replace(self, name: str, rows: DataFrame) -> Outcome:
         """Make `rows` the whole content of a table, schema included."""
         existed = self.exists(name)
@@ -148,7 +153,8 @@ class Warehouse:
         folder = self._table_folder(name)
         clauses = " ".join(_partition_clause(folder, partition_by, key, slot) for key, slot in live.items())
         self._publish(name, _definition(rows, partition_by, folder, settings), f"ADD {clauses}" if live else "")
-        return report(name, Action.REBUILT if existed else Action.LOADED, count)
+        outcome = report(name, Action.REBUILT if existed else Action.LOADED, count)
+        return dataclasses.replace(outcome, partitions=frozenset(written))
 
     def _write_idle_slots(
         self,
@@ -158,11 +164,10 @@ class Warehouse:
         order_by: Sequence[str],
         slots: Mapping[Partition, str],
     ) -> tuple[int, set[Partition]]:
-        in_slot_a = ["/".join(key) for key, slot in slots.items() if slot == "a"]
-        idle = F.when(F.concat_ws("/", *partition_by).isin(in_slot_a), "b").otherwise("a")
+        in_slot_a = in_partitions(partition_by, [key for key, slot in slots.items() if slot == "a"])
         seen = Observation()
         (
-            rows.withColumn("slot", idle)
+            rows.withColumn("slot", F.when(in_slot_a, "b").otherwise("a"))
             .sortWithinPartitions(*partition_by, "slot", *order_by)
             .observe(seen, F.count("*").alias("rows"), F.collect_set(F.struct(*partition_by)).alias("keys"))
             .write.option("partitionOverwriteMode", "dynamic")
@@ -197,7 +202,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {retired}" if self.exists(name) else f"ALTER TABLE {retired} RENAME TO {table}")
 
     def _table_folder(self, name: str) -> str:
-        return f"{self.location}/tables/{name}"
+        return self.folder("tables", name)
 
     def _listed(self, kind: str) -> set[str]:
         listed = self.spark.sql(f"SHOW {kind} IN {quoted(self.database)}").collect()
@@ -212,6 +217,12 @@ def as_partition(values: Iterable[object]) -> Partition:
     return texts
 
 
+def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
+    """Whether a row lies in one of `partitions`. As a filter on a table, this prunes all the others."""
+    paths = sorted("/".join(values) for values in partitions)
+    return F.concat_ws("/", *columns).isin(paths) if paths else F.lit(False)
+
+
 def _partition_slots(properties: Mapping[str, str]) -> dict[Partition, str]:
     return {
         tuple(key.removeprefix(_PARTITION_SLOT).split("/")): slot
@@ -235,6 +246,12 @@ def _definition(rows: DataFrame, partition_by: Sequence[str], location: str, pro
     )
 
 
+def _checked(name: str) -> str:
+    if not re.fullmatch(r"[a-z0-9][a-z0-9_]*", name):
+        raise ValueError(f"{name!r} is not a valid name: use lower-case letters, digits and underscores")
+    return name
+
+
 def _other(slot: str | None) -> str:
     return "b" if slot == "a" else "a"
 

@@ -37,15 +37,13 @@ def keep_energy_balance(streams: Streams) -> StreamingQuery:
     production = WeeklyTable(streams.warehouse, f"{LIVE_BALANCE}_production")
 
     def update(observed: DataFrame, batch: int) -> None:
-        new_load = observed.where(F.col("load_mw").isNotNull()).select(
-            "zone_id", "ts", F.col("load_mw").alias("load_sum"), F.lit(1).cast("bigint").alias("readings")
-        )
-        produced = (F.col("solar_mw") + F.col("wind_mw")).alias("production_mw")
+        new_load = observed.select("zone_id", "ts", "load_sum", "readings").dropna()
+        produced = (F.col("solar_sum") + F.col("wind_sum")).alias("production_mw")
         new_production = observed.select("zone_id", "ts", produced).dropna()
         load_weeks, production_weeks = run_together(
             streams.warehouse.spark,
             [
-                lambda: load.merge(new_load, _add_up, batch),
+                lambda: load.merge(new_load, _add_up_load, batch),
                 lambda: production.merge(new_production, lambda rows: rows, batch),
             ],
         )
@@ -67,7 +65,7 @@ def keep_daily_advice(streams: Streams, threshold: float = BUY_THRESHOLD) -> Str
     totals = WeeklyTable(streams.warehouse, f"{LIVE_ADVICE}_hours")
 
     def update(observed: DataFrame, batch: int) -> None:
-        weeks = totals.merge(sum_observations(observed), _add_up, batch)
+        weeks = totals.merge(observed, sum_observations, batch)
         advice.rewrite(daily_coverage(totals.read(weeks), threshold), weeks)
 
     return streams.start(LIVE_ADVICE, _observed(streams), update)
@@ -79,7 +77,7 @@ def keep_band_alerts(streams: Streams, limits: Limits = DEMAND_LIMITS_MW) -> Str
     totals = WeeklyTable(streams.warehouse, f"{BAND_ALERTS}_hours")
 
     def update(observed: DataFrame, batch: int) -> None:
-        touched = totals.merge(sum_observations(observed), _add_up, batch)
+        touched = totals.merge(observed, sum_observations, batch)
         # A week's last hour decides on the first alert of the next week, and so on backwards for reading.
         weeks = sorted(touched | _shifted(touched, _WEEK))
         needed = week_start("ts").isin(weeks) | week_start(add_hours("ts", 1)).isin(weeks)
@@ -93,9 +91,8 @@ def _observed(streams: Streams) -> DataFrame:
     return observations(valid_readings(streams.read("grid_load")), normalize_production(streams.read("production_raw")))
 
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in totals.columns if name not in ("zone_id", "ts")]
-    return totals.groupBy("zone_id", "ts").agg(*sums)
+def _add_up_load(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("zone_id", "ts").agg(F.sum("load_sum").alias("load_sum"), F.sum("readings").alias("readings"))
 
 
 def _shifted(weeks: set[date], by: timedelta) -> set[date]:

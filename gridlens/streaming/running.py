@@ -37,7 +37,7 @@ class Streams:
         After a stop Spark sends the unfinished batch again under the same number, so `apply_batch` must
         be safe to repeat.
         """
-        checkpoint = self.warehouse.folder(f"checkpoints/{table}")
+        checkpoint = self.warehouse.folder("checkpoints", table)
 
         def checked(batch_rows: DataFrame, batch: int) -> None:
             if batch > 0 and not self.warehouse.exists(table):
