@@ -16,8 +16,9 @@ from gridlens.forecasting import daily as daily_forecast
 from gridlens.forecasting import queries as forecasting_queries
 from gridlens.ingest import queries as ingest_queries
 from gridlens.ingest.curated import Curated
-from gridlens.periods import INGEST_WINDOW, DateWindow, midnight
+from gridlens.periods import INGEST_WINDOW, DateWindow, TimeRange, midnight
 from gridlens.plans import queries as plans_queries
+from gridlens.plans.dashboard import panels
 from gridlens.plans.refresh import TASKS, refresh
 from gridlens.quality import queries as quality_queries
 from gridlens.session import build_session
@@ -106,6 +107,14 @@ def _forecast(options: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0
 
 
+def _dashboard(options: argparse.Namespace, warehouse: Warehouse) -> int:
+    span = TimeRange.last_days(midnight(options.until), options.days)
+    for title, rows in panels(warehouse, options.zone, span).items():
+        print(title)
+        rows.show(options.rows, truncate=False)
+    return 0
+
+
 def _replicate(_: argparse.Namespace, warehouse: Warehouse) -> int:
     master = warehouse.read(balance.ENERGY_BALANCE).select(*balance.MASTER_COLUMNS)
     print(replicate(master, replica_target(warehouse.spark, warehouse.spark.conf.getAll)))
@@ -151,6 +160,13 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--day", type=date.fromisoformat, default=today)
     forecast.set_defaults(run=_forecast)
 
+    dashboard = commands.add_parser("dashboard", parents=[stored], help="print one zone's panels")
+    dashboard.add_argument("--zone", type=int, required=True)
+    dashboard.add_argument("--until", type=date.fromisoformat, default=today)
+    dashboard.add_argument("--days", type=int, default=90)
+    dashboard.add_argument("--rows", type=int, default=30)
+    dashboard.set_defaults(run=_dashboard)
+
     copy = commands.add_parser("replicate", parents=[stored], help="copy the balance to the configured database")
     copy.set_defaults(run=_replicate)
     return parser

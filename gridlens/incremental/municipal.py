@@ -11,7 +11,7 @@ from gridlens.ingest import municipal
 from gridlens.ingest.municipal import DAILY_FILE, LOADED_FILES, MUNICIPAL_PRODUCTION, PARTITION_BY
 from gridlens.outcomes import Action, Outcome, report
 from gridlens.periods import INGEST_WINDOW, DateWindow
-from gridlens.sinks.warehouse import Partition, Warehouse, as_partition, in_partitions
+from gridlens.sinks.warehouse import Partition, Warehouse, as_partition, in_partitions, partitions_seen
 from gridlens.sources.delimited import FILE_VERSION
 
 
@@ -29,7 +29,7 @@ def merge_daily_files(
     """
     arrived = municipal.with_week(municipal.current_daily_files(files, window))
     seen = Observation()
-    newer = _not_yet_loaded(warehouse, arrived).observe(seen, F.collect_set(F.struct(*PARTITION_BY)).alias("keys"))
+    newer = _not_yet_loaded(warehouse, arrived).observe(seen, partitions_seen(PARTITION_BY).alias("keys"))
     newer = warehouse.stage("newer_municipal_files", newer)
     touched = {as_partition(values) for values in seen.get["keys"]}
     if not touched and warehouse.exists(MUNICIPAL_PRODUCTION):

@@ -43,10 +43,12 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 def radiation_entries(responses: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
     """One row per list position of every usable response, overlapping fetches included."""
-    values = [finite(F.get(f"hourly.{name}", "position")).alias(ours) for ours, name in RADIATION_LISTS.items()]
+    lists = [F.col(f"hourly.{name}").alias(name) for name in ("time", *RADIATION_LISTS.values())]
+    values = [finite(f"entry.{name}").alias(ours) for ours, name in RADIATION_LISTS.items()]
     return (
         responses.where(response_fault().isNull())
-        .select("*", F.posexplode("hourly.time").alias("position", "time_text"))
+        .select("*", F.posexplode(F.arrays_zip(*lists)).alias("position", "entry"))
+        .withColumn("time_text", F.col("entry.time"))
         .withColumn("ts", once(parse_instant(F.col("time_text"))))
         .where(window.holds(F.col("ts")))
         .select("zone_id", "ts", *values, "fetched_at", "response_id", "position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridlens.session import materialize
 
-_SEED_SAMPLE = 2000
+_SEED_SAMPLE = 400
 _SEED_STARTS = 10
 _MAX_PASSES = 200
 

@@ -1 +1 @@
-"""Whole runs over a warehouse: the daily refresh and the catalog profile."""
+"""Whole runs over a warehouse: the daily refresh, the catalog profile and the dashboard."""

@@ -169,7 +169,7 @@ class Warehouse:
         (
             rows.withColumn("slot", F.when(in_slot_a, "b").otherwise("a"))
             .sortWithinPartitions(*partition_by, "slot", *order_by)
-            .observe(seen, F.count("*").alias("rows"), F.collect_set(F.struct(*partition_by)).alias("keys"))
+            .observe(seen, F.count("*").alias("rows"), partitions_seen(partition_by).alias("keys"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._table_folder(name), mode="overwrite", partitionBy=[*partition_by, "slot"])
         )
@@ -209,12 +209,17 @@ class Warehouse:
         return {name for _, name, temporary in listed if not temporary}
 
 
-def as_partition(values: Iterable[object]) -> Partition:
-    """Partition values as text. They become folder names, so only plain words, numbers and dates do."""
-    texts = tuple("" if value is None else str(value) for value in values)
-    if not all(re.fullmatch(r"[\w.-]+", text, re.ASCII) for text in texts):
-        raise ValueError(f"{texts} cannot name a partition")
-    return texts
+def partitions_seen(columns: Sequence[str]) -> Column:
+    """An aggregate that lists the distinct values of the partition columns, as text."""
+    as_text = ", ".join(f"{quoted(column)}: string" for column in columns)
+    return F.collect_set(F.struct(*columns)).cast(f"array<struct<{as_text}>>")
+
+
+def as_partition(values: Sequence[str | None]) -> Partition:
+    """Check one entry of `partitions_seen`. It becomes a path, so only plain words, numbers and dates do."""
+    if not all(re.fullmatch(r"[\w.-]+", value or "", re.ASCII) for value in values):
+        raise ValueError(f"{values} cannot name a partition")
+    return tuple(values)
 
 
 def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:

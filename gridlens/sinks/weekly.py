@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import date
-from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.times import monday_of, week_start
 from gridlens.outcomes import Action, Outcome, report
-from gridlens.sinks.warehouse import Warehouse, as_partition
+from gridlens.sinks.warehouse import Warehouse
+
+# A week is its Monday as ISO text, because a reset clock can report a year that Python's dates cannot hold.
+Week = str
 
 _APPLIED_BATCHES = "gridlens.batches"
 
@@ -31,28 +33,28 @@ class WeeklyTable:
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
-    def stored_weeks(self) -> set[date]:
-        return {date.fromisoformat(week) for (week,) in self.warehouse.partitions(self.name)}
+    def stored_weeks(self) -> set[Week]:
+        return {week for (week,) in self.warehouse.partitions(self.name)}
 
-    def weeks_of(self, rows: DataFrame) -> set[date]:
+    def weeks_of(self, rows: DataFrame) -> set[Week]:
         """The weeks that `rows` would fall in."""
-        return set(rows.agg(F.collect_set(self._week(rows))).first()[0])
+        return set(rows.agg(F.collect_set(self._week(rows)).cast("array<string>")).first()[0])
 
     def applied_batches(self) -> set[int]:
         return _parse_ranges(self.warehouse.properties(self.name).get(_APPLIED_BATCHES, ""))
 
-    def read(self, weeks: Iterable[date] | None = None) -> DataFrame:
+    def read(self, weeks: Iterable[Week] | None = None) -> DataFrame:
         """The stored rows, of all weeks or only from the partitions of the given ones."""
         rows = self.warehouse.read(self.name)
-        return (rows if weeks is None else rows.where(F.col("week").isin(sorted(weeks)))).drop("week")
+        return (rows if weeks is None else rows.where(is_among(F.col("week"), weeks))).drop("week")
 
-    def rewrite(self, rows: DataFrame, weeks: Iterable[date], batches: set[int] | None = None) -> Outcome:
+    def rewrite(self, rows: DataFrame, weeks: Iterable[Week], batches: set[int] | None = None) -> Outcome:
         """Make `rows` the content of `weeks`; those of them that get no rows are emptied."""
         return self.warehouse.replace_partitions(
             self.name,
             self._by_week(rows),
             ["week"],
-            also_clear=[as_partition([week]) for week in weeks],
+            also_clear=[(week,) for week in weeks],
             properties={_APPLIED_BATCHES: _format_ranges(batches)} if batches else None,
         )
 
@@ -61,8 +63,8 @@ class WeeklyTable:
         changes: DataFrame,
         fold: Callable[[DataFrame], DataFrame],
         batch: int | None = None,
-        weeks: set[date] | None = None,
-    ) -> set[date]:
+        weeks: set[Week] | None = None,
+    ) -> set[Week]:
         """Replace the weeks that `changes` touch by `fold` of their old and new rows, and return those weeks.
 
         A `batch` number is recorded in the same catalog step that publishes the rows, and a recorded batch
@@ -99,12 +101,19 @@ class WeeklyTable:
         return rows.withColumn("week", self._week(rows)).hint("rebalance", "week")
 
 
+def is_among(monday: Column, weeks: Iterable[Week]) -> Column:
+    return monday.isin([F.expr(f"DATE '{week}'") for week in sorted(weeks)])
+
+
+def shifted(weeks: Iterable[Week], by: int) -> set[Week]:
+    return {str(np.datetime64(week) + 7 * by) for week in weeks}
+
+
 def _format_ranges(numbers: set[int]) -> str:
     """Spell {1, 2, 3, 7} as `1:3,7:7`, so that the record of a long-running stream stays short."""
-    runs: Sequence[list[int]] = [
-        [number for _, number in run] for _, run in groupby(enumerate(sorted(numbers)), lambda p: p[1] - p[0])
-    ]
-    return ",".join(f"{run[0]}:{run[-1]}" for run in runs)
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    return ",".join(f"{first}:{last}" for first, last in zip(firsts, lasts))
 
 
 def _parse_ranges(text: str) -> set[int]:

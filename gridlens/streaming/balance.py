@@ -6,8 +6,6 @@ weeks that the batch touched, which is safe to repeat and withdraws whatever lat
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,15 +18,13 @@ from gridlens.functions.times import add_hours, week_start
 from gridlens.ingest.load import valid_readings
 from gridlens.ingest.normalize import normalize_production
 from gridlens.session import run_together
-from gridlens.sinks.weekly import WeeklyTable
+from gridlens.sinks.weekly import WeeklyTable, is_among, shifted
 from gridlens.streaming.running import Streams
 
 LIVE_BALANCE = "live_energy_balance"
 LIVE_ADVICE = "live_buy_advice"
 BAND_ALERTS = "band_alerts"
 
-_WEEK = timedelta(weeks=1)
-
 
 def keep_energy_balance(streams: Streams) -> StreamingQuery:
     """Keep one balance row per production row current, whichever side arrives first."""
@@ -78,11 +74,12 @@ def keep_band_alerts(streams: Streams, limits: Limits = DEMAND_LIMITS_MW) -> Str
 
     def update(observed: DataFrame, batch: int) -> None:
         touched = totals.merge(observed, sum_observations, batch)
-        # A week's last hour decides on the first alert of the next week, and so on backwards for reading.
-        weeks = sorted(touched | _shifted(touched, _WEEK))
-        needed = week_start("ts").isin(weeks) | week_start(add_hours("ts", 1)).isin(weeks)
-        hours = balanced_hours(totals.read({*weeks, *_shifted(touched, -_WEEK)}).where(needed))
-        alerts.rewrite(band_changes(hours, limits).where(week_start("ts").isin(weeks)), weeks)
+        # An alert needs the hour before it, so a change can reach into the next week, and reading into the last.
+        weeks = touched | shifted(touched, 1)
+        in_weeks = is_among(week_start("ts"), weeks)
+        leads_in = is_among(week_start(add_hours("ts", 1)), weeks)
+        hours = balanced_hours(totals.read(weeks | shifted(touched, -1)).where(in_weeks | leads_in))
+        alerts.rewrite(band_changes(hours, limits).where(in_weeks), weeks)
 
     return streams.start(BAND_ALERTS, _observed(streams), update)
 
@@ -93,7 +90,3 @@ def _observed(streams: Streams) -> DataFrame:
 
 def _add_up_load(parts: DataFrame) -> DataFrame:
     return parts.groupBy("zone_id", "ts").agg(F.sum("load_sum").alias("load_sum"), F.sum("readings").alias("readings"))
-
-
-def _shifted(weeks: set[date], by: timedelta) -> set[date]:
-    return {week + by for week in weeks}

@@ -74,8 +74,8 @@ def keep_delivery_sessions(streams: Streams, gap: timedelta = SESSION_GAP) -> St
 
     def extend(raw: DataFrame, batch: int) -> None:
         # Only sessions that ended within one gap before the batch's first row, or later, can change.
-        weeks = sessions.stored_weeks()
-        reach = raw.agg(week_start(F.min("received_at") - gap)).first()[0] if weeks else None
-        sessions.merge(delivery_spans(raw, gap), join_up, batch, {week for week in weeks if reach and week >= reach})
+        earliest = raw.agg(week_start(F.min("received_at") - gap).cast("string")).first()[0]
+        weeks = {week for week in sessions.stored_weeks() if earliest and week >= earliest}
+        sessions.merge(delivery_spans(raw, gap), join_up, batch, weeks)
 
     return streams.start(DELIVERY_SESSIONS, streams.read("grid_load"), extend)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column
@@ -23,23 +24,36 @@ def replay(
     tables: Sequence[str],
     warehouse: Warehouse,
     job: Callable[[Streams], StreamingQuery],
-    periods: int = 3,
+    batches: int = 3,
 ) -> None:
-    """Land the rows of `tables` again in `periods` equal spans of arrival time, running `job` after each."""
-    spark = history.spark
-    live = Landing(spark, scratch_folder(spark, "replay"))
+    """Run `job` over all rows of `tables` in about `batches` micro-batches.
+
+    Tables of many files are streamed where they lie. Spark never splits a file between batches, so the
+    rows of smaller tables are landed again, in equal spans of arrival time.
+    """
+    file_counts = [len(history.read(table).inputFiles()) for table in tables]
+    if min(file_counts) >= batches:
+        job(Streams(history, warehouse, files_per_batch=math.ceil(max(file_counts) / batches))).awaitTermination()
+        return
+    live = Landing(history.spark, scratch_folder(history.spark, "replay"))
+    for _ in _land_in_spans(history, live, tables, batches):
+        job(Streams(live, warehouse)).awaitTermination()
+
+
+def _land_in_spans(history: Landing, live: Landing, tables: Sequence[str], spans: int) -> Iterator[None]:
+    """Copy one more span of arrival time to `live` at every step."""
 
     def arrival(table: str) -> Column:
         return F.col(ARRIVAL_COLUMNS[table])
 
     arrivals = stack(history.read(table).select(F.unix_micros(arrival(table)).alias("at")) for table in tables)
     first, last = (micros or 0 for micros in arrivals.agg(F.min("at"), F.max("at")).first())
-    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // periods)) for step in range(periods + 1)]
+    edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // spans)) for step in range(spans + 1)]
 
     def land(table: str, start: Column, end: Column) -> None:
         due = history.read(table).where((arrival(table) >= start) & (arrival(table) < end))
         due.write.parquet(live.path(table), mode="append")
 
     for start, end in zip(edges, edges[1:]):
-        run_together(spark, [partial(land, table, start, end) for table in tables])
-        job(Streams(live, warehouse)).awaitTermination()
+        run_together(live.spark, [partial(land, table, start, end) for table in tables])
+        yield

@@ -111,7 +111,8 @@ class _Deliveries:
             for minutes in range(self.random.randint(1, 3)):
                 yield row(3, hour + timedelta(minutes=minutes), 7000.1)
         yield 1, "2000-01-01 00:00", None, 5.0, None, None, _START
-        yield 4, "1969-12-31T23:59:59", None, 5.0, None, None, _START
+        for reset_clock in ("1969-12-31T23:59:59", "0001-01-01T00:00:00+01:00", "1582-10-10", "9999-12-31 23:59:59"):
+            yield 4, reset_clock, None, 5.0, None, None, _START + timedelta(hours=_HOURS)
         yield 5, None, None, None, None, None, _START
 
     def production(self) -> Iterator[tuple]:

@@ -13,6 +13,7 @@ from gridlens.ingest.municipal import MUNICIPAL_PRODUCTION, load_municipal
 from gridlens.outcomes import Action
 from gridlens.sources.landing import Landing
 from gridlens.streaming import balance, load
+from gridlens.streaming.replay import replay
 from gridlens.streaming.running import Streams
 from tests.builders import at, frame, reading, rows_of, sorted_rows
 
@@ -116,6 +117,14 @@ def test_a_straggler_joins_two_sessions_of_different_weeks(streams):
     ]
 
 
+def test_a_history_of_many_files_is_replayed_where_it_lies(streams):
+    for megawatts in range(5):
+        land(streams, "grid_load", reading(1, "2026-01-01", float(megawatts)))
+    replay(streams.landing, ["grid_load"], streams.warehouse, load.keep_hourly_load, batches=3)
+    hours = streams.warehouse.read(RUNNING_HOURLY_LOAD)
+    assert rows_of(hours, "load_mw", "readings", "first_batch", "last_batch") == [(2, 5, 0, 2)]
+
+
 def test_a_stream_refuses_to_go_on_once_its_table_is_gone(spark, streams):
     land(streams, "grid_load", reading(1, "2026-01-01", 1.0))
     load.keep_hourly_load(streams).awaitTermination()

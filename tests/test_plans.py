@@ -5,7 +5,6 @@ from __future__ import annotations
 import contextlib
 import io
 import re
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -57,7 +56,7 @@ def test_time_ranges_reach_the_scan_of_a_stored_table(spark, warehouse):
 def test_reading_some_weeks_prunes_the_others(spark, warehouse):
     table = WeeklyTable(warehouse, "events")
     table.rewrite(frame(spark, "ts timestamp", (at("2026-03-01"),), (at("2026-03-02"),)), [])
-    assert re.search(r"PartitionFilters: .*2026-03-02", plan_of(table.read([date(2026, 3, 2)])))
+    assert re.search(r"PartitionFilters: .*2026-03-02", plan_of(table.read(["2026-03-02"])))
 
 
 def test_load_and_production_meet_in_one_shuffle_without_a_join(spark, sample_folder):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
@@ -108,7 +107,7 @@ def test_a_batch_counts_once_in_any_order_and_after_a_failure(spark, warehouse):
     assert sorted_rows(table.read()) == [(sunday, 1), (monday, 1)]
 
     for batch in (5, 2, 5, 1):
-        assert table.merge(more, add_up, batch) == {date(2026, 3, 2)}
+        assert table.merge(more, add_up, batch) == {"2026-03-02"}
     assert sorted_rows(table.read()) == [(sunday, 1), (monday, 21)]
     assert table.applied_batches() == {1, 2, 5}
 
