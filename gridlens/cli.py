@@ -16,6 +16,8 @@ from gridlens.forecasting import daily as daily_forecast
 from gridlens.forecasting import queries as forecasting_queries
 from gridlens.ingest import queries as ingest_queries
 from gridlens.ingest.curated import Curated
+from gridlens.ingest.manifest import load_manifest
+from gridlens.outcomes import Action, Outcome
 from gridlens.periods import INGEST_WINDOW, DateWindow, TimeRange, midnight
 from gridlens.plans import queries as plans_queries
 from gridlens.plans.dashboard import panels
@@ -89,11 +91,16 @@ def _refresh(options: argparse.Namespace, warehouse: Warehouse) -> int:
     return 0 if all(status.succeeded for status in statuses) else 1
 
 
+def _load(options: argparse.Namespace, warehouse: Warehouse) -> int:
+    return _print_outcomes(load_manifest(warehouse, dict(options.files), options.force))
+
+
 def _stream(options: argparse.Namespace, warehouse: Warehouse) -> int:
     landing = Landing(warehouse.spark, options.landing)
     streams = Streams(landing, warehouse, options.every, options.files_per_batch)
     if options.job == _MUNICIPAL_STREAM:
-        query = municipal_streams.keep_municipal_production(streams, Curated(landing).municipality_lookup(), DateWindow())
+        lookup = Curated(landing).municipality_lookup()
+        query = municipal_streams.keep_municipal_production(streams, lookup, DateWindow())
     else:
         query = _STREAM_JOBS[options.job](streams)
     query.awaitTermination()
@@ -102,9 +109,7 @@ def _stream(options: argparse.Namespace, warehouse: Warehouse) -> int:
 
 def _forecast(options: argparse.Namespace, warehouse: Warehouse) -> int:
     forecasts = _landing(options, warehouse).read("weather_forecasts")
-    for outcome in daily_forecast.run(warehouse, forecasts, midnight(options.day)):
-        print(outcome)
-    return 0
+    return _print_outcomes(daily_forecast.run(warehouse, forecasts, midnight(options.day)))
 
 
 def _dashboard(options: argparse.Namespace, warehouse: Warehouse) -> int:
@@ -117,12 +122,23 @@ def _dashboard(options: argparse.Namespace, warehouse: Warehouse) -> int:
 
 def _replicate(_: argparse.Namespace, warehouse: Warehouse) -> int:
     master = warehouse.read(balance.ENERGY_BALANCE).select(*balance.MASTER_COLUMNS)
-    print(replicate(master, replica_target(warehouse.spark, warehouse.spark.conf.getAll)))
-    return 0
+    return _print_outcomes([replicate(master, replica_target(warehouse.spark, warehouse.spark.conf.getAll))])
 
 
 def _landing(options: argparse.Namespace, warehouse: Warehouse) -> Landing:
-    return (FileLanding if options.raw_files else Landing)(warehouse.spark, options.landing)
+    if options.raw_files:
+        return FileLanding(warehouse.spark, options.landing, dict(options.rename))
+    return Landing(warehouse.spark, options.landing)
+
+
+def _print_outcomes(outcomes: Sequence[Outcome]) -> int:
+    print(*outcomes, sep="\n")
+    return int(any(outcome.action is Action.FAILED for outcome in outcomes))
+
+
+def _pair(text: str) -> tuple[str, str]:
+    left, right = text.rsplit("=", 1)
+    return left, right
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     landed.add_argument("--landing", required=True, help="folder with the raw deliveries")
     any_format = argparse.ArgumentParser(add_help=False, parents=[landed])
     any_format.add_argument("--raw-files", action="store_true", help="it holds CSV and JSON files, not Parquet")
+    any_format.add_argument(
+        "--rename", type=_pair, action="append", default=[], metavar="THEIRS=OURS", help="a header or file name"
+    )
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder for tables, exports and archives")
     stored.add_argument("--database", default="energy", help="catalog database (default: %(default)s)")
@@ -150,6 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS)
     daily.set_defaults(run=_refresh)
 
+    load = commands.add_parser("load", parents=[stored], help="store CSV or JSON files as tables")
+    load.add_argument("files", type=_pair, nargs="+", metavar="PATH=TABLE")
+    load.add_argument("--force", action="store_true", help="also replace the tables that are already stored")
+    load.set_defaults(run=_load)
+
     stream = commands.add_parser("stream", parents=[landed, stored], help="keep a table current as files land")
     stream.add_argument("job", choices=[*_STREAM_JOBS, _MUNICIPAL_STREAM])
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')

@@ -7,10 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridlens.forecasting.features import FEATURE_TABLE, build_features
+from gridlens.analytics.balance import hour_totals
+from gridlens.forecasting import day_ahead
+from gridlens.forecasting.features import FEATURE_TABLE, build_features, hourly_weather
 from gridlens.forecasting.models import PRODUCTION_MODELS
 from gridlens.forecasting.outlook import publish_outlook
 from gridlens.forecasting.registry import retrain
+from gridlens.ingest.load import HOURLY_LOAD
 from gridlens.ingest.normalize import PRODUCTION, WIND
 from gridlens.ingest.radiation import RADIATION
 from gridlens.outcomes import Outcome
@@ -19,8 +22,14 @@ from gridlens.sinks.warehouse import Warehouse
 
 
 def run(warehouse: Warehouse, forecasts: DataFrame, now: datetime) -> list[Outcome]:
-    """Rebuild the features, retrain the zones that need it and score the forecasts issued from `now` on."""
-    built = warehouse.replace(FEATURE_TABLE, build_features(*map(warehouse.read, (PRODUCTION, RADIATION, WIND))))
+    """Rebuild the features, retrain the zones that need it, and advise on the forecasts issued from `now` on."""
+    load, production, radiation, wind = map(warehouse.read, (HOURLY_LOAD, PRODUCTION, RADIATION, WIND))
+    built = warehouse.replace(FEATURE_TABLE, build_features(production, radiation, wind))
     features = warehouse.read(FEATURE_TABLE)
     upkeep = [partial(retrain, warehouse, model, features, forecasts, now) for model in PRODUCTION_MODELS]
-    return [built, *run_together(warehouse.spark, upkeep), publish_outlook(warehouse, forecasts, now)]
+    retrained = run_together(warehouse.spark, upkeep)
+    outlook = publish_outlook(warehouse, forecasts, now)
+
+    history = day_ahead.hourly_history(hour_totals(load, production), hourly_weather(radiation, wind))
+    advice = day_ahead.advise(warehouse.stage("hourly_history", history), forecasts, now)
+    return [built, *retrained, outlook, warehouse.replace(day_ahead.DAY_AHEAD_ADVICE, advice)]

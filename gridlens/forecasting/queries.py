@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlens.analytics.advice import daily_coverage
 from gridlens.analytics.balance import hour_totals
-from gridlens.forecasting import buy_days, drift, evaluation, features, models, outlook, patterns, registry
+from gridlens.forecasting import buy_days, day_ahead, drift, evaluation, features, models, outlook, patterns, registry
 from gridlens.forecasting.stations import impute_stations
 from gridlens.forecasting.wind_curve import fit_wind_curves
 from gridlens.ingest.curated import Curated
@@ -53,6 +53,14 @@ def forecast_next_24h(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(outlook.PRODUCTION_OUTLOOK)
 
 
+def day_ahead_buy_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """For every weather forecast: whether the next 24 hours look worth buying in, and their best hour."""
+    curated = Curated.at(spark, folder)
+    history = day_ahead.hourly_history(hour_totals(curated.readings(), curated.production()), _weather(curated))
+    forecasts = curated.landing.read("weather_forecasts")
+    return day_ahead.advise(materialize(history, "training-set"), forecasts, TRAINING_END)
+
+
 def solar_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly error of a retrained solar model and of repeating yesterday."""
     return evaluation.backtest_solar(_features(spark, folder))

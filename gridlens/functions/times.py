@@ -17,7 +17,9 @@ _READABLE_TIME = (
 )
 # How whole-hour offsets are spelled, and their seconds. The lookup is linear, so the likeliest come first.
 _OFFSETS = {"": 0, "Z": 0} | {
-    f"{hours:+03d}{minutes}": hours * HOUR_SECONDS for hours in sorted(range(-12, 15), key=abs) for minutes in (":00", "")
+    f"{hours:+03d}{minutes}": hours * HOUR_SECONDS
+    for hours in sorted(range(-12, 15), key=abs)
+    for minutes in (":00", "")
 }
 
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def midnight(day: date) -> datetime:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.numbers import finite
 from gridlens.functions.times import add_hours, hour_number, hour_of_day, is_weekend, month_start, utc_day
 from gridlens.ingest.load import current_readings, parse_readings
+from gridlens.operators.layout import has_hot_key
 from gridlens.operators.medians import IN_TASK_ROWS, with_median_and_mad
 from gridlens.operators.repeats import mark_repeats
 from gridlens.operators.runs import equal_value_runs
@@ -33,7 +34,10 @@ def judge_readings(raw: DataFrame) -> DataFrame:
         .when(F.col("repeat"), "repeat")
         .otherwise("accepted")
     )
-    marked = mark_repeats(parse_readings(raw), ["ts", "zone_id", "load_mw", "received_at"])
+    # The instant is left out of the count to spare parsing it; a coarser key can only look hotter.
+    coarse_key = ["zone_id", "load_mw", "received_at"]
+    salted = has_hot_key(raw.withColumn("load_mw", finite("totalload")), coarse_key)
+    marked = mark_repeats(parse_readings(raw), ["ts", *coarse_key], salted)
     return marked.select(*raw.columns, verdict.alias("verdict"))
 
 

@@ -120,6 +120,11 @@ class Warehouse:
         self._publish(name, definition, "RECOVER PARTITIONS" if partition_by else "")
         return report(name, Action.LOADED, written.get["rows"])
 
+    def declare_partitions(self, name: str, column: str, values: Iterable[str]) -> None:
+        """Make sure that the catalog lists these partitions of a table that is kept by `append`."""
+        if specs := " ".join(f"PARTITION ({quoted(column)} = {_literal(value)})" for value in values):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {specs}")
+
     def replace_partitions(
         self,
         name: str,

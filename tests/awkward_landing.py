@@ -187,13 +187,14 @@ class _Deliveries:
         strays = ("realtime_solar_20260230.csv", "REALTIME_WIND_20260330.CSV", "realtime_wind_20260330.csv\n")
         days = [at("2026-02-27") + timedelta(days=offset) for offset in (0, 1, 2, 30, 31, 32, 33)]
         kinds = ("realtime_solar", "realtime_wind", "installed_capacity_solar", "installed_capacity_wind")
+        without_rows = [None, "", "tijd,1\n", "t\n2026-03-30"]
         for zone_id in (1, 2):
             for day in days:
                 for name in [f"{kind}_{day:%Y%m%d}.csv" for kind in kinds] + [self.random.choice(strays)]:
                     for _ in range(self.random.choice([0, 1, 1, 1, 2, 3])):
                         header = [self.random.choice(["tijd", "", "5"]), *self.random.sample(ODD_CODES, 10)]
                         times = [day + timedelta(minutes=450 * self.random.randint(-1, 4)) for _ in range(5)]
-                        text = self.random.choice([self.csv(header, 0, times)] * 9 + [None, "", "tijd,1\n", "t\n2026-03-30"])
+                        text = self.random.choice([self.csv(header, 0, times)] * 9 + without_rows)
                         yield next(self.ids), day + timedelta(days=self.random.choice([1, 1, 30])), zone_id, name, text
 
     @staticmethod
@@ -201,8 +202,8 @@ class _Deliveries:
         header = "Code NIS|Administratieve eenheden\n"
         return [
             ("a.csv", f"\ufeff{header}001|\u00a0Liège €\t\n1|Second\nx|None\n|Blank\n2.0| ANTWERPEN\n\n3|\n".encode()),
-            ("Z.csv", " Administratieve eenheden |Taal|Code NIS|Code NIS\r\n’t Œuf|N|4|5\r\nShort\r\n".encode("cp1252")),
-            ("c.csv", f"{header}3|Too late\n4|Later file\n5|Caf\xe9\x81\x85x\n7.5|Half\n-8|A, \"B\"\n".encode("latin-1")),
+            ("Z.csv", " Administratieve eenheden |Code NIS|Code NIS\r\n’t Œuf|4|5\r\nShort\r\n".encode("cp1252")),
+            ("c.csv", f"{header}3|Late\n4|Later file\n5|Caf\xe9\x81\x85x\n7.5|Half\n-8|A, \"B\"\n".encode("latin-1")),
             ("d.csv", b"Other|Columns\n6|Unnamed\n"),
             ("e.csv", b""),
             ("f.csv", None),

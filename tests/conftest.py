@@ -31,6 +31,12 @@ def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_folder() -> str:
+    """A landing folder with a hundred zones, for accuracies that ten give too few cases for."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_landing(tmp_path_factory.mktemp("awkward"))

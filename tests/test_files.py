@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from gridlens import cli
 from gridlens.ingest.meters import COMPONENTS
 from gridlens.ingest.radiation import RADIATION_LISTS
 from gridlens.plans.refresh import refresh
@@ -44,6 +45,20 @@ def test_an_absent_json_file_is_an_error(spark, tmp_path):
         read_json_records(spark, str(tmp_path / "feed.json"))
 
 
+def test_the_command_line_loads_good_files_and_fails_on_a_bad_one(spark, warehouse, tmp_path):
+    write(tmp_path, {"good.json": json.dumps([RECORD]), "bad.json": json.dumps([RECORD])[:-3]})
+    files = [f"{tmp_path}/{name}.json={name}" for name in ("good", "bad")]
+    assert cli.main(["load", *files, "--warehouse", warehouse.location, "--database", warehouse.database], spark) == 1
+    assert warehouse.tables() == ["good"]
+
+
+def test_files_without_a_zone_and_with_other_names_can_be_mapped(spark, tmp_path):
+    write(tmp_path, {"wind_raw.csv": "Moment,Wind Mast\n2026-01-01,4", "meter_files/shared.csv": "Time"})
+    landing = FileLanding(spark, str(tmp_path), {"moment": "time_text", "shared.csv": "2021_district_15min.csv"})
+    assert rows_of(landing.read("wind_raw")) == [(1, "2026-01-01", None, 4, None, None)]
+    assert rows_of(landing.read("meter_files"), "site_id", "file_name") == [(1, "2021_district_15min.csv")]
+
+
 def test_the_refresh_runs_on_downloaded_files(spark, warehouse, tmp_path):
     district = f"Time;{';'.join(COMPONENTS)}\n2021-01-01;1;1;1;1;1;1"
     hourly = {"time": ["2026-01-01T10:00"], **{name: [80] for name in RADIATION_LISTS.values()}}

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.forecasting import buy_days, models, outlook, patterns, queries, registry
+from gridlens.forecasting import buy_days, day_ahead, models, outlook, patterns, queries, registry
 from gridlens.forecasting.wind_curve import best_curve
 from gridlens.periods import TRAINING_END
 from gridlens.plain_sql import statement
@@ -104,6 +104,39 @@ def test_the_outlook_beats_the_training_mean(spark, sample_folder):
         assert error(predicted, actual) <= 0.4 * error(result.zone_id.map(training.mean())[possible], actual)
 
 
+def test_the_advice_for_tomorrow_mostly_matches_what_then_happened(spark, large_sample_folder):
+    hours = table(large_sample_folder, "balanced_hours").set_index(KEY).sort_index()
+    result = to_frame(queries.day_ahead_buy_advice(spark, large_sample_folder))
+    assert not result.duplicated(["zone_id", "issued_at"]).any()
+
+    right, cheap = [], []
+    for advice in result.itertuples():
+        ahead = hours.loc[advice.zone_id][advice.issued_at + timedelta(hours=1) : advice.issued_at + timedelta(days=1)]
+        if len(ahead) == 24:
+            right.append(advice.buy == (ahead.production_mw.mean() >= 0.3 * ahead.load_mw.mean()))
+            cheap.append(ahead.net_demand_mw[advice.best_hour] <= ahead.net_demand_mw.quantile(0.25))
+    assert len(right) > 50 and 0.2 < result.buy.mean() < 0.8
+    assert np.mean(right) >= 0.85 and np.mean(cheap) >= 0.75
+
+
+def test_the_advice_for_tomorrow_needs_no_row_of_tomorrow_and_skips_what_it_cannot_predict(spark):
+    def values(zone: int, hour: int) -> tuple:
+        return 1000, None if zone == 2 else hour % 24 * 10, 100, hour % 24, 36
+
+    columns = "load_mw double, solar_mw double, wind_mw double, global_wm2 double, wind_kmh double"
+    history = hours_around_cutoff(spark, columns, values, days_after=0, zones=(1, 2))
+    radiation = {1: 10, 2: 40, 3: None}
+    forecasts = [
+        (zone, TRAINING_END, TRAINING_END + timedelta(hours=lead), radiation[lead], 10)
+        for zone in (1, 2, 3)
+        for lead in (1, 2, 2, 3)
+    ]
+    advice = day_ahead.advise(history, frame(spark, "weather_forecasts", *forecasts), TRAINING_END)
+    assert rows_of(advice, "zone_id", "hours", "ratio", "buy", "best_hour") == [
+        (1, 2, pytest.approx(0.35), 1, TRAINING_END + timedelta(hours=2))
+    ]
+
+
 def test_forecasts_are_limited_to_the_horizon_and_repeats_are_averaged(spark):
     def forecast(issued: int, lead: int, radiation: float, wind: float | None) -> tuple:
         issued_at = TRAINING_END + timedelta(hours=issued)
@@ -134,7 +167,8 @@ def test_a_zone_without_history_gets_the_pooled_buy_day_model(spark, warehouse):
         return zone_id, CUTOFF.date() + timedelta(days=offset), 0.2, wind, 9000.0, wind / 2, int(wind >= 0.6)
 
     columns = "zone_id bigint, day date, sun double, wind double, avg_load_mw double, ratio double, buy int"
-    days = frame(spark, columns, *[day(1, -back, back % 10 / 10) for back in range(1, 60)], day(2, 0, 0.1), day(2, 1, 1))
+    history = [day(1, -back, back % 10 / 10) for back in range(1, 60)]
+    days = frame(spark, columns, *history, day(2, 0, 0.1), day(2, 1, 1))
     buy_days.train(warehouse, days, CUTOFF.date())
     saved = warehouse.read(buy_days.BUY_DAY_MODEL)
     assert sorted_rows(buy_days.predict(days.where("zone_id = 2"), saved), "buy", "predicted_buy") == [(0, 0), (1, 1)]
@@ -169,7 +203,8 @@ def test_only_zones_that_need_it_are_retrained_and_only_better_versions_promoted
         now = TRAINING_END + timedelta(days=days)
         registry.retrain(warehouse, models.SOLAR, features, frame(spark, "weather_forecasts"), now)
 
-    assert sorted_rows(registry.version_history(warehouse, models.SOLAR), "zone_id", "version", "trigger", "in_use") == [
+    history = registry.version_history(warehouse, models.SOLAR)
+    assert sorted_rows(history, "zone_id", "version", "trigger", "in_use") == [
         (steady, 1, "initial", True),
         (more_panels, 1, "initial", False),
         (more_panels, 2, "error", True),
@@ -222,7 +257,7 @@ def test_the_load_decomposition_is_the_least_squares_solution(spark, request, fo
     result = to_frame(queries.load_decomposition(spark, folder)).sort_values(KEY)
     assert result[KEY].values.tolist() == table(folder, "hourly_load").sort_values(KEY)[KEY].values.tolist()
     for _, zone in result.groupby("zone_id"):
-        design = np.hstack([pd.get_dummies(zone.ts.dt.date), pd.get_dummies(zone.ts.dt.hour)]).astype(float)
+        design = np.hstack([pd.get_dummies(zone.ts.dt.floor("D")), pd.get_dummies(zone.ts.dt.hour)]).astype(float)
         fitted = design @ np.linalg.lstsq(design, zone.load_mw)[0]
         assert zone.fitted_mw.values == pytest.approx(fitted, abs=1e-6)
         assert zone.residual_mw.values == pytest.approx(zone.load_mw.values - fitted, abs=1e-6)

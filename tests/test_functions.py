@@ -114,8 +114,8 @@ def test_bands_include_their_lower_limit(spark):
 
 
 def test_units_ignore_case_and_refuse_other_pairs(spark):
-    pairs = frame(spark, "a string, b string", ("KW", "mw"), ("MW", "kW"), ("m/s", "KM/H"), ("km/h", "m/s"), (None, "mw"))
-    converted = pairs.select(units.convert(F.lit(2500.0), F.col("a"), F.col("b")))
+    pairs = [("KW", "mw"), ("MW", "kW"), ("m/s", "KM/H"), ("km/h", "m/s"), (None, "mw")]
+    converted = frame(spark, "a string, b string", *pairs).select(units.convert(F.lit(2500.0), F.col("a"), F.col("b")))
     assert rows_of(converted) == [(2.5,), (2_500_000,), (9000,), (None,), (None,)]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from gridlens.ingest import grid_feeds, load, meters, municipal, normalize, radiation
-from gridlens.ingest.manifest import load_csv_manifest
+from gridlens.ingest.manifest import load_manifest
 from gridlens.outcomes import Action
 from gridlens.quality.deliveries import audit_responses
 from gridlens.sources.landing import Landing
@@ -48,7 +48,8 @@ def test_hourly_load_is_stored_and_survives_an_unusable_source(spark, warehouse)
 
 def test_wind_is_converted_once_and_only_where_it_is_a_speed(spark):
     columns = "zone_id int, time_text string, a int, b_kmh double, c double, note string"
-    wind = normalize.normalize_wind(normalize.normalize_wind(frame(spark, columns, (1, "2026-01-01", 10, 10, None, "x"))))
+    raw = frame(spark, columns, (1, "2026-01-01", 10, 10, None, "x"))
+    wind = normalize.normalize_wind(normalize.normalize_wind(raw))
     assert wind.columns == ["zone_id", "ts", "a_kmh", "b_kmh", "c_kmh", "note"]
     assert rows_of(wind) == [(1, NOW, 36, 10, None, "x")]
 
@@ -177,8 +178,8 @@ def test_a_manifest_loads_present_files_with_types_and_clean_headers(warehouse,
     wind = tmp_path / "wind.csv"
     wind.write_text('\ufeff"Zone ID", "Wind Model" ,Note\n1,2.5,"a, ""b"""\n2,NA,\n3,,n/a\n', encoding="utf-8")
     manifest = {str(wind): "wind", str(tmp_path / "sun.csv"): "sun"}
-    assert actions(load_csv_manifest(warehouse, manifest)) == [Action.LOADED, Action.ABSENT]
+    assert actions(load_manifest(warehouse, manifest)) == [Action.LOADED, Action.ABSENT]
     assert warehouse.read("wind").dtypes == [("zone_id", "bigint"), ("wind_model", "double"), ("note", "string")]
     assert sorted_rows(warehouse.read("wind")) == [(1, 2.5, 'a, "b"'), (2, None, None), (3, None, None)]
-    assert actions(load_csv_manifest(warehouse, manifest))[0] is Action.SKIPPED
-    assert actions(load_csv_manifest(warehouse, manifest, force=True))[0] is Action.REBUILT
+    assert actions(load_manifest(warehouse, manifest))[0] is Action.SKIPPED
+    assert actions(load_manifest(warehouse, manifest, force=True))[0] is Action.REBUILT

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import columns
 from gridlens.operators.clusters import k_means
+from gridlens.operators.layout import has_hot_key
 from gridlens.operators.medians import with_median_and_mad
 from gridlens.operators.neighbours import nearest_earlier
 from gridlens.operators.repeats import mark_repeats
@@ -82,6 +83,13 @@ def test_exactly_one_copy_is_no_repeat_however_the_input_is_split(spark):
     assert Counter(row[:2] for row in marked) == Counter(values)
     assert Counter(key for key, _, repeat in marked if not repeat) == Counter({key for key, _ in values})
     assert sorted_rows(mark_repeats(rows.coalesce(1), ["key"])) == marked
+    assert sorted_rows(mark_repeats(rows, ["key"], salted=False)) == marked
+
+
+def test_a_hot_key_is_noticed(spark):
+    rows = spark.range(100_000).withColumn("skewed", F.greatest("id", F.lit(5000)))
+    assert has_hot_key(rows, ["skewed"])
+    assert not has_hot_key(rows, ["id"]) and not has_hot_key(rows.limit(0), ["id"])
 
 
 def test_trailing_sums_go_by_number_and_recover_from_a_wild_value(spark):

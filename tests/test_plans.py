@@ -105,7 +105,8 @@ def test_reports_stay_in_the_jvm_and_never_gather_rows_in_one_task(spark, sample
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict[str, str]) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///work/"})) == "hdfs:///work"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -120,6 +120,14 @@ def test_only_new_rows_are_appended(spark, warehouse):
     assert sorted_rows(table.read()) == [(day, 1), (day, 2)]
 
 
+def test_an_append_that_stopped_before_listing_its_partition_is_not_doubled(spark, warehouse):
+    table, rows = WeeklyTable(warehouse, "seen"), frame(spark, TIMED, (at("2026-03-02"), 1))
+    table.append_new(rows)
+    spark.sql(f"ALTER TABLE {warehouse.qualified('seen')} DROP PARTITION (week = '2026-03-02')")
+    table.append_new(rows)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_an_export_reads_back_to_the_same_values(spark, warehouse):
     rows = [
         (at("2026-03-29 01:30:00.000001"), 0.1 + 0.2, ' "Liège", €\\ \n two lines '),
