@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,11 +54,11 @@ _STREAM_JOBS = {
 _MUNICIPAL_STREAM = "municipal-files"
 
 
-def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def reports(modules: Sequence[ModuleType] = _QUERY_MODULES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Everything that can be shown straight from a landing folder, by name."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

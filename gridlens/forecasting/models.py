@@ -129,17 +129,16 @@ class ScaledProfile(ZoneModel):
 
     def fit_all(self, examples: DataFrame) -> DataFrame:
         profile = F.map_from_entries(F.collect_list(F.struct("slot", "usual")))
+        parameters = F.struct(profile.alias("profile"), F.avg("usual").alias("fallback"))
         return (
-            examples.withColumn("median", F.median(self.target).over(Window.partitionBy("zone_id")))
-            .groupBy("zone_id", "median", self._slot().alias("slot"))
+            examples.groupBy("zone_id", self._slot().alias("slot"))
             .agg(F.count("*").alias("hours"), F.median(self.target).alias("usual"))
-            .groupBy("zone_id", "median")
-            .agg(F.sum("hours").alias("train_hours"), F.struct("median", profile.alias("profile")).alias("parameters"))
-            .drop("median")
+            .groupBy("zone_id")
+            .agg(F.sum("hours").alias("train_hours"), parameters.alias("parameters"))
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        usual = F.coalesce(F.try_element_at("parameters.profile", self._slot()), "parameters.median")
+        usual = F.coalesce(F.try_element_at("parameters.profile", self._slot()), "parameters.fallback")
         level = F.try_divide(self.target, "usual")
         known = (
             Window.partitionBy("zone_id")

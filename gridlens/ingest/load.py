@@ -76,7 +76,9 @@ def build_hourly_load(warehouse: Warehouse, raw: DataFrame | None) -> Outcome:
     load_column = pick_load_column(raw.schema)
     if load_column is None:
         return report(HOURLY_LOAD, Action.ABSENT, detail="the source has no load column")
-    return warehouse.replace(HOURLY_LOAD, resample_hourly(valid_readings(raw, load_column)))
+    hours = resample_hourly(valid_readings(raw, load_column))
+    # In sorted files, a filter on one zone skips nearly all pages.
+    return warehouse.replace(HOURLY_LOAD, hours.sortWithinPartitions("zone_id", "ts"))
 
 
 def _with_instant(raw: DataFrame) -> DataFrame:

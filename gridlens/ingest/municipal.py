@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.numbers import parse_number, parse_whole_number
 from gridlens.functions.times import monday_of, parse_instant
 from gridlens.operators.columns import once
+from gridlens.operators.layout import gather_for_writing
 from gridlens.outcomes import Action, Outcome, report, with_detail
 from gridlens.periods import INGEST_WINDOW, DateWindow
 from gridlens.sinks.warehouse import Warehouse
@@ -30,7 +31,6 @@ PARTITION_BY = ("feed", "week")
 COLUMNS = (*DAILY_FILE, "ts", "code", "municipality", "power_mw")
 
 _FILE_NAME = r"\A(?:realtime_|installed_(capacity_))(solar|wind)_(\d{4})(\d\d)(\d\d)\.csv\z"
-_SHARES_PER_DAY = 8
 
 
 def daily_fetches(files: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
@@ -99,12 +99,8 @@ def with_week(rows: DataFrame) -> DataFrame:
 
 
 def grouped_for_writing(daily_files: DataFrame) -> DataFrame:
-    """Move files to the tasks that will write their partitions, so that the far larger long rows need not.
-
-    A day's files are dealt into a few shares to even out busy days; Spark splits a share that is still large.
-    """
-    shares = daily_files.withColumn("share", F.pmod(F.xxhash64("zone_id"), F.lit(_SHARES_PER_DAY)))
-    return shares.hint("rebalance", "feed", "file_day", "share").drop("share")
+    """Move files to the tasks that will write their partitions, so that the far larger long rows need not."""
+    return gather_for_writing(daily_files, ["feed", "file_day"], ["zone_id"]).sortWithinPartitions("feed", "file_day")
 
 
 def file_versions(daily_files: DataFrame) -> DataFrame:

@@ -25,6 +25,16 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], share: float = 0.0005, at_
     return bool(total) and largest > max(share * total, at_least)
 
 
+def gather_for_writing(rows: DataFrame, by: Sequence[str], deal_by: Sequence[str], shares: int = 8) -> DataFrame:
+    """Bring rows that are stored together into few tasks, so that they make few files.
+
+    Each group is dealt into some shares to even out the busy ones. Spark then merges the shares that are
+    small and splits those that are still large.
+    """
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*deal_by), F.lit(shares)))
+    return dealt.hint("rebalance", *by, "_share").drop("_share")
+
+
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 

@@ -46,8 +46,9 @@ def nearest_earlier(
     cell_count = 1
     if total > beam * leaf_size:
         # No pivot can split identical vectors, and only the earliest of them can ever be needed.
-        members = top_per(members, ["vector"], ["epoch", "owner"], count).drop("place")
-        members = materialize(members, "candidates")
+        fingerprint = {"first_hash": F.xxhash64("vector"), "second_hash": F.xxhash64(F.lit(1), "vector")}
+        earliest = top_per(members.withColumns(fingerprint), list(fingerprint), ["epoch", "owner"], count)
+        members = materialize(earliest.select(members.columns), "candidates")
         leaves = total / leaf_size
         depth = math.ceil(math.log(leaves, fanout))
         for level in range(1, depth + 1):

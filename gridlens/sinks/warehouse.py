@@ -34,8 +34,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str) -> None:
         self.spark = use_utc(spark)
         self.database = database
-        location = str(location).rstrip("/")
-        self.location = location if ":/" in location else os.path.abspath(location)
+        self.location = _absolute(location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(self.location)}")
         for name in self._listed("TABLES"):
             if name.endswith(_RETIRED):
@@ -81,8 +80,7 @@ class Warehouse:
 
     def attach(self, name: str, path: str) -> None:
         """Make existing Parquet files known as a table, without copying them."""
-        path = path if ":/" in path else os.path.abspath(path)
-        self._publish(name, f"USING parquet LOCATION {_literal(path)}")
+        self._publish(name, f"USING parquet LOCATION {_literal(_absolute(path))}")
 
     def create_view(self, name: str, query: str) -> None:
         """Create or replace a view. It names its tables, so it outlives their replacement."""
@@ -97,7 +95,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> Outcome:
         """Make `rows` the whole content of a table, schema included."""
         existed = self.exists(name)
-        slot = _other(self.properties(name).get(_SLOT) if existed else None)
+        slot = _other(self.properties(name).get(_SLOT))
         location = f"{self._table_folder(name)}/slot={slot}"
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(location, mode="overwrite")
@@ -131,7 +129,6 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str],
         *,
-        order_by: Sequence[str] = (),
         whole_branches: bool = False,
         also_clear: Iterable[Partition] = (),
         properties: Mapping[str, str] | None = None,
@@ -145,7 +142,7 @@ class Warehouse:
         if existed and stored.get(_SLOT) != "per partition":
             raise ValueError(f"{name} was not written by partition, so it can only be replaced whole")
         slots = _partition_slots(stored)
-        count, written = self._write_idle_slots(name, rows, partition_by, order_by, slots)
+        count, written = self._write_idle_slots(name, rows, partition_by, slots)
 
         branches = {partition[0] for partition in written} if whole_branches else set()
         cleared = set(also_clear)
@@ -162,18 +159,13 @@ class Warehouse:
         return dataclasses.replace(outcome, partitions=frozenset(written))
 
     def _write_idle_slots(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        order_by: Sequence[str],
-        slots: Mapping[Partition, str],
+        self, name: str, rows: DataFrame, partition_by: Sequence[str], slots: Mapping[Partition, str]
     ) -> tuple[int, set[Partition]]:
         in_slot_a = in_partitions(partition_by, [key for key, slot in slots.items() if slot == "a"])
         seen = Observation()
         (
             rows.withColumn("slot", F.when(in_slot_a, "b").otherwise("a"))
-            .sortWithinPartitions(*partition_by, "slot", *order_by)
+            .sortWithinPartitions(*partition_by, "slot")
             .observe(seen, F.count("*").alias("rows"), partitions_seen(partition_by).alias("keys"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._table_folder(name), mode="overwrite", partitionBy=[*partition_by, "slot"])
@@ -256,6 +248,11 @@ def _definition(rows: DataFrame, partition_by: Sequence[str], location: str, pro
     )
 
 
+def _absolute(location: str) -> str:
+    """The catalog and the file writer resolve relative paths differently, so they are given none."""
+    return location.rstrip("/") if ":/" in location else os.path.abspath(location)
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[a-z0-9][a-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a valid name: use lower-case letters, digits and underscores")

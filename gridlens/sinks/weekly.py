@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.times import monday_of, week_start
+from gridlens.operators.layout import gather_for_writing
 from gridlens.outcomes import Action, Outcome, report
 from gridlens.sinks.warehouse import Warehouse
 
@@ -100,8 +101,9 @@ class WeeklyTable:
         return (monday_of if is_date else week_start)(self.time_column)
 
     def _by_week(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small week one file and splits a large one over many tasks."""
-        return rows.withColumn("week", self._week(rows)).hint("rebalance", "week")
+        # A sum can differ in its last bit when a lost task is rerun, and its row must not change place then.
+        exact = [name for name, kind in rows.dtypes if kind != "double"]
+        return gather_for_writing(rows.withColumn("week", self._week(rows)), ["week"], exact)
 
 
 def is_among(monday: Column, weeks: Iterable[Week]) -> Column:

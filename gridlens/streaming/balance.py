@@ -36,14 +36,14 @@ def keep_energy_balance(streams: Streams) -> StreamingQuery:
         new_load = observed.select("zone_id", "ts", "load_sum", "readings").dropna()
         produced = (F.col("solar_sum") + F.col("wind_sum")).alias("production_mw")
         new_production = observed.select("zone_id", "ts", produced).dropna()
-        load_weeks, production_weeks = run_together(
+        weeks = balance.weeks_of(observed)
+        run_together(
             streams.warehouse.spark,
             [
-                lambda: load.merge(new_load, _add_up_load, batch),
-                lambda: production.merge(new_production, lambda rows: rows, batch),
+                lambda: load.merge(new_load, _add_up_load, batch, weeks),
+                lambda: production.merge(new_production, lambda rows: rows, batch, weeks),
             ],
         )
-        weeks = load_weeks | production_weeks
         rows = (
             production.read(weeks)
             .join(load.read(weeks), ["zone_id", "ts"])

@@ -29,6 +29,7 @@ ODD_CELLS = (
 )
 ODD_CODES = ("01", " 2 ", "3.0", "4e0", "5", "6", "99", "99", "7.5", "Totaal", "", "-8", "99999999999999999999")
 
+_PADDING = "\u2003\u2003\u2003\n\r"
 _START = at("2026-03-09")
 _HOURS = 25 * 24
 
@@ -87,7 +88,7 @@ class _Deliveries:
         local = instant + timedelta(minutes=minutes)
         clock = f"{local:%H:%M}" if local.second == 0 and self.chance(0.3) else f"{local:%H:%M:%S}"
         text = f"{local:%Y-%m-%d}{self.random.choice('T ')}{clock}{suffix}".removesuffix("T00:00")
-        return f"\u00a0 {text}\u2003" if self.chance(0.1) else text
+        return f"\u00a0 {text}{self.random.choice(_PADDING)}" if self.chance(0.1) else text
 
     def value(self, typical: float, missing: float = 0.04) -> float | None:
         if self.chance(missing):

@@ -42,6 +42,18 @@ def awkward_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return write_awkward_landing(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_folder", "awkward_folder"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """The ordinary and the awkward deliveries in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def learnable(folder: str, sample_folder: str) -> bool:
+    """Whether accuracy can be asked for: the awkward measurements are pure noise."""
+    return folder == sample_folder
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)

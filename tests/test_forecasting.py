@@ -49,25 +49,23 @@ def hours_around_cutoff(spark, columns: str, values, days_before: int = 20, days
     ],
     ids=["solar", "wind", "load"],
 )
-@pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
 def test_models_predict_every_test_hour_and_beat_their_baseline(
-    spark, request, folder, query, model, source, summary, by_hour, limit
+    spark, folder, learnable, query, model, source, summary, by_hour, limit
 ):
-    path = request.getfixturevalue(folder)
-    examples = table(path, source).dropna(subset=[model.feature, model.target]).sort_values(KEY)
+    examples = table(folder, source).dropna(subset=[model.feature, model.target]).sort_values(KEY)
     past = examples[model.target].where(examples.ts < CUTOFF)
     baseline = past.groupby(examples.zone_id).transform(summary)
     if by_hour:
         baseline = past.groupby([examples.zone_id, examples.ts.dt.hour]).transform(summary).fillna(baseline)
     tested = (examples.ts >= CUTOFF) & (past.groupby(examples.zone_id).transform("count") >= 168)
 
-    result = to_frame(query(spark, path)).sort_values(KEY)
+    result = to_frame(query(spark, folder)).sort_values(KEY)
     assert result[KEY].values.tolist() == examples[tested][KEY].values.tolist() != []
     assert result.actual_mw.values == pytest.approx(examples[tested][model.target].values)
     assert result.baseline_mw.values == pytest.approx(baseline[tested].values)
     assert np.isfinite(result.predicted_mw).all()
     assert model is models.LOAD or (result.predicted_mw >= 0).all()
-    if folder == "sample_folder":
+    if learnable:
         ours, theirs = (error(guess, result.actual_mw, summary) for guess in (result.predicted_mw, result.baseline_mw))
         assert ours <= limit * theirs
 
@@ -91,17 +89,18 @@ def test_test_hours_change_neither_the_saved_model_nor_the_first_day(spark, ware
     assert plain_error < 1 < raised_error
 
 
-def test_the_outlook_beats_the_training_mean(spark, sample_folder):
-    features = table(sample_folder, "feature_table").query("ts < @CUTOFF")
-    result = to_frame(queries.forecast_next_24h(spark, sample_folder))
+def test_the_outlook_beats_the_training_mean(spark, folder, learnable):
+    features = table(folder, "feature_table").query("ts < @CUTOFF")
+    result = to_frame(queries.forecast_next_24h(spark, folder))
     assert not result.duplicated(["zone_id", "issued_at", "valid_at"]).any()
-    result = result.assign(ts=result.valid_at.dt.floor("h")).join(hourly(sample_folder, "normalize_production"), KEY)
+    result = result.assign(ts=result.valid_at.dt.floor("h")).join(hourly(folder, "normalize_production"), KEY)
     for model in models.PRODUCTION_MODELS:
         training = features.dropna(subset=[model.feature, model.target]).groupby("zone_id")[model.target]
         predicted, actual = result[f"predicted_{model.target}"], result[f"grid_{model.target}"]
         possible = result[model.feature].notna() & (result.zone_id.map(training.count()) >= 168)
         assert (predicted.notna() == possible).all() and (predicted[possible] >= 0).all()
-        assert error(predicted, actual) <= 0.4 * error(result.zone_id.map(training.mean())[possible], actual)
+        if learnable:
+            assert error(predicted, actual) <= 0.4 * error(result.zone_id.map(training.mean())[possible], actual)
 
 
 def test_the_advice_for_tomorrow_mostly_matches_what_then_happened(spark, large_sample_folder):
@@ -147,19 +146,20 @@ def test_forecasts_are_limited_to_the_horizon_and_repeats_are_averaged(spark):
     assert rows_of(outlook.forecast_weather(rows, TRAINING_END), "global_wm2", "wind_kmh") == [(200, 36)]
 
 
-def test_buy_days_are_ranked_well_from_weather_alone(spark, sample_folder):
-    weather = hourly(sample_folder, "hourly_radiation").join(hourly(sample_folder, "normalize_wind"))
+def test_buy_days_are_ranked_well_from_weather_alone(spark, folder, learnable):
+    weather = hourly(folder, "hourly_radiation").join(hourly(folder, "normalize_wind"))
     known = weather.dropna(subset=["global_wm2", "wind_model_kmh"]).reset_index()
     hours = known.groupby([known.zone_id, known.ts.dt.date.rename("day")]).size().rename("hours")
-    days = table(sample_folder, "daily_coverage").dropna(subset="ratio").join(hours, ["zone_id", "day"])
+    days = table(folder, "daily_coverage").dropna(subset="ratio").join(hours, ["zone_id", "day"])
     expected = days[(days.hours >= 18) & (days.day >= CUTOFF.date())]
 
-    result = to_frame(queries.buy_day_classifier(spark, sample_folder))
+    result = to_frame(queries.buy_day_classifier(spark, folder))
     labels = ["zone_id", "day", "buy"]
     assert sorted(result[labels].values.tolist()) == sorted(expected[labels].values.tolist())
     assert result.probability.between(0, 1).all() and (result.predicted_buy == (result.probability >= 0.5)).all()
     buys, waits = (result.probability[result.buy == flag].values for flag in (1, 0))
-    assert (buys[:, None] > waits).mean() >= 0.9
+    if learnable:
+        assert (buys[:, None] > waits).mean() >= 0.9
 
 
 def test_a_zone_without_history_gets_the_pooled_buy_day_model(spark, warehouse):
@@ -175,18 +175,19 @@ def test_a_zone_without_history_gets_the_pooled_buy_day_model(spark, warehouse):
     assert rows_of(saved.where("zone_id IS NULL"), "test_days", "test_error_rate") == [(2, 0)]
 
 
-def test_station_estimates_beat_the_mean_on_held_out_days(spark, sample_folder):
-    speeds = hourly(sample_folder, "normalize_wind").dropna(subset="wind_model_kmh").reset_index()
+def test_station_estimates_beat_the_mean_on_held_out_days(spark, folder, learnable):
+    speeds = hourly(folder, "normalize_wind").dropna(subset="wind_model_kmh").reset_index()
     lessons = speeds[speeds.ts.dt.day % 5 != 0].groupby("zone_id").count().filter(regex="mast|city|archive")
 
-    result = to_frame(queries.wind_station_imputation(spark, sample_folder))
+    result = to_frame(queries.wind_station_imputation(spark, folder))
     assert len(result) == speeds.zone_id.map((lessons >= 48).sum(axis=1)).sum()
     assert (result.estimate_kmh >= 0).all() and (result.imputed == result.observed_kmh.isna()).all()
     assert result.filled_kmh.equals(result.observed_kmh.fillna(result.estimate_kmh))
     held_out = result.ts.dt.day % 5 == 0
     mean = result.observed_kmh.mask(held_out).groupby([result.zone_id, result.station]).transform("mean")
     actual = result.observed_kmh[held_out]
-    assert error(result.estimate_kmh, actual) <= 0.4 * error(mean, actual)
+    if learnable:
+        assert error(result.estimate_kmh, actual) <= 0.4 * error(mean, actual)
 
 
 def test_only_zones_that_need_it_are_retrained_and_only_better_versions_promoted(spark, warehouse):
@@ -217,14 +218,24 @@ def test_only_zones_that_need_it_are_retrained_and_only_better_versions_promoted
     assert [row[1] for row in sorted_rows(warehouse.read(models.SOLAR.table), "zone_id", "version")] == [1, 2, 2, 1, 1]
 
 
-def test_no_nearby_or_distant_wind_curve_fits_better(spark, sample_folder):
-    pairs = hourly(sample_folder, "normalize_production").join(hourly(sample_folder, "normalize_wind"))
+def test_every_retrained_zone_has_exactly_one_version_in_use(spark, folder):
+    history = to_frame(queries.retrain_on_drift(spark, folder))
+    assert set(history.model) == {"solar", "wind"} and not history.duplicated(["model", "zone_id", "version"]).any()
+    assert (history.groupby(["model", "zone_id"]).in_use.sum() == 1).all()
+    successors = history[history.version > 1]
+    assert (successors.in_use == (successors.mae_mw < successors.in_use_mae_mw)).all()
+
+
+def test_no_nearby_or_distant_wind_curve_fits_better(spark, folder, learnable):
+    pairs = hourly(folder, "normalize_production").join(hourly(folder, "normalize_wind"))
     pairs = pairs[["wind_model_kmh", "grid_wind_mw"]].dropna()
-    result = to_frame(queries.wind_curve_fit(spark, sample_folder))
+    result = to_frame(queries.wind_curve_fit(spark, folder))
     assert dict(zip(result.zone_id, result.hours)) == dict(pairs.groupby("zone_id").size().loc[lambda n: n >= 336])
+    if learnable:
+        assert result.notna().all(axis=None)
 
     draw = np.random.default_rng(2)
-    for zone_id, _, *found, rmse in result.itertuples(index=False):
+    for zone_id, _, *found, rmse in result.dropna().itertuples(index=False):
         speed, output = pairs.loc[zone_id].values.T
         scales = np.repeat([0, 1e-5, 1e-2, 0.7], [1, 50, 50, 300])[:, None]
         capacity, midpoint, width = (found * np.exp(draw.normal(size=(401, 3)) * scales)).T[:, :, None]
@@ -251,9 +262,7 @@ def test_there_is_no_wind_curve_where_only_a_limit_fits_best(output):
     assert best_curve(0 * speed + 3.3, speed) is None
 
 
-@pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
-def test_the_load_decomposition_is_the_least_squares_solution(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_the_load_decomposition_is_the_least_squares_solution(spark, folder):
     result = to_frame(queries.load_decomposition(spark, folder)).sort_values(KEY)
     assert result[KEY].values.tolist() == table(folder, "hourly_load").sort_values(KEY)[KEY].values.tolist()
     for _, zone in result.groupby("zone_id"):
@@ -263,23 +272,25 @@ def test_the_load_decomposition_is_the_least_squares_solution(spark, request, fo
         assert zone.residual_mw.values == pytest.approx(zone.load_mw.values - fitted, abs=1e-6)
 
 
-def test_four_load_shapes_explain_most_of_the_variation(spark, sample_folder):
-    load = table(sample_folder, "hourly_load")
+def test_four_load_shapes_explain_most_of_the_variation(spark, folder, learnable):
+    load = table(folder, "hourly_load")
+    load = load[load.groupby(["zone_id", load.ts.dt.floor("D")]).ts.transform("size") == 24]
     days = load.assign(day=load.ts.dt.date, hour=load.ts.dt.hour)
-    days = days.pivot(index=["zone_id", "day"], columns="hour", values="load_mw").dropna()
+    days = days.pivot(index=["zone_id", "day"], columns="hour", values="load_mw")
     shapes = days.div(days.mean(axis=1), axis=0)
     shapes = shapes[(days.mean(axis=1) > 0) & ((shapes >= 0.5) & (shapes <= 1.5)).all(axis=1)]
 
-    result = to_frame(queries.load_shape_clusters(spark, sample_folder)).set_index(["zone_id", "day"]).sort_index()
+    result = to_frame(queries.load_shape_clusters(spark, folder)).set_index(["zone_id", "day"]).sort_index()
     assert list(result.index) == list(shapes.index) and set(result.cluster) == {0, 1, 2, 3}
     distances = np.linalg.norm(shapes.values[:, None] - shapes.groupby(result.cluster).mean().values, axis=2)
     assert result.distance.values == pytest.approx(distances[np.arange(len(result)), result.cluster])
     assert (distances.argmin(axis=1) == result.cluster).mean() >= 0.99
-    assert (result.distance**2).sum() <= ((shapes - shapes.mean()) ** 2).values.sum() / 4
+    if learnable:
+        assert (result.distance**2).sum() <= ((shapes - shapes.mean()) ** 2).values.sum() / 4
 
 
-def test_similar_days_are_the_nearest_earlier_ones(spark, sample_folder):
-    weather = hourly(sample_folder, "hourly_radiation").join(hourly(sample_folder, "normalize_wind")).reset_index()
+def test_similar_days_are_the_nearest_earlier_ones(spark, folder):
+    weather = hourly(folder, "hourly_radiation").join(hourly(folder, "normalize_wind")).reset_index()
     scaled = weather.assign(sun=weather.global_wm2 / 100, wind=weather.wind_model_kmh / 10)
     scaled = scaled.assign(day=scaled.ts.dt.date, hour=scaled.ts.dt.hour)
     vectors = scaled.pivot(index=["zone_id", "day"], columns="hour", values=["sun", "wind"]).dropna()
@@ -288,7 +299,7 @@ def test_similar_days_are_the_nearest_earlier_ones(spark, sample_folder):
         earlier = vectors[vectors.index.get_level_values("day") < day]
         nearest = np.sqrt(((earlier - vector) ** 2).sum(axis=1)).nsmallest(5)
         expected += [(zone_id, day, n, *match, pytest.approx(far)) for n, (match, far) in enumerate(nearest.items(), 1)]
-    assert sorted_rows(queries.similar_weather_days(spark, sample_folder)) == expected
+    assert sorted_rows(queries.similar_weather_days(spark, folder)) == expected
 
 
 def test_a_day_with_an_absent_hour_or_a_spike_has_no_shape(spark):

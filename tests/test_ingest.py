@@ -176,10 +176,10 @@ def test_meter_tables_are_stored_in_time_order_beside_the_rejected_sites(spark,
 
 def test_a_manifest_loads_present_files_with_types_and_clean_headers(warehouse, tmp_path):
     wind = tmp_path / "wind.csv"
-    wind.write_text('\ufeff"Zone ID", "Wind Model" ,Note\n1,2.5,"a, ""b"""\n2,NA,\n3,,n/a\n', encoding="utf-8")
+    wind.write_text('\ufeff"Zone ID", "Wind Model" ,Note\n1,2.5,"a,\n""b"""\n2,NA,\n3,,n/a\n', encoding="utf-8")
     manifest = {str(wind): "wind", str(tmp_path / "sun.csv"): "sun"}
     assert actions(load_manifest(warehouse, manifest)) == [Action.LOADED, Action.ABSENT]
     assert warehouse.read("wind").dtypes == [("zone_id", "bigint"), ("wind_model", "double"), ("note", "string")]
-    assert sorted_rows(warehouse.read("wind")) == [(1, 2.5, 'a, "b"'), (2, None, None), (3, None, None)]
+    assert sorted_rows(warehouse.read("wind")) == [(1, 2.5, 'a,\n"b"'), (2, None, None), (3, None, None)]
     assert actions(load_manifest(warehouse, manifest))[0] is Action.SKIPPED
     assert actions(load_manifest(warehouse, manifest, force=True))[0] is Action.REBUILT

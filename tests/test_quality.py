@@ -42,9 +42,7 @@ def test_every_row_goes_unchanged_to_either_the_accepted_or_the_quarantine(spark
     assert rows_of(warehouse.read(readings.QUARANTINED_LOAD)) == []
 
 
-@pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
-def test_estimated_percentiles_are_real_values_near_their_rank(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_estimated_percentiles_are_real_values_near_their_rank(spark, folder):
     valid = to_frame(ask_duckdb(folder, statement("valid_readings")))
     assert_ranks_are_close(to_frame(queries.approx_load_quantiles(spark, folder)), valid)
 
@@ -56,9 +54,7 @@ def test_percentiles_stay_close_when_a_hot_zone_overflows_its_sketch(spark):
     assert_ranks_are_close(to_frame(readings.duration_curve(valid)), to_frame(valid))
 
 
-@pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder"])
-def test_estimated_distinct_counts_are_within_five_percent(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_estimated_distinct_counts_are_within_five_percent(spark, folder):
     valid = to_frame(ask_duckdb(folder, statement("valid_readings")))
     estimates = to_frame(queries.approx_distinct_readings(spark, folder)).sort_values("received_day")
     so_far = set()
