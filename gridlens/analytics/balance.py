@@ -24,10 +24,11 @@ MASTER_COLUMNS = ("zone_id", "ts", "load_mw", "production_mw", "net_demand_mw")
 # What is added up per hour. A production row is known if it has both grid values; only those are summed.
 TOTALS = ("load_sum", "readings", "production_rows", "known_rows", "solar_sum", "wind_sum")
 
-# Both sides are keyed on a truncated time, so each gets a shuffle of its own right below the join. That
-# is the shape in which adaptive execution can split an hour that holds too many production rows.
+# Both sides grow with the data, and repeated rows compress so well that file sizes would mislead Spark into
+# a broadcast; hence the hint. Both are keyed on a truncated time, so each gets a shuffle of its own right
+# below the join: the shape in which adaptive execution splits an hour that holds too many production rows.
 _PAIRS = """
-    SELECT l.zone_id, l.ts, l.load_mw, p.grid_solar_mw, p.grid_wind_mw,
+    SELECT /*+ MERGE(p) */ l.zone_id, l.ts, l.load_mw, p.grid_solar_mw, p.grid_wind_mw,
            coalesce(p.regional_solar_mw, 0) AS regional_solar_mw,
            coalesce(p.regional_wind_mw, 0) AS regional_wind_mw,
            p.grid_solar_mw + p.grid_wind_mw

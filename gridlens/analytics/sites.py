@@ -67,7 +67,7 @@ def daily_peaks(district: DataFrame, apartments: DataFrame) -> DataFrame:
     # Sums of the same readings can differ in their last bits; rounding lets the earlier of two such ties win.
     highest_first = F.struct(-F.rint(demand * 1e9), "ts")
     return (
-        shared.join(private, ["site_id", "ts"])
+        shared.join(private.hint("merge"), ["site_id", "ts"])
         .groupBy("site_id", utc_day("ts").alias("day"))
         .agg(F.min_by(instant, highest_first).alias("peak"), F.avg(demand).alias("avg_kw"))
         .select("site_id", "day", "peak.*", "avg_kw")

@@ -23,7 +23,7 @@ def hourly_history(totals: DataFrame, weather: DataFrame) -> DataFrame:
         F.try_divide("load_sum", "readings").alias(LOAD.target),
         F.try_divide("solar_sum", "known_rows").alias(SOLAR.target),
         F.try_divide("wind_sum", "known_rows").alias(WIND.target),
-    ).join(weather, ["zone_id", "ts"], "left")
+    ).join(weather.hint("merge"), ["zone_id", "ts"], "left")
 
 
 def advise(history: DataFrame, forecasts: DataFrame, since: datetime, threshold: float = BUY_THRESHOLD) -> DataFrame:

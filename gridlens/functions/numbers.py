@@ -29,10 +29,15 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), value)
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether trimmed text is digits with an optional sign, point and exponent."""
+    return text.rlike(_NUMBER)
+
+
 def parse_number(text: Column) -> Column:
     """Read decimal text as a finite double. A plain cast would also accept `NaN`, `1d` and `0x1p3`."""
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(
-        text.rlike(_NUMBER), finite(trimmed(text).try_cast("double"))
+        is_decimal(text), finite(trimmed(text).try_cast("double"))
     )
 
 
@@ -40,7 +45,7 @@ def parse_whole_number(text: Column) -> Column:
     """Read decimal text with a whole value as a bigint: `0123`, `123.0` and `1.23e2` all give 123."""
     exact = trimmed(text).try_cast("decimal(38,19)")
     return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), text.try_cast("bigint")).when(
-        text.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast("bigint")
+        is_decimal(text) & (exact % 1 == 0), exact.try_cast("bigint")
     )
 
 

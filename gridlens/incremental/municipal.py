@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.ingest import municipal
 from gridlens.ingest.municipal import DAILY_FILE, LOADED_FILES, MUNICIPAL_PRODUCTION, PARTITION_BY
+from gridlens.operators.layout import broadcast_if_small
 from gridlens.outcomes import Action, Outcome, report
 from gridlens.periods import INGEST_WINDOW, DateWindow
 from gridlens.sinks.warehouse import Partition, Warehouse, as_partition, in_partitions, partitions_seen
@@ -29,15 +30,16 @@ def merge_daily_files(
     """
     arrived = municipal.with_week(municipal.current_daily_files(files, window))
     seen = Observation()
-    newer = _not_yet_loaded(warehouse, arrived).observe(seen, partitions_seen(PARTITION_BY).alias("keys"))
-    newer = warehouse.stage("newer_municipal_files", newer)
+    figures = partitions_seen(PARTITION_BY).alias("keys"), F.count("*").alias("files")
+    newer = warehouse.stage("newer_municipal_files", _not_yet_loaded(warehouse, arrived).observe(seen, *figures))
     touched = {as_partition(values) for values in seen.get["keys"]}
     if not touched and warehouse.exists(MUNICIPAL_PRODUCTION):
         return report(MUNICIPAL_PRODUCTION, Action.SKIPPED, detail="no file is newer than the loaded ones")
 
     rows = municipal.with_week(municipal.municipal_rows(municipal.grouped_for_writing(newer), lookup, excluded))
-    outcome = _replace_days(warehouse, MUNICIPAL_PRODUCTION, rows, newer, touched)
-    _replace_days(warehouse, LOADED_FILES, municipal.file_versions(newer), newer, touched)
+    days = broadcast_if_small(newer.select(*DAILY_FILE), seen.get["files"])
+    outcome = _replace_days(warehouse, MUNICIPAL_PRODUCTION, rows, days, touched)
+    _replace_days(warehouse, LOADED_FILES, municipal.file_versions(newer), days, touched)
     return outcome
 
 
@@ -46,7 +48,7 @@ def _not_yet_loaded(warehouse: Warehouse, daily_files: DataFrame) -> DataFrame:
         return daily_files
     loaded = warehouse.read(LOADED_FILES).select(*DAILY_FILE, F.struct(*FILE_VERSION).alias("loaded"))
     is_newer = F.col("loaded").isNull() | (F.struct(*FILE_VERSION) > F.col("loaded"))
-    return daily_files.join(loaded, list(DAILY_FILE), "left").where(is_newer).drop("loaded")
+    return daily_files.join(loaded.hint("merge"), list(DAILY_FILE), "left").where(is_newer).drop("loaded")
 
 
 def _replace_days(

@@ -36,7 +36,7 @@ class Curated:
         return radiation.hourly_radiation(self.landing.read("radiation_responses"), self.window)
 
     def municipality_lookup(self) -> DataFrame:
-        return register.municipality_lookup(self.landing.read("register_files"))
+        return register.lookup_for_joins(self.landing.read("register_files"))
 
     def municipal(self) -> DataFrame:
         daily_files = municipal.current_daily_files(self.landing.read("municipal_files"), self.window)

@@ -88,17 +88,12 @@ def district_rows(files: DataFrame, watts_from: tuple[int, int] = WATTS_FROM) ->
     unit_change = F.make_date("year", *map(F.lit, watts_from)).cast("timestamp")
     usable = _usable(files, "district").withColumns({"positions": positions, "unit_change": unit_change})
     columns = [f"{component}_kw" for component in COMPONENTS.values()]
-    cells = {column: cell_at(F.col("positions")[index]) for index, column in enumerate(columns)}
-    kilowatts = [
-        units.kw_across_unit_change(parse_number(F.col(column)), F.col("ts"), F.col("unit_change")).alias(column)
-        for column in columns
-    ]
-    return (
-        _timed_lines(usable)
-        .withColumns(cells)
-        .select("site_id", "ts", "year", *kilowatts)
-        .withColumn("total_kw", sum_skipping_nulls(columns))
-    )
+    lines = _timed_lines(usable)
+    kilowatts = units.kw_across_unit_change(parse_number(F.col("cell")), F.col("ts"), F.col("unit_change"))
+    # One step per column: in a single projection, the six parsers make a method too long for the JVM to compile.
+    for index, column in enumerate(columns):
+        lines = lines.withColumn("cell", cell_at(F.col("positions")[index])).withColumn(column, once(kilowatts))
+    return lines.select("site_id", "ts", "year", *columns, sum_skipping_nulls(columns).alias("total_kw"))
 
 
 def apartment_rows(files: DataFrame) -> DataFrame:

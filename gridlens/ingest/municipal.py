@@ -67,11 +67,7 @@ def unpivot_files(daily_files: DataFrame) -> DataFrame:
 
 
 def match_register(rows: DataFrame, lookup: DataFrame, excluded: Sequence[str] = EXCLUDED_NAMES) -> DataFrame:
-    """Add `municipality`, which falls back to the code as text, and whether it `is_named` and `is_excluded`.
-
-    The join carries no hint: Spark broadcasts the register while its size is under the session's
-    threshold, and shuffles it if it ever is not.
-    """
+    """Add `municipality`, which falls back to the code as text, and whether it `is_named` and `is_excluded`."""
     on_list = F.lower("municipality").isin([name.lower() for name in excluded])
     register = lookup.select("code", "municipality", on_list.alias("is_excluded"))
     return rows.join(register, "code", "left").withColumns(

@@ -81,7 +81,7 @@ def scan_csv_mixed_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 def municipality_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One name per municipality code."""
-    return Curated.at(spark, folder).municipality_lookup()
+    return register.municipality_lookup(Landing(spark, folder).read("register_files"))
 
 
 def _meter_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -14,6 +14,8 @@ from gridlens.sources.delimited import cell_at, data_lines, position_of, split_f
 CODE_HEADER = "Code NIS"
 NAME_HEADER = "Administratieve eenheden"
 
+BROADCAST_BYTES = 16 * 2**20
+
 
 def register_lines(files: DataFrame) -> DataFrame:
     """The code and name on every line as untouched text, with each file decoded in its own encoding."""
@@ -42,5 +44,12 @@ def municipality_lookup(files: DataFrame) -> DataFrame:
     )
 
 
+def lookup_for_joins(files: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The lookup, marked for broadcast if the register's files are small. A larger one is joined by shuffle."""
+    size = files.agg(F.sum(F.octet_length("csv_bytes"))).first()[0] or 0
+    lookup = municipality_lookup(files)
+    return F.broadcast(lookup) if size <= broadcast_bytes else lookup.hint("merge")
+
+
 def _unless_empty(text: Column) -> Column:
     return F.when(text != "", text)

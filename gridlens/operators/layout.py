@@ -12,7 +12,7 @@ BROADCAST_ROW_LIMIT = 200_000
 
 def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a counted table of a few fixed-width columns for broadcast; a larger one is shuffled."""
-    return F.broadcast(narrow_rows) if row_count <= BROADCAST_ROW_LIMIT else narrow_rows
+    return F.broadcast(narrow_rows) if row_count <= BROADCAST_ROW_LIMIT else narrow_rows.hint("merge")
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], share: float = 0.0005, at_least: int = 2000) -> bool:

@@ -73,7 +73,7 @@ def file_calendar(files: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataF
         .when(F.col("current.data_lines") == 0, "empty")
         .otherwise("ok")
     )
-    return expected.join(delivered, list(municipal.DAILY_FILE), "left").select(
+    return expected.join(delivered.hint("merge"), list(municipal.DAILY_FILE), "left").select(
         *municipal.DAILY_FILE,
         status.alias("status"),
         F.coalesce("fetches", F.lit(0)).alias("fetches"),

@@ -165,7 +165,6 @@ class Warehouse:
         seen = Observation()
         (
             rows.withColumn("slot", F.when(in_slot_a, "b").otherwise("a"))
-            .sortWithinPartitions(*partition_by, "slot")
             .observe(seen, F.count("*").alias("rows"), partitions_seen(partition_by).alias("keys"))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._table_folder(name), mode="overwrite", partitionBy=[*partition_by, "slot"])

@@ -93,7 +93,7 @@ class WeeklyTable:
             weeks = self.weeks_of(rows)
             # Spark lists a new partition only after filling it, so a stop in between would hide its rows.
             self.warehouse.declare_partitions(self.name, "week", weeks)
-            fresh = fresh.join(self.read(weeks), rows.columns, "left_anti")
+            fresh = fresh.join(self.read(weeks).hint("merge"), rows.columns, "left_anti")
         return self.warehouse.append(self.name, self._by_week(fresh), ["week"])
 
     def _week(self, rows: DataFrame) -> Column:

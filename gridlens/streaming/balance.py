@@ -46,7 +46,7 @@ def keep_energy_balance(streams: Streams) -> StreamingQuery:
         )
         rows = (
             production.read(weeks)
-            .join(load.read(weeks), ["zone_id", "ts"])
+            .join(load.read(weeks).hint("merge"), ["zone_id", "ts"])
             .withColumn("load_mw", F.col("load_sum") / F.col("readings"))
             .withColumn("net_demand_mw", F.col("load_mw") - F.col("production_mw"))
         )

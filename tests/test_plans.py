@@ -14,9 +14,12 @@ from gridlens.analytics import balance, series
 from gridlens.cli import reports
 from gridlens.ingest.curated import Curated
 from gridlens.ingest.load import resample_hourly
+from gridlens.ingest.municipal import match_register
+from gridlens.ingest.register import lookup_for_joins
 from gridlens.periods import DASHBOARD_RANGE
 from gridlens.session import CHECKPOINT_SETTING, shared_folder
 from gridlens.sinks.weekly import WeeklyTable
+from gridlens.sources.landing import Landing
 from tests.builders import at, frame
 
 
@@ -70,15 +73,15 @@ def test_refetches_are_dropped_before_the_shuffle_and_cells_are_never_shuffled(s
     assert re.search(r"BroadcastHashJoin.*Generate.*Exchange hashpartitioning[^\n]*\n[^\n]*Partial", plan, re.DOTALL)
 
 
-def test_the_register_is_not_broadcast_beyond_the_size_limit(spark, sample_folder, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "100"})
-    assert "Broadcast" not in plan_of(Curated.at(spark, sample_folder).municipal())
+@pytest.mark.parametrize(("limit", "join"), [(1_000_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_the_register_is_broadcast_only_up_to_its_size_limit(spark, sample_folder, limit, join):
+    lookup = lookup_for_joins(Landing(spark, sample_folder).read("register_files"), limit)
+    assert join in plan_of(match_register(spark.range(5).toDF("code"), lookup))
 
 
 def test_an_hour_with_a_flood_of_production_rows_is_split(spark, configure):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
