@@ -52,7 +52,7 @@ def keep_energy_balance(streams: Streams) -> StreamingQuery:
         )
         balance.rewrite(rows.select(*MASTER_COLUMNS), weeks)
 
-    return streams.start(LIVE_BALANCE, _observed(streams), update)
+    return streams.start(load.name, _observed(streams), update)
 
 
 def keep_daily_advice(streams: Streams, threshold: float = BUY_THRESHOLD) -> StreamingQuery:
@@ -64,7 +64,7 @@ def keep_daily_advice(streams: Streams, threshold: float = BUY_THRESHOLD) -> Str
         weeks = totals.merge(observed, sum_observations, batch)
         advice.rewrite(daily_coverage(totals.read(weeks), threshold), weeks)
 
-    return streams.start(LIVE_ADVICE, _observed(streams), update)
+    return streams.start(totals.name, _observed(streams), update)
 
 
 def keep_band_alerts(streams: Streams, limits: Limits = DEMAND_LIMITS_MW) -> StreamingQuery:
@@ -81,7 +81,7 @@ def keep_band_alerts(streams: Streams, limits: Limits = DEMAND_LIMITS_MW) -> Str
         hours = balanced_hours(totals.read(weeks | shifted(touched, -1)).where(in_weeks | leads_in))
         alerts.rewrite(band_changes(hours, limits).where(in_weeks), weeks)
 
-    return streams.start(BAND_ALERTS, _observed(streams), update)
+    return streams.start(totals.name, _observed(streams), update)
 
 
 def _observed(streams: Streams) -> DataFrame:

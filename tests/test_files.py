@@ -33,6 +33,14 @@ def test_the_delimiter_is_detected_and_a_repeated_header_counts_once(spark, tmp_
     assert rows_of(table) == [("2022-06-05", 500, None)]
 
 
+def test_files_whose_columns_moved_are_refused_rather_than_misread(spark, tmp_path):
+    write(tmp_path, {"a.csv": "x,y\n1,2", "b.csv": "\ufeffx,y\r\n3,4"})
+    assert sorted_rows(read_csv(spark, str(tmp_path))) == [(1, 2), (3, 4)]
+    write(tmp_path, {"c.csv": "y,x\n6,5"})
+    with pytest.raises(ValueError, match="another header"):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("document", [[RECORD], {"total_count": 1, "results": [RECORD]}, RECORD])
 def test_json_records_are_unwrapped_and_flattened(spark, tmp_path, document):
     write(tmp_path, {"feed.json": json.dumps(document, indent=2, ensure_ascii=False)})

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridlens.incremental.load import RUNNING_HOURLY_LOAD, upsert_readings
+from gridlens.incremental.load import RUNNING_HOURLY_LOAD, apply_load_batch, upsert_readings
 from gridlens.incremental.municipal import merge_daily_files
 from gridlens.ingest.municipal import MUNICIPAL_PRODUCTION, load_municipal
 from gridlens.outcomes import Action
@@ -132,3 +132,10 @@ def test_a_stream_refuses_to_go_on_once_its_table_is_gone(spark, streams):
     land(streams, "grid_load", reading(1, "2026-01-02", 1.0))
     with pytest.raises(StreamingQueryException, match="has consumed input"):
         load.keep_hourly_load(streams).awaitTermination()
+
+
+def test_a_stream_refuses_a_table_whose_batches_were_numbered_elsewhere(spark, streams):
+    apply_load_batch(streams.warehouse, frame(spark, "grid_load", reading(1, "2026-01-01", 1.0)), batch=1)
+    land(streams, "grid_load", reading(1, "2026-01-02", 1.0))
+    with pytest.raises(StreamingQueryException, match="did not come from"):
+        load.keep_hourly_load(streams).awaitTermination()
