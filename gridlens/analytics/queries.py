@@ -143,7 +143,8 @@ def combine_production(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return hourly production built straight from the grid feeds and the municipal files."""
     warehouse, curated = Warehouse.scratch(spark), Curated.at(spark, folder)
     responses = curated.landing.read("grid_responses").where(F.col("feed").isin(*municipalities.GRID_FEEDS.values()))
-    combined = municipalities.combine_production(feed_records(responses, {"measured": "number"}), curated.municipal())
+    records = feed_records(responses, {"measured": "number"}, curated.window)
+    combined = municipalities.combine_production(records, curated.municipal())
     warehouse.replace(municipalities.COMBINED_PRODUCTION, combined)
     return warehouse.read(municipalities.COMBINED_PRODUCTION)
 

@@ -100,8 +100,7 @@ def _stream(options: argparse.Namespace, warehouse: Warehouse) -> int:
     landing = Landing(warehouse.spark, options.landing)
     streams = Streams(landing, warehouse, options.every, options.files_per_batch)
     if options.job == _MUNICIPAL_STREAM:
-        lookup = Curated(landing).municipality_lookup()
-        query = municipal_streams.keep_municipal_production(streams, lookup, DateWindow())
+        query = municipal_streams.keep_municipal_production(streams, Curated(landing).municipality_lookup())
     else:
         query = _STREAM_JOBS[options.job](streams)
     query.awaitTermination()

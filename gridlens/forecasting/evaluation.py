@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gridlens.forecasting.models import MIN_TRAINING_HOURS, SOLAR, ZoneModel
 from gridlens.functions.statistics import mean_absolute_error, not_negative
 from gridlens.functions.times import hour_of_day, week_start
-from gridlens.periods import TRAINING_END
 
 # A baseline aggregates a zone's training values into one guess for each hour of the day.
 Baseline = Callable[[Column], Column]
@@ -31,7 +30,7 @@ def mean_by_hour(value: Column) -> Column:
 
 
 def against_baseline(
-    model: ZoneModel, fitted: DataFrame, rows: DataFrame, baseline: Baseline, since: datetime = TRAINING_END
+    model: ZoneModel, fitted: DataFrame, rows: DataFrame, baseline: Baseline, since: datetime
 ) -> DataFrame:
     """For every test hour: what happened, the baseline's guess and the model's prediction."""
     guesses = (

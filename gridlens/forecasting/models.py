@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gridlens.functions.statistics import mean_absolute_error, not_negative
 from gridlens.functions.times import hour_number, hour_of_day, is_weekend, utc_day
 from gridlens.outcomes import Outcome
-from gridlens.periods import TRAINING_END
 from gridlens.sinks.warehouse import Warehouse
 
 MIN_TRAINING_HOURS = 168
@@ -162,7 +161,7 @@ LOAD = ScaledProfile("load", "ts", "load_mw")
 PRODUCTION_MODELS = (SOLAR, WIND)
 
 
-def train(warehouse: Warehouse, model: ZoneModel, rows: DataFrame, until: datetime = TRAINING_END) -> Outcome:
+def train(warehouse: Warehouse, model: ZoneModel, rows: DataFrame, until: datetime) -> Outcome:
     """Fit on the hours before `until` and save the model with its settings and its error on the later hours.
 
     `rows` is read more than once, so it should be a stored table.

@@ -12,7 +12,6 @@ from gridlens.functions.numbers import finite
 from gridlens.functions.times import add_hours
 from gridlens.functions.units import ms_to_kmh
 from gridlens.outcomes import Outcome
-from gridlens.periods import TRAINING_END
 from gridlens.sinks.warehouse import Warehouse
 
 PRODUCTION_OUTLOOK = "production_outlook"
@@ -39,7 +38,7 @@ def score_weather(weather: DataFrame, solar_fitted: DataFrame, wind_fitted: Data
     return weather
 
 
-def publish_outlook(warehouse: Warehouse, forecasts: DataFrame, since: datetime = TRAINING_END) -> Outcome:
+def publish_outlook(warehouse: Warehouse, forecasts: DataFrame, since: datetime) -> Outcome:
     """Replace the outlook table, using the solar and wind models that are saved in the warehouse."""
     solar, wind = warehouse.read(SOLAR.table), warehouse.read(WIND.table)
     return warehouse.replace(PRODUCTION_OUTLOOK, score_weather(forecast_weather(forecasts, since), solar, wind))

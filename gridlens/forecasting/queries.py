@@ -48,8 +48,9 @@ def load_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_next_24h(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save both production models, then store and return their outlook for every weather forecast."""
     warehouse, hours = Warehouse.scratch(spark), _training_set(spark, folder, *models.PRODUCTION_MODELS)
-    run_together(spark, [partial(models.train, warehouse, model, hours) for model in models.PRODUCTION_MODELS])
-    outlook.publish_outlook(warehouse, Curated.at(spark, folder).landing.read("weather_forecasts"))
+    trainings = [partial(models.train, warehouse, model, hours, TRAINING_END) for model in models.PRODUCTION_MODELS]
+    run_together(spark, trainings)
+    outlook.publish_outlook(warehouse, Curated.at(spark, folder).landing.read("weather_forecasts"), TRAINING_END)
     return warehouse.read(outlook.PRODUCTION_OUTLOOK)
 
 
@@ -136,5 +137,5 @@ def _training_set(spark: SparkSession, folder: str, *to_train: models.ZoneModel)
 
 def _train_and_test(model: models.ZoneModel, hours: DataFrame, baseline: evaluation.Baseline) -> DataFrame:
     warehouse = Warehouse.scratch(hours.sparkSession)
-    models.train(warehouse, model, hours)
-    return evaluation.against_baseline(model, warehouse.read(model.table), hours, baseline)
+    models.train(warehouse, model, hours, TRAINING_END)
+    return evaluation.against_baseline(model, warehouse.read(model.table), hours, baseline, TRAINING_END)

@@ -11,7 +11,7 @@ from gridlens.ingest import municipal
 from gridlens.ingest.municipal import DAILY_FILE, LOADED_FILES, MUNICIPAL_PRODUCTION, PARTITION_BY
 from gridlens.operators.layout import broadcast_if_small
 from gridlens.outcomes import Action, Outcome, report
-from gridlens.periods import INGEST_WINDOW, DateWindow
+from gridlens.periods import ALL_DAYS, DateWindow
 from gridlens.sinks.warehouse import Partition, Warehouse, as_partition, in_partitions, partitions_seen
 from gridlens.sources.delimited import FILE_VERSION
 
@@ -20,7 +20,7 @@ def merge_daily_files(
     warehouse: Warehouse,
     files: DataFrame,
     lookup: DataFrame,
-    window: DateWindow = INGEST_WINDOW,
+    window: DateWindow = ALL_DAYS,
     excluded: Sequence[str] = municipal.EXCLUDED_NAMES,
 ) -> Outcome:
     """Append new days and replace refetched ones, even by a file that gives no rows.

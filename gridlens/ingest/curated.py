@@ -7,18 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.ingest import load, meters, municipal, normalize, radiation, register
-from gridlens.periods import INGEST_WINDOW, DateWindow
+from gridlens.periods import ALL_DAYS, INGEST_WINDOW, DateWindow
 from gridlens.sources.landing import Landing
 
 
 @dataclass(frozen=True)
 class Curated:
     landing: Landing
-    window: DateWindow = INGEST_WINDOW
+    window: DateWindow = ALL_DAYS
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Curated:
-        return cls(Landing(spark, folder))
+        """A Parquet landing folder, over the date window of the ready-made reports."""
+        return cls(Landing(spark, folder), INGEST_WINDOW)
 
     def readings(self) -> DataFrame:
         return load.valid_readings(self.landing.read("grid_load"))

@@ -12,7 +12,7 @@ from gridlens.functions.times import monday_of, parse_instant
 from gridlens.operators.columns import once
 from gridlens.operators.layout import gather_for_writing
 from gridlens.outcomes import Action, Outcome, report, with_detail
-from gridlens.periods import INGEST_WINDOW, DateWindow
+from gridlens.periods import ALL_DAYS, DateWindow
 from gridlens.sinks.warehouse import Warehouse
 from gridlens.sources.delimited import FILE_VERSION, cell_at, current_files, data_lines, split_files
 
@@ -33,7 +33,7 @@ COLUMNS = (*DAILY_FILE, "ts", "code", "municipality", "power_mw")
 _FILE_NAME = r"\A(?:realtime_|installed_(capacity_))(solar|wind)_(\d{4})(\d\d)(\d\d)\.csv\z"
 
 
-def daily_fetches(files: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
+def daily_fetches(files: DataFrame, window: DateWindow = ALL_DAYS) -> DataFrame:
     """Every fetch of a daily file in the window, with the `feed` and `file_day` that its name gives."""
     name = F.col("file_name")
     return (
@@ -48,7 +48,7 @@ def daily_fetches(files: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataF
     )
 
 
-def current_daily_files(files: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
+def current_daily_files(files: DataFrame, window: DateWindow = ALL_DAYS) -> DataFrame:
     return current_files(daily_fetches(files, window), DAILY_FILE)
 
 
@@ -117,7 +117,7 @@ def load_municipal(
     warehouse: Warehouse,
     files: DataFrame,
     lookup: DataFrame,
-    window: DateWindow = INGEST_WINDOW,
+    window: DateWindow = ALL_DAYS,
     force: bool = False,
     excluded: Sequence[str] = EXCLUDED_NAMES,
 ) -> Outcome:

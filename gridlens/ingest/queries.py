@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.ingest import grid_feeds, load, meters, municipal, normalize, radiation, register
 from gridlens.ingest.curated import Curated
 from gridlens.outcomes import require_success
+from gridlens.periods import INGEST_WINDOW
 from gridlens.sinks.warehouse import Warehouse
 from gridlens.sources.landing import Landing
 
 
 def ingest_grid_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Archive, flatten and store the three grid feeds, and return their known fields."""
-    warehouse = Warehouse.scratch(spark)
-    require_success(grid_feeds.ingest_feeds(warehouse, Landing(spark, folder).read("grid_responses")))
+    warehouse, responses = Warehouse.scratch(spark), Landing(spark, folder).read("grid_responses")
+    require_success(grid_feeds.ingest_feeds(warehouse, responses, INGEST_WINDOW))
     return grid_feeds.stored_records(warehouse)
 
 
 def detect_load_column(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly load from the JSON feed, using whichever field each zone sends it in."""
-    return grid_feeds.detect_hourly_load(Landing(spark, folder).read("grid_responses"))
+    return grid_feeds.detect_hourly_load(Landing(spark, folder).read("grid_responses"), INGEST_WINDOW)
 
 
 def hourly_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +34,8 @@ def hourly_load(spark: SparkSession, folder: str) -> DataFrame:
 def municipal_production(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return solar and wind output and capacity per municipality and instant."""
     warehouse, curated = Warehouse.scratch(spark), Curated.at(spark, folder)
-    municipal.load_municipal(warehouse, curated.landing.read("municipal_files"), curated.municipality_lookup())
+    files = curated.landing.read("municipal_files")
+    municipal.load_municipal(warehouse, files, curated.municipality_lookup(), INGEST_WINDOW)
     return warehouse.read(municipal.MUNICIPAL_PRODUCTION).select(*municipal.COLUMNS)
 
 
@@ -50,7 +52,7 @@ def apartment_meters(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_radiation(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return global, direct and diffuse radiation per zone and hour."""
     warehouse = Warehouse.scratch(spark)
-    radiation.load_radiation(warehouse, Landing(spark, folder).read("radiation_responses"))
+    radiation.load_radiation(warehouse, Landing(spark, folder).read("radiation_responses"), INGEST_WINDOW)
     return warehouse.read(radiation.RADIATION)
 
 

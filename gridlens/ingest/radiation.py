@@ -13,7 +13,7 @@ from gridlens.functions.times import parse_instant
 from gridlens.operators.columns import once
 from gridlens.operators.ranking import latest_per
 from gridlens.outcomes import Action, Outcome, report, with_detail
-from gridlens.periods import INGEST_WINDOW, DateWindow
+from gridlens.periods import ALL_DAYS, DateWindow
 from gridlens.sinks.warehouse import Warehouse
 
 RADIATION = "radiation"
@@ -41,7 +41,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     return faults.where(F.col("fault").isNotNull())
 
 
-def radiation_entries(responses: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
+def radiation_entries(responses: DataFrame, window: DateWindow = ALL_DAYS) -> DataFrame:
     """One row per list position of every usable response, overlapping fetches included."""
     lists = [F.col(f"hourly.{name}").alias(name) for name in ("time", *RADIATION_LISTS.values())]
     values = [finite(f"entry.{name}").alias(ours) for ours, name in RADIATION_LISTS.items()]
@@ -55,7 +55,7 @@ def radiation_entries(responses: DataFrame, window: DateWindow = INGEST_WINDOW)
     )
 
 
-def hourly_radiation(responses: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
+def hourly_radiation(responses: DataFrame, window: DateWindow = ALL_DAYS) -> DataFrame:
     """One row per zone and instant, from the latest fetch that covers it."""
     version = ["fetched_at", "response_id", "position"]
     return latest_per(radiation_entries(responses, window), ["zone_id", "ts"], version).drop(*version)
@@ -66,7 +66,7 @@ def has_hourly_layout(warehouse: Warehouse) -> bool:
 
 
 def load_radiation(
-    warehouse: Warehouse, responses: DataFrame, window: DateWindow = INGEST_WINDOW, force: bool = False
+    warehouse: Warehouse, responses: DataFrame, window: DateWindow = ALL_DAYS, force: bool = False
 ) -> Outcome:
     """Build the radiation table if it is absent or empty, has the old daily layout or a reload is forced."""
     if not force and has_hourly_layout(warehouse) and warehouse.read(RADIATION).take(1):

@@ -59,6 +59,9 @@ class TimeRange:
         return ts.between(self.start, self.end)
 
 
+ALL_DAYS = DateWindow()
+
+# The periods of the ready-made reports in each package's `queries`. The jobs themselves take theirs as arguments.
 INGEST_WINDOW = DateWindow(date(2024, 1, 1), date(2026, 3, 31))
 DASHBOARD_RANGE = TimeRange.last_days(midnight(date(2026, 4, 1)))
 TRAINING_END = midnight(date(2026, 3, 18))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.outcomes import require_success
+from gridlens.periods import INGEST_WINDOW
 from gridlens.plans.refresh import measure_datasets, refresh
 from gridlens.sinks.warehouse import Warehouse
 from gridlens.sources.landing import Landing
@@ -13,6 +14,6 @@ from gridlens.sources.landing import Landing
 def daily_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the forced refresh from raw deliveries to exports, and return the size of what it stored."""
     warehouse = Warehouse.scratch(spark)
-    statuses = refresh(Landing(spark, folder), warehouse, force=True)
+    statuses = refresh(Landing(spark, folder), warehouse, INGEST_WINDOW, force=True)
     require_success([outcome for status in statuses for outcome in status.outcomes])
     return measure_datasets(warehouse)

@@ -12,12 +12,12 @@ from gridlens.functions.times import parse_instant
 from gridlens.ingest import meters, municipal
 from gridlens.ingest.grid_feeds import answered
 from gridlens.operators.layout import spread
-from gridlens.periods import INGEST_WINDOW, DateWindow
+from gridlens.periods import ALL_DAYS, DateWindow
 from gridlens.sources import json_payloads
 from gridlens.sources.delimited import FILE_VERSION, delimiter_name
 
 
-def audit_responses(responses: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
+def audit_responses(responses: DataFrame, window: DateWindow = ALL_DAYS) -> DataFrame:
     """Per response: its shape, its number of records and how many of them the date window keeps."""
     payloads = spread(responses, "response_id").withColumn("answered", F.col("http_status").eqNullSafe(200))
     payloads = payloads.select(
@@ -53,7 +53,7 @@ def feed_columns(responses: DataFrame) -> DataFrame:
     )
 
 
-def file_calendar(files: DataFrame, window: DateWindow = INGEST_WINDOW) -> DataFrame:
+def file_calendar(files: DataFrame, window: DateWindow = ALL_DAYS) -> DataFrame:
     """For every feed and day between a zone's first and last file: ok, empty, failed or absent."""
     fetches = municipal.daily_fetches(files, window)
     line_count = F.greatest(F.size(lines_of(F.col("csv_text"))) - 1, F.lit(0)).cast("bigint").alias("data_lines")

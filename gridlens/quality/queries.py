@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.analytics.balance import hour_totals
 from gridlens.ingest import meters, municipal, radiation
 from gridlens.ingest.curated import Curated
+from gridlens.periods import INGEST_WINDOW
 from gridlens.quality import deliveries, readings, tables
 from gridlens.sinks.warehouse import Warehouse
 from gridlens.sources.landing import Landing
@@ -56,7 +57,7 @@ def approx_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_response_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The shape and record count of every fetched grid response."""
-    return deliveries.audit_responses(Landing(spark, folder).read("grid_responses"))
+    return deliveries.audit_responses(Landing(spark, folder).read("grid_responses"), INGEST_WINDOW)
 
 
 def grid_feed_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,13 +67,13 @@ def grid_feed_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def municipal_file_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each daily municipal file arrived, failed or is absent."""
-    return deliveries.file_calendar(Landing(spark, folder).read("municipal_files"))
+    return deliveries.file_calendar(Landing(spark, folder).read("municipal_files"), INGEST_WINDOW)
 
 
 def municipal_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """How the municipal rows fared against the register."""
     curated = Curated.at(spark, folder)
-    daily_files = municipal.current_daily_files(curated.landing.read("municipal_files"))
+    daily_files = municipal.current_daily_files(curated.landing.read("municipal_files"), INGEST_WINDOW)
     return deliveries.match_report(municipal.unpivot_files(daily_files), curated.municipality_lookup())
 
 

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.incremental.municipal import merge_daily_files
 from gridlens.ingest.municipal import MUNICIPAL_PRODUCTION
-from gridlens.periods import INGEST_WINDOW, DateWindow
+from gridlens.periods import ALL_DAYS, DateWindow
 from gridlens.streaming.running import Streams
 
 
 def keep_municipal_production(
-    streams: Streams, lookup: DataFrame, window: DateWindow = INGEST_WINDOW
+    streams: Streams, lookup: DataFrame, window: DateWindow = ALL_DAYS
 ) -> StreamingQuery:
     """Reshape and store daily files as they land, a refetched file replacing the earlier one."""
     return streams.start(

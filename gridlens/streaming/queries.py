@@ -55,7 +55,8 @@ def stream_band_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_municipal_files(spark: SparkSession, folder: str) -> DataFrame:
     """Daily figures per municipality, from the files as they landed."""
-    job = partial(municipal.keep_municipal_production, lookup=Curated.at(spark, folder).municipality_lookup())
+    curated = Curated.at(spark, folder)
+    job = partial(municipal.keep_municipal_production, lookup=curated.municipality_lookup(), window=curated.window)
     return daily_summary(_replayed(spark, folder, ["municipal_files"], job, MUNICIPAL_PRODUCTION))
 
 

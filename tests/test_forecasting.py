@@ -78,7 +78,7 @@ def test_test_hours_change_neither_the_saved_model_nor_the_first_day(spark, ware
 
         columns = "global_wm2 double, wind_kmh double, solar_mw double, wind_mw double, load_mw double"
         rows = hours_around_cutoff(spark, columns, values, days_after=1)
-        models.train(warehouse, model, rows)
+        models.train(warehouse, model, rows, TRAINING_END)
         saved = warehouse.read(model.table)
         predictions = sorted_rows(model.test(rows, saved, TRAINING_END), "ts", "predicted_mw")
         return saved.first().parameters, predictions, saved.first().test_mae_mw

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from gridlens.ingest import grid_feeds, load, meters, municipal, normalize, radiation
 from gridlens.ingest.manifest import load_manifest
 from gridlens.outcomes import Action
+from gridlens.periods import INGEST_WINDOW
 from gridlens.quality.deliveries import audit_responses
 from gridlens.sources.landing import Landing
 from tests.builders import at, frame, local_path, reading, rows_of, sorted_rows
@@ -84,7 +85,7 @@ def test_feeds_are_archived_as_sent_and_stored_with_every_field(spark, warehouse
         {"DateTime": "2026-01-02", "measured": 8, "Meta": {"Quality": {"Checked": True}}, "gone": None},
     ]
     payload = json.dumps({"results": [{"datetime": "2023-12-31", "too_old": 1}, *records]})
-    grid_feeds.ingest_feeds(warehouse, responses(spark, ("solar_pv", 200, payload)))
+    grid_feeds.ingest_feeds(warehouse, responses(spark, ("solar_pv", 200, payload)), INGEST_WINDOW)
 
     folder = local_path(grid_feeds.archive_folder(warehouse, "solar_pv"))
     archive = "".join(path.read_text(encoding="utf-8") for path in folder.glob("part-*"))
