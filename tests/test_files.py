@@ -8,12 +8,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from gridlens import cli
 from gridlens.ingest.meters import COMPONENTS
 from gridlens.ingest.radiation import RADIATION_LISTS
 from gridlens.plans.refresh import refresh
-from gridlens.sources.files import FileLanding, read_csv, read_json_records
+from gridlens.sources.files import FileLanding, infer_types, read_csv, read_json_records
 from tests.builders import rows_of, sorted_rows
 
 RECORD = {"datetime": "2026-01-01", "Meta": {"Grid Zone": "Liège"}}
@@ -33,6 +34,16 @@ def test_the_delimiter_is_detected_and_a_repeated_header_counts_once(spark, tmp_
     assert rows_of(table) == [("2022-06-05", 500, None)]
 
 
+def test_a_single_late_value_decides_a_columns_type(spark):
+    last_values = {"a": "NA", "b": "2.5", "c": "7d", "d": "true", "e": "9" * 20}
+    texts = spark.range(5000).select(
+        *[F.when(F.col("id") == 4999, last).otherwise("1").alias(name) for name, last in last_values.items()],
+        F.lit("False").alias("f"),
+    )
+    kinds = [kind for _, kind in infer_types(texts).dtypes]
+    assert kinds == ["bigint", "double", "string", "string", "double", "boolean"]
+
+
 def test_files_whose_columns_moved_are_refused_rather_than_misread(spark, tmp_path):
     write(tmp_path, {"a.csv": "x,y\n1,2", "b.csv": "\ufeffx,y\r\n3,4"})
     assert sorted_rows(read_csv(spark, str(tmp_path))) == [(1, 2), (3, 4)]
