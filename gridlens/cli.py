@@ -86,7 +86,7 @@ def _refresh(options: argparse.Namespace, warehouse: Warehouse) -> int:
     window = DateWindow(options.start, options.end)
     statuses = refresh(_landing(options, warehouse), warehouse, window, options.force, options.tasks)
     for status in statuses:
-        print(f"{status.task}: {'succeeded' if status.succeeded else 'failed'} in attempt {status.attempts}")
+        print(f"{status.task}: {'succeeded' if status.succeeded else 'failed'} (attempts: {status.attempts})")
         for outcome in status.outcomes:
             print(f"  {outcome}")
     return 0 if all(status.succeeded for status in statuses) else 1

@@ -25,6 +25,7 @@ def equal_value_runs(points: DataFrame, keys: Sequence[str], value: str, min_len
     """
     in_day = Window.partitionBy(*keys, "day").orderBy("ts")
     neighbours = {"before": F.lag(value), "after": F.lead(value), "next_ts": F.lead("ts")}
+    # Most points differ from both of their neighbours, and can be dropped before any more work is spent on them.
     alone = ((F.col("before") != F.col(value)) & (F.col("after") != F.col(value))).eqNullSafe(True)
     pieces = (
         points.withColumn("day", utc_day("ts"))
@@ -41,6 +42,7 @@ def equal_value_runs(points: DataFrame, keys: Sequence[str], value: str, min_len
     )
     opens_day = F.col("piece") == 1
     at_edge = opens_day | F.col("next_ts").isNull()
+    # Edge pieces share a null `inner_day`; the others stay in a group of their own day and pass through.
     across_days = Window.partitionBy(*keys, "inner_day").orderBy("start_ts")
     continues = opens_day & (F.lag(value).over(across_days) == F.col(value))
     return (
