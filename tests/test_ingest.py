@@ -117,7 +117,7 @@ def test_a_failing_feed_keeps_its_table_and_stops_no_other(spark, warehouse):
     assert stored == {"total_load": NOW, "wind_power": NOW, "solar_pv": at("2026-01-02")}
 
 
-def test_only_strict_json_is_valid_and_no_payload_can_fail_the_job(spark, warehouse):
+def test_only_strict_json_is_valid_and_extreme_values_do_not_fail_the_job(spark, warehouse):
     lenient = ["[NaN]", "[1,]", "{'a': 1}", "[1] [2]", "[" * 100_000]
     extreme = '{"datetime": "2026-01-01", "measured": 1e999, "totalload": ' + "9" * 400 + ', "\\ud800": ["\\udc00"]}'
     delivered = responses(spark, *[("solar_pv", 200, payload) for payload in (*lenient, extreme)])
