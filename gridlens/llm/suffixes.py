@@ -12,24 +12,30 @@ from gridlens.llm.batches import ranks_within, scramble
 _WINDOWS_PER_STEP = 1 << 16
 _COMPARED_PER_STEP = 1 << 10
 _BYTE_HASHES = scramble(scramble(np.arange(1, 257, dtype=np.uint64)))
+_FACTORS = _BYTE_HASHES | np.uint64(1)
 
 
 def minimizer_runs(text: np.ndarray, length: int, seed_length: int) -> tuple[np.ndarray, np.ndarray]:
     """Part the windows of `length` bytes into runs with the same seed.
 
-    Returns the first window of each run, followed by the number of windows, and the runs' seeds. A
-    window's seed is the smallest hash among its substrings of `seed_length` bytes. It depends on nothing but
-    the window, so equal windows have equal seeds wherever they stand. A run has at most `length` windows.
+    A window's seed is the smallest hash among its substrings of `seed_length` bytes. It depends on nothing but
+    the window, so equal windows have equal seeds wherever they stand. A run has at most `length` windows, and
+    one in which the seed comes up again is cut there: a seed with a single run thus has no two equal windows.
+    Returns the first window of each run, followed by the number of windows, and the runs' seeds.
     """
     starts, seeds = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for at in range(0, len(text) - length + 1, _WINDOWS_PER_STEP):
-        values = _BYTE_HASHES[text[at : at + _WINDOWS_PER_STEP + length - 1]]
-        for step, factor in zip(_doublings(seed_length), _BYTE_HASHES | np.uint64(1)):
-            values = values[:-step] * factor + values[step:]
-        values = scramble(values)
+        hashes = _BYTE_HASHES[text[at : at + _WINDOWS_PER_STEP + length - 1]]
+        for step, factor in zip(_doublings(seed_length), _FACTORS):
+            hashes = hashes[:-step] * factor + hashes[step:]
+        values = hashes = scramble(hashes)
         for step in _doublings(length - seed_length + 1):
             values = np.minimum(values[:-step], values[step:])
-        changes = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        is_change = np.append(True, values[1:] != values[:-1])
+        changes = np.flatnonzero(is_change)
+        again = np.flatnonzero((hashes[-len(values) :] == values) & ~is_change)
+        if len(again):
+            changes = np.union1d(changes, again[np.unique(np.searchsorted(changes, again), return_index=True)[1]])
         cuts = -(-np.diff(changes, append=len(values)) // length)
         if cuts.max() > 1:
             changes = np.repeat(changes, cuts) + ranks_within(cuts) * length
