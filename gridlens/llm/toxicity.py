@@ -1,11 +1,12 @@
 """Scoring documents for toxicity after their disguised words are restored.
 
-The score is a logistic regression on which telling terms a restored text holds, and on its length. Terms
-are words and the stems of longer words, so that one form of an insult speaks for the others.
+The score is a logistic regression on how often a restored text uses each telling term, and on its length.
+Terms are words and the stems of longer words, so that one form of an insult speaks for the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,9 @@ from gridlens.llm.tables import stored
 from gridlens.operators.layout import broadcast_if_small
 
 _STEM_LENGTHS = (5, 7)
-_STEPS = 600
+# Uses of one term beyond this many add nothing, so a weak term cannot win by being repeated.
+_MOST_USES = 4
+_L1_PENALTY, _L2_PENALTY, _STEPS = 0.1, 0.05, 300
 
 
 @dataclass(frozen=True)
@@ -31,14 +34,14 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 4_000, sparsity: float = 0.5
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 4_000
 ) -> ToxicityModel:
     """Learn the character model from all `docs`, and the weights from those that `labels` marks `toxic` 1 or 0.
 
     The regression sees at most `max_examples` labelled rows, chosen by a hash of their id, and the `max_terms`
-    terms that go with the label most. Weights are not negative, so padding a text cannot lower them, and
-    `sparsity` is their L1 penalty. Null ids and labels are ignored, and an id that is labelled both ways is
-    toxic. Without a toxic example everything scores below 0.5.
+    terms that go with the label most. No term has a negative weight, so friendly words cannot excuse an
+    insult. Null ids and labels are ignored, and an id that is labelled both ways is toxic. Without a toxic
+    example everything scores below 0.5.
     """
     characters = fit_character_model(docs)
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -47,28 +50,28 @@ def fit_toxicity(
     labelled = docs.select("doc_id", "text").join(broadcast_if_small(chosen, max_examples), "doc_id")
     # One text per id keeps the bound when rows repeat.
     labelled = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    examples = labelled.select("doc_id", "toxic", restored(F.col("text"), characters).alias("text"))
-    examples = stored(examples.select("doc_id", "toxic", terms(F.col("text")).alias("terms")), "examples")
-
-    vocabulary = _telling_terms(examples, max_terms)
-    number_of = lookup({term: number for number, term in enumerate(vocabulary)}, "int")
-    held = F.array_compact(F.transform("terms", number_of)).alias("held")
-    table = examples.select("doc_id", "toxic", _length(F.col("terms")).alias("length"), held).toArrow()
-    table = table.sort_by("doc_id")
-    lists = table["held"].combine_chunks()
+    examples = stored(labelled.withColumn("text", restored(F.col("text"), characters)), "examples")
+
+    leanings = _telling_terms(examples, max_terms)
+    number_of = lookup({term: number for number, term in enumerate(leanings)}, "int")
+    counted = with_fields(examples, _features(F.col("text"), leanings))
+    numbers = F.transform("terms", number_of).alias("numbers")
+    table = counted.select("doc_id", "toxic", "length", numbers, "uses").toArrow().sort_by("doc_id")
+    lists = table["numbers"].combine_chunks()
+    columns, scales = lists.flatten().to_numpy(), np.array(list(leanings.values()))
     weights, length_weight, intercept = _fit_logistic(
         np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()),
-        lists.flatten().to_numpy(),
+        columns,
+        table["uses"].combine_chunks().flatten().to_numpy() * scales[columns],
         table["length"].to_numpy(),
         table["toxic"].to_numpy().astype(float),
-        sparsity,
     )
-    used = {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight > 0}
+    used = {term: weight * leanings[term] for term, weight in zip(leanings, weights.tolist()) if weight > 0}
     return ToxicityModel(characters, used, length_weight, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the `restored` text, the `toxic_terms` in it and its `score` from 0 to 1.
+    """Add the `restored` text, the `toxic_terms` in it, weightiest first, and its `score` from 0 to 1.
 
     Only the text is looked at, all of it. A null or empty text has no terms and the score of any short clean
     one, and repeated rows have the same score.
@@ -76,60 +79,72 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     use_small_batches(docs.sparkSession)
     weight_of = lookup(model.weights, "double")
 
-    def judge(held: Column) -> Column:
-        def scored(found: Column) -> Column:
-            evidence = F.aggregate(found, F.lit(0.0), lambda total, term: total + weight_of(term))
-            margin = model.intercept + model.length_weight * _length(held) + evidence
-            return F.struct(found.alias("toxic_terms"), (1 / (1 + F.exp(-margin))).alias("score"))
+    def weighed(term: Column, uses: Column) -> Column:
+        return F.struct((weight_of(term) * uses).alias("evidence"), term.alias("term"))
 
-        return let(F.filter(held, lambda term: weight_of(term).isNotNull()), scored)
+    def judge(features: Column) -> Column:
+        found = F.sort_array(F.zip_with(features["terms"], features["uses"], weighed), asc=False)
+        evidence = F.aggregate(found["evidence"], F.lit(0.0), lambda total, part: total + part)
+        margin = model.intercept + model.length_weight * features["length"] + evidence
+        return F.struct(found["term"].alias("toxic_terms"), (1 / (1 + F.exp(-margin))).alias("score"))
 
     readable = docs.withColumn("restored", restored(F.col("text"), model.characters))
-    return with_fields(readable, let(terms(F.col("restored")), judge))
+    return with_fields(readable, let(_features(F.col("restored"), model.weights), judge))
 
 
-def terms(text: Column) -> Column:
-    """The distinct words of a text, and the beginnings of the longer ones followed by a hyphen."""
+def _terms(text: Column) -> Column:
+    patterns = [r"\p{L}+", *(rf"(?<!\p{{L}})\p{{L}}{{{length}}}(?=\p{{L}})" for length in _STEM_LENGTHS)]
+    return F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in patterns))
 
-    def with_stems(words: Column) -> Column:
-        def stems(length: int) -> Column:
-            longer = F.filter(words, lambda word: F.length(word) >= length)
-            return F.array_distinct(F.transform(longer, lambda word: F.concat(F.left(word, F.lit(length)), F.lit("-"))))
 
-        return F.concat(words, *map(stems, _STEM_LENGTHS))
+def _features(text: Column, vocabulary: Collection[str]) -> Column:
+    """The `terms` of the vocabulary in a text, the `uses` of each and the text's `length` on a log scale."""
 
-    return let(F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)), with_stems)
+    def of_terms(terms: Column) -> Column:
+        def counted(found: Column) -> Column:
+            distinct = F.array_distinct(found)
+            uses = F.transform(distinct, lambda term: F.size(found) - F.size(F.array_remove(found, term)))
+            capped = F.transform(uses, lambda count: F.least(count, F.lit(_MOST_USES)))
+            return F.struct(distinct.alias("terms"), capped.alias("uses"), F.log1p(F.size(terms) / 1000).alias("length"))
 
+        return let(F.filter(terms, lambda term: term.isin(*vocabulary)), counted)
 
-def _length(held: Column) -> Column:
-    return F.log1p(F.size(held) / 500)
+    return let(_terms(text), of_terms)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms of two or more toxic examples whose share of toxic examples is furthest above the usual one."""
-    share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    held = examples.select("toxic", F.explode("terms").alias("term"))
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms whose toxic examples most exceed their share, with how much each leans towards them.
+
+    The leaning is a log ratio of counts. As a term's scale it makes weight cheap for terms that are telling
+    on their own ("Baselines and Bigrams", Wang and Manning, 2012).
+    """
+    n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
+    share = (n_toxic + 0.5) / (n_all + 1)
+    held = examples.select("toxic", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     counts = held.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
-    excess = (F.col("toxic") - share * F.col("all")) / F.sqrt("all")
-    telling = counts.where((F.col("toxic") >= 2) & (excess > 0)).orderBy(excess.desc(), "term").limit(max_terms)
-    return [row.term for row in telling.collect()]
+    toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
+    excess = (toxic - share * F.col("all")) / F.sqrt("all")
+    leaning = F.log((toxic + 0.5) / share / ((clean + 0.5) / (1 - share))) / 4
+    telling = counts.where((toxic >= 2) & (excess > 0) & (leaning > 0)).orderBy(excess.desc(), "term").limit(max_terms)
+    return dict(telling.select("term", leaning).collect())
 
 
 def _fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, sparsity: float
+    rows: np.ndarray, columns: np.ndarray, amounts: np.ndarray, lengths: np.ndarray, toxic: np.ndarray
 ) -> tuple[np.ndarray, float, float]:
     """Term weights of at least 0, a length weight of at most 0 and the intercept, by projected Adam steps.
 
-    Example `rows[i]` holds term `columns[i]`. One empty clean example is added, which settles the fit when
-    there are no others.
+    Example `rows[i]` has `amounts[i]` of term `columns[i]`. One empty clean example is added, which settles
+    the fit when there are no others.
     """
     lengths, toxic, count = np.append(lengths, 0), np.append(toxic, 0), columns.max(initial=-1) + 1
     values, mean, square = np.zeros((3, count + 2))
-    for step in range(1, _STEPS + 1):
-        margin = np.bincount(rows, values[columns], len(toxic)) + values[-2] * lengths + values[-1]
+    for step in range(_STEPS):
+        margin = np.bincount(rows, values[columns] * amounts, len(toxic)) + values[-2] * lengths + values[-1]
         error = 0.5 * (1 + np.tanh(margin / 2)) - toxic
-        slope = np.append(np.bincount(columns, error[rows], count) + sparsity, [error @ lengths, error.sum()])
+        by_term = np.bincount(columns, error[rows] * amounts, count) + _L1_PENALTY + _L2_PENALTY * values[:-2]
+        slope = np.append(by_term, [(error * lengths).sum(), error.sum()])
         mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
-        values -= 0.3 * (1 - step / (_STEPS + 1)) * mean / (np.sqrt(square) + 1e-9)
+        values -= 0.3 * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-9)
         values[:-2], values[-2] = np.maximum(values[:-2], 0), min(values[-2], 0)
     return values[:-2], float(values[-2]), float(values[-1])
