@@ -12,7 +12,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def trusted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that some row of `labels` gives a `quality` of 1."""
-    approved = labels.where(F.col("quality") == 1).select("doc_id")
-    return docs.join(broadcast_if_small(approved, approved.count()), "doc_id", "semi")
+def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's `text`, and `trusted`: true if some row of `labels` gives it a `quality` of 1."""
+    approved = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("trusted"))
+    distinct = broadcast_if_small(approved.distinct(), approved.count())
+    return docs.select("doc_id", "text").join(distinct, "doc_id", "left")

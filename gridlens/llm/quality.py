@@ -14,24 +14,27 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.expressions import constant, let, neighbour_pairs, text_or_empty, with_fields
+from gridlens.llm.expressions import constant, let, text_or_empty, with_fields
+from gridlens.session import run_together
 
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+# In Java's patterns this is all but the space and the characters 9 to 13.
+_WORD_CHARACTER = r"\S"
 _SYMBOL = r"[#*$%&|<>]"
 # Case and runs of punctuation are kept, because shouting and symbol noise are what tells junk apart.
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 # Weights are whole millionths of a nat, so that sums and verdicts are exact.
 _UNITS_PER_NAT = 1_000_000
+_PLACE_MASK = (1 << 30) - 1
 
 BASE_MEASURES_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(body, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-           unnest(list_transform(range(1, len(words) - 1), lambda i: words[i:i + 2])) AS three
-    FROM texts
+    SELECT doc_id, place, word || ' ' || lead(word) OVER onwards || ' ' || lead(word, 2) OVER onwards AS three
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place) QUALIFY three IS NOT NULL
 ), covered AS (
     SELECT doc_id, count(DISTINCT word) AS n
     FROM (SELECT doc_id, unnest(range(place, place + 3)) AS word
@@ -45,29 +48,33 @@ FROM texts LEFT JOIN covered USING (doc_id)
 """
 
 
-def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = 1 << 15, prior: float = 10.0) -> list[int]:
-    """Per hash bucket, the log of its probability in the `target` texts over that in the `raw` texts.
+def fit_log_ratios(
+    texts: DataFrame, is_target: Column, is_raw: Column | bool = True, bucket_bits: int = 15, prior: float = 10.0
+) -> list[int]:
+    """Per hash bucket, the log of its probability in the trusted target texts over that in the raw corpus.
 
-    Every text of both is counted. The raw counts are scaled to the target's size and both get `prior` extra
-    counts, so a bucket with little evidence stays near 0. Without target or raw text all buckets are 0.
+    Every text is counted, in one pass, towards each corpus that it belongs to; null counts as no. The raw
+    counts are scaled to the target's size and both get `prior` extra counts, so a bucket with little evidence
+    stays near 0. Without target or raw text all buckets are 0.
     """
+    buckets = 1 << bucket_bits
+    tokens = texts.select(is_target.alias("target"), F.lit(is_raw).alias("raw"), _tokens().alias("tokens"))
+    pairs = tokens.select("target", "raw", F.inline(_with_successors(F.col("tokens"))))
+    ngrams = pairs.withColumn("bucket", F.explode(F.array(*_buckets_of(F.col("token"), F.col("successor"), buckets))))
+    counts = ngrams.groupBy("bucket").agg(F.count_if("target"), F.count_if("raw")).collect()
 
-    def counts(docs: DataFrame) -> dict[int, int]:
-        hashed = docs.select(F.explode(ngram_buckets(text_or_empty(), buckets)).alias("bucket"))
-        return dict(hashed.groupBy("bucket").count().collect())
-
-    in_raw, in_target = counts(raw), counts(target)
-    if not in_raw:
-        return [0] * buckets
-    scale = sum(in_target.values()) / sum(in_raw.values())
-    ratios = ((in_target.get(b, 0) + prior) / (in_raw.get(b, 0) * scale + prior) for b in range(buckets))
-    return [round(math.log(ratio) * _UNITS_PER_NAT) for ratio in ratios]
+    log_ratios = [0] * buckets
+    if raw_total := sum(in_raw for _, _, in_raw in counts):
+        scale = sum(in_target for _, in_target, _ in counts) / raw_total
+        for bucket, in_target, in_raw in counts:
+            log_ratios[bucket] = round(math.log((in_target + prior) / (in_raw * scale + prior)) * _UNITS_PER_NAT)
+    return log_ratios
 
 
 def judge_quality(
     docs: DataFrame,
     log_ratios: Sequence[int],
-    threshold: float = -0.1,
+    threshold: float = -0.25,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -78,11 +85,15 @@ def judge_quality(
     or empty text has all measures and a log ratio of 0. Rows are judged whole and one by one, so repeated
     rows get the same verdict.
     """
-    weights = constant(list(log_ratios), "array<int>")
+    weights = constant(list(log_ratios), "array<double>")
+
+    def add_weights(total: Column, pair: Column) -> Column:
+        unigram, bigram = _buckets_of(pair["token"], pair["successor"], len(log_ratios))
+        return total + weights[unigram] + weights[bigram]
 
-    def mean_weight(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, bucket: so_far + weights[bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1)) / _UNITS_PER_NAT
+    def mean_weight(tokens: Column) -> Column:
+        total = F.aggregate(_with_successors(tokens), F.lit(0.0), add_weights)
+        return total / F.greatest(2 * F.size(tokens), F.lit(1)) / _UNITS_PER_NAT
 
     def verdict(measures: Column, log_ratio: Column) -> Column:
         n_words = measures["n_words"]
@@ -90,19 +101,8 @@ def judge_quality(
         judged = measures.withField("base_failed", failed).withField("kept", ~failed & (log_ratio >= threshold))
         return judged.withField("log_ratio", log_ratio)
 
-    text = text_or_empty()
-    score = let(ngram_buckets(text, len(log_ratios)), mean_weight)
-    return with_fields(docs, let(base_measures(text), lambda measures: let(score, partial(verdict, measures))))
-
-
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every token and of every pair of neighbouring tokens."""
-
-    def of_hashes(hashes: Column) -> Column:
-        singles = F.transform(hashes, lambda token: F.pmod(token, F.lit(buckets)))
-        return F.concat(singles, neighbour_pairs(hashes, lambda a, b: F.pmod(F.hash(a, b), F.lit(buckets))))
-
-    return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)), of_hashes)
+    score = let(_tokens(), mean_weight)
+    return with_fields(docs, let(base_measures(text_or_empty()), lambda base: let(score, partial(verdict, base))))
 
 
 def base_measures(text: Column) -> Column:
@@ -126,17 +126,45 @@ def base_measures(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0), measure)
 
 
+def _tokens() -> Column:
+    return F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0)
+
+
+def _successors(values: Column) -> Column:
+    return F.slice(values, 2, F.size(values))
+
+
+def _with_successors(tokens: Column) -> Column:
+    return F.arrays_zip(tokens.alias("token"), _successors(tokens).alias("successor"))
+
+
+def _buckets_of(token: Column, successor: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a unigram and of the bigram that it starts. The last token's successor is null."""
+    return F.hash(token).bitwiseAND(buckets - 1), F.hash(token, successor, F.lit(2)).bitwiseAND(buckets - 1)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side."""
+    """Sorting puts equal windows side by side: all of them by hash, then those with a neighbour by their words."""
+
+    def hash_and_place(third: Column, i: Column) -> Column:
+        return F.xxhash64(words[i], words[i + 1], third).bitwiseAND(~_PLACE_MASK).bitwiseOR(i)
+
+    def suspects(keys: Column) -> Column:
+        def if_alike(key: Column, following: Column) -> Column:
+            return F.when(key.bitwiseOR(_PLACE_MASK) >= following, F.array(key, following)).otherwise(F.array())
+
+        return F.array_distinct(F.flatten(F.zip_with(keys, _successors(keys), if_alike)))
 
-    def window(third: Column, i: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[i], words[i + 1], third).alias("words"), i.alias("at"))
+    def window(key: Column) -> Column:
+        at = key.bitwiseAND(_PLACE_MASK).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
     def covered(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
             return (own["words"] == F.get(ordered, i - 1)["words"]) | (own["words"] == F.get(ordered, i + 1)["words"])
 
-        places = F.transform(F.filter(ordered, has_twin), lambda own: F.sequence(own["at"], own["at"] + 2))
+        places = F.transform(F.filter(ordered, has_twin), lambda own: F.array(*(own["at"] + i for i in range(3))))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), covered)
+    keys = F.sort_array(F.transform(F.slice(words, 3, F.size(words)), hash_and_place))
+    return let(F.sort_array(F.transform(let(keys, suspects), window)), covered)

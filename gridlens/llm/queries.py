@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.corpus import read_table, trusted
+from gridlens.llm.corpus import read_table, with_trust
 from gridlens.llm.decontamination import find_leaks
 from gridlens.llm.frames import read_token_frames, write_token_frames
 from gridlens.llm.licences import fit_licence_model, scan_licences
@@ -35,7 +35,7 @@ def token_frames(spark: SparkSession, folder: str) -> DataFrame:
 def likelihood_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base measures and its likelihood ratio between the well-labelled documents and all."""
     docs = _documents(spark, folder)
-    log_ratios = fit_log_ratios(docs, trusted(docs, read_table(spark, folder, "labels")))
+    log_ratios = fit_log_ratios(with_trust(docs, read_table(spark, folder, "labels")), F.col("trusted"))
     return judge_quality(docs, log_ratios).drop("text")
 
 
