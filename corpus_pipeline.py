@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.corpus import read_table, trusted
+from gridlens.llm.corpus import read_table, with_trust
 from gridlens.llm.decontamination import find_leaks
 from gridlens.llm.near_copies import group_near_copies
 from gridlens.llm.quality import fit_log_ratios, judge_quality
@@ -20,7 +20,7 @@ from gridlens.llm.tables import stored
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what passes the base rules and reads like the documents that are labelled as good."""
-    log_ratios = fit_log_ratios(docs, trusted(docs, read_table(spark, sf_dir, "labels")))
+    log_ratios = fit_log_ratios(with_trust(docs, read_table(spark, sf_dir, "labels")), F.col("trusted"))
     return _unwrapped(judge_quality(_wrapped(docs), log_ratios).where("kept"), docs)
 
 
