@@ -28,6 +28,32 @@ _RESULTS = ("n_shingles", "component_id", "kept")
 # What a member counts for in a block besides its shingles, which also bounds the members of a block.
 _MEMBER_WEIGHT = 500
 
+# The groups at 85 percent of 3-word shingles, stated without regard for scale.
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                                'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onwards, lead(word, 2) OVER onwards) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW onwards AS (PARTITION BY doc_id ORDER BY place) QUALIFY place = 1 OR lead(word, 2) OVER onwards IS NOT NULL
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = one JOIN sizes y ON y.doc_id = other
+    WHERE 100 * shared >= 85 * (x.n + y.n - shared)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM texts
+    UNION SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
+"""
+
 
 def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = 500_000) -> DataFrame:
     """Add `n_shingles`, `component_id` (the smallest `doc_id` that links reach) and `kept`.
