@@ -28,10 +28,10 @@ LOOKALIKES = {
 SEPARATORS = " .-_~"
 
 # Channel costs in nats. Dropping a character also saves its cost under the model, hence the high price of
-# undoing a plain double letter.
+# undoing a plain double letter. Within a row of single characters it is keeping a separator that costs.
 _LOOKALIKE_COST = 2.0
-_KEEP, _DOUBLED, _STRETCHED, _SPACER = range(4)
-_DROP_COSTS = {_DOUBLED: 8.0, _STRETCHED: 1.5, _SPACER: 1.5}
+_DOUBLED, _STRETCHED, _SPACER, _SPACED_OUT = range(1, 5)
+_DROP_COSTS = {_DOUBLED: 8.0, _STRETCHED: 1.5, _SPACER: 1.5, _SPACED_OUT: -3.0}
 
 # The model's symbols: white space, ASCII without capitals, the small Latin-1 letters and one for all the rest.
 _ALPHABET = " " + string.ascii_lowercase + string.digits + string.punctuation + "".join(map(chr, range(0xDF, 0x100)))
@@ -149,7 +149,8 @@ def _lattice(codes: np.ndarray) -> tuple[bytes, np.ndarray]:
     between = (single[:-2] & single[2:]) | (glyph[:-2] & glyph[2:] & (codes[1:-1] != ord(" ")))
     spacer[1:-1] = _IS_SEPARATOR[codes[1:-1]] & between
     repeat[1:] = glyph[1:] & (codes[1:] == codes[:-1])
-    drops = np.where(spacer, _SPACER, repeat).astype(np.uint8)
+    drops = spacer * np.uint8(_SPACER) + repeat * np.uint8(_DOUBLED)
+    drops[2:-2][spacer[2:-2] & (spacer[:-4] | spacer[4:])] = _SPACED_OUT
     drops[1:-1][repeat[1:-1] & (repeat[:-2] | repeat[2:])] = _STRETCHED
 
     choices = np.flatnonzero(spacer | repeat | lookalike)

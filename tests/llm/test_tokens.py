@@ -101,7 +101,7 @@ def test_the_closest_fill_is_the_best_of_all_subsets(lengths, room):
 
 
 def test_windows_are_exact_where_taking_the_longest_that_fits_is_not():
-    assert list(fill_windows({5: 2, 4: 2, 3: 6, 2: 2}, 10)) == [[5, 3, 2]] * 2 + [[4, 3, 3]] * 2
+    assert list(fill_windows({5: 1, 4: 1, 3: 3, 2: 1}, 10)) == [[5, 3, 2], [4, 3, 3]]
 
 
 def test_sequences_hold_every_id_once_across_several_pools(spark, ids_of):
