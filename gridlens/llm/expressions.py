@@ -26,14 +26,6 @@ def positions(start: Column | int, end: Column) -> Column:
     return F.when(end > start, F.sequence(F.lit(start), end - 1)).otherwise(F.array())
 
 
-def neighbour_pairs(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """`combine` of every element and the one after it."""
-    return let(
-        values,
-        lambda bound: F.transform(F.slice(bound, 2, F.size(bound)), lambda second, i: combine(bound[i], second)),
-    )
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
     """Running sums, or running results of another associative `combine`, of an array of integers.
 

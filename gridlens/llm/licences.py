@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.expressions import constant, let, lookup, neighbour_pairs, text_or_empty
+from gridlens.llm.expressions import constant, let, lookup, text_or_empty
 from gridlens.llm.licence_notices import DECOYS, TEMPLATES
 from gridlens.llm.tables import stored
 
@@ -37,10 +37,9 @@ class LicenceModel:
     template_bigrams: dict[str, list[list[str]]]
 
     def margins(self, words: Column) -> Column:
-        known = lookup(dict.fromkeys(self.weights, True), "boolean")
         weights_of = lookup(self.weights, "array<double>")
         return F.aggregate(
-            F.array_distinct(F.filter(_ngrams(words), known)),
+            F.array_distinct(F.filter(_ngrams(words), lambda ngram: ngram.isin(*self.weights))),
             constant(self.intercepts, "array<double>"),
             lambda margins, ngram: F.zip_with(margins, weights_of(ngram), lambda margin, weight: margin + weight),
         )
@@ -91,7 +90,8 @@ def scan_licences(
     `unknown`, as for a null or empty text. Repeated rows get the same result.
     """
     classes = constant(model.classes, "array<string>")
-    templates = constant([model.template_bigrams.get(name, []) for name in model.classes], "array<array<array<string>>>")
+    by_class = [model.template_bigrams.get(name, []) for name in model.classes]
+    templates = constant(by_class, "array<array<array<string>>>")
 
     def notice(words: Column, number: Column) -> Column:
         def judged(margins: Column) -> Column:
@@ -130,7 +130,7 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    return neighbour_pairs(words, lambda first, second: F.concat_ws(" ", first, second))
+    return F.transform(F.slice(words, 2, F.size(words)), lambda second, i: F.concat_ws(" ", words[i], second))
 
 
 def _ngrams(words: Column) -> Column:
@@ -141,7 +141,7 @@ def _best_containment(words: Column, templates: Column) -> Column:
     def shares(bigrams: Column) -> Column:
         return F.transform(templates, lambda own: F.try_divide(F.size(F.array_intersect(bigrams, own)), F.size(own)))
 
-    return F.coalesce(F.array_max(let(_bigrams(words), shares)), F.lit(0.0))
+    return F.coalesce(F.array_max(let(let(words, _bigrams), shares)), F.lit(0.0))
 
 
 def _log_sum_exp(margins: Column) -> Column:
@@ -197,7 +197,8 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     tried = scored.select("*", F.inline(constant(grid, "array<struct<scale:double,bias:double>>")))
     adjusted = F.transform("margins", lambda m, i: m * F.col("scale") + F.when(i == 0, F.col("bias")).otherwise(0))
     loss = let(adjusted, lambda margins: _log_sum_exp(margins) - margins[F.col("label")])
-    _, scale, bias = min(tried.groupBy("scale", "bias").agg(F.avg(loss).alias("loss")).select("loss", "scale", "bias").collect())
+    losses = tried.groupBy("scale", "bias").agg(F.round(F.avg(loss), 9).alias("loss"))
+    _, scale, bias = min(losses.select("loss", "scale", "bias").collect())
     intercepts = [value * scale + bias * (name == UNKNOWN) for name, value in zip(model.classes, model.intercepts)]
     weights = {ngram: [round(value * scale, 4) for value in values] for ngram, values in model.weights.items()}
     return replace(model, weights=weights, intercepts=intercepts)
