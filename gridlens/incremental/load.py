@@ -7,28 +7,29 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.times import hour_start
 from gridlens.ingest.load import current_readings, valid_readings
+from gridlens.sinks.tiles import Batch, TiledTable
 from gridlens.sinks.warehouse import Warehouse
-from gridlens.sinks.weekly import WeeklyTable
 
 CURRENT_LOAD = "current_load"
 RUNNING_HOURLY_LOAD = "running_hourly_load"
 
 
-def upsert_readings(warehouse: Warehouse, raw: DataFrame) -> WeeklyTable:
+def upsert_readings(warehouse: Warehouse, raw: DataFrame) -> TiledTable:
     """Merge delivered rows into the table of one current value per zone and instant.
 
     The winner depends only on the rows themselves, so deliveries may come in any order and any number of
     times.
     """
-    table = WeeklyTable(warehouse, CURRENT_LOAD)
+    table = TiledTable(warehouse, CURRENT_LOAD)
     table.merge(valid_readings(raw).select("zone_id", "ts", "load_mw", "received_at"), current_readings)
     return table
 
 
-def apply_load_batch(warehouse: Warehouse, raw: DataFrame, batch: int) -> WeeklyTable:
+def apply_load_batch(warehouse: Warehouse, raw: DataFrame, batch: int, source: str = "") -> TiledTable:
     """Add a numbered batch of delivered rows to the hourly load table. Each number counts once.
 
     The table keeps sums and counts beside the means, so an hour is revised without its earlier readings.
+    All batches of a table must come from the same `source`.
     """
     changes = valid_readings(raw).select(
         "zone_id",
@@ -39,8 +40,8 @@ def apply_load_batch(warehouse: Warehouse, raw: DataFrame, batch: int) -> Weekly
         F.lit(batch).alias("first_batch"),
         F.lit(batch).alias("last_batch"),
     )
-    table = WeeklyTable(warehouse, RUNNING_HOURLY_LOAD)
-    table.merge(changes, _add_up_hours, batch)
+    table = TiledTable(warehouse, RUNNING_HOURLY_LOAD)
+    table.merge(changes, _add_up_hours, Batch(batch, source))
     return table
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridlens.ingest import municipal
-from gridlens.ingest.municipal import DAILY_FILE, LOADED_FILES, MUNICIPAL_PRODUCTION, PARTITION_BY
+from gridlens.ingest.municipal import DAILY_FILE, LOADED_FILES, MUNICIPAL_PRODUCTION, PARTITIONS
 from gridlens.operators.layout import broadcast_if_small
 from gridlens.outcomes import Action, Outcome, report
 from gridlens.periods import ALL_DAYS, DateWindow
+from gridlens.sinks.tiles import bucket_layout
 from gridlens.sinks.warehouse import Partition, Warehouse, as_partition, in_partitions, partitions_seen
 from gridlens.sources.delimited import FILE_VERSION
 
@@ -28,34 +29,41 @@ def merge_daily_files(
     A file that is not newer than the loaded one is ignored, so files may come in any order and more than
     once. Files are recorded as loaded only after their rows are stored: a stop in between repeats the work.
     """
-    arrived = municipal.with_week(municipal.current_daily_files(files, window))
+    for table in PARTITIONS:
+        warehouse.finish_commit(table)
+    arrived = municipal.with_partition(municipal.daily_fetches(files, window)).where(F.isnotnull("csv_text"))
     seen = Observation()
-    figures = partitions_seen(PARTITION_BY).alias("keys"), F.count("*").alias("files")
-    newer = warehouse.stage("newer_municipal_files", _not_yet_loaded(warehouse, arrived).observe(seen, *figures))
-    touched = {as_partition(values) for values in seen.get["keys"]}
-    if not touched and warehouse.exists(MUNICIPAL_PRODUCTION):
+    figures = [partitions_seen(columns).alias(table) for table, columns in PARTITIONS.items()]
+    fetches = _not_yet_loaded(warehouse, arrived).observe(seen, *figures, F.count("*").alias("files"))
+    newer = warehouse.stage("newer_municipal_files", fetches)
+    touched = {table: {as_partition(values) for values in seen.get[table]} for table in PARTITIONS}
+    if not seen.get["files"] and warehouse.exists(MUNICIPAL_PRODUCTION):
         return report(MUNICIPAL_PRODUCTION, Action.SKIPPED, detail="no file is newer than the loaded ones")
 
-    rows = municipal.with_week(municipal.municipal_rows(municipal.grouped_for_writing(newer), lookup, excluded))
+    current = municipal.files_by_partition(newer)
+    rows = municipal.with_partition(municipal.municipal_rows(current, lookup, excluded))
     days = broadcast_if_small(newer.select(*DAILY_FILE), seen.get["files"])
-    outcome = _replace_days(warehouse, MUNICIPAL_PRODUCTION, rows, days, touched)
-    _replace_days(warehouse, LOADED_FILES, municipal.file_versions(newer), days, touched)
+    outcome = _replace_days(warehouse, MUNICIPAL_PRODUCTION, rows, days, touched[MUNICIPAL_PRODUCTION])
+    _replace_days(warehouse, LOADED_FILES, municipal.file_versions(current), days, touched[LOADED_FILES])
     return outcome
 
 
-def _not_yet_loaded(warehouse: Warehouse, daily_files: DataFrame) -> DataFrame:
+def _not_yet_loaded(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
     if not warehouse.exists(LOADED_FILES):
-        return daily_files
-    loaded = warehouse.read(LOADED_FILES).select(*DAILY_FILE, F.struct(*FILE_VERSION).alias("loaded"))
+        return fetches
+    columns = PARTITIONS[LOADED_FILES]
+    concerned = in_partitions(columns, map(as_partition, fetches.agg(partitions_seen(columns)).first()[0]))
+    loaded = warehouse.read(LOADED_FILES).where(concerned).select(*DAILY_FILE, F.struct(*FILE_VERSION).alias("loaded"))
     is_newer = F.col("loaded").isNull() | (F.struct(*FILE_VERSION) > F.col("loaded"))
-    return daily_files.join(loaded.hint("merge"), list(DAILY_FILE), "left").where(is_newer).drop("loaded")
+    return fetches.join(loaded.hint("merge"), list(DAILY_FILE), "left").where(is_newer).drop("loaded")
 
 
 def _replace_days(
     warehouse: Warehouse, table: str, rows: DataFrame, days: DataFrame, touched: set[Partition]
 ) -> Outcome:
     """Rewrite the `touched` partitions, with `rows` in the place of whatever they held for `days`."""
+    columns, layout = PARTITIONS[table], bucket_layout(warehouse, table)
     if stored := touched & warehouse.partitions(table):
-        others = warehouse.read(table).where(in_partitions(PARTITION_BY, stored))
+        others = warehouse.read(table).where(in_partitions(columns, stored))
         rows = others.join(days, list(DAILY_FILE), "left_anti").unionByName(rows)
-    return warehouse.replace_partitions(table, rows, PARTITION_BY, also_clear=touched)
+    return warehouse.replace_partitions(table, rows, columns, also_clear=touched, properties=layout)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gridlens.functions.numbers import parse_number, parse_whole_number
 from gridlens.functions.times import monday_of, parse_instant
 from gridlens.operators.columns import once
-from gridlens.operators.layout import gather_for_writing
 from gridlens.outcomes import Action, Outcome, report, with_detail
 from gridlens.periods import ALL_DAYS, DateWindow
+from gridlens.sinks.tiles import bucket_layout, zone_bucket
 from gridlens.sinks.warehouse import Warehouse
 from gridlens.sources.delimited import FILE_VERSION, cell_at, current_files, data_lines, split_files
 
@@ -27,7 +27,9 @@ FEEDS = OUTPUT_FEEDS + CAPACITY_FEEDS
 EXCLUDED_NAMES = ("antwerpen",)
 
 DAILY_FILE = ("zone_id", "feed", "file_day")
-PARTITION_BY = ("feed", "week")
+PARTITION_BY = ("feed", "week", "zone_bucket")
+# The list of loaded files has one short row per file, so all its weeks fit one partition.
+PARTITIONS = {MUNICIPAL_PRODUCTION: PARTITION_BY, LOADED_FILES: ("feed", "zone_bucket")}
 COLUMNS = (*DAILY_FILE, "ts", "code", "municipality", "power_mw")
 
 _FILE_NAME = r"\A(?:realtime_|installed_(capacity_))(solar|wind)_(\d{4})(\d\d)(\d\d)\.csv\z"
@@ -90,27 +92,34 @@ def municipal_rows(
     return without_excluded(match_register(unpivot_files(daily_files), lookup, excluded))
 
 
-def with_week(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("week", monday_of("file_day"))
+def with_partition(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"week": monday_of("file_day"), "zone_bucket": zone_bucket(rows.sparkSession)})
 
 
-def grouped_for_writing(daily_files: DataFrame) -> DataFrame:
-    """Move files to the tasks that will write their partitions, so that the far larger long rows need not."""
-    return gather_for_writing(daily_files, ["feed", "file_day"], ["zone_id"]).sortWithinPartitions("feed", "file_day")
+def files_by_partition(files: DataFrame, window: DateWindow = ALL_DAYS) -> DataFrame:
+    """The current daily files, in the tasks that will write their partitions.
+
+    One shuffle of the fetches serves both the choice among them and the write, so the far larger long rows
+    never move. A partition is a week of one feed and one bucket of zones, however many zones there are.
+    """
+    gathered = with_partition(daily_fetches(files, window)).repartition(*PARTITION_BY)
+    return current_files(gathered, (*PARTITION_BY, "zone_id", "file_day"))
 
 
 def file_versions(daily_files: DataFrame) -> DataFrame:
     """The rows of `LOADED_FILES` for the given daily files."""
-    return with_week(daily_files.select(*DAILY_FILE, *FILE_VERSION)).hint("rebalance", *PARTITION_BY)
+    return with_partition(daily_files.select(*DAILY_FILE, *FILE_VERSION)).hint("rebalance", *PARTITIONS[LOADED_FILES])
 
 
 def replace_feeds(warehouse: Warehouse, rows: DataFrame, table: str = MUNICIPAL_PRODUCTION) -> Outcome:
     """Replace every feed that has rows, whole. A feed without any keeps what is stored."""
-    return warehouse.replace_partitions(table, with_week(rows), PARTITION_BY, whole_branches=True)
+    return warehouse.replace_partitions(
+        table, with_partition(rows), PARTITIONS[table], whole_branches=True, properties=bucket_layout(warehouse, table)
+    )
 
 
 def stored_feeds(warehouse: Warehouse, table: str = MUNICIPAL_PRODUCTION) -> set[str]:
-    return {feed for feed, _ in warehouse.partitions(table)}
+    return {feed for feed, *_ in warehouse.partitions(table)}
 
 
 def load_municipal(
@@ -124,11 +133,10 @@ def load_municipal(
     """Reload the four municipal feeds, unless all of them are stored and the reload is not forced."""
     if not force and stored_feeds(warehouse) & stored_feeds(warehouse, LOADED_FILES) == set(FEEDS):
         return report(MUNICIPAL_PRODUCTION, Action.SKIPPED, detail="all four feeds are stored")
-    daily_files = current_daily_files(files, window)
     seen = Observation()
-    matched = match_register(unpivot_files(grouped_for_writing(daily_files)), lookup, excluded)
+    matched = match_register(unpivot_files(files_by_partition(files, window)), lookup, excluded)
     counted = matched.observe(seen, F.count_if("is_excluded").alias("excluded"))
     outcome = replace_feeds(warehouse, without_excluded(counted))
-    loaded = daily_files.where(F.col("feed").isin({feed for feed, _ in outcome.partitions}))
+    loaded = current_daily_files(files, window).where(F.col("feed").isin({feed for feed, *_ in outcome.partitions}))
     replace_feeds(warehouse, file_versions(loaded), LOADED_FILES)
     return with_detail(outcome, f"{seen.get['excluded']} rows excluded by name")

@@ -9,10 +9,11 @@ a stopped job changes nothing, and storage stays within two copies. Each table h
 from __future__ import annotations
 
 import dataclasses
+import json
 import os
 import re
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ Partition = tuple[str, ...]
 
 _SLOT = "gridlens.slot"
 _PARTITION_SLOT = "gridlens.slot."
+_UNFINISHED = "gridlens.unfinished"
 _DRAFT, _RETIRED = "__draft", "__retired"
 
 
@@ -92,18 +94,25 @@ class Warehouse:
         rows.write.parquet(folder, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def replace(self, name: str, rows: DataFrame) -> Outcome:
-        """Make `rows` the whole content of a table, schema included."""
+    def replace(self, name: str, rows: DataFrame, veto: Callable[[], str] | None = None) -> Outcome:
+        """Make `rows` the whole content of a table, schema included.
+
+        `veto` is asked once the rows are computed. If it gives a reason, the table stays as it was.
+        """
         existed = self.exists(name)
         slot = _other(self.properties(name).get(_SLOT))
         location = f"{self._table_folder(name)}/slot={slot}"
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(location, mode="overwrite")
+        if veto and (reason := veto()):
+            return report(name, Action.KEPT, detail=reason)
         self._publish(name, _definition(rows, (), location, {_SLOT: slot}))
         return report(name, Action.REBUILT if existed else Action.LOADED, written.get["rows"])
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Outcome:
-        """Add rows to a table with Spark's own append, creating the table if needed."""
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), properties: Mapping[str, str] | None = None
+    ) -> Outcome:
+        """Add rows to a table with Spark's own append, creating the table with `properties` if needed."""
         if self.partitions(name):
             raise ValueError(f"{name} is kept by replacing partitions; merge into it instead")
         written = Observation()
@@ -114,13 +123,13 @@ class Warehouse:
             return report(name, Action.MERGED, written.get["rows"])
         location = f"{self._table_folder(name)}/slot=a"
         rows.write.parquet(location, mode="overwrite", partitionBy=list(partition_by))
-        definition = _definition(rows, partition_by, location, {_SLOT: "a"})
+        definition = _definition(rows, partition_by, location, {_SLOT: "a", **(properties or {})})
         self._publish(name, definition, "RECOVER PARTITIONS" if partition_by else "")
         return report(name, Action.LOADED, written.get["rows"])
 
-    def declare_partitions(self, name: str, column: str, values: Iterable[str]) -> None:
+    def declare_partitions(self, name: str, columns: Sequence[str], partitions: Iterable[Partition]) -> None:
         """Make sure that the catalog lists these partitions of a table that is kept by `append`."""
-        if specs := " ".join(f"PARTITION ({quoted(column)} = {_literal(value)})" for value in values):
+        if specs := " ".join(_partition_spec(columns, values) for values in partitions):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {specs}")
 
     def replace_partitions(
@@ -133,11 +142,13 @@ class Warehouse:
         also_clear: Iterable[Partition] = (),
         properties: Mapping[str, str] | None = None,
     ) -> Outcome:
-        """Replace the partitions that `rows` fall in, all at once, and leave the others untouched.
+        """Replace the partitions that `rows` fall in, and leave the files and entries of the others untouched.
 
         The partitions in `also_clear` go even if they get no new rows. With `whole_branches`, so do all
-        that share their first column's value with a written one. `properties` are stored in the same step.
+        that share their first column's value with a written one. One change of the table's properties commits
+        the new folders together with `properties`; the partitions are then pointed at them one by one.
         """
+        self.finish_commit(name)
         existed, stored = self.exists(name), self.properties(name)
         if existed and stored.get(_SLOT) != "per partition":
             raise ValueError(f"{name} was not written by partition, so it can only be replaced whole")
@@ -145,19 +156,41 @@ class Warehouse:
         count, written = self._write_idle_slots(name, rows, partition_by, slots)
 
         branches = {partition[0] for partition in written} if whole_branches else set()
-        cleared = set(also_clear)
-        live = {key: slot for key, slot in slots.items() if key not in cleared and key[0] not in branches}
-        live.update({key: _other(slots.get(key)) for key in written})
-
-        settings = {key: value for key, value in stored.items() if not key.startswith(_PARTITION_SLOT)}
-        settings |= {_PARTITION_SLOT + "/".join(key): slot for key, slot in live.items()}
+        cleared = (set(also_clear) | {key for key in slots if key[0] in branches}) & slots.keys() - written
+        moved = {key: _other(slots.get(key)) for key in written}
+        settings = {_PARTITION_SLOT + "/".join(key): moved.get(key, "") for key in written | cleared}
         settings |= {_SLOT: "per partition", **(properties or {})}
         folder = self._table_folder(name)
-        clauses = " ".join(_partition_clause(folder, partition_by, key, slot) for key, slot in live.items())
-        self._publish(name, _definition(rows, partition_by, folder, settings), f"ADD {clauses}" if live else "")
+        if existed:
+            steps = {"by": list(partition_by), "add": [*written - slots.keys()], "move": [*written & slots.keys()]}
+            settings[_UNFINISHED] = json.dumps(steps | {"drop": [*cleared]})
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({_assignments(settings)})")
+            self.finish_commit(name)
+        else:
+            clauses = " ".join(_partition_clause(folder, partition_by, key, slot) for key, slot in moved.items())
+            self._publish(name, _definition(rows, partition_by, folder, settings), f"ADD {clauses}" if moved else "")
         outcome = report(name, Action.REBUILT if existed else Action.LOADED, count)
         return dataclasses.replace(outcome, partitions=frozenset(written))
 
+    def finish_commit(self, name: str) -> None:
+        """Point the partitions of the last commit at their folders. After a stop this is safe to do again."""
+        stored = self.properties(name)
+        if _UNFINISHED not in stored:
+            return
+        steps, slots = json.loads(stored[_UNFINISHED]), _partition_slots(stored)
+        alter, folder = f"ALTER TABLE {self.qualified(name)}", self._table_folder(name)
+
+        def located(key: list[str], verb: str = "") -> str:
+            return _partition_clause(folder, steps["by"], key, slots[tuple(key)], verb)
+
+        if steps["add"]:
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(map(located, steps['add']))}")
+        for key in steps["move"]:
+            self.spark.sql(f"{alter} {located(key, 'SET')}")
+        if specs := ", ".join(_partition_spec(steps["by"], key) for key in steps["drop"]):
+            self.spark.sql(f"{alter} DROP IF EXISTS {specs}")
+        self.spark.sql(f"{alter} UNSET TBLPROPERTIES ({_literal(_UNFINISHED)})")
+
     def _write_idle_slots(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], slots: Mapping[Partition, str]
     ) -> tuple[int, set[Partition]]:
@@ -220,33 +253,40 @@ def as_partition(values: Sequence[str | None]) -> Partition:
 
 def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """Whether a row lies in one of `partitions`. As a filter on a table, this prunes all the others."""
-    paths = sorted("/".join(values) for values in partitions)
-    return F.concat_ws("/", *columns).isin(paths) if paths else F.lit(False)
+    paths = ", ".join(sorted(_literal("/".join(values)) for values in partitions))
+    return F.expr(f"concat_ws('/', {', '.join(map(quoted, columns))}) IN ({paths})") if paths else F.lit(False)
 
 
 def _partition_slots(properties: Mapping[str, str]) -> dict[Partition, str]:
     return {
         tuple(key.removeprefix(_PARTITION_SLOT).split("/")): slot
         for key, slot in properties.items()
-        if key.startswith(_PARTITION_SLOT)
+        if key.startswith(_PARTITION_SLOT) and slot
     }
 
 
-def _partition_clause(folder: str, columns: Sequence[str], values: Partition, slot: str) -> str:
-    spec = ", ".join(f"{quoted(column)} = {_literal(value)}" for column, value in zip(columns, values))
+def _partition_spec(columns: Sequence[str], values: Sequence[str]) -> str:
+    pairs = ", ".join(f"{quoted(column)} = {_literal(value)}" for column, value in zip(columns, values))
+    return f"PARTITION ({pairs})"
+
+
+def _partition_clause(folder: str, columns: Sequence[str], values: Sequence[str], slot: str, verb: str = "") -> str:
     path = "/".join([folder, *(f"{column}={value}" for column, value in zip(columns, values)), f"slot={slot}"])
-    return f"PARTITION ({spec}) LOCATION {_literal(path)}"
+    return f"{_partition_spec(columns, values)} {verb} LOCATION {_literal(path)}"
 
 
 def _definition(rows: DataFrame, partition_by: Sequence[str], location: str, properties: Mapping[str, str]) -> str:
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    settings = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
     return (
         f"({rows.schema.toNullable().toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {_literal(location)} TBLPROPERTIES ({settings})"
+        f"LOCATION {_literal(location)} TBLPROPERTIES ({_assignments(properties)})"
     )
 
 
+def _assignments(properties: Mapping[str, str]) -> str:
+    return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+
+
 def _absolute(location: str) -> str:
     """The catalog and the file writer resolve relative paths differently, so they are given none."""
     return location.rstrip("/") if ":/" in location else os.path.abspath(location)

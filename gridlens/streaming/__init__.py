@@ -2,6 +2,6 @@
 
 Readings can arrive weeks late and must still count, so no watermark could ever close an hour, and Spark's
 state store would grow for ever. The state of these jobs is therefore the stored tables themselves: each
-micro-batch is added up, then merged into the weeks it touches. The result does not depend on arrival
+micro-batch is added up, then merged into the tiles it touches. The result does not depend on arrival
 order, batch boundaries or restarts.
 """

@@ -1,7 +1,7 @@
 """Stream jobs that align the load and production feeds by hour.
 
 Each batch is first merged into a state table, once. The published table is then derived again for the
-weeks that the batch touched, which is safe to repeat and withdraws whatever late data has overturned.
+tiles that the batch touched, which is safe to repeat and withdraws whatever late data has overturned.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ from gridlens.analytics.advice import daily_coverage
 from gridlens.analytics.balance import MASTER_COLUMNS, balanced_hours, observations, sum_observations
 from gridlens.analytics.demand import Limits, band_changes
 from gridlens.functions.bands import BUY_THRESHOLD, DEMAND_LIMITS_MW
-from gridlens.functions.times import add_hours, week_start
 from gridlens.ingest.load import valid_readings
 from gridlens.ingest.normalize import normalize_production
 from gridlens.session import run_together
-from gridlens.sinks.weekly import WeeklyTable, is_among, shifted
+from gridlens.sinks.tiles import Batch, TiledTable, shifted
 from gridlens.streaming.running import Streams
 
 LIVE_BALANCE = "live_energy_balance"
@@ -28,58 +27,56 @@ BAND_ALERTS = "band_alerts"
 
 def keep_energy_balance(streams: Streams) -> StreamingQuery:
     """Keep one balance row per production row current, whichever side arrives first."""
-    balance = WeeklyTable(streams.warehouse, LIVE_BALANCE)
-    load = WeeklyTable(streams.warehouse, f"{LIVE_BALANCE}_load")
-    production = WeeklyTable(streams.warehouse, f"{LIVE_BALANCE}_production")
+    balance = TiledTable(streams.warehouse, LIVE_BALANCE)
+    load = TiledTable(streams.warehouse, f"{LIVE_BALANCE}_load")
+    production = TiledTable(streams.warehouse, f"{LIVE_BALANCE}_production")
 
-    def update(observed: DataFrame, batch: int) -> None:
+    def update(delivered: DataFrame, batch: Batch) -> None:
+        observed, tiles = balance.stage(delivered)
         new_load = observed.select("zone_id", "ts", "load_sum", "readings").dropna()
         produced = (F.col("solar_sum") + F.col("wind_sum")).alias("production_mw")
         new_production = observed.select("zone_id", "ts", produced).dropna()
-        weeks = balance.weeks_of(observed)
         run_together(
             streams.warehouse.spark,
             [
-                lambda: load.merge(new_load, _add_up_load, batch, weeks),
-                lambda: production.merge(new_production, lambda rows: rows, batch, weeks),
+                lambda: load.merge(new_load, _add_up_load, batch, tiles),
+                lambda: production.merge(new_production, lambda rows: rows, batch, tiles),
             ],
         )
         rows = (
-            production.read(weeks)
-            .join(load.read(weeks).hint("merge"), ["zone_id", "ts"])
+            production.read(tiles)
+            .join(load.read(tiles).hint("merge"), ["zone_id", "ts"])
             .withColumn("load_mw", F.col("load_sum") / F.col("readings"))
             .withColumn("net_demand_mw", F.col("load_mw") - F.col("production_mw"))
         )
-        balance.rewrite(rows.select(*MASTER_COLUMNS), weeks)
+        balance.rewrite(rows.select(*MASTER_COLUMNS), tiles)
 
     return streams.start(load.name, _observed(streams), update)
 
 
 def keep_daily_advice(streams: Streams, threshold: float = BUY_THRESHOLD) -> StreamingQuery:
     """Keep the unrounded advice for every day current."""
-    advice = WeeklyTable(streams.warehouse, LIVE_ADVICE, "day")
-    totals = WeeklyTable(streams.warehouse, f"{LIVE_ADVICE}_hours")
+    advice = TiledTable(streams.warehouse, LIVE_ADVICE, "day")
+    totals = TiledTable(streams.warehouse, f"{LIVE_ADVICE}_hours")
 
-    def update(observed: DataFrame, batch: int) -> None:
-        weeks = totals.merge(observed, sum_observations, batch)
-        advice.rewrite(daily_coverage(totals.read(weeks), threshold), weeks)
+    def update(observed: DataFrame, batch: Batch) -> None:
+        tiles = totals.merge(observed, sum_observations, batch)
+        advice.rewrite(daily_coverage(totals.read(tiles), threshold), tiles)
 
     return streams.start(totals.name, _observed(streams), update)
 
 
 def keep_band_alerts(streams: Streams, limits: Limits = DEMAND_LIMITS_MW) -> StreamingQuery:
     """Keep an alert for every hour whose net demand is in another band than the hour before."""
-    alerts = WeeklyTable(streams.warehouse, BAND_ALERTS)
-    totals = WeeklyTable(streams.warehouse, f"{BAND_ALERTS}_hours")
+    alerts = TiledTable(streams.warehouse, BAND_ALERTS)
+    totals = TiledTable(streams.warehouse, f"{BAND_ALERTS}_hours")
 
-    def update(observed: DataFrame, batch: int) -> None:
+    def update(observed: DataFrame, batch: Batch) -> None:
         touched = totals.merge(observed, sum_observations, batch)
-        # An alert needs the hour before it, so a change can reach into the next week, and reading into the last.
-        weeks = touched | shifted(touched, 1)
-        in_weeks = is_among(week_start("ts"), weeks)
-        leads_in = is_among(week_start(add_hours("ts", 1)), weeks)
-        hours = balanced_hours(totals.read(weeks | shifted(touched, -1)).where(in_weeks | leads_in))
-        alerts.rewrite(band_changes(hours, limits).where(in_weeks), weeks)
+        # An alert needs the hour before it, so a change can reach into the next day, and reading into the last.
+        tiles = touched | shifted(touched, 1)
+        hours = balanced_hours(totals.read(tiles | shifted(touched, -1)))
+        alerts.rewrite(alerts.within(band_changes(hours, limits), tiles), tiles)
 
     return streams.start(totals.name, _observed(streams), update)
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlens.functions.times import floor_to, week_start
+from gridlens.functions.times import floor_to
 from gridlens.incremental.load import RUNNING_HOURLY_LOAD, apply_load_batch
 from gridlens.ingest.load import LATE_AFTER, is_late, is_valid, parse_readings, valid_readings
 from gridlens.operators.runs import merge_spans
 from gridlens.session import run_together
-from gridlens.sinks.weekly import WeeklyTable
+from gridlens.sinks.tiles import Batch, TiledTable
 from gridlens.streaming.running import Streams
 
 TIMELY_LOAD = "timely_load"
@@ -28,20 +29,21 @@ def keep_hourly_load(streams: Streams) -> StreamingQuery:
     return streams.start(
         RUNNING_HOURLY_LOAD,
         streams.read("grid_load"),
-        lambda raw, batch: apply_load_batch(streams.warehouse, raw, batch),
+        lambda raw, batch: apply_load_batch(streams.warehouse, raw, *batch),
     )
 
 
 def pass_on_once(streams: Streams, late_after: timedelta = LATE_AFTER) -> StreamingQuery:
     """Append each distinct timely reading once, and divert late readings to a side table."""
-    timely, late = (WeeklyTable(streams.warehouse, name) for name in (TIMELY_LOAD, LATE_LOAD))
+    timely, late = (TiledTable(streams.warehouse, name) for name in (TIMELY_LOAD, LATE_LOAD))
 
-    def route(readings: DataFrame, _: int) -> None:
+    def route(delivered: DataFrame, _: Batch) -> None:
+        readings, tiles = timely.stage(delivered)
         run_together(
             streams.warehouse.spark,
             [
-                lambda: timely.append_new(readings.where(~is_late(late_after)).drop("received_at")),
-                lambda: late.append_new(readings.where(is_late(late_after))),
+                lambda: timely.append_new(readings.where(~is_late(late_after)).drop("received_at"), tiles),
+                lambda: late.append_new(readings.where(is_late(late_after)), tiles),
             ],
         )
 
@@ -67,15 +69,16 @@ def delivery_spans(raw: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def keep_delivery_sessions(streams: Streams, gap: timedelta = SESSION_GAP) -> StreamingQuery:
     """Keep each zone's sessions of steady delivery current; a straggler may join two of them into one."""
-    sessions = WeeklyTable(streams.warehouse, DELIVERY_SESSIONS, "last_received")
+    sessions = TiledTable(streams.warehouse, DELIVERY_SESSIONS, "last_received")
 
     def join_up(spans: DataFrame) -> DataFrame:
         return merge_spans(spans, ["zone_id"], "first_received", "last_received", gap)
 
-    def extend(raw: DataFrame, batch: int) -> None:
-        # Only sessions that ended within one gap before the batch's first row, or later, can change.
-        earliest = raw.agg(week_start(F.min("received_at") - gap).cast("string")).first()[0]
-        weeks = {week for week in sessions.stored_weeks() if earliest and week >= earliest}
-        sessions.merge(delivery_spans(raw, gap), join_up, batch, weeks)
+    def extend(raw: DataFrame, batch: Batch) -> None:
+        spans, touched = sessions.stage(delivery_spans(raw, gap))
+        # Only sessions that ended within one gap before their bucket's first new row, or later, can change.
+        first_days = {bucket: day - gap.days - 1 for day, bucket in sorted(touched, reverse=True)}
+        tiles = {tile for tile in sessions.stored_tiles() if tile.day >= first_days.get(tile.bucket, math.inf)}
+        sessions.merge(spans, join_up, batch, tiles)
 
     return streams.start(DELIVERY_SESSIONS, streams.read("grid_load"), extend)

@@ -12,6 +12,7 @@ from gridlens.analytics.municipalities import daily_summary
 from gridlens.incremental.load import RUNNING_HOURLY_LOAD
 from gridlens.ingest.curated import Curated
 from gridlens.ingest.municipal import MUNICIPAL_PRODUCTION
+from gridlens.sinks.tiles import TILE_COLUMNS
 from gridlens.sinks.warehouse import Warehouse
 from gridlens.sources.landing import Landing
 from gridlens.streaming import balance, load, municipal
@@ -65,4 +66,4 @@ def _replayed(
 ) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     replay(Landing(spark, folder), inputs, warehouse, job)
-    return warehouse.read(table).drop("week")
+    return warehouse.read(table).drop("week", *TILE_COLUMNS)

@@ -1,8 +1,7 @@
-"""Replaying history through a stream job, to backfill its tables or to see how it would have behaved."""
+"""Replaying history through a stream job, to see how it would have behaved."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -26,15 +25,11 @@ def replay(
     job: Callable[[Streams], StreamingQuery],
     batches: int = 3,
 ) -> None:
-    """Run `job` over all rows of `tables` in about `batches` micro-batches.
+    """Run `job` over all rows of `tables` as they arrived, restarting it for each of `batches` spans of time.
 
-    Tables of many files are streamed where they lie. Spark never splits a file between batches, so the
-    rows of smaller tables are landed again, in equal spans of arrival time.
+    The rows are landed again span by span. To catch up on files where they lie, in any order, start the job on
+    the history itself, with a number of `files_per_batch`.
     """
-    file_counts = [len(history.read(table).inputFiles()) for table in tables]
-    if min(file_counts) >= batches:
-        job(Streams(history, warehouse, files_per_batch=math.ceil(max(file_counts) / batches))).awaitTermination()
-        return
     live = Landing(history.spark, scratch_folder(history.spark, "replay"))
     for _ in _land_in_spans(history, live, tables, batches):
         job(Streams(live, warehouse)).awaitTermination()

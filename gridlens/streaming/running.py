@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gridlens.sinks.tiles import Batch, TiledTable
 from gridlens.sinks.warehouse import Warehouse
-from gridlens.sinks.weekly import WeeklyTable
 from gridlens.sources.landing import SCHEMAS, Landing
 
 
@@ -32,21 +32,23 @@ class Streams:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.landing.path(table))
 
-    def start(self, table: str, rows: DataFrame, apply_batch: Callable[[DataFrame, int], object]) -> StreamingQuery:
+    def start(self, table: str, rows: DataFrame, apply_batch: Callable[[DataFrame, Batch], object]) -> StreamingQuery:
         """Feed `rows` to `apply_batch`, which keeps its state in `table`, from where the job last stopped.
 
         After a stop Spark sends the unfinished batch again under the same number, so `apply_batch` must
         be safe to repeat. A table and a checkpoint that do not belong together would lose rows unnoticed,
         so the job refuses to run on them.
         """
-        checkpoint, state = self.warehouse.folder("checkpoints", table), WeeklyTable(self.warehouse, table)
+        checkpoint, state = self.warehouse.folder("checkpoints", table), TiledTable(self.warehouse, table)
+        context = self.warehouse.spark.sparkContext
 
         def checked(batch_rows: DataFrame, batch: int) -> None:
             if batch > 0 and not state.exists():
                 raise RuntimeError(f"{checkpoint} has consumed input, but the catalog has no table {table}")
             if max(state.applied_batches(), default=batch) > batch:
                 raise RuntimeError(f"{table} holds batches that did not come from {checkpoint}")
-            apply_batch(batch_rows, batch)
+            # The query id is kept in the checkpoint, so it lasts through restarts and no longer.
+            apply_batch(batch_rows, Batch(batch, context.getLocalProperty("sql.streaming.queryId")))
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.foreachBatch(checked).option("checkpointLocation", checkpoint).trigger(**pace).start()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,8 +9,9 @@ from gridlens.incremental.load import RUNNING_HOURLY_LOAD, apply_load_batch, ups
 from gridlens.incremental.municipal import merge_daily_files
 from gridlens.ingest.municipal import MUNICIPAL_PRODUCTION, load_municipal
 from gridlens.outcomes import Action
+from gridlens.sinks.tiles import TiledTable
 from gridlens.sources.landing import Landing
-from gridlens.streaming import balance, load
+from gridlens.streaming import balance, load, municipal
 from gridlens.streaming.replay import replay
 from gridlens.streaming.running import Streams
 from tests.builders import at, frame, reading, rows_of, sorted_rows
@@ -27,6 +26,23 @@ def land(streams: Streams, table: str, *rows: tuple) -> None:
     frame(streams.landing.spark, table, *rows).coalesce(1).write.parquet(streams.landing.path(table), mode="append")
 
 
+class CrashingStreams(Streams):
+    """Stops after a batch is stored but before Spark has noted that."""
+
+    def start(self, table, rows, apply_batch):
+        def apply_and_crash(batch_rows, batch):
+            apply_batch(batch_rows, batch)
+            raise RuntimeError("crash staged by the test")
+
+        return super().start(table, rows, apply_and_crash)
+
+
+def crash_and_restart(job, streams: Streams) -> None:
+    with pytest.raises(StreamingQueryException, match="staged by the test"):
+        job(CrashingStreams(streams.landing, streams.warehouse)).awaitTermination()
+    job(streams).awaitTermination()
+
+
 def produced(time_text: str, megawatts: float) -> tuple:
     return 1, time_text, None, None, megawatts * 1000, 0.0, at("2026-01-01")
 
@@ -71,41 +87,56 @@ def test_a_refetched_file_replaces_its_day_and_an_older_one_never_returns(spark,
     ],
 )
 def test_a_batch_that_is_sent_again_after_a_crash_counts_once(streams, job, table, column, expected):
-    class CrashingStreams(Streams):
-        """Stops after a batch is stored but before Spark has noted that."""
-
-        def start(self, table, rows, apply_batch):
-            def apply_and_crash(batch_rows, batch):
-                apply_batch(batch_rows, batch)
-                raise RuntimeError("crash staged by the test")
-
-            return super().start(table, rows, apply_and_crash)
-
     land(streams, "grid_load", reading(1, "2026-01-01 10:00", 10.0, received="2026-01-01 12:00"))
     land(streams, "production_raw", produced("2026-01-01 10:00", 4))
     job(streams).awaitTermination()
     land(streams, "grid_load", reading(1, "2026-01-01 10:00", 30.0, received="2026-01-01 12:00:01"))
     land(streams, "production_raw", produced("2026-01-01 10:30", 6))
-    with pytest.raises(StreamingQueryException, match="staged by the test"):
-        job(CrashingStreams(streams.landing, streams.warehouse)).awaitTermination()
-    job(streams).awaitTermination()
+    crash_and_restart(job, streams)
     assert [value for (value,) in sorted_rows(streams.warehouse.read(table), column)] == expected
 
 
-def test_late_data_withdraws_an_alert_in_the_following_week(streams):
+def test_a_crash_does_not_count_the_load_behind_an_alert_twice(streams):
+    land(streams, "grid_load", reading(1, "2026-01-01 10:00", 5000.0), reading(1, "2026-01-01 11:00", 5000.0))
+    land(streams, "production_raw", produced("2026-01-01 10:00", 0), produced("2026-01-01 11:00", 0))
+    balance.keep_band_alerts(streams).awaitTermination()
+    land(streams, "grid_load", reading(1, "2026-01-01 11:30", 8500.0))
+    crash_and_restart(balance.keep_band_alerts, streams)
+    alerts = rows_of(TiledTable(streams.warehouse, balance.BAND_ALERTS).read())
+    assert alerts == [(1, at("2026-01-01 11:00"), "green", "yellow", 6750)]
+
+
+def test_a_refetched_file_counts_once_after_a_crash_and_leaves_other_zone_buckets_alone(spark, streams):
+    def job(source: Streams):
+        return municipal.keep_municipal_production(source, frame(spark, "code bigint, municipality string"))
+
+    def file(fetch: int, zone_id: int) -> tuple:
+        return fetch, at("2026-01-02"), zone_id, "realtime_wind_20260101.csv", f"t,1\n2026-01-01,{fetch}"
+
+    land(streams, "municipal_files", file(1, 1), file(2, 40))
+    job(streams).awaitTermination()
+    far_away = [path for path in streams.warehouse.read(MUNICIPAL_PRODUCTION).inputFiles() if "zone_bucket=1" in path]
+    land(streams, "municipal_files", file(3, 1))
+    crash_and_restart(job, streams)
+    stored = streams.warehouse.read(MUNICIPAL_PRODUCTION)
+    assert sorted_rows(stored, "zone_id", "power_mw") == [(1, 3), (40, 2)]
+    assert far_away and set(far_away) < set(stored.inputFiles())
+
+
+def test_late_data_withdraws_an_alert_on_the_following_day(streams):
     sunday, monday = "2026-03-01 23:00", "2026-03-02 00:00"
     land(streams, "grid_load", reading(1, sunday, 5000.0), reading(1, monday, 6500.0))
     land(streams, "production_raw", produced(sunday, 0), produced(monday, 0))
     balance.keep_band_alerts(streams).awaitTermination()
-    alerts = rows_of(streams.warehouse.read(balance.BAND_ALERTS))
-    assert alerts == [(1, at(monday), "green", "yellow", 6500, date(2026, 3, 2))]
+    alerts = rows_of(TiledTable(streams.warehouse, balance.BAND_ALERTS).read())
+    assert alerts == [(1, at(monday), "green", "yellow", 6500)]
 
     land(streams, "grid_load", reading(1, sunday, 8000.0))
     balance.keep_band_alerts(streams).awaitTermination()
     assert rows_of(streams.warehouse.read(balance.BAND_ALERTS)) == []
 
 
-def test_a_straggler_joins_two_sessions_of_different_weeks(streams):
+def test_a_straggler_joins_two_sessions_of_different_days(streams):
     for received in ("2026-03-01 23:00", "2026-03-02 02:00", "2026-03-02 03:30:01", "2026-03-02 00:30"):
         land(streams, "grid_load", reading(1, None, None, received))
     query = load.keep_delivery_sessions(Streams(streams.landing, streams.warehouse, files_per_batch=1))
@@ -117,9 +148,9 @@ def test_a_straggler_joins_two_sessions_of_different_weeks(streams):
     ]
 
 
-def test_a_history_of_many_files_is_replayed_where_it_lies(streams):
+def test_a_history_of_many_files_is_replayed_in_order_of_arrival_too(streams):
     for megawatts in range(5):
-        land(streams, "grid_load", reading(1, "2026-01-01", float(megawatts)))
+        land(streams, "grid_load", reading(1, "2026-01-01", float(megawatts), f"2026-01-0{5 - megawatts}"))
     replay(streams.landing, ["grid_load"], streams.warehouse, load.keep_hourly_load, batches=3)
     hours = streams.warehouse.read(RUNNING_HOURLY_LOAD)
     assert rows_of(hours, "load_mw", "readings", "first_batch", "last_batch") == [(2, 5, 0, 2)]
@@ -134,8 +165,9 @@ def test_a_stream_refuses_to_go_on_once_its_table_is_gone(spark, streams):
         load.keep_hourly_load(streams).awaitTermination()
 
 
-def test_a_stream_refuses_a_table_whose_batches_were_numbered_elsewhere(spark, streams):
-    apply_load_batch(streams.warehouse, frame(spark, "grid_load", reading(1, "2026-01-01", 1.0)), batch=1)
+@pytest.mark.parametrize(("batch", "source"), [(1, ""), (0, ""), (0, "an earlier stream")])
+def test_a_stream_refuses_a_table_whose_batches_were_numbered_elsewhere(spark, streams, batch, source):
+    apply_load_batch(streams.warehouse, frame(spark, "grid_load", reading(1, "2026-01-01", 1.0)), batch, source)
     land(streams, "grid_load", reading(1, "2026-01-02", 1.0))
     with pytest.raises(StreamingQueryException, match="did not come from"):
         load.keep_hourly_load(streams).awaitTermination()
