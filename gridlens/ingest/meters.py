@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import units
@@ -15,7 +15,7 @@ from gridlens.operators.columns import once
 from gridlens.outcomes import Action, Outcome, isolated, report
 from gridlens.session import run_together
 from gridlens.sinks.warehouse import Warehouse
-from gridlens.sources.delimited import cell_at, current_files, data_lines, position_of, split_files
+from gridlens.sources.delimited import FILE_VERSION, cell_at, data_lines, position_of, split_files
 
 DISTRICT_METERS = "district_meters"
 APARTMENT_METERS = "apartment_meters"
@@ -50,7 +50,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     whether the site is complete and both files of this kind are free of faults.
     """
     name = F.col("file_name")
-    current = current_files(files.where(name.rlike(_FILE_NAME)), ["site_id", "file_name"]).withColumns(
+    current = _current_by_site(files).withColumns(
         {
             "year": F.regexp_extract(name, _FILE_NAME, 1).try_cast("int"),
             "kind": F.regexp_extract(name, _FILE_NAME, 2),
@@ -82,11 +82,13 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
 
 
-def district_rows(files: DataFrame, watts_from: tuple[int, int] = WATTS_FROM) -> DataFrame:
-    """One row per district line, with the six components in kW and their total."""
+def district_rows(
+    files: DataFrame, watts_from: tuple[int, int] = WATTS_FROM, seen: Observation | None = None
+) -> DataFrame:
+    """One row per district line, with the six components in kW and their total. `seen` counts usable `files`."""
     positions = F.array(*map(position_of, COMPONENTS))
     unit_change = F.make_date("year", *map(F.lit, watts_from)).cast("timestamp")
-    usable = _usable(files, "district").withColumns({"positions": positions, "unit_change": unit_change})
+    usable = _usable(files, "district", seen).withColumns({"positions": positions, "unit_change": unit_change})
     columns = [f"{component}_kw" for component in COMPONENTS.values()]
     lines = _timed_lines(usable)
     kilowatts = units.kw_across_unit_change(parse_number(F.col("cell")), F.col("ts"), F.col("unit_change"))
@@ -96,7 +98,7 @@ def district_rows(files: DataFrame, watts_from: tuple[int, int] = WATTS_FROM) ->
     return lines.select("site_id", "ts", "year", *columns, sum_skipping_nulls(columns).alias("total_kw"))
 
 
-def apartment_rows(files: DataFrame) -> DataFrame:
+def apartment_rows(files: DataFrame, seen: Observation | None = None) -> DataFrame:
     """One row per apartment line and meter, in kW. The layout without tariffs gets tariff 0."""
 
     def meter(header: Column) -> Column:
@@ -107,7 +109,7 @@ def apartment_rows(files: DataFrame) -> DataFrame:
             F.coalesce(F.get(numbers, 1), F.lit(0)).alias("tariff"),
         )
 
-    usable = _usable(files, "apartments").withColumn("meters", once(F.transform("meter_headers", meter)))
+    usable = _usable(files, "apartments", seen).withColumn("meters", once(F.transform("meter_headers", meter)))
     return (
         _timed_lines(usable)
         .select("*", F.inline("meters"))
@@ -135,17 +137,22 @@ def rejections(files: DataFrame) -> DataFrame:
 def load_meters(
     warehouse: Warehouse, files: DataFrame, force: bool = False, tables: Sequence[str] = METER_TABLES
 ) -> list[Outcome]:
-    """Replace the meter `tables`, in time order per site, and the table of rejected sites beside them."""
+    """Replace the meter `tables`, in time order per site, and the table of rejected sites beside them.
+
+    A table for which no site is usable keeps what it has, because such a delivery points to a fault upstream.
+    """
     if not force and warehouse.exists(*METER_TABLES):
         return [report(table, Action.SKIPPED, detail="both meter tables are stored") for table in tables]
-    builders = {
-        DISTRICT_METERS: lambda: district_rows(files).sortWithinPartitions("site_id", "ts"),
-        APARTMENT_METERS: lambda: apartment_rows(files).sortWithinPartitions("site_id", "ts", "apartment"),
-        METER_REJECTIONS: lambda: rejections(files),
-    }
 
     def load(table: str) -> Outcome:
-        return warehouse.replace(table, builders[table]())
+        if table == METER_REJECTIONS:
+            return warehouse.replace(table, rejections(files))
+        seen = Observation()
+        if table == DISTRICT_METERS:
+            rows = district_rows(files, seen=seen).sortWithinPartitions("site_id", "ts")
+        else:
+            rows = apartment_rows(files, seen).sortWithinPartitions("site_id", "ts", "apartment")
+        return warehouse.replace(table, rows, veto=lambda: "" if seen.get["files"] else "no site has usable files")
 
     return run_together(warehouse.spark, [isolated(table, load, table) for table in (*tables, METER_REJECTIONS)])
 
@@ -166,8 +173,21 @@ def _is_well_formed(header: Column) -> Column:
     )
 
 
-def _usable(files: DataFrame, kind: str) -> DataFrame:
-    return inspect_files(files).where(F.col("usable") & (F.col("kind") == kind))
+def _current_by_site(files: DataFrame) -> DataFrame:
+    """The latest successful fetch of each meter file, with a site's four side by side.
+
+    One aggregate per site drops refetches before its shuffle, and the checks across a site need no second one.
+    """
+    name = F.col("file_name")
+    fetch = F.struct(*FILE_VERSION, name, "csv_text")
+    latest = F.array(*(F.max(F.when(name == each, fetch)) for each in _FILE_NAMES)).alias("latest")
+    sites = files.where(name.isin(_FILE_NAMES) & F.isnotnull("csv_text")).groupBy("site_id").agg(latest)
+    return sites.select("site_id", F.inline(F.array_compact("latest")))
+
+
+def _usable(files: DataFrame, kind: str, seen: Observation | None) -> DataFrame:
+    usable = inspect_files(files).where(F.col("usable") & (F.col("kind") == kind))
+    return usable.observe(seen, F.count("*").alias("files")) if seen else usable
 
 
 def _timed_lines(usable: DataFrame) -> DataFrame:

@@ -50,6 +50,12 @@ def normalize_radiation(rows: DataFrame) -> DataFrame:
 NORMALIZERS = {PRODUCTION: normalize_production, WIND: normalize_wind, RADIATION: normalize_radiation}
 
 
+def clustered(rows: DataFrame) -> DataFrame:
+    """Sort each file's rows by zone and time, without a shuffle, so that a panel's filters skip most pages."""
+    keys = [name for name in ("zone_id", "ts") if name in rows.columns]
+    return rows.sortWithinPartitions(*keys) if keys else rows
+
+
 def normalize_tables(warehouse: Warehouse) -> list[Outcome]:
     """Normalise the stored tables that need it. Each is swapped whole, so none is ever half converted."""
 
@@ -60,7 +66,7 @@ def normalize_tables(warehouse: Warehouse) -> list[Outcome]:
         normalized = NORMALIZERS[table](stored)
         if normalized.dtypes == stored.dtypes:
             return report(table, Action.SKIPPED, detail="already normalised")
-        return warehouse.replace(table, normalized)
+        return warehouse.replace(table, clustered(normalized))
 
     return run_together(warehouse.spark, [isolated(table, normalize, table) for table in NORMALIZERS])
 

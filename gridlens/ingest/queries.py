@@ -13,9 +13,9 @@ from gridlens.sources.landing import Landing
 
 
 def ingest_grid_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive, flatten and store the three grid feeds, and return their known fields."""
+    """Archive, flatten and store the three grid feeds, and return the known fields of those that loaded."""
     warehouse, responses = Warehouse.scratch(spark), Landing(spark, folder).read("grid_responses")
-    require_success(grid_feeds.ingest_feeds(warehouse, responses, INGEST_WINDOW))
+    grid_feeds.ingest_feeds(warehouse, responses, INGEST_WINDOW)
     return grid_feeds.stored_records(warehouse)
 
 
@@ -28,7 +28,9 @@ def hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the mean load per zone and hour."""
     warehouse = Warehouse.scratch(spark)
     load.build_hourly_load(warehouse, Landing(spark, folder).find("grid_load"))
-    return warehouse.read(load.HOURLY_LOAD)
+    if warehouse.exists(load.HOURLY_LOAD):
+        return warehouse.read(load.HOURLY_LOAD)
+    return spark.createDataFrame([], "zone_id bigint, ts timestamp, load_mw double, readings bigint")
 
 
 def municipal_production(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,5 +90,8 @@ def municipality_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _meter_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    require_success(meters.load_meters(warehouse, Landing(spark, folder).read("meter_files"), tables=[table]))
-    return warehouse.read(table)
+    files = Landing(spark, folder).read("meter_files")
+    require_success(meters.load_meters(warehouse, files, tables=[table]))
+    if warehouse.exists(table):
+        return warehouse.read(table)
+    return (meters.district_rows if table == meters.DISTRICT_METERS else meters.apartment_rows)(files.limit(0))

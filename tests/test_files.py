@@ -44,6 +44,12 @@ def test_a_single_late_value_decides_a_columns_type(spark):
     assert kinds == ["bigint", "double", "string", "string", "double", "boolean"]
 
 
+def test_a_stray_quote_leaves_a_file_splittable(spark, tmp_path):
+    write(tmp_path, {"parts.csv": 'id,name\n0,5" pipe\n' + f"1,{'x' * 100}\n" * 30_000})
+    table = read_csv(spark, str(tmp_path))
+    assert table.rdd.getNumPartitions() > 1 and rows_of(table.where("id = 0")) == [(0, '5" pipe')]
+
+
 def test_files_whose_columns_moved_are_refused_rather_than_misread(spark, tmp_path):
     write(tmp_path, {"a.csv": "x,y\n1,2", "b.csv": "\ufeffx,y\r\n3,4"})
     assert sorted_rows(read_csv(spark, str(tmp_path))) == [(1, 2), (3, 4)]

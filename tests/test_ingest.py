@@ -7,11 +7,12 @@ import json
 import pytest
 from pyspark.sql.types import StructType
 
-from gridlens.ingest import grid_feeds, load, meters, municipal, normalize, radiation
+from gridlens.ingest import grid_feeds, load, meters, municipal, normalize, queries, radiation
 from gridlens.ingest.manifest import load_manifest
 from gridlens.outcomes import Action
 from gridlens.periods import INGEST_WINDOW
 from gridlens.quality.deliveries import audit_responses
+from gridlens.sources.json_payloads import field_counts
 from gridlens.sources.landing import Landing
 from tests.builders import at, frame, local_path, reading, rows_of, sorted_rows
 
@@ -98,18 +99,69 @@ def test_feeds_are_archived_as_sent_and_stored_with_every_field(spark, warehouse
     ]
 
 
-def test_a_failing_feed_keeps_its_table_and_stops_no_other(spark, warehouse):
+def test_lists_keep_the_types_of_their_elements(spark, warehouse):
+    lists = {"numbers": [1, None, 2.5], "flags": [True], "mixed": [1, "1", True, "true", {"a": []}], "ids": [2**60]}
+    records = [{"datetime": "2026-01-01", **lists}, {"datetime": "2026-01-02", **dict.fromkeys(lists, [])}]
+    grid_feeds.ingest_feeds(warehouse, responses(spark, ("solar_pv", 200, json.dumps(records))))
+    assert sorted_rows(warehouse.read("grid_solar_pv"), "record_no", *lists) == [
+        (1, [1, None, 2.5], [True], '[1,"1",true,"true",{"a":[]}]', f"[{2**60}]"),
+        (2, [], [], "[]", "[]"),
+    ]
+
+
+def test_a_feed_of_thousands_of_fields_is_stored_whole(spark, warehouse):
+    fields = {f"a{number}": float(number) for number in range(3_000)}
+    payload = json.dumps({"datetime": "2026-01-01", "measured": 7, **fields})
+    grid_feeds.ingest_feeds(warehouse, responses(spark, ("wind_power", 200, payload)))
+    (row,) = warehouse.read("grid_wind_power").collect()
+    others = {key.removeprefix("number:"): float(text) for key, text in row.other_fields.items() if "number" in key}
+    assert row.measured == 7 and fields.items() <= (row.asDict() | others).items()
+
+
+def test_a_deeply_nested_record_fails_no_job(spark, warehouse):
+    payload = '{"datetime": "2026-01-01", "totalload": 5, "a": ' + '{"a": ' * 1_200 + "1" + "}" * 1_201
+    delivered, deepest = responses(spark, ("total_load", 200, payload)), "_".join("a" * 1_201)
+    grid_feeds.ingest_feeds(warehouse, delivered)
+    assert rows_of(warehouse.read("grid_total_load"), "totalload", deepest) == [(5, 1)]
+    assert rows_of(grid_feeds.detect_hourly_load(delivered), "load_mw") == [(5,)]
+    assert rows_of(grid_feeds.feed_records(delivered), "totalload") == [(5,)]
+    assert (deepest,) in rows_of(field_counts(delivered), "column_name")
+
+
+def test_load_comes_from_the_first_stored_field_in_which_a_zone_has_numbers(spark):
+    columns = "zone_id bigint, ts timestamp, a_forecast double, b double, load double, totalload double, note string"
+    rows = [(1, NOW, 9, 1, 2, None, "x"), (1, NOW, 9, 1, None, 4, "x"), (2, NOW, 9, 1, None, None, "x")]
+    stored = frame(spark, columns, *rows, *rows, (3, NOW, 9, None, None, None, "x"))
+    assert sorted_rows(grid_feeds.stored_hourly_load(stored)) == [(1, NOW, 4, 2), (2, NOW, 1, 2)]
+
+
+def break_the_wind_archive(monkeypatch) -> None:
+    folder_of = grid_feeds.archive_folder
+    monkeypatch.setattr(grid_feeds, "archive_folder", lambda store, feed: folder_of(store, feed.replace("wind", "lost")))
+
+
+def test_the_feeds_that_loaded_are_returned_when_another_fails(spark, awkward_folder, monkeypatch):
+    break_the_wind_archive(monkeypatch)
+    assert set(rows_of(queries.ingest_grid_feeds(spark, awkward_folder), "feed")) == {("solar_pv",), ("total_load",)}
+
+
+def test_hourly_load_without_a_source_is_an_empty_table(spark, tmp_path):
+    hours = queries.hourly_load(spark, str(tmp_path))
+    assert (hours.columns, hours.count()) == (["zone_id", "ts", "load_mw", "readings"], 0)
+
+
+def test_a_failing_feed_keeps_its_table_and_stops_no_other(spark, warehouse, monkeypatch):
     first = responses(spark, *[(feed, 200, '{"datetime": "2026-01-01"}') for feed in grid_feeds.FEED_TABLES])
-    runaway = {"datetime": "2026-01-02", **{f"field {number}": 1 for number in range(grid_feeds.MAX_COLUMNS)}}
     second = responses(
         spark,
         ("total_load", 503, "[]"),
         ("total_load", 200, '[{"datetime": "2026-01-02"'),
-        ("wind_power", 200, json.dumps(runaway)),
+        ("wind_power", 200, '{"datetime": "2026-01-02"}'),
         ("solar_pv", 200, '{"datetime": "2026-01-02"}'),
     )
     assert actions(grid_feeds.ingest_feeds(warehouse, first)) == [Action.LOADED] * 3
     assert actions(grid_feeds.ingest_feeds(warehouse, second)) == [Action.SKIPPED] * 3
+    break_the_wind_archive(monkeypatch)
     forced = grid_feeds.ingest_feeds(warehouse, second, force=True)
     assert actions(forced) == [Action.KEPT, Action.FAILED, Action.REBUILT]
     assert "2 responses failed" in forced[0].detail
@@ -174,12 +226,17 @@ def test_meter_tables_are_stored_in_time_order_beside_the_rejected_sites(spark,
     assert (3, "2022_district_15min.csv", "missing_headers", "Warmtenet,Warmtepomp") in rejected
     assert (6, "2021_district_15min.csv", "absent_file", None) in rejected
 
+    stored = [warehouse.read(table).inputFiles() for table in meters.METER_TABLES]
+    incomplete = files.where("file_name <> '2022_apartments_15min.csv'")
+    assert actions(meters.load_meters(warehouse, incomplete, force=True))[:2] == [Action.KEPT] * 2
+    assert [warehouse.read(table).inputFiles() for table in meters.METER_TABLES] == stored
+
 
 def test_a_manifest_loads_present_files_with_types_and_clean_headers(warehouse, tmp_path):
     wind = tmp_path / "wind.csv"
     wind.write_text('\ufeff"Zone ID", "Wind Model" ,Note\n1,2.5,"a,\n""b"""\n2,NA,\n3,,n/a\n', encoding="utf-8")
     manifest = {str(wind): "wind", str(tmp_path / "sun.csv"): "sun"}
-    assert actions(load_manifest(warehouse, manifest)) == [Action.LOADED, Action.ABSENT]
+    assert actions(load_manifest(warehouse, manifest, multi_line=True)) == [Action.LOADED, Action.ABSENT]
     assert warehouse.read("wind").dtypes == [("zone_id", "bigint"), ("wind_model", "double"), ("note", "string")]
     assert sorted_rows(warehouse.read("wind")) == [(1, 2.5, 'a,\n"b"'), (2, None, None), (3, None, None)]
     assert actions(load_manifest(warehouse, manifest))[0] is Action.SKIPPED
