@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from gridlens.outcomes import Action, Outcome, report
 from gridlens.sinks.warehouse import Warehouse
@@ -15,21 +15,38 @@ MASTER_TABLE = "master_energy_table"
 _JDBC_SETTINGS = "spark.gridlens.replica.jdbc."
 DATABASE_SETTING = "spark.gridlens.replica.database"
 LOCATION_SETTING = "spark.gridlens.replica.location"
+# Time comes first: rows spread evenly over it, while one zone may hold a large share of them.
+_SPLITTABLE = ("timestamp", "date", "bigint", "int")
 
 
 @dataclass(frozen=True)
 class JdbcDatabase:
-    """A database that Spark reaches over JDBC; `options` are those of its JDBC source, such as `url`."""
+    """A database that Spark reaches over JDBC; `options` are those of its JDBC source, such as `url`.
+
+    At most `connections` tasks use it at once, and `quote` is what it puts around a column name.
+    """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
-
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self.options).option("dbtable", table).load()
+    connections: int = 16
+    quote: str = '"'
+
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A table, read over several connections in ranges of `split_by` or else of its first time or integer."""
+        reader = self._reader().option("dbtable", table)
+        types = reader.load().dtypes
+        split_by = split_by or next((name for kind in _SPLITTABLE for name, own in types if own == kind), None)
+        if split_by is None:
+            return reader.load()
+        column = f"{self.quote}{split_by}{self.quote}"
+        bounds = self.query(f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}")
+        low, high = bounds.select(*(bounds[name].cast("string") for name in bounds.columns)).first()
+        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return (reader if low is None else reader.options(**ranges)).load()
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database itself runs."""
-        return self.spark.read.format("jdbc").options(**self.options).option("query", sql).load()
+        return self._reader().option("query", sql).load()
 
     def replace(self, table: str, rows: DataFrame, attempts: int = 2) -> Outcome:
         """Drop and reload a table.
@@ -38,13 +55,16 @@ class JdbcDatabase:
         twice. The stored rows are therefore counted, and the load is repeated if they are too many.
         """
         expected = rows.count()
-        writer = rows.write.format("jdbc").options(numPartitions=16, batchsize=10_000).options(**self.options)
+        writer = rows.write.format("jdbc").options(numPartitions=self.connections, batchsize=10_000)
         for _ in range(attempts):
-            writer.option("dbtable", table).save(mode="overwrite")
+            writer.options(**self.options).option("dbtable", table).save(mode="overwrite")
             if self.query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0] == expected:
                 return report(table, Action.REBUILT, expected)
         raise RuntimeError(f"{table} does not hold the {expected} rows that were sent to the target")
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self.options)
+
 
 def replica_target(spark: SparkSession, settings: Mapping[str, str]) -> JdbcDatabase | Warehouse | None:
     """The second database that `settings`, such as `spark.conf.getAll`, name; None if they name none.

@@ -1,4 +1,4 @@
-"""The warehouse, weekly tables, CSV exports and replication, above all when something goes wrong."""
+"""The warehouse, tiled tables, CSV exports and replication, above all when something goes wrong."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from gridlens.outcomes import Action
 from gridlens.sinks import csv_export, replica
+from gridlens.sinks.tiles import ZONES_PER_BUCKET, Batch, Tile, TiledTable
 from gridlens.sinks.warehouse import Warehouse
-from gridlens.sinks.weekly import WeeklyTable
 from tests.builders import at, frame, local_path, rows_of, sorted_rows
 
 PARTS = "feed string, day int, value int"
-TIMED = "ts timestamp, amount bigint"
+TIMED = "zone_id bigint, ts timestamp, amount bigint"
+MONDAY = Tile(day=20514, bucket=0)
 
 
 def failing(rows):
@@ -24,7 +25,7 @@ def failing(rows):
 
 
 def add_up(rows):
-    return rows.groupBy("ts").agg(F.sum("amount").alias("amount"))
+    return rows.groupBy("zone_id", "ts").agg(F.sum("amount").alias("amount"))
 
 
 def test_a_table_can_be_replaced_from_itself_with_another_schema(spark, warehouse):
@@ -97,33 +98,70 @@ def test_the_two_ways_of_keeping_a_table_cannot_be_mixed_up(spark, warehouse):
 
 
 def test_a_batch_counts_once_in_any_order_and_after_a_failure(spark, warehouse):
-    table = WeeklyTable(warehouse, "totals")
+    table = TiledTable(warehouse, "totals")
     sunday, monday = at("2026-03-01 23:00"), at("2026-03-02")
-    table.merge(frame(spark, TIMED, (sunday, 1), (monday, 1)), add_up, batch=1)
-    more = frame(spark, TIMED, (monday, 10))
+    table.merge(frame(spark, TIMED, (1, sunday, 1), (1, monday, 1)), add_up, Batch(1))
+    more = frame(spark, TIMED, (1, monday, 10))
 
     with pytest.raises(PySparkException):
-        table.merge(more, lambda rows: failing(add_up(rows)), batch=5)
-    assert sorted_rows(table.read()) == [(sunday, 1), (monday, 1)]
+        table.merge(more, lambda rows: failing(add_up(rows)), Batch(5))
+    assert sorted_rows(table.read()) == [(1, sunday, 1), (1, monday, 1)]
 
     for batch in (5, 2, 5, 1):
-        assert table.merge(more, add_up, batch) == {"2026-03-02"}
-    assert sorted_rows(table.read()) == [(sunday, 1), (monday, 21)]
+        assert table.merge(more, add_up, Batch(batch)) == {MONDAY}
+    assert sorted_rows(table.read()) == [(1, sunday, 1), (1, monday, 21)]
     assert table.applied_batches() == {1, 2, 5}
 
 
+def test_a_late_row_leaves_the_files_of_other_days_and_zone_buckets_alone(spark, warehouse):
+    table, days = TiledTable(warehouse, "totals"), [at("2026-03-02"), at("2026-03-03")]
+    table.merge(frame(spark, TIMED, *[(zone, day, 1) for zone in (1, 2, 40) for day in days]), add_up)
+    before = set(table.read().inputFiles())
+    table.merge(frame(spark, TIMED, (1, days[0], 10)), add_up)
+    (replaced,) = before - set(table.read().inputFiles())
+    assert len(before) == 4 and f"tile_day={MONDAY.day}/zone_bucket=0/" in replaced
+    assert sorted_rows(table.read([MONDAY])) == [(1, days[0], 11), (2, days[0], 1)]
+
+    spark.conf.set(ZONES_PER_BUCKET, 8)
+    try:
+        with pytest.raises(ValueError, match="32 zones per bucket"):
+            table.merge(frame(spark, TIMED, (40, days[0], 1)), add_up)
+    finally:
+        spark.conf.unset(ZONES_PER_BUCKET)
+
+
+def test_a_commit_that_stopped_before_its_partitions_moved_is_finished_by_the_rerun(spark, warehouse, monkeypatch):
+    table, rows = TiledTable(warehouse, "totals"), frame(spark, TIMED, (1, at("2026-03-02"), 1))
+    table.merge(rows, add_up, Batch(0))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "finish_commit", lambda name: None)
+        table.merge(rows, add_up, Batch(1))
+    assert rows_of(table.read(), "amount") == [(1,)]
+    table.merge(rows, add_up, Batch(1))
+    assert rows_of(table.read(), "amount") == [(2,)]
+
+
+def test_an_append_reads_no_tile_but_its_own(spark, warehouse):
+    table, days = TiledTable(warehouse, "seen"), [at("2026-03-02"), at("2026-03-03")]
+    table.append_new(frame(spark, TIMED, (40, days[0], 1), (1, days[1], 1)))
+    # Both stored files are corrupted on purpose.
+    for file in table.read().inputFiles():
+        local_path(file).write_text("not Parquet")
+    assert table.append_new(frame(spark, TIMED, (1, days[0], 1))).rows == 1
+
+
 def test_only_new_rows_are_appended(spark, warehouse):
-    table, day = WeeklyTable(warehouse, "seen"), at("2026-03-02")
+    table, day = TiledTable(warehouse, "seen"), at("2026-03-02")
     table.append_new(frame(spark, TIMED))
-    assert table.append_new(frame(spark, TIMED, (day, 1), (day, 1))).rows == 1
-    assert table.append_new(frame(spark, TIMED, (day, 1), (day, 2))).rows == 1
-    assert sorted_rows(table.read()) == [(day, 1), (day, 2)]
+    assert table.append_new(frame(spark, TIMED, (1, day, 1), (1, day, 1))).rows == 1
+    assert table.append_new(frame(spark, TIMED, (1, day, 1), (1, day, 2))).rows == 1
+    assert sorted_rows(table.read()) == [(1, day, 1), (1, day, 2)]
 
 
 def test_an_append_that_stopped_before_listing_its_partition_is_not_doubled(spark, warehouse):
-    table, rows = WeeklyTable(warehouse, "seen"), frame(spark, TIMED, (at("2026-03-02"), 1))
+    table, rows = TiledTable(warehouse, "seen"), frame(spark, TIMED, (1, at("2026-03-02"), 1))
     table.append_new(rows)
-    spark.sql(f"ALTER TABLE {warehouse.qualified('seen')} DROP PARTITION (week = '2026-03-02')")
+    spark.sql(f"ALTER TABLE {warehouse.qualified('seen')} DROP PARTITION (tile_day = {MONDAY.day}, zone_bucket = 0)")
     table.append_new(rows)
     assert rows_of(table.read()) == rows_of(rows)
 
@@ -142,6 +180,16 @@ def test_an_export_reads_back_to_the_same_values(spark, warehouse):
     assert sorted_rows(csv_export.read_export(warehouse, "notes", table.schema)) == sorted_rows(table)
 
 
+def test_a_failed_export_keeps_the_last_one_and_an_empty_one_replaces_it(spark, warehouse):
+    csv_export.export_csv(warehouse, "numbers", spark.range(2))
+    with pytest.raises(PySparkException):
+        csv_export.export_csv(warehouse, "numbers", failing(spark.range(100)))
+    assert sorted_rows(csv_export.read_export(warehouse, "numbers")) == [("0",), ("1",)]
+    csv_export.export_csv(warehouse, "numbers", spark.range(0))
+    emptied = csv_export.read_export(warehouse, "numbers")
+    assert (emptied.columns, emptied.count()) == (["id"], 0)
+
+
 def test_a_failing_export_stops_no_other_and_system_tables_are_skipped(spark, warehouse):
     warehouse.replace("nested", spark.sql("SELECT array('a') AS tags, X'00FF' AS content"))
     for table in ("broken", "log_lines"):
@@ -174,6 +222,15 @@ def test_replication_replaces_the_target_unless_the_source_is_empty(spark, targe
     assert rows_of(target.read(replica.MASTER_TABLE)) == rows
 
 
+def test_a_jdbc_table_is_read_over_several_connections(spark):
+    database = replica.JdbcDatabase(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}, connections=4)
+    rows = frame(spark, TIMED, (1, None, 0), *[(1, at(f"2026-03-{day:02}"), day) for day in range(1, 21)])
+    database.replace("readings", rows)
+    read_back = database.read("readings")
+    assert sorted_rows(read_back) == sorted_rows(rows)
+    assert read_back.select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_without_a_target_replication_only_reports(spark, caplog):
     assert replica.replicate(spark.range(1), replica.replica_target(spark, {})).action is Action.ABSENT
     assert "no replica target" in caplog.text
