@@ -1,88 +1,37 @@
-"""K-means on a vector column, in few passes over the data."""
+"""K-means on a vector column."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
-from gridlens.session import materialize
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_SEED_SAMPLE = 400
-_SEED_STARTS = 10
-_MAX_PASSES = 200
+from gridlens.operators.layout import broadcast_if_small
+from gridlens.session import materialize, run_together
 
 
-def k_means(rows: DataFrame, clusters: int, settled_share: float = 0.998) -> DataFrame:
+def k_means(rows: DataFrame, clusters: int, starts: int = 4, max_passes: int = 300) -> DataFrame:
     """Add each row's `cluster` and the `distance` of its `vector` to the mean of that cluster's rows.
 
-    A pass assigns all rows and averages them in one aggregate, until `settled_share` of them stay put.
-    Restarts guard against a poor local optimum, but each would cost many passes, so they are spent on
-    choosing the first centres from a small sample. There are fewer clusters only with fewer distinct vectors.
+    Every start draws its first centres from all rows (k-means||) and runs until they stop moving; the start
+    with the least squared error wins. There are fewer clusters only with fewer distinct vectors.
     """
     rows = materialize(rows, "vectors")
-    sample = rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(_SEED_SAMPLE).collect()
-    if not sample:
+    if rows.isEmpty():
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-
-    centres = _first_centres(np.array([row.vector for row in sample]), min(clusters, len(sample)))
-    assigning = None
-    for _ in range(_MAX_PASSES):
-        means, stayed = _assign_and_average(rows, centres, assigning)
-        if stayed >= settled_share:
-            distance = F.sqrt(_squared_distances(centres)[F.col("cluster")])
-            return rows.withColumn("cluster", _nearest(assigning)).withColumn("distance", distance)
-        assigning = centres if len(means) == len(centres) else None
-        while len(means) < len(centres):
-            outlier = rows.agg(F.max_by("vector", F.array_min(_squared_distances(means)))).first()[0]
-            means = np.vstack([means, outlier])
-        centres = means
-    raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
-
-
-def _assign_and_average(rows: DataFrame, centres: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, float]:
-    """The means of the non-empty clusters, and the share of rows that the centres `before` assigned alike."""
-    stays = F.lit(False) if before is None else F.col("cluster") == _nearest(before)
-    mean = F.array(*[F.expr(f"avg(vector[{index}])") for index in range(centres.shape[1])])
-    groups = sorted(
-        rows.withColumn("cluster", _nearest(centres))
-        .groupBy("cluster")
-        .agg(mean.alias("mean"), F.count("*").alias("size"), F.count_if(stays).alias("stayed"))
-        .collect()
-    )
-    share = sum(group.stayed for group in groups) / sum(group.size for group in groups)
-    return np.array([group.mean for group in groups]), share
-
-
-def _squared_distances(centres: np.ndarray) -> Column:
-    def to(centre: Column) -> Column:
-        squares = F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    return F.transform(F.array(*map(F.lit, centres)), to)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    numbered = F.transform(_squared_distances(centres), lambda square, at: F.struct(square, at.alias("at")))
-    return F.array_min(numbered)["at"]
-
-
-def _first_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), each refined on the sample."""
-    random = np.random.default_rng(0)
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def start() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters:
-            weights = squares(centres).min(axis=1) + np.finfo(float).tiny
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-        for _ in range(10):
-            labels = squares(centres).argmin(axis=1)
-            for label in np.unique(labels):
-                centres[label] = sample[labels == label].mean(axis=0)
-        return centres
-
-    return min((start() for _ in range(_SEED_STARTS)), key=lambda centres: squares(centres).min(axis=1).sum())
+    points = rows.withColumn("features", array_to_vector("vector"))
+    settings = {"k": clusters, "predictionCol": "cluster", "initSteps": 4, "maxIter": max_passes, "tol": 1e-12}
+    fits = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(starts)]
+    best = min(run_together(rows.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_passes:
+        raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
+
+    assigned = best.transform(points).drop("features")
+    mean = F.array(*(F.avg(F.col("vector")[at]) for at in range(len(best.clusterCenters()[0]))))
+    means = assigned.groupBy("cluster").agg(mean.alias("mean"))
+    squares = F.zip_with("vector", "mean", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    return assigned.join(broadcast_if_small(means, clusters), "cluster").select(*rows.columns, "cluster", distance)

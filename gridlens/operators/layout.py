@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +13,6 @@ def broadcast_if_small(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(narrow_rows) if row_count <= BROADCAST_ROW_LIMIT else narrow_rows.hint("merge")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], share: float = 0.0005, at_least: int = 2000) -> bool:
-    """Whether some key may hold more than `share` of the rows, and `at_least` that many. Never wrongly false.
-
-    Keys are counted by hash bucket, so this reads the key columns once and shuffles next to nothing.
-    """
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(round(10 / share)))).count()
-    largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return bool(total) and largest > max(share * total, at_least)
-
-
-def gather_for_writing(rows: DataFrame, by: Sequence[str], deal_by: Sequence[str], shares: int = 8) -> DataFrame:
-    """Bring rows that are stored together into few tasks, so that they make few files.
-
-    Each group is dealt into some shares to even out the busy ones. Spark then merges the shares that are
-    small and splits those that are still large.
-    """
-    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*deal_by), F.lit(shares)))
-    return dealt.hint("rebalance", *by, "_share").drop("_share")
-
-
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 

@@ -29,33 +29,31 @@ _CACHED_ROWS = 64
 
 
 def nearest_earlier(
-    points: DataFrame, count: int, leaf_size: int = 1024, beam: int = 8, fanout: int = 2048
+    points: DataFrame, count: int, leaf_size: int = 64, beam: int = 8, fanout: int = 2048
 ) -> DataFrame:
     """For each point, its `count` nearest points of a strictly earlier epoch, or all if there are fewer.
 
     `points` has a `vector` and is keyed by `owner` and `epoch`. The result adds `match_owner`,
-    `match_epoch`, the true Euclidean `distance` and `place`. The search is exact up to `beam * leaf_size`
-    points; beyond that a wider `beam` buys recall. Only cells that hold an earlier point are entered and
-    no cell is cut short, so no point gets fewer matches than it should.
+    `match_epoch`, the true Euclidean `distance` and `place`. Cells hold about `leaf_size` points, and a wider
+    `beam` of them buys recall. Only cells that hold an earlier point are entered and no cell is cut short, so
+    no point gets fewer matches than it should.
     """
     if beam < count:
         raise ValueError("the beam must be at least as wide as the number of neighbours")
     points = materialize(points.select(*_POINT, "vector"), "points")
-    total = points.count()
+    total = max(points.count(), 1)
     searchers = members = points.withColumn("cell", F.lit(0).cast("bigint"))
-    cell_count = 1
-    if total > beam * leaf_size:
-        # No pivot can split identical vectors, and only the earliest of them can ever be needed.
-        fingerprint = {"first_hash": F.xxhash64("vector"), "second_hash": F.xxhash64(F.lit(1), "vector")}
-        earliest = top_per(members.withColumns(fingerprint), list(fingerprint), ["epoch", "owner"], count)
-        members = materialize(earliest.select(members.columns), "candidates")
-        leaves = total / leaf_size
-        depth = math.ceil(math.log(leaves, fanout))
-        for level in range(1, depth + 1):
-            members, cells = _split_cells(points, members, leaves ** (level / depth) / total, cell_count)
-            routes = _closest(searchers, cells, beam, cell_count).select(*_POINT, F.col("match_owner").alias("cell"))
-            searchers = materialize(routes, "routes").join(points, _POINT)
-            cell_count = cells.count()
+    # No pivot can split identical vectors, and only the earliest of them can ever be needed.
+    fingerprint = {"first_hash": F.xxhash64("vector"), "second_hash": F.xxhash64(F.lit(1), "vector")}
+    earliest = top_per(members.withColumns(fingerprint), list(fingerprint), ["epoch", "owner"], count)
+    members = materialize(earliest.select(members.columns), "candidates")
+    leaves, cell_count = 1 + total / leaf_size, 1
+    depth = math.ceil(math.log(leaves, fanout))
+    for level in range(1, depth + 1):
+        members, cells = _split_cells(points, members, leaves ** (level / depth) / total, cell_count)
+        routes = _closest(searchers, cells, beam, cell_count).select(*_POINT, F.col("match_owner").alias("cell"))
+        searchers = materialize(routes, "routes").join(points, _POINT)
+        cell_count = cells.count()
     return _closest(searchers, members, count, cell_count)
 
 

@@ -4,31 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.columns import quoted
 
 
-def mark_repeats(rows: DataFrame, keys: Sequence[str], salted: bool = True) -> DataFrame:
+def mark_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `repeat`, which is false for exactly one of the rows that share `keys`. All rows stay.
 
     Identical copies cannot be salted by their content, so they are salted by the partition they were read
     in. Copies first compete within that partition, and only its winner goes on to meet the others: a key
-    with a billion copies never comes together in one task. That takes a second shuffle, which a caller who
-    knows that no key is hot can save. Either way the winner is picked by content, not by how rows are split.
+    with a billion copies never comes together in one task. The winner is picked by content, not by how
+    rows are split.
     """
     content = F.xxhash64(*[F.col(quoted(name)) for name in rows.columns])
-
-    def beaten(*salt: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(content)) > 1
-
-    if not salted:
-        return rows.withColumn("repeat", beaten())
+    beaten = F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy(content)) > 1
     return (
         rows.withColumn("_salt", F.spark_partition_id())
-        .withColumn("repeat", beaten("_salt"))
+        .withColumn("repeat", beaten)
         .withColumn("_salt", F.when(F.col("repeat"), F.col("_salt")))
-        .withColumn("repeat", F.col("repeat") | beaten("_salt"))
+        .withColumn("repeat", F.col("repeat") | beaten)
         .drop("_salt")
     )

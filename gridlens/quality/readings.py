@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridlens.functions.numbers import finite
 from gridlens.functions.times import add_hours, hour_number, hour_of_day, is_weekend, month_start, utc_day
 from gridlens.ingest.load import current_readings, parse_readings
-from gridlens.operators.layout import has_hot_key
 from gridlens.operators.medians import IN_TASK_ROWS, with_median_and_mad
 from gridlens.operators.repeats import mark_repeats
 from gridlens.operators.runs import equal_value_runs
@@ -34,10 +33,7 @@ def judge_readings(raw: DataFrame) -> DataFrame:
         .when(F.col("repeat"), "repeat")
         .otherwise("accepted")
     )
-    # The instant is left out of the count to spare parsing it; a coarser key can only look hotter.
-    coarse_key = ["zone_id", "load_mw", "received_at"]
-    salted = has_hot_key(raw.withColumn("load_mw", finite("totalload")), coarse_key)
-    marked = mark_repeats(parse_readings(raw), ["ts", *coarse_key], salted)
+    marked = mark_repeats(parse_readings(raw), ["zone_id", "ts", "load_mw", "received_at"])
     return marked.select(*raw.columns, verdict.alias("verdict"))
 
 
@@ -157,18 +153,20 @@ def duration_curve(
 def distinct_arrivals(readings: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Estimated distinct readings per arrival day and to date; 14 bits give a standard error of 0.8 percent.
 
-    Only one 16 kB sketch per day is shuffled, and the running total merges those, one row per calendar day.
+    A theta sketch that is trimmed to its nominal size holds the smallest hashes and nothing else, so neither
+    repeats nor the order of rows can move an estimate. Tasks send one sketch per day, and the running total
+    merges those, one row per calendar day.
     """
     daily = readings.groupBy(utc_day("received_at").alias("received_day")).agg(
         F.count("*").alias("row_count"),
-        F.hll_sketch_agg(F.xxhash64("zone_id", "ts"), precision_bits).alias("sketch"),
+        F.theta_sketch_agg(F.xxhash64("zone_id", "ts"), precision_bits).alias("sketch"),
     )
-    to_date = F.hll_union_agg("sketch").over(Window.orderBy("received_day"))
+    to_date = F.theta_union_agg("sketch", precision_bits).over(Window.orderBy("received_day"))
     return daily.select(
         "received_day",
         "row_count",
-        F.hll_sketch_estimate("sketch").alias("distinct_readings"),
-        F.hll_sketch_estimate(to_date).alias("distinct_to_date"),
+        F.theta_sketch_estimate(F.theta_union("sketch", "sketch", precision_bits)).alias("distinct_readings"),
+        F.theta_sketch_estimate(to_date).alias("distinct_to_date"),
     )
 
 

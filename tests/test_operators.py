@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import columns
 from gridlens.operators.clusters import k_means
-from gridlens.operators.layout import has_hot_key
 from gridlens.operators.medians import with_median_and_mad
 from gridlens.operators.neighbours import nearest_earlier
 from gridlens.operators.repeats import mark_repeats
@@ -83,13 +82,6 @@ def test_exactly_one_copy_is_no_repeat_however_the_input_is_split(spark):
     assert Counter(row[:2] for row in marked) == Counter(values)
     assert Counter(key for key, _, repeat in marked if not repeat) == Counter({key for key, _ in values})
     assert sorted_rows(mark_repeats(rows.coalesce(1), ["key"])) == marked
-    assert sorted_rows(mark_repeats(rows, ["key"], salted=False)) == marked
-
-
-def test_a_hot_key_is_noticed(spark):
-    rows = spark.range(100_000).withColumn("skewed", F.greatest("id", F.lit(5000)))
-    assert has_hot_key(rows, ["skewed"])
-    assert not has_hot_key(rows, ["id"]) and not has_hot_key(rows.limit(0), ["id"])
 
 
 def test_trailing_sums_go_by_number_and_recover_from_a_wild_value(spark):
@@ -120,8 +112,8 @@ def test_medians_are_exact_for_small_and_large_groups(spark, in_task_rows):
 
 @pytest.mark.parametrize(
     ("search", "slack", "share"),
-    [({}, 1 + 1e-9, 1.0), ({"leaf_size": 30}, 1.1, 0.97), ({"leaf_size": 20, "fanout": 12}, 1.1, 0.95)],
-    ids=["exact", "one level", "two levels"],
+    [({"beam": 100}, 1 + 1e-9, 1.0), ({"leaf_size": 30}, 1.1, 0.97), ({"leaf_size": 20, "fanout": 12}, 1.1, 0.95)],
+    ids=["all cells", "one level", "two levels"],
 )
 def test_neighbours_are_earlier_complete_and_near(spark, search, slack, share):
     draw = np.random.default_rng(11)
@@ -158,6 +150,13 @@ def test_clusters_are_found_and_measured_against_their_own_mean(spark):
     assert distances == pytest.approx(np.linalg.norm(vectors - means[labels], axis=1))
 
 
+def test_a_shape_that_only_three_rows_have_gets_its_own_cluster(spark):
+    truth = np.append(np.arange(20_000) % 3, [3] * 3)
+    vectors = np.diag([10, 10, 10, 500])[truth] + np.random.default_rng(17).normal(size=(len(truth), 4))
+    clustered = k_means(frame(spark, "vector array<double>", *zip(vectors.tolist())), 4)
+    assert sorted_rows(clustered.groupBy("cluster").count(), "count") == [(3,), (6666,), (6667,), (6667,)]
+
+
 @pytest.mark.parametrize("distinct", [0, 1, 3, 4])
 def test_there_are_fewer_clusters_only_with_fewer_distinct_vectors(spark, distinct):
     vectors = [([float(value), 1.0],) for value in range(distinct)]

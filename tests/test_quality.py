@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.ingest.curated import Curated
 from gridlens.plain_sql import statement
 from gridlens.quality import queries, readings
-from tests.builders import frame, reading, rows_of
+from tests.builders import frame, reading, rows_of, sorted_rows
 from tests.comparison import ask_duckdb, to_frame
 
 
@@ -64,3 +65,11 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, folder):
         assert (estimate.received_day, estimate.row_count) == (day, len(rows))
         assert estimate.distinct_readings == pytest.approx(len(identities), rel=0.05, abs=2)
         assert estimate.distinct_to_date == pytest.approx(len(so_far), rel=0.05, abs=2)
+
+
+def test_estimated_distinct_counts_do_not_move_when_rows_are_delivered_again(spark, large_sample_folder):
+    valid = Curated.at(spark, large_sample_folder).readings().select("zone_id", "ts", "received_at")
+    columns = "received_day", "distinct_readings", "distinct_to_date"
+    estimates = sorted_rows(readings.distinct_arrivals(valid), *columns)
+    assert sorted_rows(readings.distinct_arrivals(valid.union(valid).repartition(4)), *columns) == estimates
+    assert estimates[-1][-1] == pytest.approx(valid.select("zone_id", "ts").distinct().count(), rel=0.05)
