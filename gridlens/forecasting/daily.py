@@ -7,11 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridlens.analytics.balance import hour_totals
 from gridlens.forecasting import day_ahead
-from gridlens.forecasting.features import FEATURE_TABLE, build_features, hourly_weather
+from gridlens.forecasting.features import FEATURE_TABLE, build_features
 from gridlens.forecasting.models import PRODUCTION_MODELS
-from gridlens.forecasting.outlook import publish_outlook
+from gridlens.forecasting.monitoring import publish_monitoring
+from gridlens.forecasting.outlook import PRODUCTION_OUTLOOK, publish_outlook
 from gridlens.forecasting.registry import retrain
 from gridlens.ingest.load import HOURLY_LOAD
 from gridlens.ingest.normalize import PRODUCTION, WIND
@@ -22,14 +22,16 @@ from gridlens.sinks.warehouse import Warehouse
 
 
 def run(warehouse: Warehouse, forecasts: DataFrame, now: datetime) -> list[Outcome]:
-    """Rebuild the features, retrain the zones that need it, and advise on the forecasts issued from `now` on."""
+    """Rebuild the features, check the last outlook, retrain as needed, and advise on the forecasts from `now` on.
+
+    The advice is made from the outlook, and so with the model versions that retraining has promoted.
+    """
     load, production, radiation, wind = map(warehouse.read, (HOURLY_LOAD, PRODUCTION, RADIATION, WIND))
     built = warehouse.replace(FEATURE_TABLE, build_features(production, radiation, wind))
     features = warehouse.read(FEATURE_TABLE)
+    checked = [publish_monitoring(warehouse, features)] if warehouse.exists(PRODUCTION_OUTLOOK) else []
     upkeep = [partial(retrain, warehouse, model, features, forecasts, now) for model in PRODUCTION_MODELS]
     retrained = run_together(warehouse.spark, upkeep)
     outlook = publish_outlook(warehouse, forecasts, now)
-
-    history = day_ahead.hourly_history(hour_totals(load, production), hourly_weather(radiation, wind))
-    advice = day_ahead.advise(warehouse.stage("hourly_history", history), forecasts, now)
-    return [built, *retrained, outlook, warehouse.replace(day_ahead.DAY_AHEAD_ADVICE, advice)]
+    advice = day_ahead.advise(warehouse.read(PRODUCTION_OUTLOOK), load, production, now)
+    return [built, *checked, *retrained, outlook, warehouse.replace(day_ahead.DAY_AHEAD_ADVICE, advice)]

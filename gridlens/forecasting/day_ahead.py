@@ -1,42 +1,34 @@
-"""The buy advice for the hours that are still to come."""
+"""The buy advice for the hours that are still to come, from nothing but what was known when it was given."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.forecasting.models import LOAD, SOLAR, WIND
-from gridlens.forecasting.outlook import forecast_weather, score_weather
+from gridlens.forecasting.models import LOAD
 from gridlens.functions.bands import BUY_THRESHOLD, buy_flag
-from gridlens.functions.times import hour_start
+from gridlens.functions.times import hour_number, hour_start
 
 DAY_AHEAD_ADVICE = "day_ahead_buy_advice"
 
 
-def hourly_history(totals: DataFrame, weather: DataFrame) -> DataFrame:
-    """What the models learn from. Solar and wind include the regional sources, as in the daily advice."""
-    return totals.select(
-        "zone_id",
-        "ts",
-        F.try_divide("load_sum", "readings").alias(LOAD.target),
-        F.try_divide("solar_sum", "known_rows").alias(SOLAR.target),
-        F.try_divide("wind_sum", "known_rows").alias(WIND.target),
-    ).join(weather.hint("merge"), ["zone_id", "ts"], "left")
+def advise(
+    outlook: DataFrame, hourly_load: DataFrame, production: DataFrame, since: datetime, threshold: float = BUY_THRESHOLD
+) -> DataFrame:
+    """Per forecast in the `outlook`, issued from `since` on: expected coverage, the buy flag and the best hour.
 
-
-def advise(history: DataFrame, forecasts: DataFrame, since: datetime, threshold: float = BUY_THRESHOLD) -> DataFrame:
-    """Per forecast issued from `since` on: expected coverage, the buy flag and the hour of lowest net demand.
-
-    The models are fitted on the `history` before `since`, which is read more than once. `hours` counts the
-    hours for which load, solar and wind could all be predicted; the others are left out of the means.
+    The outlook predicts the grid's sources, so the regional ones are added in the proportion they had before
+    `since`. `hours` counts the hours for which load, solar and wind could all be predicted; the others are
+    left out of the means. `hourly_load` is read twice, so it should be a stored table.
     """
-    produced = score_weather(forecast_weather(forecasts, since), SOLAR.fit(history, since), WIND.fit(history, since))
+    produced = sum(F.col(f"predicted_{source}_mw") * F.col(f"{source}_factor") for source in ("solar", "wind"))
     hours = (
-        produced.withColumn("ts", hour_start("valid_at"))
-        .join(_expected_load(history, forecasts, since), ["zone_id", "ts"])
-        .withColumn("production_mw", F.col("predicted_solar_mw") + F.col("predicted_wind_mw"))
+        outlook.withColumns({"issue_hour": hour_start("issued_at"), "ts": hour_start("valid_at")})
+        .join(_load_when_issued(outlook, hourly_load, since), ["zone_id", "issue_hour"])
+        .join(_regional_factors(production, since), "zone_id")
+        .withColumns({"load_mw": LOAD.usual() * F.col("level"), "production_mw": produced})
         .where(F.col("production_mw").isNotNull())
     )
     net_demand = F.col("load_mw") - F.col("production_mw")
@@ -53,9 +45,22 @@ def advise(history: DataFrame, forecasts: DataFrame, since: datetime, threshold:
     )
 
 
-def _expected_load(history: DataFrame, forecasts: DataFrame, since: datetime) -> DataFrame:
-    """Forecast hours join the recent ones without a load of their own, and take their level from those."""
-    ahead = forecasts.where(F.col("issued_at") >= since).select("zone_id", hour_start("valid_at").alias("ts"))
-    recent = history.where(F.col("ts") >= since - LOAD.history).select("zone_id", "ts", LOAD.target)
-    hours = recent.join(ahead.distinct(), ["zone_id", "ts"], "full").join(LOAD.fit(history, since), "zone_id")
-    return LOAD.predict(hours).select("zone_id", "ts", F.col("predicted_mw").alias("load_mw"))
+def _load_when_issued(outlook: DataFrame, hourly_load: DataFrame, since: datetime) -> DataFrame:
+    """Per zone and `issue_hour`: the load profile's `parameters`, and the `level` of the hours that had ended."""
+    whole_hour = since.replace(minute=0, second=0, microsecond=0)
+    issues = outlook.select("zone_id", hour_start("issued_at").alias("ts"), F.lit(True).alias("issued")).distinct()
+    recent = hourly_load.where(F.col("ts") >= whole_hour - timedelta(hours=LOAD.level_hours))
+    hours = recent.join(issues, ["zone_id", "ts"], "full").join(LOAD.fit(hourly_load, whole_hour), "zone_id")
+    ended = Window.partitionBy("zone_id").orderBy(hour_number("ts")).rangeBetween(-LOAD.level_hours, -1)
+    levelled = hours.withColumn("level", LOAD.level(ended)).where("issued")
+    return levelled.select("zone_id", F.col("ts").alias("issue_hour"), "parameters", "level")
+
+
+def _regional_factors(production: DataFrame, until: datetime) -> DataFrame:
+    """Per zone and source, all output over the grid's part of it."""
+
+    def factor(source: str) -> Column:
+        grid, regional = F.col(f"grid_{source}_mw"), F.coalesce(f"regional_{source}_mw", F.lit(0.0))
+        return F.coalesce(F.try_divide(F.sum(grid + regional), F.sum(grid)), F.lit(1.0)).alias(f"{source}_factor")
+
+    return production.where(F.col("ts") < until).groupBy("zone_id").agg(factor("solar"), factor("wind"))

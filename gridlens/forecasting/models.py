@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridlens.functions.statistics import mean_absolute_error, not_negative
@@ -137,19 +137,20 @@ class ScaledProfile(ZoneModel):
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        usual = F.coalesce(F.try_element_at("parameters.profile", self._slot()), "parameters.fallback")
-        level = F.try_divide(self.target, "usual")
         known = (
             Window.partitionBy("zone_id")
             .orderBy(hour_number(self.feature))
             .rangeBetween(1 - self.lead_hours - self.level_hours, -self.lead_hours)
         )
-        return (
-            rows.withColumn("usual", usual)
-            .withColumn("level", F.when(level.between(*self.plausible_levels), level))
-            .withColumn("predicted_mw", F.col("usual") * F.coalesce(F.avg("level").over(known), F.lit(1.0)))
-            .drop("usual", "level")
-        )
+        return rows.withColumn("predicted_mw", self.usual() * self.level(known))
+
+    def usual(self) -> Column:
+        return F.coalesce(F.try_element_at("parameters.profile", self._slot()), "parameters.fallback")
+
+    def level(self, known: WindowSpec) -> Column:
+        """How the load of the `known` hours compared with the usual, or 1 without any plausible hour."""
+        level = F.try_divide(self.target, self.usual())
+        return F.coalesce(F.avg(F.when(level.between(*self.plausible_levels), level)).over(known), F.lit(1.0))
 
     def _slot(self) -> Column:
         return hour_of_day(self.feature) + 24 * is_weekend(utc_day(self.feature)).cast("int")

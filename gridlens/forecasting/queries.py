@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridlens.analytics.advice import daily_coverage
 from gridlens.analytics.balance import hour_totals
 from gridlens.forecasting import buy_days, day_ahead, drift, evaluation, features, models, outlook, patterns, registry
+from gridlens.forecasting.monitoring import FORECAST_MONITORING, publish_monitoring
 from gridlens.forecasting.stations import impute_stations
 from gridlens.forecasting.wind_curve import fit_wind_curves
 from gridlens.ingest.curated import Curated
@@ -47,19 +48,22 @@ def load_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_next_24h(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save both production models, then store and return their outlook for every weather forecast."""
-    warehouse, hours = Warehouse.scratch(spark), _training_set(spark, folder, *models.PRODUCTION_MODELS)
-    trainings = [partial(models.train, warehouse, model, hours, TRAINING_END) for model in models.PRODUCTION_MODELS]
-    run_together(spark, trainings)
-    outlook.publish_outlook(warehouse, Curated.at(spark, folder).landing.read("weather_forecasts"), TRAINING_END)
+    warehouse, _ = _stored_outlook(spark, folder)
     return warehouse.read(outlook.PRODUCTION_OUTLOOK)
 
 
+def forecast_monitoring(spark: SparkSession, folder: str) -> DataFrame:
+    """The outlook's errors by lead time, with those of the weather forecast told from those of the models."""
+    warehouse, hours = _stored_outlook(spark, folder)
+    publish_monitoring(warehouse, hours)
+    return warehouse.read(FORECAST_MONITORING)
+
+
 def day_ahead_buy_advice(spark: SparkSession, folder: str) -> DataFrame:
     """For every weather forecast: whether the next 24 hours look worth buying in, and their best hour."""
     curated = Curated.at(spark, folder)
-    history = day_ahead.hourly_history(hour_totals(curated.readings(), curated.production()), _weather(curated))
-    forecasts = curated.landing.read("weather_forecasts")
-    return day_ahead.advise(materialize(history, "training-set"), forecasts, TRAINING_END)
+    load = materialize(curated.hourly_load(), "hourly-load")
+    return day_ahead.advise(forecast_next_24h(spark, folder), load, curated.production(), TRAINING_END)
 
 
 def solar_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +139,15 @@ def _training_set(spark: SparkSession, folder: str, *to_train: models.ZoneModel)
     return materialize(_features(spark, folder).select("zone_id", "ts", *columns), "training-set")
 
 
+def _stored_outlook(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+    """A warehouse with both production models and their outlook, and the hours that they were trained from."""
+    warehouse, hours = Warehouse.scratch(spark), _training_set(spark, folder, *models.PRODUCTION_MODELS)
+    trainings = [partial(models.train, warehouse, model, hours, TRAINING_END) for model in models.PRODUCTION_MODELS]
+    run_together(spark, trainings)
+    outlook.publish_outlook(warehouse, Curated.at(spark, folder).landing.read("weather_forecasts"), TRAINING_END)
+    return warehouse, hours
+
+
 def _train_and_test(model: models.ZoneModel, hours: DataFrame, baseline: evaluation.Baseline) -> DataFrame:
     warehouse = Warehouse.scratch(hours.sparkSession)
     models.train(warehouse, model, hours, TRAINING_END)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,12 +47,14 @@ def best_curve(speed: np.ndarray, output: np.ndarray) -> tuple[float, float, flo
 
     midpoints = np.append(np.quantile(x, [0.05, 0.25, 0.5, 0.75, 0.95]), x[-1] + 1)
     starts = [_best_start(x, y, midpoints, width) for width in (0.3, 1.5)]
-    error, parameters, slopes = min((_descend(x, y, start) for start in starts), key=lambda fit: fit[0])
+    error, parameters, slopes, settled = min((_descend(x, y, start) for start in starts), key=lambda fit: fit[0])
 
     # Towards a flat line, an exponential or a step, some change of parameters no longer moves the curve.
     sensitivity = np.linalg.svd(slopes, compute_uv=False)
     if sensitivity[-1] <= 1e-6 * sensitivity[0] or error >= _best_step_error(x, y) * (1 - 1e-9):
         return None
+    if not settled:
+        warnings.warn(f"a wind curve was still moving after {_MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
     log_capacity, midpoint, log_width = parameters
     return (
         peak * np.exp(log_capacity),
@@ -72,7 +76,7 @@ def _best_start(x: np.ndarray, y: np.ndarray, midpoints: np.ndarray, width: floa
     return np.array([np.log(capacities[best]), midpoints[best], np.log(width)])
 
 
-def _descend(x: np.ndarray, y: np.ndarray, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _descend(x: np.ndarray, y: np.ndarray, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, bool]:
     """Levenberg-Marquardt steps. Capacity and width are handled as logarithms, which keeps them positive."""
 
     def evaluate(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +100,7 @@ def _descend(x: np.ndarray, y: np.ndarray, parameters: np.ndarray) -> tuple[floa
             parameters, misses, slopes, damping = trial, trial_misses, trial_slopes, max(damping / 10, 1e-14)
         else:
             damping *= 10
-    return misses @ misses, parameters, slopes
+    return misses @ misses, parameters, slopes, length < 1e-6
 
 
 def _best_step_error(x: np.ndarray, y: np.ndarray) -> float:

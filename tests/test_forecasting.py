@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.forecasting import buy_days, day_ahead, models, outlook, patterns, queries, registry
+from gridlens.forecasting import buy_days, day_ahead, models, monitoring, outlook, patterns, queries, registry
 from gridlens.forecasting.wind_curve import best_curve
 from gridlens.periods import TRAINING_END
 from gridlens.plain_sql import statement
@@ -118,24 +118,54 @@ def test_the_advice_for_tomorrow_mostly_matches_what_then_happened(spark, large_
     assert np.mean(right) >= 0.85 and np.mean(cheap) >= 0.75
 
 
-def test_the_advice_for_tomorrow_needs_no_row_of_tomorrow_and_skips_what_it_cannot_predict(spark):
-    def values(zone: int, hour: int) -> tuple:
-        return 1000, None if zone == 2 else hour % 24 * 10, 100, hour % 24, 36
+OUTLOOK = "zone_id bigint, issued_at timestamp, valid_at timestamp, predicted_solar_mw double, predicted_wind_mw double"
+SOURCES = "grid_solar_mw double, regional_solar_mw double, grid_wind_mw double, regional_wind_mw double"
+
 
-    columns = "load_mw double, solar_mw double, wind_mw double, global_wm2 double, wind_kmh double"
-    history = hours_around_cutoff(spark, columns, values, days_after=0, zones=(1, 2))
-    radiation = {1: 10, 2: 40, 3: None}
-    forecasts = [
-        (zone, TRAINING_END, TRAINING_END + timedelta(hours=lead), radiation[lead], 10)
+def test_the_advice_for_tomorrow_needs_no_row_of_tomorrow_and_skips_what_it_cannot_predict(spark):
+    load = hours_around_cutoff(spark, "load_mw double", lambda *_: (1000,), days_after=0, zones=(1, 2))
+    production = hours_around_cutoff(spark, SOURCES, lambda *_: (10, 10, 5, None), days_after=0, zones=(1, 2, 3))
+    predicted = [
+        (zone, TRAINING_END, TRAINING_END + timedelta(hours=lead), None if zone == 2 else solar, 100)
         for zone in (1, 2, 3)
-        for lead in (1, 2, 2, 3)
+        for lead, solar in {1: 50, 2: 200, 3: None}.items()
     ]
-    advice = day_ahead.advise(history, frame(spark, "weather_forecasts", *forecasts), TRAINING_END)
+    advice = day_ahead.advise(frame(spark, OUTLOOK, *predicted), load, production, TRAINING_END)
     assert rows_of(advice, "zone_id", "hours", "ratio", "buy", "best_hour") == [
         (1, 2, pytest.approx(0.35), 1, TRAINING_END + timedelta(hours=2))
     ]
 
 
+def test_only_hours_that_had_ended_when_a_forecast_was_issued_move_its_advice(spark):
+    issues = [TRAINING_END + timedelta(hours=hours) for hours in (30, 30.5, 31)]
+    predicted = frame(spark, OUTLOOK, *[(1, issued, issued + timedelta(hours=24), 0, 0) for issued in issues])
+    load = hours_around_cutoff(spark, "load_mw double", lambda _, hour: (1360 if hour >= 30 else 1000,))
+    advice = day_ahead.advise(predicted, load, hours_around_cutoff(spark, SOURCES, lambda *_: [1] * 4), TRAINING_END)
+    assert sorted_rows(advice, "issued_at", "expected_load_mw") == list(zip(issues, [1000, 1000, pytest.approx(1005)]))
+
+
+def test_monitoring_tells_the_weather_forecasts_error_from_the_models(spark):
+    columns = "global_wm2 double, solar_mw double"
+    hours = hours_around_cutoff(spark, columns, lambda _, hour: (hour % 2 * 100, hour % 2 * 200 + 5 * (hour >= 0)))
+    fitted = models.SOLAR.fit(hours, TRAINING_END).withColumn("trained_until", F.lit(TRAINING_END))
+    valid_at = TRAINING_END + timedelta(hours=3)
+    stored = frame(
+        spark,
+        "zone_id bigint, issued_at timestamp, valid_at timestamp, global_wm2 double, predicted_solar_mw double",
+        (1, valid_at - timedelta(minutes=61), valid_at, 130, 260),
+        (1, valid_at - timedelta(minutes=120), valid_at, 90, 180),
+        (1, valid_at - timedelta(minutes=60), valid_at, None, None),
+    )
+    (row,) = rows_of(monitoring.errors_by_lead(models.SOLAR, fitted, stored, hours))
+    assert row == pytest.approx((1, "solar", 2, 2, 10, 20, 40, 5, 105))
+
+
+def test_the_stored_outlook_beats_the_training_mean(spark, sample_folder):
+    for _, rows in to_frame(queries.forecast_monitoring(spark, sample_folder)).groupby("model"):
+        errors = rows.filter(like="_mae_mw").mul(rows.pairs, axis=0).sum()
+        assert max(errors.forecast_mae_mw, errors.hindsight_mae_mw) <= 0.4 * errors.baseline_mae_mw
+
+
 def test_forecasts_are_limited_to_the_horizon_and_repeats_are_averaged(spark):
     def forecast(issued: int, lead: int, radiation: float, wind: float | None) -> tuple:
         issued_at = TRAINING_END + timedelta(hours=issued)
