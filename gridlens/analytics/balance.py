@@ -54,12 +54,12 @@ def energy_balance(hourly_load: DataFrame, production: DataFrame) -> DataFrame:
     return hourly_load.sparkSession.sql(_BALANCE, hourly_load=hourly_load, production=production)
 
 
-def publish_balance_view(warehouse: Warehouse) -> Outcome:
+def publish_balance_view(warehouse: Warehouse, load: str = HOURLY_LOAD, production: str = PRODUCTION) -> Outcome:
     """Offer the balance of the stored tables to SQL users as a view."""
-    if not warehouse.exists(HOURLY_LOAD, PRODUCTION):
+    if not warehouse.exists(load, production):
         return report(ENERGY_BALANCE, Action.ABSENT, detail="load or production is not stored")
     action = Action.REBUILT if warehouse.exists(ENERGY_BALANCE) else Action.LOADED
-    tables = {"hourly_load": warehouse.qualified(HOURLY_LOAD), "production": warehouse.qualified(PRODUCTION)}
+    tables = {"hourly_load": warehouse.qualified(load), "production": warehouse.qualified(production)}
     warehouse.create_view(ENERGY_BALANCE, _BALANCE.format(**tables))
     return report(ENERGY_BALANCE, action)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,9 @@ def _within(rows: DataFrame, span: TimeRange) -> DataFrame:
 
 
 def _in_hours_of(rows: DataFrame, span: TimeRange) -> DataFrame:
-    return rows.where(span.holds(hour_start("ts")))
+    """The rows whose hour starts in the range. Only the plain bounds on `ts` can reach a scan."""
+    ts = F.col("ts")
+    return rows.where((ts >= span.start) & (ts < span.end + timedelta(hours=1)) & span.holds(hour_start(ts)))
 
 
 def _watts(quantity: str) -> Column:

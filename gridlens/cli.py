@@ -21,7 +21,7 @@ from gridlens.ingest.manifest import load_manifest
 from gridlens.outcomes import Action, Outcome
 from gridlens.periods import INGEST_WINDOW, DateWindow, TimeRange, midnight
 from gridlens.plans import queries as plans_queries
-from gridlens.plans.dashboard import panels
+from gridlens.plans.dashboard import zone_panels
 from gridlens.plans.refresh import TASKS, refresh
 from gridlens.quality import queries as quality_queries
 from gridlens.session import build_session
@@ -84,7 +84,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _refresh(options: argparse.Namespace, warehouse: Warehouse) -> int:
     window = DateWindow(options.start, options.end)
-    statuses = refresh(_landing(options, warehouse), warehouse, window, options.force, options.tasks)
+    how = {"one_at_a_time": options.one_at_a_time, "unprofiled": options.unprofiled}
+    statuses = refresh(_landing(options, warehouse), warehouse, window, options.force, options.tasks, **how)
     for status in statuses:
         print(f"{status.task}: {'succeeded' if status.succeeded else 'failed'} (attempts: {status.attempts})")
         for outcome in status.outcomes:
@@ -93,7 +94,7 @@ def _refresh(options: argparse.Namespace, warehouse: Warehouse) -> int:
 
 
 def _load(options: argparse.Namespace, warehouse: Warehouse) -> int:
-    return _print_outcomes(load_manifest(warehouse, dict(options.files), options.force))
+    return _print_outcomes(load_manifest(warehouse, dict(options.files), options.force, options.multi_line))
 
 
 def _stream(options: argparse.Namespace, warehouse: Warehouse) -> int:
@@ -114,7 +115,7 @@ def _forecast(options: argparse.Namespace, warehouse: Warehouse) -> int:
 
 def _dashboard(options: argparse.Namespace, warehouse: Warehouse) -> int:
     span = TimeRange.last_days(midnight(options.until), options.days)
-    for title, rows in panels(warehouse, options.zone, span).items():
+    for title, rows in zone_panels(warehouse, options.zone, span).items():
         print(title)
         rows.show(options.rows, truncate=False)
     return 0
@@ -127,7 +128,7 @@ def _replicate(_: argparse.Namespace, warehouse: Warehouse) -> int:
 
 def _landing(options: argparse.Namespace, warehouse: Warehouse) -> Landing:
     if options.raw_files:
-        return FileLanding(warehouse.spark, options.landing, dict(options.rename))
+        return FileLanding(warehouse.spark, options.landing, dict(options.rename), options.multi_line)
     return Landing(warehouse.spark, options.landing)
 
 
@@ -145,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     today = datetime.now(UTC).date()
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--landing", required=True, help="folder with the raw deliveries")
-    any_format = argparse.ArgumentParser(add_help=False, parents=[landed])
+    quoting = argparse.ArgumentParser(add_help=False)
+    quoting.add_argument("--multi-line", action="store_true", help="quoted CSV cells may hold line breaks")
+    any_format = argparse.ArgumentParser(add_help=False, parents=[landed, quoting])
     any_format.add_argument("--raw-files", action="store_true", help="it holds CSV and JSON files, not Parquet")
     any_format.add_argument(
         "--rename", type=_pair, action="append", default=[], metavar="THEIRS=OURS", help="a header or file name"
@@ -167,9 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--end", type=date.fromisoformat, default=today)
     daily.add_argument("--force", action="store_true", help="also reload the tables that are already stored")
     daily.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS)
+    daily.add_argument("--one-at-a-time", action="store_true", help="run the tasks in order, not side by side")
+    daily.add_argument("--unprofiled", nargs="+", default=(), metavar="PATTERN", help="tables to leave unprofiled")
     daily.set_defaults(run=_refresh)
 
-    load = commands.add_parser("load", parents=[stored], help="store CSV or JSON files as tables")
+    load = commands.add_parser("load", parents=[stored, quoting], help="store CSV or JSON files as tables")
     load.add_argument("files", type=_pair, nargs="+", metavar="PATH=TABLE")
     load.add_argument("--force", action="store_true", help="also replace the tables that are already stored")
     load.set_defaults(run=_load)

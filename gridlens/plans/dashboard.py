@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.analytics import scores, series
@@ -11,31 +14,85 @@ from gridlens.functions.bands import buy_label
 from gridlens.ingest.load import HOURLY_LOAD
 from gridlens.ingest.normalize import PRODUCTION, WIND
 from gridlens.ingest.radiation import RADIATION
+from gridlens.operators.columns import numeric_columns, stack
 from gridlens.periods import TimeRange
 from gridlens.plans.profile import TABLE_PROFILE
 from gridlens.sinks.warehouse import Warehouse
 
 
-def panels(warehouse: Warehouse, zone_id: int, span: TimeRange) -> dict[str, DataFrame]:
-    """Every panel for one zone, by title, in display order. The two score panels use all history."""
-    in_zone = F.col("zone_id") == zone_id
-    load, production = warehouse.read(HOURLY_LOAD), warehouse.read(PRODUCTION)
-    profile = scores.hour_of_day_profile(load, production).where(in_zone)
-    charts = {
-        "Load": series.load(load, span),
-        "Production by source": series.production(production, span),
-        "Radiation": series.radiation(warehouse.read(RADIATION), span),
-        "Wind speed": series.wind(warehouse.read(WIND), span),
-        "Production against load": series.production_against_load(load, production, span),
-        "Net demand": series.net_demand(load, production, span),
-        "Buy score through the day": scores.profile_curve(profile),
-    }
-    verdicts = {
-        "Best hours to buy": scores.buy_score_table(profile),
-        "Daily advice": warehouse.read(DAILY_BUY_ADVICE).where(in_zone).orderBy(F.desc("day")),
+@dataclass(frozen=True)
+class Sources:
+    """The names of the stored tables that the panels read."""
+
+    load: str = HOURLY_LOAD
+    production: str = PRODUCTION
+    wind: str = WIND
+    radiation: str = RADIATION
+
+
+def panels(warehouse: Warehouse, span: TimeRange, sources: Sources = Sources()) -> dict[str, DataFrame]:
+    """The nine panels by name, each in its display order within every zone. `span` bounds the six series only."""
+    return {
+        name: rows.orderBy(*_zone_of(rows), *_display_order(rows))
+        for name, rows in _unordered(warehouse, span, sources).items()
     }
+
+
+def zone_panels(warehouse: Warehouse, zone_id: int, span: TimeRange) -> dict[str, DataFrame]:
+    """What one zone's dashboard shows: the panels and the daily advice. The zone filter reaches the scans."""
+    shown = panels(warehouse, span) | {DAILY_BUY_ADVICE: warehouse.read(DAILY_BUY_ADVICE).orderBy(F.desc("day"))}
+
+    def for_zone(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("zone_id") == zone_id).drop("zone_id") if _zone_of(rows) else rows
+        return rows.withColumn("buy", buy_label(F.col("buy"))) if "buy" in rows.columns else rows
+
+    return {name: for_zone(rows) for name, rows in shown.items()}
+
+
+def panel_values(by_name: Mapping[str, DataFrame]) -> DataFrame:
+    """Panels as one long table for a charting tool: a row per panel row and measure, with its `place` in the zone."""
+
+    def long_form(name: str, rows: DataFrame) -> DataFrame:
+        def optional(kind: str, *columns: str) -> Column:
+            return F.coalesce(*(column for column in columns if column in rows.columns), F.lit(None)).cast(kind)
+
+        measures = [column for column in numeric_columns(rows.schema) if column not in ("zone_id", "hour_utc")]
+        values = [F.struct(F.lit(each).alias("measure"), F.col(each).cast("double").alias("value")) for each in measures]
+        place = F.rank().over(Window.partitionBy(*_zone_of(rows)).orderBy(*_display_order(rows)))
+        return rows.withColumn("place", place.cast("bigint")).select(
+            F.lit(name).alias("panel"),
+            optional("bigint", "zone_id").alias("zone_id"),
+            "place",
+            optional("timestamp", "ts").alias("ts"),
+            optional("string", "table_name", "hour_utc").alias("label"),
+            F.inline(F.array(*values)),
+        )
+
+    return stack(long_form(name, rows) for name, rows in by_name.items())
+
+
+def _unordered(warehouse: Warehouse, span: TimeRange, sources: Sources) -> dict[str, DataFrame]:
+    load, production = warehouse.read(sources.load), warehouse.read(sources.production)
+    profile = scores.hour_of_day_profile(load, production)
     return {
-        **{title: series.for_chart(rows, zone_id) for title, rows in charts.items()},
-        **{title: rows.drop("zone_id").withColumn("buy", buy_label(F.col("buy"))) for title, rows in verdicts.items()},
-        "Tables": warehouse.read(TABLE_PROFILE).orderBy("table_name"),
+        "series_load": series.load(load, span),
+        "series_production": series.production(production, span),
+        "series_radiation": series.radiation(warehouse.read(sources.radiation), span),
+        "series_wind": series.wind(warehouse.read(sources.wind), span),
+        "series_production_vs_load": series.production_against_load(load, production, span),
+        "series_net_demand": series.net_demand(load, production, span),
+        "hourly_buy_score": scores.buy_score_table(profile),
+        "hourly_profile_curve": scores.profile_curve(profile),
+        "table_profile": warehouse.read(TABLE_PROFILE),
     }
+
+
+def _zone_of(rows: DataFrame) -> list[str]:
+    return ["zone_id"] if "zone_id" in rows.columns else []
+
+
+def _display_order(rows: DataFrame) -> list[Column]:
+    """Charts go by time, the score table has its best hours first and the profile goes by name."""
+    if "hour_utc" in rows.columns:
+        return [F.desc_nulls_first("buy_score"), F.col("hour_utc")]
+    return [F.col("ts" if "ts" in rows.columns else "table_name")]

@@ -1,12 +1,20 @@
-"""The daily refresh as one call on a landing folder. Tables are written to a scratch warehouse."""
+"""The daily refresh and the dashboard, each as one call on a landing folder. Tables are written to a scratch warehouse."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.analytics.balance import publish_balance_view
+from gridlens.ingest.curated import Curated
+from gridlens.ingest.normalize import clustered
 from gridlens.outcomes import require_success
-from gridlens.periods import INGEST_WINDOW
+from gridlens.periods import DASHBOARD_RANGE, INGEST_WINDOW
+from gridlens.plans import dashboard
+from gridlens.plans.profile import profile_tables
 from gridlens.plans.refresh import measure_datasets, refresh
+from gridlens.session import run_together
 from gridlens.sinks.warehouse import Warehouse
 from gridlens.sources.landing import Landing
 
@@ -17,3 +25,19 @@ def daily_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     statuses = refresh(Landing(spark, folder), warehouse, INGEST_WINDOW, force=True)
     require_success([outcome for status in statuses for outcome in status.outcomes])
     return measure_datasets(warehouse)
+
+
+def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the four curated tables and answer all nine dashboard panels from them, in display order."""
+    warehouse, curated = Warehouse.scratch(spark), Curated.at(spark, folder)
+    sources = dashboard.Sources("hourly_load", "normalize_production", "normalize_wind", "hourly_radiation")
+    tables = {
+        sources.load: curated.hourly_load(),
+        sources.production: curated.production().drop("received_at"),
+        sources.wind: curated.wind(),
+        sources.radiation: curated.radiation(),
+    }
+    run_together(spark, [partial(warehouse.replace, name, clustered(rows)) for name, rows in tables.items()])
+    publish_balance_view(warehouse, sources.load, sources.production)
+    profile_tables(warehouse)
+    return dashboard.panel_values(dashboard.panels(warehouse, DASHBOARD_RANGE, sources))

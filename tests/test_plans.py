@@ -14,11 +14,11 @@ from gridlens.analytics import balance, series
 from gridlens.cli import reports
 from gridlens.ingest.curated import Curated
 from gridlens.ingest.load import resample_hourly
-from gridlens.ingest.municipal import match_register
+from gridlens.ingest.municipal import files_by_partition, match_register
 from gridlens.ingest.register import lookup_for_joins
 from gridlens.periods import DASHBOARD_RANGE
 from gridlens.session import CHECKPOINT_SETTING, shared_folder
-from gridlens.sinks.weekly import WeeklyTable
+from gridlens.sinks.tiles import Tile, TiledTable
 from gridlens.sources.landing import Landing
 from tests.builders import at, frame
 
@@ -56,10 +56,25 @@ def test_time_ranges_reach_the_scan_of_a_stored_table(spark, warehouse):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThanOrEqual\(ts", plan)
 
 
-def test_reading_some_weeks_prunes_the_others(spark, warehouse):
-    table = WeeklyTable(warehouse, "events")
-    table.rewrite(frame(spark, "ts timestamp", (at("2026-03-01"),), (at("2026-03-02"),)), [])
-    assert re.search(r"PartitionFilters: .*2026-03-02", plan_of(table.read(["2026-03-02"])))
+def test_both_bounds_of_a_time_range_reach_the_stored_production(spark, warehouse):
+    sources = ", ".join(f"{side}_{kind}_mw double" for side in ("grid", "regional") for kind in ("solar", "wind"))
+    warehouse.replace("hourly_load", frame(spark, "zone_id bigint, ts timestamp, load_mw double"))
+    warehouse.replace("production", frame(spark, f"zone_id bigint, ts timestamp, {sources}"))
+    for panel in (series.net_demand, series.production_against_load):
+        plan = plan_of(panel(warehouse.read("hourly_load"), warehouse.read("production"), DASHBOARD_RANGE))
+        assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\w*\(ts", plan)) == 2
+
+
+def test_reading_some_tiles_prunes_the_others(spark, warehouse):
+    table = TiledTable(warehouse, "events")
+    table.rewrite(frame(spark, "zone_id bigint, ts timestamp", (1, at("2026-03-01")), (1, at("2026-03-02"))), [])
+    assert re.search(r"PartitionFilters: .*20514/0", plan_of(table.read([Tile(20514, 0)])))
+
+
+def test_municipal_and_meter_texts_cross_one_exchange_on_their_way_to_a_table(spark, sample_folder):
+    curated = Curated.at(spark, sample_folder)
+    for rows in (files_by_partition(curated.landing.read("municipal_files")), curated.apartment_meters()):
+        assert plan_of(rows, "simple").count("Exchange") == 1
 
 
 def test_load_and_production_meet_in_one_shuffle_without_a_join(spark, sample_folder):
