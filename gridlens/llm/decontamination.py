@@ -39,11 +39,13 @@ def find_leaks(
     `benchmark` has `item_id` and `text`. Items under `min_item_words` words, null ones included, prove nothing
     and match nowhere. Repeated items count once, and equal texts under different ids are all reported. Items
     are indexed in blocks of `block_chars` characters, each of which is one pass over the documents. Null and
-    empty texts are clean, and so is everything when there are no items.
+    empty texts are clean, and so is everything when there are no items. Texts of any length are searched whole,
+    repeated rows get the same result, and no documents give no rows.
     """
     use_small_batches(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    items = items.withColumns({"lot": F.pmod(F.xxhash64("item_id", "text"), F.lit(1 << 24)), "size": F.length("text") + 1})
+    lot = F.pmod(F.xxhash64("item_id", "text"), F.lit(1 << 24))
+    items = items.withColumns({"lot": lot, "size": F.length("text") + 1})
     dealt = items.join(totals_before(items, "lot", "size"), "lot")
     dealt = stored(dealt.select("item_id", "text", F.floor(F.col("before") / block_chars).alias("block")), "items")
 

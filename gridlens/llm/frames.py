@@ -13,10 +13,12 @@ writes under new names and only the manifest makes a shard count, so a lost exec
 from __future__ import annotations
 
 import json
+import os
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +64,7 @@ def write_token_frames(
     """
     spark = docs.sparkSession
     use_small_batches(spark)
-    worker_encoder = shared_encoder(spark, tokenizer_file)
+    worker_encoder, root = shared_encoder(spark, tokenizer_file), _as_uri(spark, folder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for batch in batches:
@@ -75,7 +77,7 @@ def write_token_frames(
         task, written, documents = TaskContext.get().partitionId(), 0, encoded(batches)
         for number, first in enumerate(documents):
             file = f"shards/{task:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.zst"
-            doc_ids, n_tokens = _write_shard(f"{folder}/{file}", chain([first], documents), shard_tokens)
+            doc_ids, n_tokens = _write_shard(f"{root}/{file}", chain([first], documents), shard_tokens)
             columns = [pa.array([task], pa.int32()), [file], [written], [n_tokens]]
             columns.append(pa.array([doc_ids], pa.list_(pa.int64())))
             yield pa.record_batch(columns, names=["task", "file", "tokens_before", "n_tokens", "doc_ids"])
@@ -100,7 +102,7 @@ def read_token_frames(spark: SparkSession, folder: str, wanted: DataFrame | None
     unsigned 32-bit integers. An id that is wanted twice is read once and an unknown one gives no row.
     A frame that does not match its checksum raises `CorruptShard`.
     """
-    shards = spark.read.parquet(f"{folder}/manifest")
+    shards, root = spark.read.parquet(f"{folder}/manifest"), _as_uri(spark, folder)
     if wanted is None:
         requests = shards.select("file", "start", F.lit(None).cast("array<int>").alias("frames"))
     else:
@@ -110,7 +112,7 @@ def read_token_frames(spark: SparkSession, folder: str, wanted: DataFrame | None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for request in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_shard(f"{folder}/{request['file']}", request["start"], request["frames"])
+            yield from _read_shard(f"{root}/{request['file']}", request["start"], request["frames"])
 
     # A request is a few bytes that stand for a whole shard, so Spark must not merge tasks by their size.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -118,6 +120,14 @@ def read_token_frames(spark: SparkSession, folder: str, wanted: DataFrame | None
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _as_uri(spark: SparkSession, folder: str) -> str:
+    """Spark takes a bare path to lie on the cluster's file system, where pyarrow would take the local disk."""
+    if ":/" in folder:
+        return folder
+    default = urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS"))
+    return f"{default.scheme}://{default.netloc}{quote(os.path.abspath(folder))}"
+
+
 def _checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 

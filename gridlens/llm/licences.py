@@ -87,7 +87,8 @@ def scan_licences(
     `paragraph`'s number from 0, the `family`, its `probability`, the `similarity` (the largest share of a
     template's bigrams that it holds) and `confirmed`, true from `min_similarity` on. A paragraph names one
     family at most. `licence` is the family of the likeliest confirmed notice, of a tie the first, or else
-    `unknown`, as for a null or empty text. Repeated rows get the same result.
+    `unknown`, as for a null or empty text. Paragraphs of any length are read whole, repeated rows get the same
+    result, and no rows give none.
     """
     classes = constant(model.classes, "array<string>")
     by_class = [model.template_bigrams.get(name, []) for name in model.classes]

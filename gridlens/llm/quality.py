@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.expressions import constant, let, text_or_empty, with_fields
-from gridlens.session import run_together
 
 # In Java's patterns this is all but the space and the characters 9 to 13.
 _WORD_CHARACTER = r"\S"
@@ -83,7 +82,7 @@ def judge_quality(
     A text fails the base rules with under `min_words` words, or with more than `max_repeat_percent` of them
     in repeated windows. Any other is kept if its `log_ratio` is at least `threshold`; a tie is kept. A null
     or empty text has all measures and a log ratio of 0. Rows are judged whole and one by one, so repeated
-    rows get the same verdict.
+    rows get the same verdict, and no rows give none.
     """
     weights = constant(list(log_ratios), "array<double>")
 

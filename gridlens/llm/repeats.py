@@ -39,8 +39,8 @@ def remove_repeats(
 
     Returns per row `doc_id`, `n_bytes`, the maximal `removed` spans of bytes, the `later_copies` that
     `keep_first` removes, `kept_bytes` and `text`, in which a character that was cut through is U+FFFD. A
-    null text is empty, and texts under `length` bytes stay whole. A task sorts about `bucket_windows` suffixes
-    at a time, which has no effect on the result.
+    null text is empty, texts under `length` bytes stay whole, and no rows give none. However long the texts,
+    a task sorts about `bucket_windows` suffixes at a time, which has no effect on the result.
     """
     if length < 1 or bucket_windows < length:
         raise ValueError("length must be positive and bucket_windows at least as large")

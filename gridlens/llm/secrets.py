@@ -63,7 +63,8 @@ def scan_secrets(
     The `BASE_KINDS` are known shapes, matched leftmost and without overlap within a kind; an assignment
     spans its name too, and its value begins at `value_start`. The `classes` add whole runs of their alphabet,
     unless one of the `allowed` patterns occurs in the run. Kinds may overlap, and nothing suppresses a known
-    shape. A null or empty text has no finds, and repeated rows have the same.
+    shape. Texts of any length are scanned whole. A null or empty text has no finds, repeated rows have the
+    same, and no rows give none.
     """
     return docs.withColumn("secrets", secret_spans(text_or_empty(), classes, allowed))
 

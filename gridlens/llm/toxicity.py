@@ -74,7 +74,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the `restored` text, the `toxic_terms` in it, weightiest first, and its `score` from 0 to 1.
 
     Only the text is looked at, all of it. A null or empty text has no terms and the score of any short clean
-    one, and repeated rows have the same score.
+    one. Repeated rows have the same score, and no rows give none.
     """
     use_small_batches(docs.sparkSession)
     weight_of = lookup(model.weights, "double")
@@ -105,7 +105,8 @@ def _features(text: Column, vocabulary: Collection[str]) -> Column:
             distinct = F.array_distinct(found)
             uses = F.transform(distinct, lambda term: F.size(found) - F.size(F.array_remove(found, term)))
             capped = F.transform(uses, lambda count: F.least(count, F.lit(_MOST_USES)))
-            return F.struct(distinct.alias("terms"), capped.alias("uses"), F.log1p(F.size(terms) / 1000).alias("length"))
+            length = F.log1p(F.size(terms) / 1000)
+            return F.struct(distinct.alias("terms"), capped.alias("uses"), length.alias("length"))
 
         return let(F.filter(terms, lambda term: term.isin(*vocabulary)), counted)
 

@@ -33,7 +33,8 @@ def test_unseen_wordings_get_their_family_and_lookalikes_none(spark, model):
         "": UNKNOWN,
         None: UNKNOWN,
     }
-    scanned = scan_licences(with_clashes(documents(spark, [(None, text) for text in cases]), "licence", "notices"), model)
+    docs = documents(spark, [(None, text) for text in cases])
+    scanned = scan_licences(with_clashes(docs, "licence", "notices"), model)
     assert_native_projection(scanned)
     assert [row.licence for row in scanned.collect()] == list(cases.values())
 

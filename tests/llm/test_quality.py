@@ -16,8 +16,8 @@ NEUTRAL = [0] * 4
 
 
 def test_base_measures_of_odd_texts_match_their_sql(spark):
-    texts = [None, "", " \n\n", "a b", "a a a a", "x y z\x0bx y z", "é\xa0😀 #<|>", "l\nl\n \n \nl\r\nl", prose(1, 30_000)]
-    docs = documents(spark, enumerate(texts))
+    texts = [None, "", " \n\n", "a b", "a a a a", "x y z\x0bx y z", "é\xa0😀 #<|>", "l\nl\n \n \nl\r\nl"]
+    docs = documents(spark, enumerate([*texts, prose(1, 30_000)]))
     judged = judge_quality(with_clashes(docs, "kept", "log_ratio"), NEUTRAL)
     assert_native_projection(judged)
     assert_same_rows(judged.drop("text", "kept", "log_ratio"), ask_duckdb(docs, BASE_MEASURES_SQL))

@@ -70,7 +70,8 @@ def test_held_out_accuracy(spark, large_sample_folder, model):
 
 def test_disguised_insults_score_like_plain_ones_and_odd_rows_are_clean(spark, model):
     plain, disguised = "the idiot and the stupid moron is trash", "the 1d10t and the s t u p i d m0r0n is traaaaash"
-    rows = [(1, plain), (1, disguised), (2, f"{prose(1, 20_000)} {disguised * 3}"), (None, None), (3, ""), (4, "the of")]
+    long = f"{prose(1, 20_000)} {disguised * 3}"
+    rows = [(1, plain), (1, disguised), (2, long), (None, None), (3, ""), (4, "the of")]
     scored = score_toxicity(with_clashes(documents(spark, rows), "score", "restored", "terms"), model).collect()
     assert scored[0].score == scored[1].score
     assert [row.score >= 0.5 for row in scored] == [True, True, True, False, False, False]
