@@ -1,7 +1,11 @@
-"""From a raw corpus to packed training sequences, in five stages.
+"""From a raw corpus to a plan of packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept and the corpus folder. All but the
-last return the columns of `documents`.
+last return the columns that they were given, whatever their names.
+
+A null or empty text fails the quality stage, and passes any later one as an empty text. Of repeated rows the
+near-copy stage keeps one, and the others treat them alike. A null `doc_id` is carried along and loses ties.
+Texts of any length are handled whole, and no documents give no rows.
 """
 
 from __future__ import annotations
