@@ -32,10 +32,13 @@ class Sources:
 
 def panels(warehouse: Warehouse, span: TimeRange, sources: Sources = Sources()) -> dict[str, DataFrame]:
     """The nine panels by name, each in its display order within every zone. `span` bounds the six series only."""
-    return {
-        name: rows.orderBy(*_zone_of(rows), *_display_order(rows))
-        for name, rows in _unordered(warehouse, span, sources).items()
-    }
+
+    def ordered(rows: DataFrame) -> DataFrame:
+        if not _zone_of(rows):
+            return rows.orderBy(*_display_order(rows))
+        return rows.repartition("zone_id").sortWithinPartitions("zone_id", *_display_order(rows))
+
+    return {name: ordered(rows) for name, rows in _unordered(warehouse, span, sources).items()}
 
 
 def zone_panels(warehouse: Warehouse, zone_id: int, span: TimeRange) -> dict[str, DataFrame]:
@@ -57,7 +60,7 @@ def panel_values(by_name: Mapping[str, DataFrame]) -> DataFrame:
             return F.coalesce(*(column for column in columns if column in rows.columns), F.lit(None)).cast(kind)
 
         measures = [column for column in numeric_columns(rows.schema) if column not in ("zone_id", "hour_utc")]
-        values = [F.struct(F.lit(each).alias("measure"), F.col(each).cast("double").alias("value")) for each in measures]
+        values = F.map_from_arrays(F.lit(measures), F.array(*measures).cast("array<double>"))
         place = F.rank().over(Window.partitionBy(*_zone_of(rows)).orderBy(*_display_order(rows)))
         return rows.withColumn("place", place.cast("bigint")).select(
             F.lit(name).alias("panel"),
@@ -65,7 +68,7 @@ def panel_values(by_name: Mapping[str, DataFrame]) -> DataFrame:
             "place",
             optional("timestamp", "ts").alias("ts"),
             optional("string", "table_name", "hour_utc").alias("label"),
-            F.inline(F.array(*values)),
+            F.explode(values).alias("measure", "value"),
         )
 
     return stack(long_form(name, rows) for name, rows in by_name.items())

@@ -1,4 +1,4 @@
-"""The daily refresh and the dashboard, each as one call on a landing folder. Tables are written to a scratch warehouse."""
+"""The daily refresh and the dashboard, each as one call on a landing folder, with a scratch warehouse."""
 
 from __future__ import annotations
 

@@ -137,7 +137,7 @@ def test_load_comes_from_the_first_stored_field_in_which_a_zone_has_numbers(spar
 
 def break_the_wind_archive(monkeypatch) -> None:
     folder_of = grid_feeds.archive_folder
-    monkeypatch.setattr(grid_feeds, "archive_folder", lambda store, feed: folder_of(store, feed.replace("wind", "lost")))
+    monkeypatch.setattr(grid_feeds, "archive_folder", lambda store, feed: folder_of(store, feed.replace("wind", "x")))
 
 
 def test_the_feeds_that_loaded_are_returned_when_another_fails(spark, awkward_folder, monkeypatch):
