@@ -94,7 +94,8 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass], allowed: Seque
 
     def is_random(match: Column, character_class: CharacterClass) -> Column:
         is_allowed = F.array_contains(F.array(F.lit(False), *(match["value"].rlike(rule) for rule in allowed)), True)
-        return ~is_allowed & (peak_entropy(match["value"], character_class) >= character_class.min_bits)
+        limit = character_class.min_bits
+        return ~is_allowed & (peak_entropy(match["value"], character_class, enough=limit) >= limit)
 
     found = {
         "assign": F.filter(_matches(text, _ASSIGNMENT), lambda match: assigned(match) >= _SHORTEST_ASSIGNED_VALUE),
@@ -112,17 +113,20 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass], allowed: Seque
     return F.transform(F.sort_array(F.concat(*ranked)), lambda each: each.dropFields("rank"))
 
 
-def peak_entropy(candidate: Column, character_class: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, character_class: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, among the windows of a run of the class's alphabet.
 
     A window of w characters with counts c has the entropy log w - sum(c log c) / w. Each step takes one
     character out of the counts and puts one in, which changes two terms of that sum. The terms are whole
-    billionths, so no error builds up along a run.
+    billionths, so no error builds up along a run. Counting stops at the first window with `enough` bits.
     """
     window, units = character_class.window, 1e9
     terms = [round(count * math.log2(max(count, 1)) * units) for count in range(window + 1)]
     gain = constant([after - before for before, after in zip(terms, terms[1:])], "array<long>")
 
+    def bits(state: Column) -> Column:
+        return math.log2(window) - state["lowest"] / units / window
+
     def counted(state: Column, symbol: Column, change: int) -> Column:
         lower = state["counts"][symbol] + min(change, 0)
         counts = F.transform(state["counts"], lambda count, i: F.when(i == symbol, count + change).otherwise(count))
@@ -135,15 +139,16 @@ def peak_entropy(candidate: Column, character_class: CharacterClass) -> Column:
                 return new.withField("lowest", lowest)
 
             shortened = F.when(at >= window, counted(state, symbols[at - window], -1)).otherwise(state)
-            return let(let(shortened, lambda bound: counted(bound, symbols[at], 1)), noted)
+            moved = let(let(shortened, lambda bound: counted(bound, symbols[at], 1)), noted)
+            return F.when((at >= window) & (bits(state) >= enough), state).otherwise(moved)
 
         zero = F.lit(0).cast("long")
         counts = F.array_repeat(F.lit(0), len(character_class.alphabet) + 1)
         empty = F.struct(counts.alias("counts"), zero.alias("total"), zero.alias("lowest"))
-        return F.aggregate(positions(0, F.size(symbols)), empty, step)["lowest"]
+        return F.aggregate(positions(0, F.size(symbols)), empty, step, bits)
 
     symbols = F.transform(F.split(candidate, ""), lambda letter: F.instr(F.lit(character_class.alphabet), letter))
-    return math.log2(window) - let(symbols, slide) / units / window
+    return let(symbols, slide)
 
 
 def _matches(text: Column, pattern: str) -> Column:
