@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.forecasting import buy_days, day_ahead, models, monitoring, outlook, patterns, queries, registry
+from gridlens.forecasting.features import hourly_weather
 from gridlens.forecasting.wind_curve import best_curve
+from gridlens.ingest.curated import Curated
 from gridlens.periods import TRAINING_END
 from gridlens.plain_sql import statement
 from tests.builders import frame, rows_of, sorted_rows
@@ -319,17 +321,34 @@ def test_four_load_shapes_explain_most_of_the_variation(spark, folder, learnable
         assert (result.distance**2).sum() <= ((shapes - shapes.mean()) ** 2).values.sum() / 4
 
 
-def test_similar_days_are_the_nearest_earlier_ones(spark, folder):
+def day_vectors(folder: str) -> pd.DataFrame:
     weather = hourly(folder, "hourly_radiation").join(hourly(folder, "normalize_wind")).reset_index()
     scaled = weather.assign(sun=weather.global_wm2 / 100, wind=weather.wind_model_kmh / 10)
     scaled = scaled.assign(day=scaled.ts.dt.date, hour=scaled.ts.dt.hour)
-    vectors = scaled.pivot(index=["zone_id", "day"], columns="hour", values=["sun", "wind"]).dropna()
-    expected = []
+    return scaled.pivot(index=["zone_id", "day"], columns="hour", values=["sun", "wind"]).dropna()
+
+
+@pytest.mark.parametrize("size", ["sample_folder", "large_sample_folder"])
+def test_the_indexed_search_finds_days_nearly_as_similar_as_the_best(spark, request, size):
+    vectors = day_vectors(request.getfixturevalue(size))
+    values, days = vectors.to_numpy(), vectors.index.get_level_values("day").to_numpy("datetime64[D]")
+    found = to_frame(queries.similar_weather_days(spark, request.getfixturevalue(size)))
+    distances, near = found.groupby(["zone_id", "day"]).distance.agg(list).to_dict(), []
+    for key, vector, day in zip(vectors.index, values, days):
+        best = np.sort(np.linalg.norm(values[days < day] - vector, axis=1))[:5]
+        assert len(distances.get(key, [])) == len(best)
+        near += [distance <= 1.1 * best[-1] for distance in distances.get(key, [])]
+    assert np.mean(near) >= 0.99
+
+
+def test_a_search_of_all_cells_finds_exactly_the_nearest_earlier_days(spark, folder):
+    vectors, curated, expected = day_vectors(folder), Curated.at(spark, folder), []
     for (zone_id, day), vector in vectors.iterrows():
         earlier = vectors[vectors.index.get_level_values("day") < day]
         nearest = np.sqrt(((earlier - vector) ** 2).sum(axis=1)).nsmallest(5)
         expected += [(zone_id, day, n, *match, pytest.approx(far)) for n, (match, far) in enumerate(nearest.items(), 1)]
-    assert sorted_rows(queries.similar_weather_days(spark, folder)) == expected
+    weather = hourly_weather(curated.radiation(), curated.wind())
+    assert sorted_rows(patterns.similar_days(weather, beam=100)) == expected
 
 
 def test_a_day_with_an_absent_hour_or_a_spike_has_no_shape(spark):
