@@ -3,12 +3,16 @@
 No step lists the pairs of a group:
 
 1. Documents with equal sets become one node.
-2. Nodes that agree on a band share a bucket. Buckets with the same members count once.
-3. Every node is compared with one hub, the most typical node of its buckets. That ties up most of a family
-   of copies in one comparison each.
+2. Nodes that agree on a band share a bucket, whose most typical node leads it. Buckets with the same leader
+   are merged, so a family of copies travels once and not once per band.
+3. Every node is compared with one hub, the most typical of its leaders. That ties up most of a family in one
+   comparison each.
 4. A bucket whose members have different hubs is cut into blocks of bounded size. Each pair of blocks that
-   may hold a new link is a task, which returns only the links that join something.
+   may hold a new link is a task, which returns only the links that join something. A crowded bucket first
+   loses the members that share too few shingles with all the others together to be linked to any.
 5. The connected components of all links are the groups.
+
+Both sides of the joins that move texts, sets or bands grow with the corpus, so they are marked as merge joins.
 """
 
 from __future__ import annotations
@@ -60,7 +64,8 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_shing
 
     One row of every group is kept: that with the smallest id, and of repeated rows the first. A null id ranks
     last, so it only names a group without any other. A null text, or one without words, has no shingles and
-    is a group of its own. A task holds the sets of about two `block_shingles`, which has no effect on the result.
+    is a group of its own; no rows give none. Texts of any length are compared whole. A task holds the sets of
+    about two `block_shingles`, which has no effect on the result.
     """
     use_small_batches(docs.sparkSession)
     sketched = docs.drop(*_RESULTS).select(F.struct("*").alias("doc"), minhash.sketch(text_or_empty()).alias("sketch"))
@@ -68,8 +73,10 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_shing
 
     equal_sets = rows.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("row").alias("node"))
     nodes = stored(equal_sets, "nodes")
-    members = _bucket_members(rows.select(F.col("row").alias("node"), "bands").join(nodes, "node", "semi"))
-    sets = _sets_of(members, rows, minhash)
+    banded = rows.select(F.col("row").alias("node"), "bands").join(nodes.hint("merge"), "node", "semi")
+    candidates = _bucket_members(banded)
+    sets = _sets_of(candidates, rows, minhash)
+    members = _merged_by_leader(candidates, sets)
     spokes = _links_to_hubs(members, sets, minhash)
     links = spokes.unionByName(_remaining_links(members, sets, spokes, minhash, block_shingles))
 
@@ -80,7 +87,7 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_shing
     verdicts = grouped.join(stored(firsts, "firsts"), "group").select(
         "row", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept")
     )
-    return rows.join(verdicts, "row").select("doc.*", *_RESULTS)
+    return rows.join(verdicts.hint("merge"), "row").select("doc.*", *_RESULTS)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -89,21 +96,26 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     membership = [F.count("*").alias("size"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")]
     shared = banded.groupBy("bucket").agg(*membership).where(F.col("size") > 1)
     distinct = shared.groupBy("size", "first", "all").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
-    return stored(banded.join(stored(distinct, "buckets"), "bucket"), "members")
+    return stored(banded.join(stored(distinct, "buckets").hint("merge"), "bucket"), "members")
 
 
 def _sets_of(members: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
     """Signature and shingles of the nodes that have candidates. `company` adds up their buckets' sizes."""
-    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    company = members.groupBy("node").agg(F.sum("size").alias("company")).hint("merge")
     texts = rows.select(F.col("row").alias("node"), "doc.text", "n_shingles", "signature").join(company, "node")
     return stored(texts.withColumn("shingles", minhash.shingles(F.col("text"))).drop("text"), "sets")
 
 
-def _links_to_hubs(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _merged_by_leader(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each `node` once per `bucket`, which is now named by its leader's company and node."""
     ranked = members.join(sets.select("node", F.struct("company", "node").alias("rank")), "node")
-    leaders = stored(ranked.groupBy("bucket").agg(F.max("rank").alias("rank")), "leaders")
-    hubs = members.join(leaders, "bucket").groupBy("node").agg(F.max("rank")["node"].alias("other"))
-    own = sets.select("node", "signature", "shingles")
+    leaders = stored(ranked.groupBy("bucket").agg(F.max("rank").alias("leader")), "leaders")
+    return stored(members.join(leaders, "bucket").select(F.col("leader").alias("bucket"), "node").distinct(), "merged")
+
+
+def _links_to_hubs(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    hubs = members.groupBy("node").agg(F.max("bucket")["node"].alias("other"))
+    own = sets.select("node", "signature", "shingles").hint("merge")
     pairs = hubs.where(F.col("node") != F.col("other")).join(own, "node")
     pairs = pairs.join(own.toDF("other", "hub_signature", "hub_shingles"), "other")
     likely = minhash.estimate(F.col("signature"), F.col("hub_signature")) >= minhash.min_estimate
@@ -120,28 +132,24 @@ def _remaining_links(
     The members with a bucket's main hub are already joined. They fill the last blocks, which are paired with
     the other blocks but not with each other.
     """
-    weight = (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight")
-    hubs = sets.join(spokes, "node", "left").select("node", F.coalesce("other", "node").alias("hub"), weight)
-    labelled = members.join(hubs, "node")
-    by_hub = labelled.groupBy("bucket", "hub").agg(F.sum("weight").alias("weight"))
-    weights = by_hub.groupBy("bucket").agg(F.max(F.struct("weight", "hub")).alias("main"), F.sum("weight").alias("all"))
-    is_large = F.col("all") > block_shingles
-    unsettled = weights.where(F.col("all") > F.col("main.weight")).select(
-        "bucket",
-        F.when(is_large, F.col("main.hub")).alias("main_hub"),
-        F.when(is_large, F.ceil(F.col("main.weight") / block_shingles)).otherwise(0).alias("main_blocks"),
-        F.ceil((F.col("all") - F.col("main.weight")) / block_shingles).alias("open_blocks"),
-    )
+    hubs = sets.join(spokes, "node", "left").select("node", F.coalesce("other", "node").alias("hub"), "n_shingles")
+    labelled = members.select(F.col("bucket.node").alias("bucket"), "node").join(hubs, "node")
+    unsettled = _unsettled(labelled, block_shingles)
+    crowded = unsettled.where(F.col("main_blocks") > 0).select("bucket", "smallest")
+    if crowded.count():
+        loners = _loners(labelled.join(crowded, "bucket"), sets, minhash)
+        labelled = stored(labelled.join(loners, ["bucket", "node"], "anti"), "linkable")
+        unsettled = _unsettled(labelled, block_shingles)
 
     is_main, lot, open_blocks = F.col("hub") == F.col("main_hub"), F.xxhash64("node"), F.col("open_blocks")
     block = F.when(is_main, open_blocks + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, open_blocks))
     partners = positions(0, F.when(is_main, open_blocks).otherwise(open_blocks + F.col("main_blocks")))
     # A task compares all that it holds, so a block that has partners needs no task of its own.
     partners = F.when(F.col("main_blocks") > 0, F.array_remove(partners, block)).otherwise(partners)
-    dealt = labelled.join(stored(unsettled, "unsettled"), "bucket")
+    dealt = labelled.join(unsettled, "bucket")
     dealt = dealt.select("bucket", "node", "hub", block.alias("block"), F.explode(partners).alias("partner"))
     tile = F.struct("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-    tiles = dealt.join(sets, "node").select(tile.alias("tile"), "hub", "signature", "shingles")
+    tiles = dealt.join(sets.hint("merge"), "node").select(tile.alias("tile"), "hub", "signature", "shingles")
 
     def link_tile(tile_members: pa.Table) -> pa.Table:
         ends = np.array(_spanning_links(tile_members, minhash), np.int64).reshape(-1, 2)
@@ -150,6 +158,38 @@ def _remaining_links(
     return tiles.groupBy("tile").applyInArrow(link_tile, "node long, other long")
 
 
+def _unsettled(labelled: DataFrame, block_shingles: int) -> DataFrame:
+    """The buckets with several hubs: their `smallest` set, and the blocks for the `main_hub` and for the rest."""
+    weight = F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight")
+    by_hub = labelled.groupBy("bucket", "hub").agg(weight, F.min("n_shingles").alias("smallest"))
+    weights = by_hub.groupBy("bucket").agg(
+        F.max(F.struct("weight", "hub")).alias("main"),
+        F.sum("weight").alias("all"),
+        F.min("smallest").alias("smallest"),
+    )
+    is_large = F.col("all") > block_shingles
+    unsettled = weights.where(F.col("all") > F.col("main.weight")).select(
+        "bucket",
+        "smallest",
+        F.when(is_large, F.col("main.hub")).alias("main_hub"),
+        F.when(is_large, F.ceil(F.col("main.weight") / block_shingles)).otherwise(0).alias("main_blocks"),
+        F.ceil((F.col("all") - F.col("main.weight")) / block_shingles).alias("open_blocks"),
+    )
+    return stored(unsettled, "unsettled")
+
+
+def _loners(crowded: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that would miss a link even with a set of the smallest size that held all they share with anyone."""
+    held = crowded.join(sets.select("node", "shingles").hint("merge"), "node")
+    member = ("node", "n_shingles", "smallest")
+    holders = held.withColumn("shingle", F.explode("shingles")).groupBy("bucket", "shingle")
+    private = holders.agg(F.count("*").alias("holders"), *(F.max(name).alias(name) for name in member))
+    counted = private.where(F.col("holders") == 1).groupBy("bucket", *member).count()
+    shared = F.col("n_shingles") - F.col("count")
+    linkable = minhash.is_link(shared, F.col("n_shingles") + F.greatest("smallest", shared))
+    return counted.where(~linkable).select("bucket", "node")
+
+
 def _spanning_links(members: pa.Table, minhash: MinHash) -> list[tuple[int, int]]:
     """Compare each member with the earlier ones that it is not yet joined to, by estimate and then in full."""
     groups = members["hub"].to_numpy().copy()
