@@ -6,7 +6,7 @@ No step lists the pairs of a group:
 2. Nodes that agree on a band share a bucket, whose most typical node leads it. Buckets with the same leader
    are merged, so a family of copies travels once and not once per band.
 3. Every node is compared with one hub, the most typical of its leaders. That ties up most of a family in one
-   comparison each.
+   comparison each. A large family is dealt into lanes, each of which gets a copy of the hub's set.
 4. A bucket whose members have different hubs is cut into blocks of bounded size. Each pair of blocks that
    may hold a new link is a task, which returns only the links that join something. A crowded bucket first
    loses the members that share too few shingles with all the others together to be linked to any.
@@ -77,7 +77,7 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_shing
     candidates = _bucket_members(banded)
     sets = _sets_of(candidates, rows, minhash)
     members = _merged_by_leader(candidates, sets)
-    spokes = _links_to_hubs(members, sets, minhash)
+    spokes = _links_to_hubs(members, sets, minhash, block_shingles)
     links = spokes.unionByName(_remaining_links(members, sets, spokes, minhash, block_shingles))
 
     groups = nodes.join(roots(links), "node", "left").select("digest", F.coalesce("root", "node").alias("group"))
@@ -113,11 +113,14 @@ def _merged_by_leader(members: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(members.join(leaders, "bucket").select(F.col("leader").alias("bucket"), "node").distinct(), "merged")
 
 
-def _links_to_hubs(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    hubs = members.groupBy("node").agg(F.max("bucket")["node"].alias("other"))
+def _links_to_hubs(members: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
+    """A hub's company is at least the number of its nodes, so a lane has no more members than a block."""
+    hubs = members.groupBy("node").agg(F.max("bucket").alias("hub")).where(F.col("node") != F.col("hub.node"))
+    lanes = F.ceil(F.col("hub.company") * _MEMBER_WEIGHT / block_shingles)
+    dealt = hubs.select("node", F.col("hub.node").alias("other"), F.pmod(F.xxhash64("node"), lanes).alias("lane"))
     own = sets.select("node", "signature", "shingles").hint("merge")
-    pairs = hubs.where(F.col("node") != F.col("other")).join(own, "node")
-    pairs = pairs.join(own.toDF("other", "hub_signature", "hub_shingles"), "other")
+    copies = dealt.select("other", "lane").distinct().join(own.toDF("other", "hub_signature", "hub_shingles"), "other")
+    pairs = dealt.join(own, "node").join(copies.hint("merge"), ["other", "lane"])
     likely = minhash.estimate(F.col("signature"), F.col("hub_signature")) >= minhash.min_estimate
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     confirmed = F.when(likely, minhash.is_link(shared, F.size("shingles") + F.size("hub_shingles")))
