@@ -5,15 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.operators.layout import broadcast_if_small
+from gridlens.llm.tables import stored
+from gridlens.operators.layout import BROADCAST_ROW_LIMIT
+
+_FILTER_WORDS, _BITS_PER_ID = 1 << 20, 4
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each document's `text`, and `trusted`: true if some row of `labels` gives it a `quality` of 1."""
-    approved = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("trusted"))
-    distinct = broadcast_if_small(approved.distinct(), approved.count())
-    return docs.select("doc_id", "text").join(distinct, "doc_id", "left")
+def with_trust(docs: DataFrame, labels: DataFrame, broadcast_ids: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Each document's `text`, and `trusted`: true if some row of `labels` gives it a `quality` of 1, else null.
+
+    Up to `broadcast_ids` trusted ids are sent to the texts. Of more, a filter of fixed size is sent, and only
+    the texts that pass it are shuffled to meet the ids. Both give the same rows. A null id is never trusted.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    approved = labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long")).dropna()
+    trusted = approved.distinct().withColumn("trusted", F.lit(True))
+    if approved.count() <= broadcast_ids:
+        return texts.join(F.broadcast(trusted), "doc_id", "left")
+    possible, others = sift(texts, approved)
+    return possible.join(trusted.hint("merge"), "doc_id", "left").unionByName(others, allowMissingColumns=True)
+
+
+def sift(texts: DataFrame, ids: DataFrame, words: int = _FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Part rows of `doc_id` and `text` into those whose id may be among `ids` and those whose id is not.
+
+    The Bloom filter that is broadcast has at most `words` rows, and an id sets a few bits of one of them.
+    """
+    lot = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftrightunsigned(lot, 6 * _BITS_PER_ID), F.lit(words)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((xxhash64(doc_id) >> {6 * i}) & 63))" for i in range(_BITS_PER_ID)))
+    bloom = stored(ids.groupBy(word).agg(F.bit_or(bits).alias("bits")), "id-filter")
+    probed = texts.select("doc_id", "text", word).join(F.broadcast(bloom), "word", "left")
+    passes = F.col("doc_id").isNotNull() & F.col("bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select("doc_id", "text"), probed.where(~passes).select("doc_id", "text")

@@ -12,13 +12,17 @@ _ROW_GROUP_BYTES = 16 << 20
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back, so that later steps survive lost executors.
+    """Write `rows` to the shared folder and read them back, so that later steps survive lost executors."""
+    return stored_at(rows, scratch_folder(rows.sparkSession, label))
+
+
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to the new folder `path` and read them back.
 
     Nothing reads the shuffles behind a written table again, so Spark is told to release them at once.
     Row groups are small, because a reader holds one in memory and these tables carry whole texts.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
