@@ -1,7 +1,7 @@
 """Packing documents into training sequences by minimum bin slack.
 
 `cut_pieces` tokenizes and cuts, `pack` gives every piece a place and `sequences` lays the ids out.
-Columns that are dropped between the first two are not shuffled, so a plan can be made from lengths alone.
+Places are chosen from the lengths alone, so the ids stay out of the packing tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from gridlens.llm.batches import binary_array, ranks_within, use_small_batches
 from gridlens.llm.expressions import text_or_empty
@@ -52,17 +51,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 10_000) ->
     """Add `sequence_id` (gapless from 0) and `offset` to rows that have a `length` of 1 to `capacity`.
 
     Pieces are dealt evenly into pools of about `pool_pieces`, whatever their document or source, and one
-    task packs a pool. Larger pools leave a little less padding and take more memory. Pieces of equal length
-    are placed in input order, so the same input files give the same plan. Any other length, null included,
-    is an error. No pieces give no rows.
+    task packs a pool's lengths; the other columns cross one shuffle to meet their places. Larger pools leave a
+    little less padding and take longer. Pieces of equal length are placed in input order, so the same input
+    files give the same plan. Any other length, null included, is an error. No pieces give no rows.
     """
     carried = pieces.drop("sequence_id", "offset")
     rows = numbered(carried.select(F.struct("*").alias("piece")), "number", "pieces")
     pools = max(1, -(-rows.count() // pool_pieces))
-    dealt = rows.withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
+    dealt = rows.select(F.pmod(F.xxhash64("number"), F.lit(pools)).alias("pool"), "number", "piece.length")
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        lengths = pool["piece"].combine_chunks().field("length").fill_null(0).to_numpy()
+        lengths = pool["length"].fill_null(0).to_numpy()
         if lengths.min() < 1 or lengths.max() > capacity:
             raise ValueError(f"every piece must have a length of 1 to {capacity}")
         waiting = defaultdict(list)
@@ -75,14 +74,15 @@ def pack(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 10_000) ->
                 piece = waiting[length].pop()
                 windows[piece], offsets[piece] = window, offset
                 offset += length
-        return pool.append_column("window", pa.array(windows)).append_column("offset", pa.array(offsets))
+        return pa.table({"pool": pool["pool"], "number": pool["number"], "window": windows, "offset": offsets})
 
-    schema = StructType(list(dealt.schema)).add("window", LongType()).add("offset", LongType())
+    schema = "pool long, number long, window long, offset long"
     # A pool of lengths is small but takes a while, so the number of tasks is set and not left to its size.
     placed = stored(dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema), "placed")
     opened = placed.select("pool", (F.col("offset") == 0).cast("long").alias("windows"))
     sequence_id = (F.col("before") + F.col("window")).alias("sequence_id")
-    return placed.join(totals_before(opened, "pool", "windows"), "pool").select("piece.*", sequence_id, "offset")
+    places = placed.join(totals_before(opened, "pool", "windows"), "pool").select("number", sequence_id, "offset")
+    return rows.join(places.hint("merge"), "number").select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

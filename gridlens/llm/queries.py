@@ -41,7 +41,7 @@ def likelihood_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def min_slack_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing_plan(_documents(spark, folder))
+    return pack(checked_pieces(_documents(spark, folder)).drop("ids"))
 
 
 def deobfuscated_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,10 +105,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), "leaks")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack `docs`, carrying a checksum of each piece's ids through the shuffle in place of the ids."""
-    pieces = cut_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(pieces)
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` for sequences of 2048 tokens, with a checksum of each one's ids."""
+    return cut_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gridlens.llm import queries
 from gridlens.llm.corpus import read_table
 from gridlens.llm.tables import stored, totals_before
+from gridlens.llm.tokens import ID_TYPE, default_tokenizer
 from tests.llm.texts import documents, edited, prose, with_clashes
 
 QUERIES = [
@@ -77,6 +80,23 @@ def test_every_stage_acts_on_its_planted_case_and_leaves_the_rest(spark, tmp_pat
     assert {row.doc_id for row in packed} == {None, 3, 6, 100, 101, 102}
 
 
+def test_the_command_leaves_sequences_that_decode_to_the_cleaned_texts(spark, tmp_path, capsys):
+    # The password is made up for the test.
+    texts = {100: prose(1, 1_500), 101: prose(2, 80), 102: f"{prose(3, 80)} password: not-a-real-password"}
+    corpus_pipeline.main([write_corpus(spark, tmp_path, texts.items(), []), str(tmp_path / "output")], spark)
+    stage, *_, path = capsys.readouterr().out.splitlines()[-1].split()
+    assert stage == "sequences:"
+    pieces = {}
+    for row in spark.read.parquet(path).collect():
+        ids = np.frombuffer(row.ids, ID_TYPE).tolist()
+        assert len(ids) == 2048
+        pieces |= {(each.doc_id, each.start): ids[each.offset : each.offset + each.length] for each in row.pieces}
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    for doc_id, text in texts.items():
+        *ids, end = sum((pieces[key] for key in sorted(pieces) if key[0] == doc_id), [])
+        assert (tokenizer.decode(ids), end) == (text.replace("not-a-real-password", "[SECRET]"), 1)
+
+
 def test_totals_before_reach_across_spans(spark):
     rows = spark.createDataFrame([(-3, 1), (0, 2), (0, 3), (1, 4), (9, 5)], "key long, amount long")
     assert dict(totals_before(rows, "key", "amount", span=2).collect()) == {-3: 0, 0: 1, 1: 6, 9: 10}
