@@ -1,4 +1,4 @@
-"""From a raw corpus to a plan of packed training sequences, in five stages.
+"""From a raw corpus to packed training sequences, in five stages: `corpus_pipeline.py CORPUS OUTPUT`.
 
 A stage takes the session, the documents that the stage before it kept and the corpus folder. All but the
 last return the columns that they were given, whatever their names.
@@ -10,16 +10,21 @@ Texts of any length are handled whole, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.corpus import read_table, with_trust
 from gridlens.llm.decontamination import find_leaks
 from gridlens.llm.near_copies import group_near_copies
+from gridlens.llm.packing import pack, sequences
 from gridlens.llm.quality import fit_log_ratios, judge_quality
-from gridlens.llm.queries import packing_plan
+from gridlens.llm.queries import checked_pieces
 from gridlens.llm.secrets import redact_secrets
-from gridlens.llm.tables import stored
+from gridlens.llm.stages import progress, run_stages
+from gridlens.session import build_session, scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +50,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return packing_plan(docs)
+    """Give every piece of every document, with its token `ids`, its place in a sequence of 2048 tokens."""
+    return pack(checked_pieces(docs))
 
 
 STAGES = [
@@ -60,10 +65,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Keep every stage's result and the padded sequences in an output folder, and print where they are."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the results; give it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session()
+    lay_out = ("sequences", lambda _spark, pieces, _corpus: sequences(pieces))
+    run_stages(spark, [*STAGES, lay_out], options.corpus, options.output)
+    for row in progress(spark, options.output).collect():
+        print(f"{row.stage}: {row.n_rows} rows in {row.path}")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -73,3 +88,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(rows: DataFrame, like: DataFrame) -> DataFrame:
     return rows.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in like.columns))
+
+
+if __name__ == "__main__":
+    main()
