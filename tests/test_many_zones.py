@@ -45,6 +45,7 @@ def per_zone(*values) -> list[tuple]:
     ("job", "table", "column", "values"),
     [
         (balance.keep_energy_balance, balance.LIVE_BALANCE, "net_demand_mw", [4999, 7999]),
+        (load.keep_hourly_load, RUNNING_HOURLY_LOAD, "load_mw", [5000, 8000]),
     ],
 )
 def test_a_stream_keeps_a_day_of_many_zones_in_four_partitions(warehouse, tmp_path, job, table, column, values):
