@@ -67,3 +67,10 @@ def test_a_table_with_a_bucket_for_every_run_of_zones_needs_that_setting(spark,
     assert all("zone_bucket=6/" in path for path in table.read().inputFiles())
     with pytest.raises(ValueError, match="zoneBuckets set to 0"):
         table.append_new(rows)
+
+
+def test_batches_of_many_zones_add_up_in_four_partitions(spark, warehouse):
+    for batch in (1, 2, 2):
+        table = apply_load_batch(warehouse, frame(spark, "grid_load", *readings()), batch)
+    assert sorted_rows(table.read(), "zone_id", "readings") == per_zone(2, 2)
+    assert partition_counts(warehouse) == {4}
