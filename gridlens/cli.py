@@ -84,7 +84,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _refresh(options: argparse.Namespace, warehouse: Warehouse) -> int:
     window = DateWindow(options.start, options.end)
-    how = {"one_at_a_time": options.one_at_a_time, "unprofiled": options.unprofiled}
+    how = {"one_at_a_time": options.one_at_a_time, "unprofiled": options.unprofiled, "compress": not options.plain_text}
     statuses = refresh(_landing(options, warehouse), warehouse, window, options.force, options.tasks, **how)
     for status in statuses:
         print(f"{status.task}: {'succeeded' if status.succeeded else 'failed'} (attempts: {status.attempts})")
@@ -172,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS)
     daily.add_argument("--one-at-a-time", action="store_true", help="run the tasks in order, not side by side")
     daily.add_argument("--unprofiled", nargs="+", default=(), metavar="PATTERN", help="tables to leave unprofiled")
+    daily.add_argument("--plain-text", action="store_true", help="do not gzip the exports and the feed archive")
     daily.set_defaults(run=_refresh)
 
     load = commands.add_parser("load", parents=[stored, quoting], help="store CSV or JSON files as tables")
