@@ -76,3 +76,10 @@ def test_batches_of_many_zones_add_up_in_four_partitions(spark, warehouse):
         table = apply_load_batch(warehouse, frame(spark, "grid_load", *readings()), batch)
     assert sorted_rows(table.read(), "zone_id", "readings") == per_zone(2, 2)
     assert partition_counts(warehouse) == {4}
+
+
+def test_streamed_files_of_many_zones_fill_four_partitions(spark, warehouse, tmp_path):
+    streams = landed(warehouse, tmp_path, municipal_files=daily_files(1))
+    municipal.keep_municipal_production(streams, frame(spark, "code bigint, municipality string")).awaitTermination()
+    assert sorted_rows(warehouse.read(MUNICIPAL_PRODUCTION), "zone_id", "power_mw") == per_zone(1)
+    assert partition_counts(warehouse) == {4}
