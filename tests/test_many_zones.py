@@ -78,6 +78,13 @@ def test_batches_of_many_zones_add_up_in_four_partitions(spark, warehouse):
     assert partition_counts(warehouse) == {4}
 
 
+def test_a_correction_keeps_the_far_zones_that_share_its_partition(spark, warehouse):
+    upsert_readings(warehouse, frame(spark, "grid_load", *readings()))
+    table = upsert_readings(warehouse, frame(spark, "grid_load", reading(0, "2026-01-01 10:00", 1.0, "2026-01-05")))
+    assert sorted_rows(table.read(), "zone_id", "load_mw") == [(0, 1), *per_zone(5000, 8000)[1:]]
+    assert partition_counts(warehouse) == {4}
+
+
 def test_streamed_files_of_many_zones_fill_four_partitions(spark, warehouse, tmp_path):
     streams = landed(warehouse, tmp_path, municipal_files=daily_files(1))
     municipal.keep_municipal_production(streams, frame(spark, "code bigint, municipality string")).awaitTermination()
