@@ -48,6 +48,7 @@ def per_zone(*values) -> list[tuple]:
         (load.keep_hourly_load, RUNNING_HOURLY_LOAD, "load_mw", [5000, 8000]),
         (balance.keep_band_alerts, balance.BAND_ALERTS, "to_band", ["red"]),
         (balance.keep_daily_advice, balance.LIVE_ADVICE, "avg_load_mw", [6500]),
+        (load.pass_on_once, load.TIMELY_LOAD, "load_mw", [5000, 8000]),
     ],
 )
 def test_a_stream_keeps_a_day_of_many_zones_in_four_partitions(warehouse, tmp_path, job, table, column, values):
