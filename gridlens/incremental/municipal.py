@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.ingest import municipal
 from gridlens.ingest.municipal import DAILY_FILE, LOADED_FILES, MUNICIPAL_PRODUCTION, PARTITIONS
-from gridlens.operators.layout import broadcast_if_small
+from gridlens.operators.layout import LANE, broadcast_if_small, deal_in_lanes
 from gridlens.outcomes import Action, Outcome, report
 from gridlens.periods import ALL_DAYS, DateWindow
 from gridlens.sinks.tiles import bucket_layout
@@ -64,6 +64,7 @@ def _replace_days(
     """Rewrite the `touched` partitions, with `rows` in the place of whatever they held for `days`."""
     columns, layout = PARTITIONS[table], bucket_layout(warehouse, table)
     if stored := touched & warehouse.partitions(table):
-        others = warehouse.read(table).where(in_partitions(columns, stored))
-        rows = others.join(days, list(DAILY_FILE), "left_anti").unionByName(rows)
+        others = warehouse.read(table).where(in_partitions(columns, stored)).join(days, list(DAILY_FILE), "left_anti")
+        # Stored rows compress so well that one split of them is more than a task should sort for the write.
+        rows = deal_in_lanes(others, columns, "zone_id", F.lit(1)).drop(LANE).unionByName(rows)
     return warehouse.replace_partitions(table, rows, columns, also_clear=touched, properties=layout)

@@ -91,3 +91,11 @@ def test_streamed_files_of_many_zones_fill_four_partitions(spark, warehouse, tmp
     municipal.keep_municipal_production(streams, frame(spark, "code bigint, municipality string")).awaitTermination()
     assert sorted_rows(warehouse.read(MUNICIPAL_PRODUCTION), "zone_id", "power_mw") == per_zone(1)
     assert partition_counts(warehouse) == {4}
+
+
+def test_a_refetched_file_keeps_the_far_zones_that_share_its_partition(spark, warehouse):
+    lookup = frame(spark, "code bigint, municipality string")
+    load_municipal(warehouse, frame(spark, "municipal_files", *daily_files(1)), lookup)
+    merge_daily_files(warehouse, frame(spark, "municipal_files", *daily_files(2, [0])), lookup)
+    assert sorted_rows(warehouse.read(MUNICIPAL_PRODUCTION), "zone_id", "power_mw") == [(0, 2), *per_zone(1)[1:]]
+    assert partition_counts(warehouse) == {4}
