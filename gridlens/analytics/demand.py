@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.bands import DEMAND_LIMITS_MW, demand_band
 from gridlens.functions.times import add_hours, hour_number, month_start, utc_day
+from gridlens.operators.layout import deal
 from gridlens.operators.ranking import top_per
 from gridlens.operators.rolling import with_trailing_sums
 from gridlens.operators.runs import consecutive_run
@@ -92,10 +93,16 @@ def green_spells(hours: DataFrame, limits: Limits = DEMAND_LIMITS_MW) -> DataFra
     )
 
 
-def rolling_coverage(hours: DataFrame) -> DataFrame:
-    """The share of load covered over the trailing day and week, by the clock rather than by row count."""
+def rolling_coverage(hours: DataFrame, expected_hours: int | None = None) -> DataFrame:
+    """The share of load covered over the trailing day and week, by the clock rather than by row count.
+
+    `expected_hours` only sizes the tasks, and saves the pass that would count the hours.
+    """
+    narrow = hours.select("zone_id", "ts", "load_mw", "production_mw")
+    # The weekly sums hold every hour twice.
+    by_zone = deal(narrow, ["zone_id"], 2 * (hours.count() if expected_hours is None else expected_hours))
     day = Window.partitionBy("zone_id").orderBy("hour").rangeBetween(-23, 0)
-    daily = hours.select("zone_id", "ts", "load_mw", "production_mw", hour_number("ts").alias("hour")).withColumns(
+    daily = by_zone.withColumn("hour", hour_number("ts")).withColumns(
         {
             "hours_24h": F.count("*").over(day),
             "coverage_24h": F.try_divide(F.sum("production_mw").over(day), F.sum("load_mw").over(day)),

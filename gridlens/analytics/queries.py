@@ -94,7 +94,8 @@ def green_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Renewable coverage over the trailing day and week, hour by hour."""
-    return demand.rolling_coverage(_hours(spark, folder))
+    production_rows = Curated.at(spark, folder).landing.read("production_raw").count()
+    return demand.rolling_coverage(_hours(spark, folder), expected_hours=production_rows)
 
 
 def renewable_share_rollup(spark: SparkSession, folder: str) -> DataFrame:
