@@ -29,3 +29,24 @@ def test_trailing_coverage_takes_as_many_tasks_as_its_hours_need(spark, rows_per
     columns = "zone_id bigint, ts timestamp, load_mw double, production_mw double"
     hours = frame(spark, columns, *[(zone, at("2026-01-01"), 4.0, 1.0) for zone in OWNERS])
     assert tasks_and_values(demand.rolling_coverage(hours), "coverage_7d") == (24, [0.25] * len(OWNERS))
+
+
+def meter_files(spark):
+    district = f"Time;{';'.join(meters.COMPONENTS)}"
+    texts = {
+        "2021_district": f"{district}\n2021-01-01;1;1;1;1;1;1",
+        "2022_district": district,
+        "2021_apartments": "Time,1\n2021-01-01,500",
+        "2022_apartments": "Time,1.2",
+    }
+    files = [(at("2026-01-01"), site, f"{name}_15min.csv", text) for site in OWNERS for name, text in texts.items()]
+    return frame(spark, "meter_files", *[(number, *file) for number, file in enumerate(files)])
+
+
+def test_site_peaks_take_as_many_tasks_as_their_cells_need(spark, rows_per_task):
+    rows_per_task(250)
+    files = meter_files(spark)
+    district, apartments = meters.district_rows(files), meters.apartment_rows(files)
+    tasks, values = tasks_and_values(sites.meter_readings(apartments), "power_kw")
+    assert tasks > 20 and values == [0.5] * len(OWNERS)
+    assert rows_of(sites.daily_peaks(district, apartments), "peak_kw") == [(6.5,)] * len(OWNERS)
