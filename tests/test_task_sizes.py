@@ -50,3 +50,16 @@ def test_site_peaks_take_as_many_tasks_as_their_cells_need(spark, rows_per_task)
     tasks, values = tasks_and_values(sites.meter_readings(apartments), "power_kw")
     assert tasks > 20 and values == [0.5] * len(OWNERS)
     assert rows_of(sites.daily_peaks(district, apartments), "peak_kw") == [(6.5,)] * len(OWNERS)
+
+
+def daily_files(spark):
+    name, text = "realtime_wind_20260101.csv", "t,1\n2026-01-01,7"
+    return frame(spark, "municipal_files", *[(zone, at("2026-01-02"), zone, name, text) for zone in range(32)])
+
+
+def test_a_large_partition_of_a_replaced_feed_is_shared_between_tasks(spark, warehouse, rows_per_task):
+    rows_per_task(8)
+    files, lookup = municipal.files_by_partition(daily_files(spark)), frame(spark, "code bigint, municipality string")
+    outcome = municipal.replace_feeds(warehouse, municipal.municipal_rows(files, lookup))
+    assert (outcome.rows, len(outcome.partitions)) == (32, 1)
+    assert len(warehouse.read(municipal.MUNICIPAL_PRODUCTION).inputFiles()) >= 4
