@@ -63,3 +63,9 @@ def test_a_large_partition_of_a_replaced_feed_is_shared_between_tasks(spark, war
     outcome = municipal.replace_feeds(warehouse, municipal.municipal_rows(files, lookup))
     assert (outcome.rows, len(outcome.partitions)) == (32, 1)
     assert len(warehouse.read(municipal.MUNICIPAL_PRODUCTION).inputFiles()) >= 4
+
+
+def test_tariff_energy_takes_as_many_tasks_as_its_cells_need(spark, rows_per_task):
+    rows_per_task(250)
+    tasks, values = tasks_and_values(sites.tariff_energy(meters.apartment_rows(meter_files(spark))), "energy_kwh")
+    assert tasks > 20 and values == [0.125] * len(OWNERS)
