@@ -69,3 +69,13 @@ def test_tariff_energy_takes_as_many_tasks_as_its_cells_need(spark, rows_per_tas
     rows_per_task(250)
     tasks, values = tasks_and_values(sites.tariff_energy(meters.apartment_rows(meter_files(spark))), "energy_kwh")
     assert tasks > 20 and values == [0.125] * len(OWNERS)
+
+
+def test_refetches_still_meet_when_a_partition_is_shared_between_tasks(spark, warehouse, rows_per_task):
+    rows_per_task(16)
+    first = daily_files(spark)
+    again = first.withColumns({"file_id": F.col("file_id") + 100, "csv_text": F.lit("t,1\n2026-01-01,9")})
+    municipal.load_municipal(warehouse, first.union(again), frame(spark, "code bigint, municipality string"))
+    stored = warehouse.read(municipal.MUNICIPAL_PRODUCTION)
+    assert sorted_rows(stored, "zone_id", "power_mw") == [(zone, 9) for zone in range(32)]
+    assert len(stored.inputFiles()) >= 4
