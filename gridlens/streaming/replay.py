@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.operators.columns import stack
+from gridlens.operators.layout import fine_splits
 from gridlens.session import run_together, scratch_folder
 from gridlens.sinks.warehouse import Warehouse
 from gridlens.sources.landing import Landing
@@ -17,6 +18,9 @@ from gridlens.streaming.running import Streams
 
 ARRIVAL_COLUMNS = {"grid_load": "received_at", "production_raw": "received_at", "municipal_files": "fetched_at"}
 
+# One task reads a whole row group, and a file of millions of short rows would be a single one.
+_ROWS_PER_FILE = 500_000
+
 
 def replay(
     history: Landing,
@@ -47,8 +51,9 @@ def _land_in_spans(history: Landing, live: Landing, tables: Sequence[str], spans
 
     def land(table: str, start: Column, end: Column) -> None:
         due = history.read(table).where((arrival(table) >= start) & (arrival(table) < end))
-        due.write.parquet(live.path(table), mode="append")
+        due.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(live.path(table), mode="append")
 
     for start, end in zip(edges, edges[1:]):
-        run_together(live.spark, [partial(land, table, start, end) for table in tables])
+        with fine_splits(live.spark):
+            run_together(live.spark, [partial(land, table, start, end) for table in tables])
         yield
