@@ -29,7 +29,7 @@ def apply_load_batch(warehouse: Warehouse, raw: DataFrame, batch: int, source: s
     """Add a numbered batch of delivered rows to the hourly load table. Each number counts once.
 
     The table keeps sums and counts beside the means, so an hour is revised without its earlier readings.
-    All batches of a table must come from the same `source`.
+    All batches of a table must come from the same `source`. One that is already applied is not read again.
     """
     changes = valid_readings(raw).select(
         "zone_id",
@@ -40,8 +40,9 @@ def apply_load_batch(warehouse: Warehouse, raw: DataFrame, batch: int, source: s
         F.lit(batch).alias("first_batch"),
         F.lit(batch).alias("last_batch"),
     )
-    table = TiledTable(warehouse, RUNNING_HOURLY_LOAD)
-    table.merge(changes, _add_up_hours, Batch(batch, source))
+    table, delivery = TiledTable(warehouse, RUNNING_HOURLY_LOAD), Batch(batch, source)
+    if table.begin(delivery):
+        table.merge(changes, _add_up_hours, delivery)
     return table
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from gridlens.incremental.load import RUNNING_HOURLY_LOAD
+from gridlens.incremental.load import RUNNING_HOURLY_LOAD, apply_load_batch
 from gridlens.operators.layout import MIN_SPLITS, fine_splits
+from gridlens.sinks.tiles import TiledTable
 from gridlens.sources.landing import Landing
 from gridlens.streaming import load
 from gridlens.streaming.replay import replay
-from tests.builders import rows_of
+from tests.builders import frame, reading, rows_of
 
 
 def history(spark, folder, files: int) -> Landing:
@@ -44,3 +46,17 @@ def test_fine_splits_leave_the_session_as_it_was(spark):
         assert spark.conf.get(MIN_SPLITS) == "3"
     finally:
         spark.conf.unset(MIN_SPLITS)
+
+
+def test_a_batch_that_is_already_applied_is_not_read_again(spark, warehouse):
+    raw = frame(spark, "grid_load", reading(1, "2026-01-01", 7.0))
+    apply_load_batch(warehouse, raw, 1)
+    unreadable = raw.withColumn("totalload", F.raise_error("read again").cast("double"))
+    assert rows_of(apply_load_batch(warehouse, unreadable, 1).read(), "load_mw", "readings") == [(7, 1)]
+
+
+def test_a_delivery_cut_from_a_longer_history_is_read_in_enough_tasks_for_all_cores(spark, warehouse, tmp_path):
+    hours = 2 * spark.sparkContext.defaultParallelism
+    delivery = history(spark, tmp_path, 2 * hours).read("grid_load").where(F.unix_seconds("received_at") < hours * 3600)
+    staged, _ = TiledTable(warehouse, "seen", "received_at").stage(delivery.withColumn("task", F.spark_partition_id()))
+    assert staged.select("task").distinct().count() == hours
