@@ -11,7 +11,7 @@ from gridlens.sinks.tiles import TiledTable
 from gridlens.sources.landing import Landing
 from gridlens.streaming import load
 from gridlens.streaming.replay import replay
-from tests.builders import frame, reading, rows_of
+from tests.builders import at, frame, reading, rows_of, sorted_rows
 
 
 def history(spark, folder, files: int) -> Landing:
@@ -60,3 +60,15 @@ def test_a_delivery_cut_from_a_longer_history_is_read_in_enough_tasks_for_all_co
     delivery = history(spark, tmp_path, 2 * hours).read("grid_load").where(F.unix_seconds("received_at") < hours * 3600)
     staged, _ = TiledTable(warehouse, "seen", "received_at").stage(delivery.withColumn("task", F.spark_partition_id()))
     assert staged.select("task").distinct().count() == hours
+
+
+def test_only_rows_that_meet_stored_ones_are_folded_a_second_time(spark, warehouse):
+    def add_up(rows):
+        sums = F.sum("amount").alias("amount"), (F.max("folds") + 1).alias("folds")
+        return rows.groupBy("zone_id", "ts").agg(*sums)
+
+    table, days = TiledTable(warehouse, "totals"), [at("2026-03-01"), at("2026-03-02"), at("2026-03-03")]
+    columns = "zone_id bigint, ts timestamp, amount bigint, folds int"
+    for delivered in (days[:2], days[1:]):
+        table.merge(frame(spark, columns, *[(1, day, 1, 0) for day in delivered * 2]), add_up)
+    assert sorted_rows(table.read(), "ts", "amount", "folds") == [(days[0], 2, 1), (days[1], 4, 2), (days[2], 2, 1)]
