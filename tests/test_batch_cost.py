@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from gridlens.incremental.load import RUNNING_HOURLY_LOAD, apply_load_batch
 from gridlens.operators.layout import MIN_SPLITS, fine_splits
 from gridlens.sinks.tiles import TiledTable
 from gridlens.sources.landing import Landing
-from gridlens.streaming import load
+from gridlens.streaming import balance, load
 from gridlens.streaming.replay import replay
+from gridlens.streaming.running import Streams
 from tests.builders import at, frame, reading, rows_of, sorted_rows
 
 
@@ -23,6 +26,12 @@ def history(spark, folder, files: int) -> Landing:
     return landing
 
 
+def land(warehouse, folder, table: str, *rows: tuple) -> Streams:
+    landing = Landing(warehouse.spark, str(folder))
+    frame(warehouse.spark, table, *rows).coalesce(1).write.parquet(landing.path(table), mode="append")
+    return Streams(landing, warehouse)
+
+
 def test_every_span_of_a_replay_is_landed_in_enough_files_for_all_cores(spark, warehouse, tmp_path):
     per_span, landed = 2 * spark.sparkContext.defaultParallelism, []
 
@@ -72,3 +81,22 @@ def test_only_rows_that_meet_stored_ones_are_folded_a_second_time(spark, warehou
     for delivered in (days[:2], days[1:]):
         table.merge(frame(spark, columns, *[(1, day, 1, 0) for day in delivered * 2]), add_up)
     assert sorted_rows(table.read(), "ts", "amount", "folds") == [(days[0], 2, 1), (days[1], 4, 2), (days[2], 2, 1)]
+
+
+def test_the_revised_days_of_the_advice_are_switched_side_by_side(spark, warehouse, tmp_path, monkeypatch):
+    days, both, sql = ("2026-03-01", "2026-03-02"), threading.Barrier(2, timeout=20), spark.sql
+
+    def deliver(megawatts: float) -> None:
+        streams = land(warehouse, tmp_path, "grid_load", *[reading(1, day, megawatts) for day in days])
+        balance.keep_daily_advice(streams).awaitTermination()
+
+    def wait_for_the_other_day(statement: str):
+        if "SET LOCATION" in statement:
+            both.wait()
+        return sql(statement)
+
+    land(warehouse, tmp_path, "production_raw", *[(1, day, None, None, 4000.0, 0.0, at(day)) for day in days])
+    deliver(10.0)
+    monkeypatch.setattr(spark, "sql", wait_for_the_other_day)
+    deliver(30.0)
+    assert rows_of(warehouse.read(balance.LIVE_ADVICE), "avg_load_mw", "buy") == [(20, 0)] * 2
