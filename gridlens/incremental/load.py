@@ -21,7 +21,9 @@ def upsert_readings(warehouse: Warehouse, raw: DataFrame) -> TiledTable:
     times.
     """
     table = TiledTable(warehouse, CURRENT_LOAD)
-    table.merge(valid_readings(raw).select("zone_id", "ts", "load_mw", "received_at"), current_readings)
+    # Few readings of one delivery displace each other, so picking its own winners first would save nothing.
+    readings, tiles = table.stage(valid_readings(raw).select("zone_id", "ts", "load_mw", "received_at"))
+    table.merge(readings, current_readings, tiles=tiles)
     return table
 
 

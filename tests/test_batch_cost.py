@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import threading
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.incremental.load import RUNNING_HOURLY_LOAD, apply_load_batch
+from gridlens.incremental.load import RUNNING_HOURLY_LOAD, apply_load_batch, upsert_readings
+from gridlens.ingest.load import current_readings
 from gridlens.operators.layout import MIN_SPLITS, fine_splits
 from gridlens.sinks.tiles import TiledTable
 from gridlens.sources.landing import Landing
@@ -100,3 +102,14 @@ def test_the_revised_days_of_the_advice_are_switched_side_by_side(spark, warehou
     monkeypatch.setattr(spark, "sql", wait_for_the_other_day)
     deliver(30.0)
     assert rows_of(warehouse.read(balance.LIVE_ADVICE), "avg_load_mw", "buy") == [(20, 0)] * 2
+
+
+def test_an_upsert_ranks_old_and_new_readings_in_one_pass(spark, warehouse):
+    def delivery(received: str, *loads: float):
+        return frame(spark, "grid_load", *[reading(1, "2026-01-01", megawatts, received) for megawatts in loads])
+
+    upsert_readings(warehouse, delivery("2026-01-02", 9.0))
+    with patch("gridlens.incremental.load.current_readings", wraps=current_readings) as ranking:
+        table = upsert_readings(warehouse, delivery("2026-01-03", 1.0, 2.0, 2.0))
+    assert ranking.call_count == 1
+    assert rows_of(table.read(), "load_mw", "received_at") == [(2, at("2026-01-03"))]
