@@ -37,13 +37,17 @@ def pass_on_once(streams: Streams, late_after: timedelta = LATE_AFTER) -> Stream
     """Append each distinct timely reading once, and divert late readings to a side table."""
     timely, late = (TiledTable(streams.warehouse, name) for name in (TIMELY_LOAD, LATE_LOAD))
 
+    def append(table: TiledTable, readings: DataFrame) -> None:
+        # Late readings reach weeks back, where the far larger timely table has nothing to look up.
+        table.append_new(readings, table.tiles_of(readings))
+
     def route(delivered: DataFrame, _: Batch) -> None:
-        readings, tiles = timely.stage(delivered)
+        readings = streams.warehouse.stage(TIMELY_LOAD, delivered)
         run_together(
             streams.warehouse.spark,
             [
-                lambda: timely.append_new(readings.where(~is_late(late_after)).drop("received_at"), tiles),
-                lambda: late.append_new(readings.where(is_late(late_after)), tiles),
+                lambda: append(timely, readings.where(~is_late(late_after)).drop("received_at")),
+                lambda: append(late, readings.where(is_late(late_after))),
             ],
         )
 

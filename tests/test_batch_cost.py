@@ -16,7 +16,7 @@ from gridlens.sources.landing import Landing
 from gridlens.streaming import balance, load
 from gridlens.streaming.replay import replay
 from gridlens.streaming.running import Streams
-from tests.builders import at, frame, reading, rows_of, sorted_rows
+from tests.builders import at, frame, local_path, reading, rows_of, sorted_rows
 
 
 def history(spark, folder, files: int) -> Landing:
@@ -113,3 +113,16 @@ def test_an_upsert_ranks_old_and_new_readings_in_one_pass(spark, warehouse):
         table = upsert_readings(warehouse, delivery("2026-01-03", 1.0, 2.0, 2.0))
     assert ranking.call_count == 1
     assert rows_of(table.read(), "load_mw", "received_at") == [(2, at("2026-01-03"))]
+
+
+def test_a_late_reading_does_not_reopen_the_timely_readings_of_its_day(warehouse, tmp_path):
+    def deliver(*readings: tuple) -> None:
+        load.pass_on_once(land(warehouse, tmp_path, "grid_load", *readings)).awaitTermination()
+
+    deliver(reading(1, "1970-01-01", 1.0, received="1970-01-01"))
+    # The content is made up for the test: reading this file would fail.
+    for file in warehouse.read(load.TIMELY_LOAD).inputFiles():
+        local_path(file).write_text("not Parquet")
+    deliver(*[reading(1, day, 2.0, received="1970-01-09") for day in ("1970-01-01", "1970-01-09") * 2])
+    assert rows_of(warehouse.read(load.LATE_LOAD), "ts") == [(at("1970-01-01"),)]
+    assert rows_of(warehouse.read(load.TIMELY_LOAD).where("tile_day > 0"), "ts") == [(at("1970-01-09"),)]
