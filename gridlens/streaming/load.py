@@ -74,12 +74,14 @@ def delivery_spans(raw: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def keep_delivery_sessions(streams: Streams, gap: timedelta = SESSION_GAP) -> StreamingQuery:
     """Keep each zone's sessions of steady delivery current; a straggler may join two of them into one."""
     sessions = TiledTable(streams.warehouse, DELIVERY_SESSIONS, "last_received")
+    by_start = TiledTable(streams.warehouse, DELIVERY_SESSIONS, "first_received")
 
     def join_up(spans: DataFrame) -> DataFrame:
         return merge_spans(spans, ["zone_id"], "first_received", "last_received", gap)
 
     def extend(raw: DataFrame, batch: Batch) -> None:
-        spans, touched = sessions.stage(delivery_spans(raw, gap))
+        # A steady feed makes many spans but few sessions, so they are joined before anything is written.
+        spans, touched = by_start.stage(join_up(delivery_spans(raw, gap)))
         # Only sessions that ended within one gap before their bucket's first new row, or later, can change.
         first_days = {bucket: day - gap.days - 1 for day, bucket in sorted(touched, reverse=True)}
         tiles = {tile for tile in sessions.stored_tiles() if tile.day >= first_days.get(tile.bucket, math.inf)}

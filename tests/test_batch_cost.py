@@ -126,3 +126,13 @@ def test_a_late_reading_does_not_reopen_the_timely_readings_of_its_day(warehouse
     deliver(*[reading(1, day, 2.0, received="1970-01-09") for day in ("1970-01-01", "1970-01-09") * 2])
     assert rows_of(warehouse.read(load.LATE_LOAD), "ts") == [(at("1970-01-01"),)]
     assert rows_of(warehouse.read(load.TIMELY_LOAD).where("tile_day > 0"), "ts") == [(at("1970-01-09"),)]
+
+
+def test_days_of_steady_delivery_are_staged_as_one_session_that_continues_the_stored_one(spark, warehouse, tmp_path):
+    hours = [f"2026-03-0{day} {hour:02}:00" for day in range(1, 6) for hour in range(24)]
+    for batch in (hours[:24], hours[24:]):
+        streams = land(warehouse, tmp_path, "grid_load", *[reading(1, None, None, received) for received in batch])
+        load.keep_delivery_sessions(streams).awaitTermination()
+    assert spark.read.parquet(warehouse.folder("staging", load.DELIVERY_SESSIONS)).count() == 1
+    sessions = rows_of(warehouse.read(load.DELIVERY_SESSIONS), "first_received", "last_received", "row_count")
+    assert sessions == [(at(hours[0]), at(hours[-1]), 120)]
