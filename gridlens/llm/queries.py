@@ -83,6 +83,7 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         n_bytes("later_copies").alias("n_removed_keeping_first"),
+        (F.size("removed") > 0).alias("has_repeats"),
     )
 
 

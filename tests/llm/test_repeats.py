@@ -92,3 +92,4 @@ def test_the_digests_of_400_byte_repeats(spark, tmp_path):
     assert [row[1:5] for row in rows] == expected
     assert [row.n_removed for row in rows[2:]] == [400, 400, 0, 402]
     assert [row.n_removed_keeping_first for row in rows[2:]] == [0, 400, 0, 400]
+    assert [row.has_repeats for row in rows] == [removed > 0 for _, removed, _, _ in expected]
