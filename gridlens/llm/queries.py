@@ -71,19 +71,24 @@ def entropy_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """What goes from each document when all copies of repeated 400-byte strings go, or only the later ones."""
+    """What goes from each document when all copies of repeated 400-byte strings go, or only the later ones.
 
-    def n_bytes(spans: str) -> Column:
+    Repeated passages of over 50 words are counted too, since those under 400 bytes stay in the text.
+    """
+
+    def covered(spans: str) -> Column:
         return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
-    return remove_repeats(_documents(spark, folder), keep_first=False).select(
+    return remove_repeats(_documents(spark, folder), keep_first=False, passage_words=51).select(
         "doc_id",
         "n_bytes",
-        n_bytes("removed").alias("n_removed"),
+        covered("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        n_bytes("later_copies").alias("n_removed_keeping_first"),
+        covered("later_copies").alias("n_removed_keeping_first"),
         (F.size("removed") > 0).alias("has_repeats"),
+        covered("passages").alias("n_repeated_passage_words"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 

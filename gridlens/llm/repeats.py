@@ -8,11 +8,13 @@ end by the whole window. Hashes only route: whether bytes match is always decide
 
 Buckets report first occurrences. Whatever nobody reports is a later copy, so no result has to be joined back
 to the many copies of a frequent passage.
+
+Windows of words take the same way, with every length and place counted in words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -20,16 +22,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.batches import bytes_and_offsets, list_array, ranks_within, use_small_batches
+from gridlens.llm.batches import offsets_of, ranks_within, use_small_batches
 from gridlens.llm.expressions import let, positions, text_or_empty
-from gridlens.llm.suffixes import longest_previous_factors, minimizer_runs, suffix_array
+from gridlens.llm.suffixes import longest_previous_factors, suffix_array
 from gridlens.llm.tables import numbered, stored
+from gridlens.llm.windows import ByteWindows, Windows, WordWindows
 
 _FIRSTS = "row long, start int, end int, repeated boolean"
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 400, keep_first: bool = True, bucket_windows: int = 40_000
+    docs: DataFrame,
+    length: int = 400,
+    keep_first: bool = True,
+    bucket_windows: int = 40_000,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `length` UTF-8 bytes which also starts somewhere else.
 
@@ -41,26 +48,34 @@ def remove_repeats(
     `keep_first` removes, `kept_bytes` and `text`, in which a character that was cut through is U+FFFD. A
     null text is empty, texts under `length` bytes stay whole, and no rows give none. However long the texts,
     a task sorts about `bucket_windows` suffixes at a time, which has no effect on the result.
+
+    A long passage of short words, or one whose lines break elsewhere, may hold no repeat of `length` bytes. With
+    `passage_words`, the column `passages` lists the maximal spans of words, counted from 0, that lie in a sequence
+    of that many words which also starts somewhere else. They are reported only, and change no other column.
     """
     if length < 1 or bucket_windows < length:
         raise ValueError("length must be positive and bucket_windows at least as large")
+    kinds: dict[str, Windows] = {"bytes": ByteWindows(length)}
+    if passage_words is not None:
+        if not 1 <= passage_words <= bucket_windows:
+            raise ValueError("passage_words must be positive and bucket_windows at least as large")
+        # Words have the larger shuffles, so they go first, while the fewest tables take up disk.
+        kinds = {"words": WordWindows(passage_words), **kinds}
     use_small_batches(docs.sparkSession)
-    seed_lengths = sorted({max(1, length // 6), length - length // 12, length})
     whole = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("data"))
-    texts = _with_runs(whole, length, seed_lengths[0])
-    pieces = texts.withColumns({"row": F.col("piece"), "start": F.lit(0), "copies": F.lit(1).cast("long")})
-    firsts = reduce(DataFrame.unionByName, _first_occurrences(pieces, length, seed_lengths[1:], bucket_windows))
-    ranges = F.sort_array(F.collect_list(F.struct("start", "end", "repeated"))).alias("firsts")
-    judged = texts.join(firsts.groupBy(F.col("row").alias("piece")).agg(ranges), "piece", "left")
+
+    def copies(kind: str, spare_first: bool) -> Column:
+        first, size = F.coalesce(kind, F.array()), kinds[kind].length
+        spared = first if spare_first else F.filter(first, lambda windows: ~windows["repeated"])
+        return _covered_by_others(spared, F.col(f"windows_of_{kind}") + size - 1, size)
 
     n_bytes = F.octet_length("data")
-    first = F.coalesce("firsts", F.array())
-    spared = first if keep_first else F.filter(first, lambda windows: ~windows["repeated"])
-    spans = judged.select(
+    spans = _judged(whole, kinds, bucket_windows).select(
         "doc_id",
         n_bytes.cast("long").alias("n_bytes"),
-        _covered_by_others(spared, n_bytes, length).alias("removed"),
-        _covered_by_others(first, n_bytes, length).alias("later_copies"),
+        copies("bytes", keep_first).alias("removed"),
+        copies("bytes", True).alias("later_copies"),
+        *([copies("words", keep_first).alias("passages")] if "words" in kinds else []),
         "data",
     )
     kept = _slices(F.col("data"), _gaps(F.col("removed"), n_bytes))
@@ -68,21 +83,35 @@ def remove_repeats(
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
-def _with_runs(pieces: DataFrame, length: int, seed_length: int) -> DataFrame:
-    """Store pieces of text under a `piece` number, with the `offsets` and `seeds` of their runs."""
+def _judged(whole: DataFrame, kinds: Mapping[str, Windows], bucket_windows: int) -> DataFrame:
+    """Add to each text, per kind, its number of `windows_of_<kind>` and as `<kind>` those that occur first there."""
+    seed_lengths = {kind: _seed_lengths(windows.length) for kind, windows in kinds.items()}
+    runs = {kind: windows.runs(seed_lengths[kind][0]) for kind, windows in kinds.items()}
+    texts = numbered(whole.withColumns(runs), "piece", "runs")
+    counts = (F.element_at(f"{kind}.offsets", -1).alias(f"windows_of_{kind}") for kind in kinds)
+    judged = texts.select("piece", "doc_id", "data", *counts)
+    origin = {"row": F.col("piece"), "start": F.lit(0), "copies": F.lit(1).cast("long")}
+    for kind, windows in kinds.items():
+        pieces = texts.select("piece", "doc_id", "data", f"{kind}.*").withColumns(origin)
+        tables = _first_occurrences(pieces, windows, seed_lengths[kind][1:], bucket_windows)
+        firsts = reduce(DataFrame.unionByName, tables)
+        ranges = F.sort_array(F.collect_list(F.struct("start", "end", "repeated"))).alias(kind)
+        judged = judged.join(firsts.groupBy(F.col("row").alias("piece")).agg(ranges), "piece", "left")
+    return judged
 
-    def runs(data: pa.Array) -> pa.Array:
-        text, bounds = bytes_and_offsets(data)
-        found = [minimizer_runs(text[start:end], length, seed_length) for start, end in zip(bounds, bounds[1:])]
-        columns = [list_array([each[0] for each in found], np.int32), list_array([each[1] for each in found], np.int64)]
-        return pa.StructArray.from_arrays(columns, ["offsets", "seeds"])
 
-    found = pieces.withColumn("runs", F.arrow_udf(runs, "offsets array<int>, seeds array<long>")("data"))
+def _seed_lengths(length: int) -> list[int]:
+    return sorted({max(1, length // 6), length - length // 12, length})
+
+
+def _with_runs(pieces: DataFrame, windows: Windows, seed_length: int) -> DataFrame:
+    """Store pieces of text under a `piece` number, with the `offsets` and `seeds` of their runs."""
+    found = pieces.withColumn("runs", windows.runs(seed_length))
     return numbered(found.select(*pieces.columns, "runs.*"), "piece", "runs")
 
 
 def _first_occurrences(
-    pieces: DataFrame, length: int, longer_seeds: Sequence[int], bucket_windows: int
+    pieces: DataFrame, windows: Windows, longer_seeds: Sequence[int], bucket_windows: int
 ) -> Iterator[DataFrame]:
     """Tables of the window ranges that occur for the first time, and whether they are `repeated` later.
 
@@ -100,17 +129,17 @@ def _first_occurrences(
         (F.col("copies") > 1).alias("repeated"),
     )
 
-    runs = stored(_distinct_shared_runs(marked, length), "shared-runs")
+    runs = stored(_distinct_shared_runs(marked, windows), "shared-runs")
     sizes = runs.groupBy("seed").agg(F.sum("windows").alias("windows"))
     if longer_seeds:
         crowded = stored(sizes.where(F.col("windows") > bucket_windows).select("seed"), "crowded-seeds")
         if not crowded.isEmpty():
-            finer = _with_runs(runs.join(crowded, "seed", "semi").drop("seed", "windows"), length, longer_seeds[0])
-            yield from _first_occurrences(finer, length, longer_seeds[1:], bucket_windows)
+            finer = _with_runs(runs.join(crowded, "seed", "semi").drop("seed", "windows"), windows, longer_seeds[0])
+            yield from _first_occurrences(finer, windows, longer_seeds[1:], bucket_windows)
             runs = runs.join(crowded, "seed", "anti")
 
     def judge(batch: pa.Table) -> pa.Table:
-        return _first_in_suffix_order(batch, length)
+        return _first_in_suffix_order(batch, windows)
 
     batches = (runs.agg(F.sum("windows")).first()[0] or 0) // bucket_windows + 1
     dealt = runs.withColumn("batch", F.pmod(F.xxhash64("seed"), F.lit(batches)))
@@ -123,33 +152,35 @@ def _windows_of(runs: Column) -> Column:
     return F.transform(runs, lambda run: _span(offsets[run], offsets[run + 1]))
 
 
-def _distinct_shared_runs(marked: DataFrame, length: int) -> DataFrame:
+def _distinct_shared_runs(marked: DataFrame, windows: Windows) -> DataFrame:
     """The text of the runs whose seed recurs, each once, with its earliest place and its number of copies."""
 
     def cut(runs: Column) -> Column:
-        spans = F.transform(_windows_of(runs), lambda windows: _span(windows["start"], windows["end"] + length - 1))
+        spans = F.transform(runs, lambda run: _span(*windows.bytes_of(run)))
 
         def placed(run: Column, data: Column) -> Column:
             start = F.col("start") + F.col("offsets")[run]
             place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", start.alias("start"))
-            return F.struct(F.col("seeds")[run].alias("seed"), data.alias("data"), place.alias("place"))
+            count = (F.col("offsets")[run + 1] - F.col("offsets")[run]).alias("windows")
+            return F.struct(F.col("seeds")[run].alias("seed"), data.alias("data"), count, place.alias("place"))
 
         return F.zip_with(runs, _slices(F.col("data"), spans), placed)
 
     shared = marked.select("copies", F.inline(let(F.array_except(positions(0, F.size("seeds")), "lone"), cut)))
-    merged = shared.groupBy("seed", "data").agg(F.min("place").alias("place"), F.sum("copies").alias("copies"))
-    windows = (F.octet_length("data") - length + 1).alias("windows")
-    return merged.select("seed", "data", "place.doc_id", "place.row", "place.start", "copies", windows)
+    equal = shared.groupBy("seed", "data", "windows")
+    merged = equal.agg(F.min("place").alias("place"), F.sum("copies").alias("copies"))
+    return merged.select("seed", "data", "place.doc_id", "place.row", "place.start", "copies", "windows")
 
 
-def _first_in_suffix_order(runs: pa.Table, length: int) -> pa.Table:
-    """Sort the windows of whole buckets. One whose longest previous factor is shorter than `length` is new."""
+def _first_in_suffix_order(runs: pa.Table, windows: Windows) -> pa.Table:
+    """Sort the windows of whole buckets. One whose longest previous factor is shorter than itself is new."""
     # In corpus order, an index into the windows is a position that the factors can compare.
     runs = runs.sort_by([("doc_id", "ascending"), ("row", "ascending"), ("start", "ascending")])
-    text, bounds = bytes_and_offsets(runs["data"].combine_chunks())
+    symbols = windows.symbols(runs["data"].combine_chunks())
     counts = runs["windows"].to_numpy()
+    bounds, length = offsets_of(counts + windows.length - 1), windows.length * symbols.itemsize
     run, offset = np.repeat(np.arange(len(counts)), counts), ranks_within(counts)
-    order, common = suffix_array(text, bounds[run] + offset, length)
+    order, common = suffix_array(symbols.view(np.uint8), (bounds[run] + offset) * symbols.itemsize, length)
     factors, sources = longest_previous_factors(order, common)
 
     unique, repeated, later = range(3)
@@ -180,11 +211,11 @@ def _gaps(spans: Column, end: Column) -> Column:
     return F.filter(gaps, lambda gap: gap["start"] < gap["end"])
 
 
-def _covered_by_others(spared: Column, n_bytes: Column, length: int) -> Column:
-    """The maximal spans of bytes under any window outside the `spared` ranges of windows."""
-    windows = let(spared, lambda bound: _gaps(bound, n_bytes - length + 1))
+def _covered_by_others(spared: Column, end: Column, length: int) -> Column:
+    """The maximal spans of 0 to `end` under any window outside the `spared` ranges of windows."""
+    windows = let(spared, lambda bound: _gaps(bound, end - length + 1))
     covered = F.transform(windows, lambda each: _span(each["start"], each["end"] + length - 1))
-    return let(let(covered, lambda bound: _gaps(bound, n_bytes)), lambda free: _gaps(free, n_bytes))
+    return let(let(covered, lambda bound: _gaps(bound, end)), lambda free: _gaps(free, end))
 
 
 def _slices(data: Column, spans: Column) -> Column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gridlens.llm.batches import ranks_within, scramble
+from gridlens.llm.batches import offsets_of, ranks_within, scramble
 
 _WINDOWS_PER_STEP = 1 << 16
 _COMPARED_PER_STEP = 1 << 10
@@ -22,10 +22,13 @@ def minimizer_runs(text: np.ndarray, length: int, seed_length: int) -> tuple[np.
     the window, so equal windows have equal seeds wherever they stand. A run has at most `length` windows, and
     one in which the seed comes up again is cut there: a seed with a single run thus has no two equal windows.
     Returns the first window of each run, followed by the number of windows, and the runs' seeds.
+
+    Given `word_hashes` in place of bytes, all lengths and places count words.
     """
     starts, seeds = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for at in range(0, len(text) - length + 1, _WINDOWS_PER_STEP):
-        hashes = _BYTE_HASHES[text[at : at + _WINDOWS_PER_STEP + length - 1]]
+        part = text[at : at + _WINDOWS_PER_STEP + length - 1]
+        hashes = _BYTE_HASHES[part] if part.dtype == np.uint8 else part
         for step, factor in zip(_doublings(seed_length), _FACTORS):
             hashes = hashes[:-step] * factor + hashes[step:]
         values = hashes = scramble(hashes)
@@ -44,6 +47,12 @@ def minimizer_runs(text: np.ndarray, length: int, seed_length: int) -> tuple[np.
     return np.concatenate([*starts, [max(len(text) - length + 1, 0)]]), np.concatenate(seeds)
 
 
+def word_hashes(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the words that lie end to end in `letters` and have these `sizes`."""
+    placed = _BYTE_HASHES.take(letters) * _FACTORS.take(ranks_within(sizes).astype(np.uint8))
+    return scramble(np.add.reduceat(placed, offsets_of(sizes)[:-1]))
+
+
 def _doublings(width: int) -> list[int]:
     """The steps by which a reach of 1 grows to `width`, at most doubling each time."""
     return [min(1 << power, width - (1 << power)) for power in range((width - 1).bit_length())]

@@ -93,3 +93,32 @@ def test_the_digests_of_400_byte_repeats(spark, tmp_path):
     assert [row.n_removed for row in rows[2:]] == [400, 400, 0, 402]
     assert [row.n_removed_keeping_first for row in rows[2:]] == [0, 400, 0, 400]
     assert [row.has_repeats for row in rows] == [removed > 0 for _, removed, _, _ in expected]
+
+
+def test_a_repeated_passage_of_over_50_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    over, exactly = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("a", 51), ("b", 50)])
+    shared = [over, over, over.replace(" ", "\r\n"), exactly, exactly, ""]
+    texts = [f"{prose(seed, 70)} {passage} {prose(seed + 100, 70)}" for seed, passage in enumerate(shared)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.repeated_substrings(spark, str(tmp_path)).collect())
+    assert [row[1:5] for row in rows] == [(len(t), 0, 0, hashlib.sha256(t.encode()).hexdigest()) for t in texts]
+    assert [row.n_repeated_passage_words for row in rows] == [51, 51, 51, 0, 0, 0]
+    assert [row.has_repeated_passage for row in rows] == [True, True, True, False, False, False]
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_passages_in_crowded_buckets_and_odd_rows_match_brute_force(spark, keep_first):
+    chance, passage = random.Random(1), prose(2, 14)
+    texts = [f"{prose(seed, 9)} {passage} {prose(seed + 100, 9)}" for seed in range(10, 90)]
+    texts += ["".join(chance.choices(["a ", "é\t", "a", "\n"], [20, 2, 1, 2], k=200)) for _ in range(6)]
+    texts += [passage.replace(" ", space) for space in ("\v\f", "\xa0", "\x08", "\x0e", "")]
+    texts += [None, "", " \n ", "q " * 12, "r " * 13, "ab ba " * 90, *[prose(3, 60)] * 3, edited(prose(3, 60), 2, 0)]
+    ids = [*range(len(texts) - 3), len(texts) - 4, len(texts), None]
+    docs = with_clashes(documents(spark, zip(ids, texts)), "bytes", "words", "passages")
+    rows = remove_repeats(docs, 60, keep_first, bucket_windows=60, passage_words=12).collect()
+
+    data = [(text or "").encode() for text in texts]
+    in_passages = removed_bytes([tuple(text.split()) for text in data], 12, keep_first)
+    expected = zip(ids, map(spans_of, in_passages), map(spans_of, removed_bytes(data, 60, keep_first)))
+    found = [(row.doc_id, list(map(tuple, row.passages)), list(map(tuple, row.removed))) for row in rows]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
